@@ -11,12 +11,13 @@ from halfstar.functions.numbers import parse_integer
 _ENDING_BYTES = 8
 
 
-def release_year(title: str = "title") -> Column:
+def release_year(title: Column | str = "title") -> Column:
     """The four characters before the title's last one as an integer, or null.
 
     The rule is positional: neither the brackets nor the plausibility of the year are checked.
     """
-    ending = F.substring(F.col(title).cast("binary"), -_ENDING_BYTES, _ENDING_BYTES).cast("string")
+    text = F.col(title) if isinstance(title, str) else title
+    ending = F.substring(text.cast("binary"), -_ENDING_BYTES, _ENDING_BYTES).cast("string")
     return parse_integer(F.substring(ending, -5, 4)).cast("int")
 
 

@@ -58,12 +58,13 @@ class ModelSelection:
     """The validation RMSE of each model on the leaderboard's way, by (number of effects, lam)."""
 
     grid: EffectGrid
+    penalties: Sequence[float]
     scores: dict[tuple[int, float], float | None]
 
     @property
     def curve(self) -> dict[float, float | None]:
         """The RMSE of the four-effect model by penalty."""
-        return {lam: score for (n, lam), score in self.scores.items() if n == len(ALL_EFFECTS)}
+        return {float(lam): self.scores[len(ALL_EFFECTS), lam] for lam in self.penalties}
 
     @property
     def best_lam(self) -> float | None:
@@ -114,7 +115,7 @@ def select_model(
     variants += [leading_effects(len(ALL_EFFECTS), lam) for lam in penalties if lam != 0]
     grid = fit_grid(train, ALL_EFFECTS, variants)
     scores = {(row.n_effects, row.lam): row.rmse for row in grid.rmse(validation).collect()}
-    return ModelSelection(grid, scores)
+    return ModelSelection(grid, penalties, scores)
 
 
 def sweep_penalty(

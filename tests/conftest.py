@@ -7,7 +7,8 @@ import pytest
 from pyspark.sql import SparkSession
 
 from halfstar.session import build_session
-from tests.support import session_settings
+from tests.samples import odd_tables
+from tests.support import session_settings, write_tables
 
 
 @pytest.fixture(scope="session")
@@ -15,6 +16,7 @@ def spark() -> Iterator[SparkSession]:
     settings = {
         "spark.driver.memory": "4g",
         "spark.log.level": "ERROR",
+        "spark.sql.artifact.isolation.enabled": "false",
         "spark.sql.shuffle.partitions": "4",
         "spark.ui.showConsoleProgress": "false",
     }
@@ -33,6 +35,11 @@ def small_data() -> str:
     return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
 
 
+@pytest.fixture(scope="session")
+def odd_data(spark, tmp_path_factory) -> str:
+    return write_tables(spark, tmp_path_factory.mktemp("odd"), **odd_tables())
+
+
 @pytest.fixture
 def no_broadcasts(spark) -> Iterator[None]:
     """Make every table count as too large to broadcast, as on a cluster with big data."""

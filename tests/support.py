@@ -1,8 +1,9 @@
 """Helpers for building small tables and comparing results."""
 
+import io
 import math
 from collections.abc import Iterable, Iterator, Mapping, Sequence
-from contextlib import contextmanager
+from contextlib import contextmanager, redirect_stdout
 from pathlib import Path
 
 import duckdb
@@ -10,7 +11,7 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 
-from halfstar.sources.tables import SCHEMAS, literal_table, table_path
+from halfstar.sources.tables import ENRICHED_SCHEMA, SCHEMAS, literal_table, table_path
 
 
 @contextmanager
@@ -26,6 +27,18 @@ def session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterat
             spark.conf.set(key, value)
 
 
+def ratings_table(spark: SparkSession, rows: Iterable[Sequence]) -> DataFrame:
+    """Six-column rating rows as a DataFrame."""
+    return literal_table(spark, rows, ENRICHED_SCHEMA)
+
+
+def plan_of(frame: DataFrame) -> str:
+    """The physical plan as text."""
+    with redirect_stdout(io.StringIO()) as text:
+        frame.explain()
+    return text.getvalue()
+
+
 def write_tables(spark: SparkSession, folder: Path, **tables: Iterable[Sequence]) -> str:
     """Write rows as standard tables of a data folder, and return that folder."""
     folder.mkdir(parents=True, exist_ok=True)
@@ -40,9 +53,11 @@ def run_sql(statement: str, data_dir: str) -> pa.Table:
     with duckdb.connect() as connection:
         connection.execute("SET TimeZone = 'UTC'")
         for name in SCHEMAS:
-            if Path(path := table_path(data_dir, name)).exists():
-                connection.execute(f"CREATE VIEW {name} AS FROM read_parquet('{path}')")
-        return connection.execute(statement).to_arrow_table()
+            path = Path(table_path(data_dir, name))
+            if path.exists():
+                files = path / "*.parquet" if path.is_dir() else path
+                connection.execute(f"CREATE VIEW {name} AS FROM read_parquet('{files}')")
+        return connection.sql(statement).to_arrow_table()
 
 
 def rows_of(table: DataFrame | pa.Table | Iterable[Sequence]) -> list[tuple]:
