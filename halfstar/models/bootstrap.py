@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from halfstar.functions.metrics import strict_mean
 from halfstar.models.effects import DEFAULT_PENALTY
 from halfstar.models.grid import MOVIE_AND_USER, fit_grid, uniform_variants
+from halfstar.operators.frames import named, spread
 from halfstar.operators.tickets import with_tickets
 from halfstar.sources.tables import RATING_COLUMNS
 
@@ -36,7 +37,8 @@ def rmse_interval(
     """
     grid = fit_grid(train, MOVIE_AND_USER, uniform_variants(MOVIE_AND_USER, penalties))
     squares = {f"square_{i}": F.expr(f"pow({grid.error(v)}, 2)") for i, v in enumerate(grid.variants)}
-    rows = grid.attach(with_tickets(validation.select(*RATING_COLUMNS), seed)).withColumns(squares)
+    rows = grid.attach(with_tickets(validation.select(*RATING_COLUMNS), seed))
+    rows = spread(rows.select("ticket", *named(squares)), "ticket")
 
     original = F.col("resample") == 0
     draws = F.col("draws")

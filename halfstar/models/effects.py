@@ -109,7 +109,7 @@ class EffectModel:
             mu=self.mu,
             n_train=self.n_train,
             effects=[asdict(effect) for effect in self.tables],
-            sizes=[table.size for table in self.tables.values()],
+            measures=[(table.size, table.null_keys) for table in self.tables.values()],
         )
 
     @classmethod
@@ -119,8 +119,8 @@ class EffectModel:
         notes = version.notes
         effects = [Effect(**fields) for fields in notes["effects"]]
         tables = {
-            effect: Dimension(version.read(_table_name(effect)), (effect.key,), size)
-            for effect, size in zip(effects, notes["sizes"], strict=True)
+            effect: Dimension(version.read(_table_name(effect)), (effect.key,), *measures)
+            for effect, measures in zip(effects, notes["measures"], strict=True)
         }
         return cls(notes["lam"], notes["mu"], notes["n_train"], tables)
 

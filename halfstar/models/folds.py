@@ -2,6 +2,7 @@
 
 from collections.abc import Mapping, Sequence
 from dataclasses import replace
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -9,6 +10,7 @@ from pyspark.sql import functions as F
 from halfstar.functions.sql_text import sql_case, sql_double, sql_rows
 from halfstar.models.grid import Effect, Stage, Variant, fit_grid, with_effect_keys
 from halfstar.operators.lookup import Dimension, lookup
+from halfstar.session import run_concurrently
 
 
 def out_of_fold_errors(
@@ -47,8 +49,9 @@ def out_of_fold_errors(
         .where(F.col("fold").isin(list(by_fold)) & F.col("rating").isNotNull())
         .withColumn("centred", F.expr(f"rating - {mu}"))
     )
+    reshaping = [partial(_effects_by_fold, stage, by_fold) for stage in grid.stages]
     return (
-        lookup(scored, *(_effects_by_fold(stage, by_fold) for stage in grid.stages))
+        lookup(scored, *run_concurrently(rows.sparkSession, reshaping))
         .groupBy("fold")
         .agg(*map(F.expr, sums))
         .selectExpr("fold", f"{n_train} AS n_train", "n", "n_cold", sql_rows(scores))

@@ -28,7 +28,8 @@ def classify_rating_lines(rating_lines: DataFrame, movie_lines: DataFrame) -> Da
         .when(F.col("listed").isNull(), "unknown_movie")
         .when(F.col("n_lines") > 1, "repeated")
     )
-    checked = lookup(parse_rating_lines(distinct_lines), listed)
+    parsed = parse_rating_lines(distinct_lines)
+    checked = lookup(parsed, listed, skewed_like=parse_rating_lines(rating_lines))
     return checked.select("line", reason.alias("reason"), "n_lines", *RATING_COLUMNS)
 
 

@@ -1,9 +1,12 @@
 """Matching ratings with the catalogue, and with the users and movies known from training."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from halfstar.operators.lookup import Dimension, lookup
+from halfstar.session import run_concurrently
 from halfstar.sources.tables import PAIR
 
 
@@ -35,8 +38,8 @@ def absorb_unknown_ratings(train: DataFrame, held_out: DataFrame, movies: DataFr
 
 
 def _known_ids(train: DataFrame) -> list[Dimension]:
-    ids = {key: train.select(key).dropna().distinct() for key in PAIR}
-    return [
-        Dimension.pin(frame.withColumn(f"_known_{key}", F.lit(True)), key)
-        for key, frame in ids.items()
-    ]
+    def distinct(key: str) -> Dimension:
+        ids = train.select(key).dropna().distinct()
+        return Dimension.pin(ids.withColumn(f"_known_{key}", F.lit(True)), key)
+
+    return run_concurrently(train.sparkSession, [partial(distinct, key) for key in PAIR])

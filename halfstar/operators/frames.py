@@ -7,7 +7,7 @@ from typing import Any
 from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
-from halfstar.session import ensure_checkpoint_folder, new_work_folder
+from halfstar.session import ensure_checkpoint_folder, new_work_folder, shuffle_partitions
 
 
 def pin(frame: DataFrame) -> DataFrame:
@@ -16,13 +16,6 @@ def pin(frame: DataFrame) -> DataFrame:
     return frame.checkpoint()
 
 
-def pin_observed(frame: DataFrame, **aggregates: Column) -> tuple[DataFrame, dict[str, Any]]:
-    """Like :func:`pin`, and evaluate aggregates over the whole table in the same pass."""
-    observation = Observation()
-    pinned = pin(frame.observe(observation, *named(aggregates)))
-    return pinned, observation.get
-
-
 def store(frame: DataFrame) -> DataFrame:
     """Like :func:`pin` but as Parquet, which pays off for tables as long as the ratings."""
     folder = new_work_folder(frame.sparkSession, "table")
@@ -30,6 +23,23 @@ def store(frame: DataFrame) -> DataFrame:
     return frame.sparkSession.read.schema(frame.schema).parquet(folder)
 
 
+def pin_observed(frame: DataFrame, **aggregates: Column) -> tuple[DataFrame, dict[str, Any]]:
+    """Like :func:`pin`, and evaluate aggregates over the whole table in the same pass."""
+    observation = Observation()
+    return pin(frame.observe(observation, *named(aggregates))), observation.get
+
+
+def store_observed(frame: DataFrame, **aggregates: Column) -> tuple[DataFrame, dict[str, Any]]:
+    """Like :func:`store`, and evaluate aggregates over the whole table in the same pass."""
+    observation = Observation()
+    return store(frame.observe(observation, *named(aggregates))), observation.get
+
+
+def spread(frame: DataFrame, *columns: str) -> DataFrame:
+    """Deal rows over all shuffle partitions by a hash, before a step that multiplies them."""
+    return frame.repartition(shuffle_partitions(frame.sparkSession), F.xxhash64(*columns))
+
+
 def named(columns: Mapping[str, Column]) -> list[Column]:
     """Give each expression the name that it is listed under."""
     return [column.alias(name) for name, column in columns.items()]

@@ -21,35 +21,50 @@ from pyspark.sql.types import (
     StructType,
 )
 
-from halfstar.operators.frames import pin_observed
+from halfstar.operators.frames import named, pin_observed, store_observed
 from halfstar.session import broadcast_limit, shuffle_partitions
 
 # The share of rows inspected for hot keys. It steers how rows are spread, never the result.
 SKEW_PROBE_FRACTION = 0.01
 
+# The most that a task is asked to hold of a shuffled table; beyond it, both sides are sorted.
+HASH_BYTES_PER_TASK = 128 * 2**20
+
 _WORD_BYTES = 8
 _known_fan_outs: WeakKeyDictionary = WeakKeyDictionary()
 
 
 @dataclass(frozen=True)
 class Dimension:
-    """A table that rows look up by ``keys``, with an upper bound on its size in bytes."""
+    """A table that rows look up by ``keys``, with an upper bound on its ``size`` in bytes.
+
+    Where it is known to have no ``null_keys``, joins use plain equality, which is cheaper.
+    """
 
     frame: DataFrame
     keys: tuple[str, ...]
     size: int
+    null_keys: bool = True
     observed: dict[str, Any] = field(default_factory=dict)
 
     @classmethod
     def pin(cls, frame: DataFrame, *keys: str, **aggregates: Column) -> Self:
         """Materialise a computed table, measuring it and any ``aggregates`` along the way."""
-        pinned, observed = pin_observed(frame, size=_total_bytes(frame), **aggregates)
-        return cls(pinned, keys, observed.pop("size") or 0, observed)
+        return cls._of(keys, *pin_observed(frame, **_measures(frame, keys), **aggregates))
+
+    @classmethod
+    def store(cls, frame: DataFrame, *keys: str) -> Self:
+        """Like :meth:`pin`, for a table as long as the ratings."""
+        return cls._of(keys, *store_observed(frame, **_measures(frame, keys)))
 
     @classmethod
     def measure(cls, frame: DataFrame, *keys: str) -> Self:
         """Measure a stored table, which is cheap to read again."""
-        return cls(frame, keys, frame.agg(_total_bytes(frame)).collect()[0][0] or 0)
+        return cls._of(keys, frame, frame.agg(*named(_measures(frame, keys))).collect()[0].asDict())
+
+    @classmethod
+    def _of(cls, keys: tuple[str, ...], frame: DataFrame, found: dict[str, Any]) -> Self:
+        return cls(frame, keys, found.pop("size") or 0, bool(found.pop("null_keys")), found)
 
     @property
     def is_small(self) -> bool:
@@ -62,7 +77,7 @@ class Dimension:
 
     def keyed_by(self, *keys: str) -> Self:
         """The same table, looked up by other columns."""
-        return replace(self, keys=keys)
+        return replace(self, keys=keys, null_keys=True)
 
     def renamed(self, **names: str) -> Self:
         """Give columns, keys included, new names."""
@@ -70,20 +85,23 @@ class Dimension:
         return replace(self, frame=self.frame.withColumnsRenamed(names), keys=keys)
 
 
-def lookup(rows: DataFrame, *dimensions: Dimension, how: str = "left") -> DataFrame:
+def lookup(
+    rows: DataFrame, *dimensions: Dimension, how: str = "left", skewed_like: DataFrame | None = None
+) -> DataFrame:
     """Join each dimension to ``rows`` on its keys, with null matching null.
 
-    ``how`` is 'left', 'inner', 'left_semi' or 'left_anti'. A stream cannot be probed for hot
-    keys; there, splitting skewed partitions is left to adaptive execution.
+    ``how`` is 'left', 'inner', 'left_semi' or 'left_anti'. Hot keys are sought in ``rows``, or in
+    ``skewed_like`` if that is cheaper to compute. A stream cannot be probed; there, splitting
+    skewed partitions is left to adaptive execution.
     """
+    probed = rows if skewed_like is None else skewed_like
     joined = rows
     for dimension in dimensions:
-        if dimension.is_small:
-            joined = _join(joined, F.broadcast(dimension.frame), dimension.keys, how)
-        elif not rows.isStreaming and (fan_outs := hot_keys(rows, dimension.keys)):
+        can_salt = not dimension.is_small and not probed.isStreaming
+        if can_salt and (fan_outs := hot_keys(probed, dimension.keys)):
             joined = _salted_join(joined, dimension, fan_outs, _scatter(rows), how)
         else:
-            joined = _join(joined, dimension.frame.hint("merge"), dimension.keys, how)
+            joined = _join(joined, dimension, how)
     return joined
 
 
@@ -115,7 +133,8 @@ def _salted_join(
     fan_out = F.when(key.isin(list(fan_outs)), table[key]).otherwise(1)
     dealt = rows.withColumn("_salt", F.pmod(scatter, fan_out))
     copies = dimension.frame.withColumn("_salt", F.explode(F.sequence(F.lit(0), fan_out - 1)))
-    return _join(dealt, copies.hint("merge"), (*dimension.keys, "_salt"), how).drop("_salt")
+    salted = replace(dimension, frame=copies, keys=(*dimension.keys, "_salt"))
+    return _join(dealt, salted, how).drop("_salt")
 
 
 def _scatter(rows: DataFrame) -> Column:
@@ -124,10 +143,24 @@ def _scatter(rows: DataFrame) -> Column:
     return F.hash(F.spark_partition_id(), *exact)
 
 
-def _join(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
-    aliases = {key: f"_matched_{key}" for key in keys}
-    condition = [F.col(key).eqNullSafe(F.col(alias)) for key, alias in aliases.items()]
-    return rows.join(table.withColumnsRenamed(aliases), condition, how).drop(*aliases.values())
+def _join(rows: DataFrame, dimension: Dimension, how: str) -> DataFrame:
+    aliases = {key: f"_matched_{key}" for key in dimension.keys}
+    equals = "<=>" if dimension.null_keys else "="
+    condition = " AND ".join(f"`{key}` {equals} `{alias}`" for key, alias in aliases.items())
+    table = dimension.frame.withColumnsRenamed(aliases).hint(_strategy(dimension))
+    return rows.join(table, F.expr(condition), how).drop(*aliases.values())
+
+
+def _strategy(dimension: Dimension) -> str:
+    if dimension.is_small:
+        return "broadcast"
+    per_task = dimension.size / shuffle_partitions(dimension.frame.sparkSession)
+    return "shuffle_hash" if per_task <= HASH_BYTES_PER_TASK else "merge"
+
+
+def _measures(frame: DataFrame, keys: Sequence[str]) -> dict[str, Column]:
+    null_key = " OR ".join(f"`{key}` IS NULL" for key in keys)
+    return {"size": _total_bytes(frame), "null_keys": F.expr(f"bool_or({null_key})")}
 
 
 def _total_bytes(frame: DataFrame) -> Column:

@@ -3,6 +3,7 @@
 import math
 from collections.abc import Sequence
 from fractions import Fraction
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -10,6 +11,7 @@ from pyspark.sql import functions as F
 from halfstar.operators.lookup import Dimension, lookup
 from halfstar.operators.strata import quantile_strata
 from halfstar.operators.tickets import with_tickets
+from halfstar.session import run_concurrently
 from halfstar.sources.tables import PAIR
 
 DEFAULT_FRACTION = 0.1
@@ -60,7 +62,8 @@ def split_ratings(
     rows = draw_holdout(ratings, fraction, seed).drop("stratum")
     drawn, undrawn = partition_rows(rows, F.col("drawn"))
     scorable = F.col("_lost_user_id").isNull() & F.col("_lost_movie_id").isNull()
-    checked = lookup(drawn, *(_wholly_drawn(rows, key) for key in PAIR)).select(
+    lost = run_concurrently(rows.sparkSession, [partial(_wholly_drawn, rows, key) for key in PAIR])
+    checked = lookup(drawn, *lost).select(
         *rows.columns, F.when(scorable, "validation").otherwise("train").alias("split")
     )
     return undrawn.withColumn("split", F.lit("train")).unionByName(checked)

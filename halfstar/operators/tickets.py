@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from halfstar.operators.frames import pin_observed
+from halfstar.operators.frames import store_observed
 from halfstar.session import shuffle_partitions
 
 COPIES_PER_TASK = 10_000
@@ -17,22 +17,20 @@ def with_tickets(frame: DataFrame, seed: int, copies_per_task: int = COPIES_PER_
     slices, so no task has to hold a whole group.
     """
     columns = frame.columns
-    groups, observed = pin_observed(
-        frame.groupBy(*columns).agg(F.count("*").alias("_copies")), most=F.max("_copies")
-    )
+    # The hash skips nulls, so it must be told where they are.
+    content = F.xxhash64(F.lit(seed), *map(F.isnull, columns), *columns)
+    groups = frame.groupBy(*columns).agg(F.count("*").alias("_copies"), content.alias("_content"))
+    groups, observed = store_observed(groups, most=F.max("_copies"))
     slices = groups.withColumn("_first", F.lit(1).cast("bigint"))
     if (observed["most"] or 0) > copies_per_task:
         starts = F.sequence(F.lit(copies_per_task + 1), F.col("_copies"), F.lit(copies_per_task))
         further = (
             groups.where(F.col("_copies") > copies_per_task)
             .withColumn("_first", F.explode(starts))
-            .repartition(shuffle_partitions(frame.sparkSession), *columns, "_first")
+            .repartition(shuffle_partitions(frame.sparkSession), "_content", "_first")
         )
         slices = slices.unionByName(further)
 
     last = F.least(F.col("_first") + (copies_per_task - 1), F.col("_copies"))
-    # The hash skips nulls, so it must be told where they are.
-    nulls = [F.col(name).isNull() for name in columns]
-    ticket = F.xxhash64(F.lit(seed), *nulls, *columns, "_copy")
     numbered = slices.withColumn("_copy", F.explode(F.sequence("_first", last)))
-    return numbered.select(*columns, ticket.alias("ticket"))
+    return numbered.select(*columns, F.xxhash64("_content", "_copy").alias("ticket"))

@@ -84,7 +84,7 @@ def refresh_model(
             batch = batch.where(arrival > applied[name])
         state.upsert(_pair_totals(batch), progress={**applied, name: latest})
 
-    totals = state.read().withColumn("rating", F.col("total") / F.col("n"))
+    totals = state.read_unmerged().withColumn("rating", F.col("total") / F.col("n"))
     return fit_effects(totals, MOVIE_AND_USER, lam, weight="n").save(output_folder)
 
 

@@ -63,6 +63,10 @@ class RunningTable:
         rows = self._read_parts(parts)
         return self._merge(rows) if len(parts) > 1 else rows
 
+    def read_unmerged(self) -> DataFrame:
+        """The rows of all parts as they are, for a reader that aggregates them anyway."""
+        return self._read_parts(self.parts())
+
     def _read_parts(self, parts: list[str]) -> DataFrame:
         paths = [table_path(f"{self.folder}/{part}", TABLE) for part in parts]
         return self.spark.read.schema(self._schema).parquet(*paths)

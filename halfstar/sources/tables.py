@@ -67,7 +67,7 @@ def read_checked_table(spark: SparkSession, folder: str, name: str) -> DataFrame
 
 
 def literal_table(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFrame:
-    """A few rows of parameters or totals as a local relation, which needs no Python worker."""
+    """A few rows of parameters or totals as one partition, built without a Python worker."""
     fields = to_arrow_schema(StructType.fromDDL(schema))
     records = [dict(zip(fields.names, row, strict=True)) for row in rows]
-    return spark.createDataFrame(pa.Table.from_pylist(records, fields))
+    return spark.createDataFrame(pa.Table.from_pylist(records, fields)).coalesce(1)
