@@ -54,10 +54,8 @@ def build_parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="halfstar", description="Movie-rating jobs on Spark.")
     commands = parser.add_subparsers(required=True, metavar="job")
     for job in (*BATCH_JOBS, *STREAM_JOBS):
-        description = inspect.getdoc(job).replace("``", "")
-        command = commands.add_parser(
-            job.__name__.replace("_", "-"), help=description.splitlines()[0], description=description
-        )
+        name, text = job.__name__.replace("_", "-"), inspect.getdoc(job).replace("``", "")
+        command = commands.add_parser(name, help=text.splitlines()[0], description=text)
         command.set_defaults(job=job)
         add_arguments = _add_stream_arguments if job in STREAM_JOBS else _add_batch_arguments
         add_arguments(command, job)

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 _INTEGER = r"^ *[+-]?[0-9]+ *\z"
 _DECIMAL = r"^ *[+-]?[0-9]+(\.[0-9]+)? *\z"
 
-_COMPARED_DECIMALS = 9
+COMPARED_DECIMALS = 9
 
 
 def parse_integer(text: Column) -> Column:
@@ -27,4 +27,4 @@ def is_finite(value: Column) -> Column:
 
 def comparable(score: Column | str) -> Column:
     """Cut off floating-point noise, so that equal scores tie however they were summed."""
-    return F.round(score, _COMPARED_DECIMALS)
+    return F.round(score, COMPARED_DECIMALS)

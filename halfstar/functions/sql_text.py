@@ -3,6 +3,30 @@
 from collections.abc import Iterable, Mapping
 
 
+class SharedColumns:
+    """Names the columns that a step has to compute, so that equal ones are computed once."""
+
+    def __init__(self, prefix: str):
+        self._prefix = prefix
+        self._names: dict[str, str] = {}
+
+    def add(self, sql: str) -> str:
+        """Ask for an expression, and get the name of its column."""
+        return self._names.setdefault(sql, f"{self._prefix}_{len(self._names)}")
+
+    def add_sum(self, sql: str) -> str:
+        """Ask for the sum of an expression."""
+        return self.add(f"sum({sql})")
+
+    def names(self) -> list[str]:
+        """The names of all columns asked for."""
+        return list(self._names.values())
+
+    def definitions(self) -> list[str]:
+        """The select list that computes them."""
+        return [f"{sql} AS {name}" for sql, name in self._names.items()]
+
+
 def sql_double(value: float | None) -> str:
     """A number as a double, without loss of precision."""
     return "CAST(NULL AS DOUBLE)" if value is None else f"DOUBLE('{float(value)!r}')"

@@ -36,7 +36,10 @@ def rmse_interval(
     validation movie or user is unseen in training.
     """
     grid = fit_grid(train, MOVIE_AND_USER, uniform_variants(MOVIE_AND_USER, penalties))
-    squares = {f"square_{i}": F.expr(f"pow({grid.error(v)}, 2)") for i, v in enumerate(grid.variants)}
+    squares = {
+        f"square_{place}": F.expr(f"pow({grid.error(variant)}, 2)")
+        for place, variant in enumerate(grid.variants)
+    }
     rows = grid.attach(with_tickets(validation.select(*RATING_COLUMNS), seed))
     rows = spread(rows.select("ticket", *named(squares)), "ticket")
 

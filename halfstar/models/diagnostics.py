@@ -1,7 +1,8 @@
 """What a fitted effect model looks like, and where it goes wrong."""
 
+import operator
 from collections.abc import Mapping
-from itertools import accumulate
+from itertools import accumulate, pairwise
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -20,7 +21,7 @@ from halfstar.models.grid import (
     fit_grid,
     uniform_variants,
 )
-from halfstar.operators.frames import stack
+from halfstar.operators.frames import named, stack
 from halfstar.operators.genres import per_tag
 from halfstar.operators.histograms import EDGE_TOLERANCE, Binning, histograms
 from halfstar.operators.ranking import top_k
@@ -28,6 +29,8 @@ from halfstar.sources.tables import RATING_COLUMNS
 
 EFFECT_BINNINGS = {MOVIE: Binning(bins=10), USER: Binning(), YEAR: Binning(), GENRES: Binning()}
 
+_CRITICAL_Z = 1.96
+
 
 def effect_distributions(model: EffectModel, *effects: Effect) -> DataFrame:
     """A histogram of each effect. Levels count once, except users, who count once per rating."""
@@ -64,6 +67,35 @@ def error_by_split(model: EffectModel, splits: Mapping[str, DataFrame]) -> DataF
     )
 
 
+def gain_by_effect(model: EffectModel, ratings: DataFrame) -> DataFrame:
+    """Whether each ``effect`` really helps, as a paired test against the model before it.
+
+    ``gain`` is the fall in mean squared error over the ``n`` rows that the whole model can score.
+    Its standard error ``se`` treats users, not rows, as independent. ``is_significant`` says that
+    the gain is positive at the usual two-sided 5% level.
+    """
+    symbols = [effect.symbol for effect in model.tables]
+    errors = accumulate(map(F.col, symbols), operator.sub, initial=F.col("rating") - model.mean)
+    gains = {
+        effect.name: F.sum(F.pow(before, 2) - F.pow(after, 2))
+        for effect, (before, after) in zip(model.tables, pairwise(errors), strict=True)
+    }
+    n, total = F.col("n"), F.col("total")
+    gain = F.sum(total) / F.sum(n)
+    scatter = F.sum(total * total) - 2 * gain * F.sum(total * n) + gain**2 * F.sum(F.pow(n, 2))
+    se = F.sqrt(F.greatest(scatter, F.lit(0.0))) / F.sum(n)
+    return (
+        model.attach(ratings)
+        .dropna(subset=symbols)
+        .groupBy("user_id")
+        .agg(F.count("*").alias("n"), *named(gains))
+        .unpivot("n", list(gains), "effect", "total")
+        .groupBy("effect")
+        .agg(F.sum(n).alias("n"), gain.alias("gain"), se.alias("se"))
+        .withColumn("is_significant", F.col("gain") > _CRITICAL_Z * F.col("se"))
+    )
+
+
 def error_by_genre(model: EffectModel, ratings: DataFrame) -> DataFrame:
     """``n``, ``mean_error`` and ``rmse`` of the ratings of each ``genre``."""
     error = F.col("error")
@@ -87,7 +119,7 @@ def error_by_support(
     """
     plain, shrunk = uniform_variants(ALL_EFFECTS, (0.0, lam))
     grid = fit_grid(train, ALL_EFFECTS, [plain, shrunk])
-    digits = F.length(F.col(grid.stages[0].tallies[plain].count).cast("string"))
+    digits = F.length(F.col(grid.stages[0].counts[plain]).cast("string"))
     support = F.zeroifnull(F.rpad(F.lit("1"), digits, F.lit("0")).cast("bigint"))
     return (
         grid.attach(validation)

@@ -38,8 +38,8 @@ class EffectModel:
         variant = Variant((lam,) * len(grid.effects))
         tables = {
             effect: stage.table.select(
-                F.col(stage.tallies[variant].count).alias("n"),
-                F.expr(stage.effect(variant)).alias(effect.symbol),
+                F.col(stage.counts[variant]).alias("n"),
+                F.expr(stage.effects[variant]).alias(effect.symbol),
             )
             for effect, stage in zip(grid.effects, grid.stages, strict=True)
         }

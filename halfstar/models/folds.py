@@ -7,7 +7,7 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from halfstar.functions.sql_text import sql_case, sql_double, sql_rows
+from halfstar.functions.sql_text import SharedColumns, sql_case, sql_double, sql_rows
 from halfstar.models.grid import Effect, Stage, Variant, fit_grid, with_effect_keys
 from halfstar.operators.lookup import Dimension, lookup
 from halfstar.session import run_concurrently
@@ -36,11 +36,11 @@ def out_of_fold_errors(
     mu = sql_case("fold", {fold: sql_double(grid.mu[group[0]]) for fold, group in by_fold.items()})
     n_train = sql_case("fold", {f: f"{grid.n_train[group[0]]}L" for f, group in by_fold.items()})
 
-    cold = " OR ".join(f"{_effect_column(stage, 0)} IS NULL" for stage in grid.stages)
+    cold = " OR ".join(f"{effect.symbol}_0 IS NULL" for effect in effects)
     sums = ["count(*) AS n", f"count_if({cold}) AS n_cold"]
     scores = []
     for place, variant in enumerate(variants):
-        terms = " - ".join(f"coalesce({_effect_column(stage, place)}, 0)" for stage in grid.stages)
+        terms = " - ".join(f"coalesce({effect.symbol}_{place}, 0)" for effect in effects)
         sums.append(f"sum(pow(centred - {terms}, 2)) AS squares_{place}")
         scores.append({**variant.label_columns(), "squared_error": f"squares_{place}"})
 
@@ -49,7 +49,10 @@ def out_of_fold_errors(
         .where(F.col("fold").isin(list(by_fold)) & F.col("rating").isNotNull())
         .withColumn("centred", F.expr(f"rating - {mu}"))
     )
-    reshaping = [partial(_effects_by_fold, stage, by_fold) for stage in grid.stages]
+    reshaping = [
+        partial(_effects_by_fold, effect, stage, by_fold)
+        for effect, stage in zip(effects, grid.stages, strict=True)
+    ]
     return (
         lookup(scored, *run_concurrently(rows.sparkSession, reshaping))
         .groupBy("fold")
@@ -58,15 +61,15 @@ def out_of_fold_errors(
     )
 
 
-def _effects_by_fold(stage: Stage, by_fold: Mapping[int, Sequence[Variant]]) -> Dimension:
+def _effects_by_fold(
+    effect: Effect, stage: Stage, by_fold: Mapping[int, Sequence[Variant]]
+) -> Dimension:
     """One row per level and fold, so that a rating fetches only the effects of its own fold."""
+    values = SharedColumns("value")
     rows = [
-        {"fold": str(fold)} | {_effect_column(stage, i): stage.effect(v) for i, v in enumerate(group)}
+        {"fold": str(fold)}
+        | {f"{effect.symbol}_{i}": values.add(stage.effects[v]) for i, v in enumerate(group)}
         for fold, group in by_fold.items()
     ]
-    keys = stage.table.keys
-    return Dimension.pin(stage.table.frame.selectExpr(*keys, sql_rows(rows)), *keys, "fold")
-
-
-def _effect_column(stage: Stage, place: int) -> str:
-    return f"_effect{stage.index}_{place}"
+    wide = stage.table.frame.selectExpr(effect.key, *values.definitions())
+    return Dimension.pin(wide.selectExpr(effect.key, sql_rows(rows)), effect.key, "fold")

@@ -4,21 +4,21 @@ The model is ``rating = mu + effect_1 + ... + effect_k``. Effects are fitted onc
 a level's effect is the sum of what ``mu`` and the earlier effects leave of its ratings, divided
 by their number plus a penalty.
 
-Only counts and residual sums are stored, as columns of one table per effect, and the division
-happens where an effect is used. Variants that agree so far therefore share their columns, and a
-further penalty or fold costs a column rather than a scan. Columns are written as SQL text, which
-makes equal ones easy to recognise.
+Only counts and residual sums are stored, as columns of one table per effect; the penalty enters
+when they are read. Variants that agree so far therefore share their columns, and a further
+penalty or fold costs a column rather than a scan. Columns are written as SQL text, which makes
+equal ones easy to recognise.
 """
 
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field, replace
-from typing import Any
+from typing import Any, Self
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from halfstar.functions.catalogue import release_year
-from halfstar.functions.sql_text import sql_double, sql_literal, sql_rows
+from halfstar.functions.sql_text import SharedColumns, sql_double, sql_literal, sql_rows
 from halfstar.operators.lookup import Dimension, lookup
 
 
@@ -61,9 +61,9 @@ class Variant:
         if not all(penalty is None or penalty >= 0 for penalty in self.penalties):
             raise ValueError(f"Penalties must not be negative: {self.penalties}")
 
-    def uses(self, stage: int) -> bool:
+    def uses(self, place: int) -> bool:
         """Whether the variant includes the effect at that place of the fitting order."""
-        return self.penalties[stage] is not None
+        return self.penalties[place] is not None
 
     def label_columns(self) -> dict[str, str]:
         """The labels as SQL literals."""
@@ -80,16 +80,29 @@ class Tally:
 
 @dataclass(frozen=True)
 class Stage:
-    """The totals of the effect at place ``index``, for each variant that includes it."""
+    """The table of one effect, and SQL over its columns for each variant that includes it.
 
-    index: int
-    table: Dimension
-    tallies: Mapping[Variant, Tally]
+    An entry of ``effects`` is null for a level that the variant has not seen.
+    """
 
-    def effect(self, variant: Variant) -> str:
-        """SQL for the variant's effect; null for a level that it has not seen."""
-        tally = self.tallies[variant]
-        return f"{tally.total} / ({tally.count} + {sql_double(variant.penalties[self.index])})"
+    table: Dimension
+    counts: Mapping[Variant, str]
+    effects: Mapping[Variant, str]
+
+    @classmethod
+    def of(cls, place: int, table: Dimension, tallies: Mapping[Variant, Tally]) -> Self:
+        """Divide the totals before a join if that leaves fewer columns, and else after it."""
+        counts = {variant: tally.count for variant, tally in tallies.items()}
+        effects = {
+            variant: f"{tally.total} / ({tally.count} + {sql_double(variant.penalties[place])})"
+            for variant, tally in tallies.items()
+        }
+        if len(set(effects.values())) > len({tally.total for tally in tallies.values()}):
+            return cls(table, counts, effects)
+        divided = SharedColumns(f"_effect{place}")
+        effects = {variant: divided.add(sql) for variant, sql in effects.items()}
+        columns = (*dict.fromkeys(counts.values()), *divided.definitions())
+        return cls(table.select(*map(F.expr, columns)), counts, effects)
 
 
 @dataclass(frozen=True)
@@ -109,7 +122,7 @@ class EffectGrid:
 
     def error(self, variant: Variant) -> str:
         """SQL for the rating minus the variant's prediction; null with an unseen level."""
-        terms = [stage.effect(variant) for stage in self.stages if variant.uses(stage.index)]
+        terms = _effects_of(variant, self.stages)
         return " - ".join(["rating", sql_double(self.mu[variant]), *terms])
 
     def rmse(self, ratings: DataFrame) -> DataFrame:
@@ -117,14 +130,14 @@ class EffectGrid:
 
         The score is null if any row lacks a rating or has a level that the variant has not seen.
         """
-        sums = _SumColumns("sum")
-        n = sums.add("1")
+        sums = SharedColumns("sum")
+        n = sums.add_sum("1")
         scores = []
         for variant in self.variants:
             # A sum skips nulls but carries NaN through.
-            total = sums.add(f"coalesce(pow({self.error(variant)}, 2), DOUBLE('NaN'))")
+            total = sums.add_sum(f"coalesce(pow({self.error(variant)}, 2), DOUBLE('NaN'))")
             scores.append({**variant.label_columns(), "rmse": f"nanvl(sqrt({total} / {n}), NULL)"})
-        return self.attach(ratings).selectExpr(*sums.aggregates()).selectExpr(sql_rows(scores))
+        return self.attach(ratings).selectExpr(*sums.definitions()).selectExpr(sql_rows(scores))
 
 
 def uniform_variants(effects: Sequence[Effect], penalties: Sequence[float]) -> list[Variant]:
@@ -160,12 +173,12 @@ def fit_grid(
     tallies = {v: Tally(n, f"{n} * (rating - {sql_double(mu[v])})") for v, n in counts.items()}
     source = _Residuals(rows, tallies, (first,))
     stages = [first]
-    for index in range(1, len(effects)):
-        rest = range(index, len(effects))
+    for place in range(1, len(effects)):
+        rest = range(place, len(effects))
         if len(rest) > 1 and all(effects[later].coarse for later in rest):
             needed = [variant for variant in variants if any(map(variant.uses, rest))]
             source = source.summarised([effects[later].key for later in rest], needed)
-        stages.append(source.fit(index, effects[index]))
+        stages.append(source.fit(place, effects[place]))
         source = replace(source, fitted=(*source.fitted, stages[-1]))
     return EffectGrid(effects, variants, n_train, mu, stages)
 
@@ -174,32 +187,20 @@ def _fit_first_stage(
     rows: DataFrame, effect: Effect, counts: Mapping[Variant, str]
 ) -> tuple[Stage, dict[Variant, int], dict[Variant, float | None]]:
     """Sum the raw ratings per level. The same pass yields the means, which then centre the sums."""
-    sums = _SumColumns("_stage0")
-    tallies = {v: Tally(sums.add(n), sums.add(f"{n} * rating")) for v, n in counts.items()}
-    totals = rows.groupBy(effect.key).agg(*map(F.expr, sums.aggregates()))
+    sums = SharedColumns("_stage0")
+    tallies = {v: Tally(sums.add_sum(n), sums.add_sum(f"{n} * rating")) for v, n in counts.items()}
+    totals = rows.groupBy(effect.key).agg(*map(F.expr, sums.definitions()))
     table = Dimension.pin(totals, effect.key, **{name: F.sum(name) for name in sums.names()})
     n_train = {v: table.observed[tally.count] or 0 for v, tally in tallies.items()}
     mu = {v: table.observed[tallies[v].total] / n if n else None for v, n in n_train.items()}
     centred = {t.total: f"{t.total} - {t.count} * {sql_double(mu[v])}" for v, t in tallies.items()}
     frame = table.frame.withColumns({name: F.expr(sql) for name, sql in centred.items()})
-    return Stage(0, replace(table, frame=frame), tallies), n_train, mu
-
-
-class _SumColumns:
-    """Names the sums that an aggregation needs, computing equal ones once."""
-
-    def __init__(self, prefix: str):
-        self._prefix = prefix
-        self._names: dict[str, str] = {}
-
-    def add(self, summand: str) -> str:
-        return self._names.setdefault(summand, f"{self._prefix}_{len(self._names)}")
+    included = {variant: tally for variant, tally in tallies.items() if variant.uses(0)}
+    return Stage.of(0, replace(table, frame=frame), included), n_train, mu
 
-    def names(self) -> list[str]:
-        return list(self._names.values())
 
-    def aggregates(self) -> list[str]:
-        return [f"sum({summand}) AS {name}" for summand, name in self._names.items()]
+def _effects_of(variant: Variant, stages: Sequence[Stage]) -> list[str]:
+    return [stage.effects[variant] for stage in stages if variant in stage.effects]
 
 
 @dataclass(frozen=True)
@@ -217,23 +218,23 @@ class _Residuals:
         cells = Dimension.pin(totals, *keys)
         return _Residuals(cells.frame, tallies, measured=cells)
 
-    def fit(self, index: int, effect: Effect) -> Stage:
-        variants = [variant for variant in self.tallies if variant.uses(index)]
-        totals, tallies = self._sum_by([effect.key], variants, f"_stage{index}")
+    def fit(self, place: int, effect: Effect) -> Stage:
+        variants = [variant for variant in self.tallies if variant.uses(place)]
+        totals, tallies = self._sum_by([effect.key], variants, f"_stage{place}")
         if self.measured and self.measured.is_small:
             # Sums of a small table are no larger than it, and cheaper to repeat than to store.
-            return Stage(index, Dimension(totals, (effect.key,), self.measured.size), tallies)
-        return Stage(index, Dimension.pin(totals, effect.key), tallies)
+            return Stage.of(place, Dimension(totals, (effect.key,), self.measured.size), tallies)
+        return Stage.of(place, Dimension.pin(totals, effect.key), tallies)
 
     def _sum_by(
         self, keys: Sequence[str], variants: Sequence[Variant], prefix: str
     ) -> tuple[DataFrame, dict[Variant, Tally]]:
-        sums = _SumColumns(prefix)
+        sums = SharedColumns(prefix)
         tallies = {}
         for variant in variants:
             tally = self.tallies[variant]
-            terms = [stage.effect(variant) for stage in self.fitted if variant.uses(stage.index)]
-            residual = f"{tally.total} - {tally.count} * ({' + '.join(terms) or 0})"
-            tallies[variant] = Tally(sums.add(tally.count), sums.add(residual))
+            explained = " + ".join(_effects_of(variant, self.fitted)) or "0"
+            residual = f"{tally.total} - {tally.count} * ({explained})"
+            tallies[variant] = Tally(sums.add_sum(tally.count), sums.add_sum(residual))
         joined = lookup(self.rows, *(stage.table for stage in self.fitted))
-        return joined.groupBy(*keys).agg(*map(F.expr, sums.aggregates())), tallies
+        return joined.groupBy(*keys).agg(*map(F.expr, sums.definitions())), tallies

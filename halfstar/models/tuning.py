@@ -10,6 +10,7 @@ from itertools import product
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from halfstar.functions.catalogue import release_year
 from halfstar.functions.metrics import TARGET_RMSE, meets_target
 from halfstar.functions.ratings import utc_date
 from halfstar.models.effects import DEFAULT_PENALTY, EffectModel
@@ -47,6 +48,9 @@ ABLATIONS = (
     (MOVIE, USER, YEAR),
 )
 
+RATING_YEAR = Effect("rating_year", "rating_year", "b_t", coarse=True)
+MOVIE_AGE = Effect("movie_age", "movie_age", "b_a", coarse=True)
+
 # Scores that agree to this many decimals differ only in the order of summation, and so tie.
 _SCORE_DECIMALS = 12
 _YEARS_PER_GRID = 24
@@ -186,6 +190,17 @@ def ablate_effects(
     return fit_grid(train, shared, variants).rmse(validation)
 
 
+def try_time_effects(
+    train: DataFrame, validation: DataFrame, lam: float = DEFAULT_PENALTY
+) -> DataFrame:
+    """Score the movie and user model with and without the rating's year and the movie's age."""
+    rated_in = F.year(utc_date(F.col("ts")))
+    times = {RATING_YEAR.key: rated_in, MOVIE_AGE.key: rated_in - release_year()}
+    extras = ((RATING_YEAR, MOVIE_AGE), (RATING_YEAR,), (MOVIE_AGE,), ())
+    orders = [(*MOVIE_AND_USER, *extra) for extra in extras]
+    return ablate_effects(train.withColumns(times), validation.withColumns(times), orders, lam)
+
+
 def backtest_by_year(ratings: DataFrame, lam: float = DEFAULT_PENALTY) -> DataFrame:
     """Fit the movie and user model on all earlier UTC years and score it on each next one.
 

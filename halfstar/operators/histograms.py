@@ -93,7 +93,7 @@ def activity_series(ratings: DataFrame) -> DataFrame:
     per_id = {kind: rating_stats(ratings, f"{kind}_id") for kind in ("user", "movie")}
     return (
         stack("kind", per_id)
-        .select("kind", F.col("n").cast("double").alias("count"), F.col("mean_rating").alias("mean"))
+        .withColumns({"count": F.col("n").cast("double"), "mean": F.col("mean_rating")})
         .unpivot("kind", ["count", "mean"], "measure", "x")
         .select(F.concat_ws("_", "kind", "measure").alias("series"), "x")
     )

@@ -91,14 +91,12 @@ def lookup(
     """Join each dimension to ``rows`` on its keys, with null matching null.
 
     ``how`` is 'left', 'inner', 'left_semi' or 'left_anti'. Hot keys are sought in ``rows``, or in
-    ``skewed_like`` if that is cheaper to compute. A stream cannot be probed; there, splitting
-    skewed partitions is left to adaptive execution.
+    ``skewed_like`` where ``rows`` is costly to compute or is a stream.
     """
     probed = rows if skewed_like is None else skewed_like
     joined = rows
     for dimension in dimensions:
-        can_salt = not dimension.is_small and not probed.isStreaming
-        if can_salt and (fan_outs := hot_keys(probed, dimension.keys)):
+        if not dimension.is_small and (fan_outs := hot_keys(probed, dimension.keys)):
             joined = _salted_join(joined, dimension, fan_outs, _scatter(rows), how)
         else:
             joined = _join(joined, dimension, how)

@@ -48,12 +48,9 @@ def smooth_years(points: DataFrame, series: str) -> DataFrame:
         curve = _curve(group["release_year"].to_numpy(float), group["mean_rating"].to_numpy(float))
         return curve.assign(**{series: key[0]})
 
-    return (
-        points.select(series, "release_year", "mean_rating")
-        .dropna()
-        .groupBy(series)
-        .applyInPandas(smooth, f"`{series}` STRING, grid_index INT, x DOUBLE, fit DOUBLE, se DOUBLE")
-    )
+    schema = f"`{series}` STRING, grid_index INT, x DOUBLE, fit DOUBLE, se DOUBLE"
+    known = points.select(series, "release_year", "mean_rating").dropna()
+    return known.groupBy(series).applyInPandas(smooth, schema)
 
 
 def _curve(x: np.ndarray, y: np.ndarray) -> pd.DataFrame:

@@ -1,7 +1,5 @@
 """Jobs that take in a raw export: a folder with ``ratings.dat`` and ``movies.dat``."""
 
-from functools import partial
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 

@@ -19,7 +19,7 @@ Query = Callable[[SparkSession, str], DataFrame]
 
 def available_queries() -> dict[str, Query]:
     """All queries by name."""
-    modules = [import_module(f"{__name__}.{found.name}") for found in pkgutil.iter_modules(__path__)]
+    modules = [import_module(f"{__name__}.{m.name}") for m in pkgutil.iter_modules(__path__)]
     return {
         name: function
         for module in modules

@@ -89,6 +89,29 @@ FROM {_VALIDATION} WHERE error IS NOT NULL QUALIFY rank <= 100
 """
 
 
+def effect_significance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Test for each shrunk effect whether its gain on the validation rows is more than noise."""
+    train, validation = read_split(spark, data_dir)
+    return diagnostics.gain_by_effect(fit_effects(train), validation)
+
+
+EFFECT_SIGNIFICANCE_SQL = f"""
+WITH {sql.fitted([5])},
+steps AS (
+    SELECT user_id, unnest(['movie', 'user', 'year', 'genres']) AS effect,
+           unnest([b_i, b_u, b_y, b_g]) AS b,
+           error + unnest([b_u + b_y + b_g, b_y + b_g, b_g, 0]) AS remaining
+    FROM {_VALIDATION} WHERE error IS NOT NULL),
+users AS (
+    SELECT effect, count(*) AS n, sum(pow(remaining + b, 2) - pow(remaining, 2)) AS total
+    FROM steps GROUP BY effect, user_id),
+gains AS (SELECT effect, sum(total) / sum(n) AS gain FROM users GROUP BY effect)
+SELECT *, gain > 1.96 * se AS is_significant
+FROM (SELECT effect, sum(n)::BIGINT AS n, gain, sqrt(sum(pow(total - n * gain, 2))) / sum(n) AS se
+      FROM users JOIN gains USING (effect) GROUP BY effect, gain)
+"""
+
+
 def rmse_bootstrap_interval(spark: SparkSession, data_dir: str) -> DataFrame:
     """Put a 95% resampling interval around the validation RMSE, with and without shrinkage."""
     return rmse_interval(*read_split(spark, data_dir))

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from halfstar.models.effects import EffectModel, fit_baseline
+from halfstar.operators.drift import rating_drift
 from halfstar.plans import updates
 from halfstar.queries import sql_parts as sql
 from halfstar.session import new_work_folder
@@ -29,6 +30,31 @@ FROM {sql.predicted(_ENRICHED_FEED, unseen="0")}
 """
 
 
+def feed_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Measure per genre how far the feed's ratings have moved from those used for training."""
+    feed, movies = (read_table(spark, data_dir, name) for name in ("new_ratings", "movies"))
+    return rating_drift(read_train(spark, data_dir), feed, movies)
+
+
+FEED_DRIFT_SQL = f"""
+WITH tagged AS (
+    SELECT false AS is_new, rating, {sql.TAGS} AS genre FROM train_ratings
+    UNION ALL SELECT true, rating, {sql.TAGS} FROM {_FEED} JOIN movies USING (movie_id)),
+totals AS (
+    SELECT genre, count(*) FILTER (NOT is_new) AS n_train, count(*) FILTER (is_new) AS n_feed,
+           avg(rating) FILTER (is_new) - avg(rating) FILTER (NOT is_new) AS mean_shift
+    FROM tagged GROUP BY genre),
+shares AS (
+    SELECT genre, (count(*) FILTER (NOT is_new) + 0.5) / (n_train + 5) AS p,
+           (count(*) FILTER (is_new) + 0.5) / (n_feed + 5) AS q
+    FROM (SELECT *, unnest(range(1, 11)) AS step FROM totals)
+    LEFT JOIN (SELECT *, ceil(2 * rating - 0.5) AS step FROM tagged) USING (genre, step)
+    WHERE n_train > 0 AND n_feed > 0 GROUP BY genre, step, n_train, n_feed)
+FROM totals
+LEFT JOIN (SELECT genre, sum((q - p) * ln(q / p)) AS psi FROM shares GROUP BY genre) USING (genre)
+"""
+
+
 def upsert_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge the feed into the stored ratings, leaving each user's latest rating of each movie."""
     return updates.merge_feed(spark, data_dir, new_work_folder(spark, "merged")).read("ratings")

@@ -11,7 +11,13 @@ from halfstar.plans.intake import build_snapshot
 from halfstar.queries import sql_parts as sql
 from halfstar.session import new_work_folder
 from halfstar.sources.replay import restore_export
-from halfstar.sources.tables import ENRICHED_COLUMNS, RATING_COLUMNS, read_split, read_table, read_train
+from halfstar.sources.tables import (
+    ENRICHED_COLUMNS,
+    RATING_COLUMNS,
+    read_split,
+    read_table,
+    read_train,
+)
 from halfstar.sources.versions import VersionedFolder
 
 _SPLIT_COLUMNS = (*ENRICHED_COLUMNS, "drawn", "split")
@@ -66,8 +72,8 @@ FROM new_ratings n ANTI JOIN ({SEMI_JOIN_SEEN_SQL}) k
 
 def union_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Append the new ratings with an unknown user or movie to training, keeping duplicates."""
-    movies = read_table(spark, data_dir, "movies")
-    return absorb_unknown_ratings(read_train(spark, data_dir), _new_ratings(spark, data_dir), movies)
+    train, movies = read_train(spark, data_dir), read_table(spark, data_dir, "movies")
+    return absorb_unknown_ratings(train, _new_ratings(spark, data_dir), movies)
 
 
 UNION_ROWS_SQL = f"""

@@ -1,8 +1,7 @@
 """Pieces of DuckDB SQL that the ``<NAME>_SQL`` statements have in common."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
-EFFECT_KEYS = {"b_i": "movie_id", "b_u": "user_id", "b_y": "release_year", "b_g": "genres"}
 FOUR_EFFECTS = ("b_i", "b_u", "b_y", "b_g")
 TWO_EFFECTS = ("b_i", "b_u")
 
@@ -24,6 +23,15 @@ def decimal(text: str) -> str:
 
 
 YEAR = f"CAST({integer('right(left(title, -1), 4)')} AS INT)"
+RATING_YEAR = "year(make_timestamp(ts * 1000000))::INT"
+LEVELS = {
+    "b_i": "movie_id",
+    "b_u": "user_id",
+    "b_y": YEAR,
+    "b_g": "genres",
+    "b_t": RATING_YEAR,
+    "b_a": f"{RATING_YEAR} - {YEAR}",
+}
 TAGS = "unnest(list_distinct(list_filter(string_split(genres, '|'), lambda tag: tag <> '')))"
 USABLE = "user_id IS NOT NULL AND movie_id IS NOT NULL AND rating BETWEEN 0.5 AND 5"
 KNOWN = """coalesce(
@@ -58,12 +66,10 @@ def fitted(
         f"""models AS (
             SELECT unnest({list(penalties)})::DOUBLE AS lam, mu
             FROM (SELECT avg(rating) AS mu FROM {train}))""",
-        f"""left_0 AS (
-            SELECT *, {YEAR if "b_y" in effects else "NULL"} AS release_year, rating - mu AS rest
-            FROM {train}, models)""",
+        f"left_0 AS (SELECT *, {_levels(effects)}, rating - mu AS rest FROM {train}, models)",
     ]
     for place, effect in enumerate(effects):
-        key = EFFECT_KEYS[effect]
+        key = f"{effect}_level"
         steps += [
             f"""{effect} AS (
                 SELECT lam, {key} AS level, count(*) AS n, sum(rest) / (count(*) + lam) AS b
@@ -81,12 +87,12 @@ def predicted(rows: str, effects: Sequence[str] = FOUR_EFFECTS, unseen: str = "N
     columns = "".join(f"{effect}.b AS {effect}, " for effect in effects)
     terms = "".join(f" + coalesce({effect}.b, {unseen})" for effect in effects)
     joins = "\n".join(
-        f"LEFT JOIN {e} ON {e}.lam = r.lam AND {e}.level IS NOT DISTINCT FROM r.{EFFECT_KEYS[e]}"
+        f"LEFT JOIN {e} ON {e}.lam = r.lam AND {e}.level IS NOT DISTINCT FROM r.{e}_level"
         for e in effects
     )
     return f"""(
         SELECT r.*, {columns} mu{terms} AS prediction, rating - (mu{terms}) AS error
-        FROM (SELECT *, {YEAR if "b_y" in effects else "NULL"} AS release_year FROM {rows}, models) r
+        FROM (SELECT *, {_levels(effects)} FROM {rows}, models) r
         {joins})"""
 
 
@@ -103,6 +109,12 @@ def validation_scores(penalties: Sequence[float], effects: Sequence[str] = FOUR_
         FROM {predicted("validation_ratings", effects)} GROUP BY lam, mu)"""
 
 
+def scores_by_order(orders: Mapping[str, Sequence[str]]) -> str:
+    """The validation ``rmse`` at penalty 5 of each named order of ``effects``."""
+    scores = {name: validation_scores([5], effects) for name, effects in orders.items()}
+    return union_all(*(f"SELECT '{name}' AS effects, rmse FROM {s}" for name, s in scores.items()))
+
+
 def histogram(series: str, values: str, bins: int | None = None) -> str:
     """The histogram of column ``x`` of a subquery, in so many bins or else in half stars."""
     spread = "(max(x) - min(x))"
@@ -113,7 +125,8 @@ def histogram(series: str, values: str, bins: int | None = None) -> str:
         binned AS (
             SELECT w, greatest(floor(low / w + 0.5), ceil(x / w - 0.5 - 1e-8))::BIGINT AS bin
             FROM v, layout),
-        bins AS (SELECT w, unnest(generate_series(min(bin), max(bin))) AS bin FROM binned GROUP BY w)
+        bins AS (
+            SELECT w, unnest(generate_series(min(bin), max(bin))) AS bin FROM binned GROUP BY w)
         SELECT '{series}' AS series, bin, (bin - 0.5) * bins.w AS bin_lo,
                (bin + 0.5) * bins.w AS bin_hi, count(binned.w) AS n
         FROM bins LEFT JOIN binned USING (bin) GROUP BY bin, bins.w)"""
@@ -122,3 +135,7 @@ def histogram(series: str, values: str, bins: int | None = None) -> str:
 def union_all(*statements: str) -> str:
     """The rows of all statements."""
     return "\nUNION ALL\n".join(f"SELECT * FROM ({statement})" for statement in statements)
+
+
+def _levels(effects: Sequence[str]) -> str:
+    return ", ".join(f"{LEVELS[effect]} AS {effect}_level" for effect in effects)

@@ -117,18 +117,30 @@ def effect_ablation(spark: SparkSession, data_dir: str) -> DataFrame:
     return tuning.ablate_effects(*read_split(spark, data_dir))
 
 
-EFFECT_ABLATION_SQL = sql.union_all(
-    *(
-        f"SELECT '{name}' AS effects, rmse FROM {sql.validation_scores([5], symbols.split())}"
-        for name, symbols in {
-            "movie,user,year,genres": "b_i b_u b_y b_g",
-            "user,movie,year,genres": "b_u b_i b_y b_g",
-            "user,year,genres": "b_u b_y b_g",
-            "movie,year,genres": "b_i b_y b_g",
-            "movie,user,genres": "b_i b_u b_g",
-            "movie,user,year": "b_i b_u b_y",
-        }.items()
-    )
+EFFECT_ABLATION_SQL = sql.scores_by_order(
+    {
+        "movie,user,year,genres": ["b_i", "b_u", "b_y", "b_g"],
+        "user,movie,year,genres": ["b_u", "b_i", "b_y", "b_g"],
+        "user,year,genres": ["b_u", "b_y", "b_g"],
+        "movie,year,genres": ["b_i", "b_y", "b_g"],
+        "movie,user,genres": ["b_i", "b_u", "b_g"],
+        "movie,user,year": ["b_i", "b_u", "b_y"],
+    }
+)
+
+
+def time_effect_trial(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Measure whether the year of a rating, or the movie's age by then, is worth an effect."""
+    return tuning.try_time_effects(*read_split(spark, data_dir))
+
+
+TIME_EFFECT_TRIAL_SQL = sql.scores_by_order(
+    {
+        "movie,user": ["b_i", "b_u"],
+        "movie,user,rating_year": ["b_i", "b_u", "b_t"],
+        "movie,user,movie_age": ["b_i", "b_u", "b_a"],
+        "movie,user,rating_year,movie_age": ["b_i", "b_u", "b_t", "b_a"],
+    }
 )
 
 
@@ -137,13 +149,14 @@ def temporal_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
     return tuning.backtest_by_year(read_train(spark, data_dir))
 
 
-TEMPORAL_BACKTEST_SQL = """
-WITH dated AS (SELECT *, year(make_timestamp(ts * 1000000))::INT AS y FROM train_ratings),
+TEMPORAL_BACKTEST_SQL = f"""
+WITH dated AS (SELECT *, {sql.RATING_YEAR} AS y FROM train_ratings),
 past AS (
     SELECT *, avg(rating) OVER (PARTITION BY test_year) AS mu
     FROM (SELECT DISTINCT y AS test_year FROM dated) JOIN dated ON y < test_year),
 means AS (SELECT test_year, mu, count(*) AS n_train FROM past GROUP BY ALL),
-movie AS (SELECT test_year, movie_id, sum(rating - mu) / (count(*) + 5) AS b_i FROM past GROUP BY ALL),
+movie AS (
+    SELECT test_year, movie_id, sum(rating - mu) / (count(*) + 5) AS b_i FROM past GROUP BY ALL),
 person AS (
     SELECT test_year, user_id, sum(rating - mu - b_i) / (count(*) + 5) AS b_u
     FROM past JOIN movie USING (test_year, movie_id) GROUP BY ALL)

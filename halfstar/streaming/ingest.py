@@ -1,13 +1,21 @@
 """Jobs that keep the rating tables themselves current."""
 
+from urllib.parse import unquote
+
 from pyspark.sql import DataFrame, SparkSession
 
-from halfstar.operators.enrich import enrich
+from halfstar.operators.enrich import catalogue_of
+from halfstar.operators.lookup import lookup
 from halfstar.operators.upsert import latest_per_pair
 from halfstar.sources.replay import Inbox
 from halfstar.sources.running import RunningTable
 from halfstar.sources.tables import ENRICHED_SCHEMA, FEED_SCHEMA, LINE_SCHEMA, table_path
-from halfstar.sources.text import malformed_ratings, parse_rating_lines, well_formed_ratings
+from halfstar.sources.text import (
+    malformed_ratings,
+    parse_rating_lines,
+    read_lines,
+    well_formed_ratings,
+)
 from halfstar.streaming.runner import await_all, maintain, read_feed, read_inbox, start
 
 
@@ -23,8 +31,9 @@ def ingest_rating_files(
     Both are Spark file sinks, whose logs make each line appear exactly once. Returns the ratings.
     """
     parsed = parse_rating_lines(read_inbox(spark, inbox, "text", LINE_SCHEMA))
+    typical = _one_batch_of_ratings(spark, inbox)
     outputs = {
-        "ratings": enrich(well_formed_ratings(parsed), movies),
+        "ratings": lookup(well_formed_ratings(parsed), catalogue_of(movies), skewed_like=typical),
         "quarantine": malformed_ratings(parsed),
     }
     queries = [
@@ -52,5 +61,12 @@ def track_latest_ratings(
     return maintain(table, read_feed(spark, inbox), _winners, interval)
 
 
+def _one_batch_of_ratings(spark: SparkSession, inbox: Inbox) -> DataFrame:
+    """A batch's worth of the inbox, to find hot movies in; a stream itself cannot be probed."""
+    files = sorted(read_lines(spark, inbox.folder).inputFiles())[-inbox.files_per_batch :]
+    lines = spark.read.schema(LINE_SCHEMA).text([unquote(file) for file in files])
+    return well_formed_ratings(parse_rating_lines(lines))
+
+
 def _winners(ratings: DataFrame) -> DataFrame:
     return latest_per_pair(ratings, ("ts", "received_at", "rating"))

@@ -53,6 +53,8 @@ ODD_GENRES = [
     "Techno-Thriller||Romance",
     "1990",
 ]
+# Seconds around two New Years in UTC, and an ordinary time.
+ODD_TIMES = [-1, 0, 1_293_839_999, 1_293_840_000, 1_400_000_000]
 ODD_RATING_LINES = [
     "",
     "   ",
@@ -102,7 +104,7 @@ def odd_tables() -> dict[str, list[tuple]]:
                 rng.choice(user_pool),
                 3 if rng.random() < 1 / 3 else rng.choice(movie_pool),
                 rng.randint(1, 10) / 2,
-                rng.choice([-1, 0, 1_293_839_999, 1_293_840_000, 1_400_000_000]) + rng.randint(0, 1),
+                rng.choice(ODD_TIMES) + rng.randint(0, 1),
             )
             for _ in range(count)
         ]

@@ -22,7 +22,7 @@ VALUES = "series STRING, x DOUBLE, n BIGINT"
 def test_bins_are_closed_on_the_right_and_gaps_are_filled(spark):
     rows = [("a", x, 1) for x in (0.5, 0.75, 2.0, None, math.nan, math.inf)] + [("other", 9.0, 1)]
     binnings = {"a": Binning(width=0.5), "absent": Binning()}
-    expected = [("a", k, k / 2 - 0.25, k / 2 + 0.25, n) for k, n in enumerate([2, 0, 0, 1], start=1)]
+    expected = [("a", k, k / 2 - 0.25, k / 2 + 0.25, n) for k, n in enumerate([2, 0, 0, 1], 1)]
     assert_same_rows(histograms(literal_table(spark, rows, VALUES), binnings), expected)
 
 
@@ -85,7 +85,8 @@ def test_distinct_counts_are_within_five_percent(spark, request, data):
     train = brute_force.load(data_dir)
     tagged = train.assign(genre=train.genres.map(brute_force.tags_of)).explode("genre")
     groups = {None: train} | dict(list(tagged.groupby("genre")))
-    found = {row.genre: row for row in profiling.approx_distinct_by_genre(spark, data_dir).collect()}
+    estimates = profiling.approx_distinct_by_genre(spark, data_dir)
+    found = {row.genre: row for row in estimates.collect()}
     assert found.keys() == groups.keys()
     for genre, rows in groups.items():
         assert found[genre].n == len(rows)
@@ -114,7 +115,7 @@ def test_a_key_exactly_at_the_share_survives_a_long_tail(spark):
 
 
 def test_the_resampling_interval_agrees_with_the_normal_approximation(spark, small_data):
-    train, validation = brute_force.load(small_data), brute_force.load(small_data, "validation_ratings")
+    train, validation = (table.toPandas() for table in read_split(spark, small_data))
     rows = evaluation.rmse_bootstrap_interval(spark, small_data).collect()
     assert sorted(row.lam for row in rows) == [0, 5]
     for row in rows:
@@ -128,7 +129,8 @@ def test_the_resampling_interval_agrees_with_the_normal_approximation(spark, sma
 
 def test_resamples_do_not_depend_on_the_layout(spark, odd_data):
     train, validation = read_split(spark, odd_data)
-    assert_same_rows(rmse_interval(train, validation), rmse_interval(train, validation.repartition(3)))
+    shuffled = validation.repartition(3)
+    assert_same_rows(rmse_interval(train, shuffled), rmse_interval(train, validation))
 
 
 def test_one_unseen_user_leaves_no_interval(spark):

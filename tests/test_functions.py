@@ -41,7 +41,8 @@ def test_release_year_is_positional(spark):
         "12)": 12,
         "(-123)": -123,
     }
-    without = [None, "", "7", "No Year", "Space (1995) ", "（１９９５）", "\U0001f3ac987)", "x\t995)"]
+    without = [None, "", "7", "No Year", "Space (1995) "]
+    without += ["（１９９５）", "\U0001f3ac987)", "x\t995)"]
     assert_maps(spark, release_year, "STRING", years | dict.fromkeys(without))
 
 

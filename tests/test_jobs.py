@@ -50,7 +50,9 @@ def test_a_split_that_loses_a_row_is_not_published(spark, export, output, monkey
     assert VersionedFolder(spark, output).current() is None
 
 
-def test_the_analysis_resumes_from_its_split_until_the_files_change(spark, export, output, monkeypatch):
+def test_the_analysis_resumes_from_its_split_until_the_files_change(
+    spark, export, output, monkeypatch
+):
     snapshots = VersionedFolder(spark, f"{output}/{analysis.SNAPSHOT_FOLDER}")
     with monkeypatch.context() as patch, pytest.raises(InterruptedError):
         patch.setattr(analysis, "compare_models", stop)
@@ -98,7 +100,8 @@ def test_a_release_holds_the_model_and_the_predictions_behind_its_verdict(spark,
     verdict, predictions = release.read("verdict").first(), release.read("predictions").toPandas()
     model = EffectModel.load(spark, f"{output}/{experiments.MODEL_FOLDER}")
     assert (verdict.lam, verdict.mu, verdict.meets_target) == (model.lam, model.mu, False)
-    assert verdict.rmse == pytest.approx(brute_force.rmse(predictions.rating - predictions.prediction))
+    errors = predictions.rating - predictions.prediction
+    assert verdict.rmse == pytest.approx(brute_force.rmse(errors))
 
 
 def test_a_stopped_merge_keeps_the_old_table_and_a_repeat_changes_nothing(
@@ -127,7 +130,9 @@ def assert_refreshed_like_a_refit(spark, data_dir, output):
     assert_same_rows(found, run_sql(feeds.INCREMENTAL_MODEL_REFRESH_SQL, data_dir))
 
 
-def test_a_refresh_resumes_and_applies_each_row_once(spark, odd_data, output, tmp_path, monkeypatch):
+def test_a_refresh_resumes_and_applies_each_row_once(
+    spark, odd_data, output, tmp_path, monkeypatch
+):
     upsert = RunningTable.upsert
 
     def stop_at_the_second_month(table, changes, progress):

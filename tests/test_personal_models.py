@@ -1,17 +1,26 @@
 """Content, neighbourhood and factor models: exact where they can be, else by held-out accuracy."""
 
+from itertools import product
+
 import numpy as np
 import pandas as pd
 import pytest
 
-from halfstar.models.content import fit_content_weights, predict_from_taste
+from halfstar.models.content import fit_content_weights, predict_from_taste, score_unrated
 from halfstar.models.effects import fit_baseline
 from halfstar.models.factors import FactorSettings, ResidualMatrix, fit_factors, tune_factors
 from halfstar.models.neighbourhood import predict_from_neighbours
 from halfstar.models.retrieval import recommend_by_factors
 from halfstar.plans.experiments import release_factor_model
 from halfstar.queries import recommending
-from halfstar.sources.tables import PAIR, RATING_COLUMNS, read_split, read_train
+from halfstar.sources.tables import (
+    MOVIE_SCHEMA,
+    PAIR,
+    RATING_COLUMNS,
+    literal_table,
+    read_split,
+    read_train,
+)
 from tests import brute_force
 from tests.samples import BIG_ID, enriched, two_camps
 from tests.support import assert_same_rows, ratings_table
@@ -39,17 +48,33 @@ def test_content_weights_are_the_ridge_solution(spark, request, data):
     assert_same_rows(recommending.content_regression(spark, data_dir), expected)
 
 
+def test_unrated_movies_are_scored_by_the_weights_of_their_known_features(spark, odd_data):
+    train = brute_force.load(odd_data)
+    weights = {row[:2]: row[3] for row in exact_content_weights(train)}
+    unrated = [(901, "New (1994)", "Drama|Mime|Drama"), (902, None, None), (903, "Far (3000)", "")]
+    movies = literal_table(spark, [(3, "Rated (1999)", "Drama"), *unrated], MOVIE_SCHEMA)
+    expected = [
+        (*movie, train.rating.mean() + sum(weights.get(f, 0) for f in features_of(*movie[1:])))
+        for movie in unrated
+    ]
+    assert_same_rows(score_unrated(read_train(spark, odd_data), movies), expected)
+
+
 def test_too_many_features_to_collect_are_solved_on_the_cluster(spark):
     movies = {1: ("A (1990)", "X|Y"), 2: ("B (2005)", "X"), 3: (None, None)}
-    train = ratings_table(spark, enriched([(1, 1, 5.0), (2, 1, 4.0), (1, 2, 1.0), (1, 3, 3.0)], movies))
-    assert_same_rows(fit_content_weights(train, max_direct=0), exact_content_weights(train.toPandas()))
+    ratings = [(1, 1, 5.0), (2, 1, 4.0), (1, 2, 1.0), (1, 3, 3.0)]
+    train = ratings_table(spark, enriched(ratings, movies))
+    expected = exact_content_weights(train.toPandas())
+    assert_same_rows(fit_content_weights(train, max_direct=0), expected)
 
 
 @pytest.mark.parametrize(
     ("query", "gain"),
     [(recommending.content_filtering_model, 0.005), (recommending.neighbourhood_model, 0.01)],
 )
-def test_every_validation_row_is_predicted_better_than_by_the_baseline(spark, small_data, query, gain):
+def test_every_validation_row_is_predicted_better_than_by_the_baseline(
+    spark, small_data, query, gain
+):
     predicted = query(spark, small_data).toPandas()
     _, validation = read_split(spark, small_data)
     found = predicted[list(RATING_COLUMNS)].itertuples(index=False)
@@ -59,10 +84,12 @@ def test_every_validation_row_is_predicted_better_than_by_the_baseline(spark, sm
 
 
 @pytest.mark.parametrize("predict", [predict_from_taste, predict_from_neighbours])
-def test_odd_rows_get_a_prediction_and_strangers_the_baseline(spark, odd_data, no_broadcasts, predict):
+def test_odd_rows_get_a_prediction_and_strangers_the_baseline(
+    spark, odd_data, no_broadcasts, predict
+):
     train, validation = read_split(spark, odd_data)
-    strangers = ratings_table(spark, [(999, 3, 1.0, 5, None, "Drama"), (1, 999, 1.0, 5, None, None)])
-    rows = validation.union(strangers)
+    strangers = [(999, 3, 1.0, 5, None, "Drama"), (1, 999, 1.0, 5, None, None)]
+    rows = validation.union(ratings_table(spark, strangers))
     predicted = predict(fit_baseline(train), train, rows).toPandas()
     assert len(predicted) == rows.count() and np.isfinite(predicted.prediction).all()
     shift = predicted.prediction - brute_force.baseline_predictions(train.toPandas(), predicted)
@@ -118,7 +145,7 @@ def test_splitting_busy_ids_over_slots_keeps_the_fit(camps, camp_model):
 def test_lists_equal_a_full_search_when_the_shortlist_holds_everything(spark, camps, camp_model):
     rated = set(map(tuple, camps.select(*PAIR).collect()))
     users, movies = map(set, zip(*rated, strict=True))
-    unrated = [(user, movie, 0.0) for user in users for movie in movies if (user, movie) not in rated]
+    unrated = [(*pair, 0.0) for pair in product(users, movies) if pair not in rated]
     scored = camp_model.predict(ratings_table(spark, enriched(unrated))).toPandas()
     scored["rank"] = scored.groupby("user_id").prediction.rank(ascending=False).astype(int)
     best = scored.loc[scored["rank"] <= 10, ["user_id", "rank", "movie_id", "prediction"]]

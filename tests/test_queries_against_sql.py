@@ -22,6 +22,7 @@ SCORING_QUERIES = [
     "rmse_by_movie_support",
     "prediction_calibration",
     "largest_errors",
+    "effect_significance",
     "ranking_quality",
     "split_integrity_check",
 ]
