@@ -72,4 +72,5 @@ def _effects_by_fold(
         for fold, group in by_fold.items()
     ]
     wide = stage.table.frame.selectExpr(effect.key, *values.definitions())
-    return Dimension.pin(wide.selectExpr(effect.key, sql_rows(rows)), effect.key, "fold")
+    seen = wide.selectExpr(effect.key, sql_rows(rows)).dropna(subset=f"{effect.symbol}_0")
+    return Dimension.pin(seen, effect.key, "fold")

@@ -96,37 +96,38 @@ def lookup(
     probed = rows if skewed_like is None else skewed_like
     joined = rows
     for dimension in dimensions:
-        if not dimension.is_small and (fan_outs := hot_keys(probed, dimension.keys)):
+        if not dimension.is_small and (fan_outs := hot_keys(probed, dimension)):
             joined = _salted_join(joined, dimension, fan_outs, _scatter(rows), how)
         else:
             joined = _join(joined, dimension, how)
     return joined
 
 
-def hot_keys(rows: DataFrame, keys: tuple[str, ...]) -> dict[int, int]:
+def hot_keys(rows: DataFrame, dimension: Dimension) -> dict[int, int]:
     """Map the hash of each key that would overload a task to the number of tasks it needs.
 
     A key is hot if it fills more than half of an average shuffle partition, so there are at most
     twice as many hot keys as partitions. The answer is remembered for repeated joins of ``rows``.
     """
     known = _known_fan_outs.setdefault(rows, {})
-    if keys not in known:
+    key_hash = _key_hash(dimension)
+    if key_hash not in known:
         slots = 2 * shuffle_partitions(rows.sparkSession)
-        probe = rows.select(F.xxhash64(*keys).alias("key")).sample(SKEW_PROBE_FRACTION, seed=0)
+        probe = rows.selectExpr(f"{key_hash} AS key").sample(SKEW_PROBE_FRACTION, seed=0)
         largest = probe.rollup("key").count().orderBy(F.desc("count")).limit(slots + 1)
         counts = dict(largest.collect())
         total = counts.pop(None, 0)
-        known[keys] = {
+        known[key_hash] = {
             key: math.ceil(n * slots / total) for key, n in counts.items() if n * slots > total
         }
-    return known[keys]
+    return known[key_hash]
 
 
 def _salted_join(
     rows: DataFrame, dimension: Dimension, fan_outs: dict[int, int], scatter: Column, how: str
 ) -> DataFrame:
     """Deal the rows of each hot key over several tasks, and give each a copy of its match."""
-    key = F.xxhash64(*dimension.keys)
+    key = F.expr(_key_hash(dimension))
     table = F.map_from_arrays(F.lit(list(fan_outs)), F.lit(list(fan_outs.values())))
     fan_out = F.when(key.isin(list(fan_outs)), table[key]).otherwise(1)
     dealt = rows.withColumn("_salt", F.pmod(scatter, fan_out))
@@ -135,6 +136,12 @@ def _salted_join(
     return _join(dealt, salted, how).drop("_salt")
 
 
+def _key_hash(dimension: Dimension) -> str:
+    """SQL for a hash of the keys in the dimension's types, as equal INT and BIGINT hash apart."""
+    kinds = dict(dimension.frame.dtypes)
+    return f"xxhash64({', '.join(f'try_cast(`{key}` AS {kinds[key]})' for key in dimension.keys)})"
+
+
 def _scatter(rows: DataFrame) -> Column:
     """A number that tells rows of one key apart, even copies, and is the same in a retried task."""
     exact = [column.name for column in rows.schema if isinstance(column.dataType, IntegralType)]

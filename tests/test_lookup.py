@@ -1,5 +1,7 @@
 """Lookups broadcast only what is measured to be small, and spread hot keys otherwise."""
 
+from dataclasses import replace
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -33,10 +35,17 @@ def test_a_salted_join_equals_a_plain_one(skewed, labels, no_broadcasts, how):
     assert_same_rows(salted, plain)
 
 
+@pytest.mark.parametrize(("row_type", "table_type"), [("int", "bigint"), ("bigint", "int")])
+def test_hot_keys_match_across_integer_types(spark, skewed, no_broadcasts, row_type, table_type):
+    rows = skewed.withColumn("key", F.col("key").cast(row_type))
+    table = Dimension.pin(literal_table(spark, [(7,)], f"key {table_type}"), "key")
+    assert lookup(rows, table, how="inner").count() == rows.where("key = 7").count()
+
+
 def test_no_task_receives_a_hot_key_whole(spark, skewed, labels, no_broadcasts):
     settings = {"spark.sql.shuffle.partitions": "16", "spark.sql.adaptive.enabled": "false"}
     with session_settings(spark, settings):
-        assert len(hot_keys(skewed, ("key",))) == 2
+        assert len(hot_keys(skewed, labels)) == 2
         sizes = lookup(skewed, labels).groupBy(F.spark_partition_id()).count().collect()
     assert max(row["count"] for row in sizes) < N_ROWS / 5
 
@@ -47,6 +56,10 @@ def test_broadcasting_depends_on_the_measured_size(spark, skewed, labels):
             assert ("BroadcastHashJoin" in plan_of(lookup(skewed, labels))) == broadcast
 
 
+def test_a_table_too_large_to_hash_is_joined_by_sorting(skewed, labels):
+    assert "SortMergeJoin" in plan_of(lookup(skewed, replace(labels, size=2**50)))
+
+
 def test_long_texts_count_towards_the_size(spark):
     table = literal_table(spark, [(1, "é" * 1000), (2, None)], "key INT, text STRING")
     assert 2000 < Dimension.measure(table, "key").size == Dimension.pin(table, "key").size

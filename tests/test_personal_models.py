@@ -9,6 +9,7 @@ import pytest
 from halfstar.models.content import fit_content_weights, predict_from_taste, score_unrated
 from halfstar.models.effects import fit_baseline
 from halfstar.models.factors import FactorSettings, ResidualMatrix, fit_factors, tune_factors
+from halfstar.models.hybrid import add_genre_taste
 from halfstar.models.neighbourhood import predict_from_neighbours
 from halfstar.models.retrieval import recommend_by_factors
 from halfstar.plans.experiments import release_factor_model
@@ -142,6 +143,18 @@ def test_splitting_busy_ids_over_slots_keeps_the_fit(camps, camp_model):
     assert split.evaluate(camps).first().rmse < 1.15 * camp_model.evaluate(camps).first().rmse
 
 
+def test_genre_taste_adds_each_users_shrunk_residual_per_tag(spark, odd_data):
+    train = read_train(spark, odd_data)
+    latent = fit_factors(train, FactorSettings(n_factors=2, iterations=2))
+    rows = latent.predict(train).toPandas()
+    tags = rows.groupby("movie_id").genres.agg(lambda g: brute_force.tags_of(g.str.cat(sep="|")))
+    tagged = rows.assign(tag=rows.movie_id.map(tags), error=rows.rating - rows.prediction)
+    errors = tagged.explode("tag").groupby(["user_id", "tag"]).error
+    shifts = (errors.transform("sum") / (errors.transform("count") + 20)).groupby(level=0).sum()
+    found = add_genre_taste(latent, train).predict(train).select(*PAIR, "prediction")
+    assert_same_rows(found, zip(rows.user_id, rows.movie_id, rows.prediction + shifts, strict=True))
+
+
 def test_lists_equal_a_full_search_when_the_shortlist_holds_everything(spark, camps, camp_model):
     rated = set(map(tuple, camps.select(*PAIR).collect()))
     users, movies = map(set, zip(*rated, strict=True))
