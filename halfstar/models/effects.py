@@ -55,6 +55,11 @@ class EffectModel:
         """The mean training rating as a column."""
         return F.lit(self.mu).cast("double")
 
+    def describe(self) -> str:
+        """A line that tells this fit from others."""
+        names = ",".join(effect.name for effect in self.tables)
+        return f"effects {names} at penalty {self.lam}, {self.n_train} ratings of mean {self.mu}"
+
     def table(self, effect: Effect) -> DataFrame:
         """One row per level of the effect."""
         return self.tables[effect].frame

@@ -18,27 +18,27 @@ from halfstar.sources.tables import PAIR
 WORD = 64
 
 
-def first_unrated(rated: DataFrame, movies: DataFrame, order: Order, k: int) -> DataFrame:
-    """``user_id``, ``rank`` and ``movie_id``: up to ``k`` movies for every user of ``rated``.
+def first_unrated(
+    rated: DataFrame, movies: DataFrame, order: Order, k: int, users: Dimension | None = None
+) -> DataFrame:
+    """``user_id``, ``rank`` and ``movie_id``: up to ``k`` movies for each user.
 
-    ``order`` ranks ``movies`` without ties. A row of ``rated`` with a null movie only says that
-    its user needs a list.
+    ``order`` ranks ``movies`` without ties. Lists are made for the given ``users``, whether or not
+    they have rated anything, or else for everybody in ``rated``.
     """
     rated = rated.select(*PAIR)
     head = pin(top_k(movies, order, WORD).select("movie_id", (F.col("rank") - 1).alias("position")))
     masks = rated.join(F.broadcast(head), "movie_id", "left").groupBy("user_id").agg(_mask())
+    if users is not None:
+        masks = users.frame.join(masks, "user_id", "left").fillna(0, "mask")
     crowded = F.bit_count("mask") > WORD - k
     masks, observed = pin_observed(masks, n_crowded=F.count_if(crowded))
-    lists = (
-        masks.where(~crowded)
-        .select("user_id", F.posexplode(_unset_bits(k)).alias("place", "position"))
-        .join(F.broadcast(head), "position")
-        .select("user_id", (F.col("place") + 1).alias("rank"), "movie_id")
-    )
+    firsts = _first_unset_bits(masks.where(~crowded), k).withColumnRenamed("bit", "position")
+    lists = firsts.join(F.broadcast(head), "position").select("user_id", "rank", "movie_id")
     if not observed["n_crowded"]:
         return lists
-    users = Dimension.pin(masks.where(crowded).select("user_id"), "user_id")
-    return lists.unionByName(_search_all_words(users, rated, movies, order, k))
+    others = Dimension.pin(masks.where(crowded).select("user_id"), "user_id")
+    return lists.unionByName(_search_all_words(others, rated, movies, order, k))
 
 
 def _search_all_words(
@@ -59,7 +59,7 @@ def _search_all_words(
         taken.unionByName(blank)
         .groupBy("user_id", "word")
         .agg(F.bit_or("mask").alias("mask"))
-        .withColumn("bit", F.explode(_unset_bits(k)))
+        .transform(_first_unset_bits, k)
         .select("user_id", (F.col("word") * WORD + F.col("bit")).alias("position"))
     )
     first = top_k_per_group(free, ["user_id"], ["position"], k)
@@ -71,7 +71,12 @@ def _mask() -> Column:
     return F.expr(f"coalesce(bit_or(shiftleft(1L, INT(position % {WORD}))), 0)").alias("mask")
 
 
-def _unset_bits(k: int) -> Column:
-    """The first ``k`` unset bits of ``mask``, which lie no further than ``k`` past the set ones."""
+def _first_unset_bits(masks: DataFrame, k: int) -> DataFrame:
+    """A row with ``bit`` and ``rank`` for each of the first ``k`` unset bits of ``mask``."""
     bits = F.sequence(F.lit(0), F.least(F.bit_count("mask") + k, F.lit(WORD)) - 1)
-    return F.slice(F.filter(bits, lambda bit: F.bit_get("mask", bit) == 0), 1, k)
+    set_below = F.bit_count(F.expr("mask & ~shiftleft(-1L, bit)"))
+    return (
+        masks.withColumn("bit", F.explode(bits))
+        .withColumn("rank", F.col("bit") + 1 - set_below)
+        .where((F.bit_get("mask", "bit") == 0) & (F.col("rank") <= k))
+    )

@@ -83,7 +83,7 @@ def track_user_effects(
         return _with_user_effect(totals.fillna(0, ["n_train", "train_error"]), model.lam)
 
     table = user_effects_table(spark, output_folder, model.lam)
-    return maintain(table, read_feed(spark, inbox), summarise, interval)
+    return maintain(table, read_feed(spark, inbox), summarise, interval, frozen.describe())
 
 
 def _movie_totals_table(spark: SparkSession, folder: str) -> RunningTable:

@@ -71,7 +71,7 @@ def track_daily_error(
         return _add_daily_errors(errors)
 
     table = daily_error_table(spark, output_folder)
-    return maintain(table, read_feed(spark, inbox), summarise, interval)
+    return maintain(table, read_feed(spark, inbox), summarise, interval, frozen.describe())
 
 
 def _add_genre_counts(counts: DataFrame) -> DataFrame:

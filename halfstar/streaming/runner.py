@@ -51,18 +51,23 @@ def maintain(
     stream: DataFrame,
     summarise: Callable[[DataFrame], DataFrame],
     interval: str | None = None,
+    basis: str = "",
 ) -> DataFrame:
     """Upsert ``summarise(batch)`` for each batch of the stream, and return the table's rows.
 
     After a stop, Spark repeats the last batch. The table records the batch's number along with
-    its rows, and so recognises the repeat.
+    its rows, and so recognises the repeat. It also records the ``basis`` that its figures rest on,
+    such as a frozen model, and cannot be continued on another.
     """
+    progress = table.progress()
+    if progress and progress["basis"] != basis:
+        raise ValueError(f"{table.folder} rests on {progress['basis']}; use a new folder")
 
     def apply(batch: DataFrame, number: int) -> None:
         applied = table.progress()
-        if applied is None or number > applied:
-            table.upsert(summarise(batch), progress=number)
-        elif number == applied:
+        if applied is None or number > applied["batch"]:
+            table.upsert(summarise(batch), progress={"batch": number, "basis": basis})
+        elif number == applied["batch"]:
             # A stateful query saves its state only when the batch is computed.
             batch.write.format("noop").mode("append").save()
         else:

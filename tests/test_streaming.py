@@ -93,12 +93,28 @@ def test_movie_effects_are_readable_between_deliveries(spark, inbox, output):
 
 def test_a_table_that_is_ahead_of_its_checkpoint_is_refused(spark, inbox, output):
     table = ingest.latest_ratings_table(spark, output)
-    table.upsert(literal_table(spark, [], FEED_SCHEMA), progress=7)
+    table.upsert(literal_table(spark, [], FEED_SCHEMA), progress={"batch": 7, "basis": ""})
     deliver(spark, inbox, "first", [(1, 1, 5.0, 100, at(1))])
     with pytest.raises(StreamingQueryException, match="ahead of its checkpoint"):
         ingest.track_latest_ratings(spark, inbox, output)
 
 
+def test_a_table_cannot_be_continued_with_another_model(
+    spark, odd_data, static_inputs, inbox, output
+):
+    deliver(spark, inbox, "first", [(1, 1, 5.0, 100, at(1))])
+    monitors.track_daily_error(spark, inbox, output, static_inputs["model"])
+    refitted = fit_baseline(read_train(spark, odd_data), lam=1)
+    with pytest.raises(ValueError, match="rests on effects movie,user at penalty 5"):
+        monitors.track_daily_error(spark, inbox, output, refitted)
+
+
+def test_ingestion_can_start_before_any_file_has_arrived(
+    spark, static_inputs, inbox, output, no_broadcasts
+):
+    assert ingest.ingest_rating_files(spark, inbox, output, static_inputs["movies"]).count() == 0
+
+
 def test_ingestion_resumes_and_accounts_for_every_line(spark, odd_data, inbox, output, tmp_path):
     movies = well_formed_movies(read_table(spark, odd_data, "movie_lines"))
     lines = [f"{line}\n" for (line,) in odd_tables()["rating_lines"]]
