@@ -1,5 +1,6 @@
 """What a movie's title and genre string tell about it."""
 
+import re
 from collections.abc import Sequence
 
 from pyspark.sql import Column
@@ -33,5 +34,10 @@ def genre_tags(genres: Column | str = "genres") -> Column:
 
 def matching_patterns(text: Column, patterns: Sequence[str]) -> Column:
     """Those of the regular expressions that are found anywhere in the text; none for null."""
-    labels = [F.when(text.rlike(pattern), pattern).otherwise("") for pattern in patterns]
+    labels = [F.when(_is_found(pattern, text), pattern).otherwise("") for pattern in patterns]
     return F.array_remove(F.array(*labels), "")
+
+
+def _is_found(pattern: str, text: Column) -> Column:
+    is_literal = re.escape(pattern) == pattern
+    return text.contains(pattern) if is_literal else text.rlike(pattern)

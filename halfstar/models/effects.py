@@ -70,6 +70,11 @@ class EffectModel:
             raise ValueError(f"The model does not begin with {[e.name for e in effects]}")
         return replace(self, tables={effect: self.tables[effect] for effect in effects})
 
+    def narrowed(self, rows: DataFrame) -> Self:
+        """The model with only the levels that a small batch of rows needs."""
+        keyed = with_effect_keys(rows, list(self.tables))
+        return replace(self, tables={e: table.narrowed(keyed) for e, table in self.tables.items()})
+
     def levels(self) -> DataFrame:
         """All effects in one table: ``effect``, ``level`` as text, ``n`` and ``b``."""
         frames = {

@@ -75,6 +75,15 @@ class Dimension:
         """Keep the keys and columns no wider than the present ones, so that the bound holds."""
         return replace(self, frame=self.frame.select(*self.keys, *columns))
 
+    def narrowed(self, rows: DataFrame) -> Self:
+        """Only the entries that a small batch needs, so that the table is scanned, not shuffled."""
+        if self.is_small:
+            return self
+        wanted = self.pin(rows.select(*self.keys).distinct(), *self.keys)
+        if not wanted.is_small:
+            return self
+        return self.pin(lookup(self.frame, wanted, how="left_semi"), *self.keys)
+
     def keyed_by(self, *keys: str) -> Self:
         """The same table, looked up by other columns."""
         return replace(self, keys=keys, null_keys=True)

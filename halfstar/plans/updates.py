@@ -72,17 +72,14 @@ def refresh_model(
         state.upsert(_pair_totals(train), progress={})
 
     [feed] = load_tables(spark, input_folder, "new_ratings")
-    arrival = F.unix_micros("received_at")
-    month = F.trunc(utc_date(F.unix_seconds("received_at")), "month").cast("string")
-    feed = feed.where(is_usable() & arrival.isNotNull())
-    for name, latest in sorted(feed.groupBy(month).agg(F.max(arrival)).collect()):
+    feed = feed.where(is_usable()).dropna(subset="received_at")
+    for month, first, last in _arrivals_by_month(feed):
         applied = state.progress()
-        batch = feed.where(month == name)
-        if name in applied:
-            if latest <= applied[name]:
-                continue
-            batch = batch.where(arrival > applied[name])
-        state.upsert(_pair_totals(batch), progress={**applied, name: latest})
+        start = applied[month] + 1 if month in applied else first
+        if start <= last:
+            period = F.timestamp_micros(F.lit(start)), F.timestamp_micros(F.lit(last))
+            batch = feed.where(F.col("received_at").between(*period))
+            state.upsert(_pair_totals(batch), progress={**applied, month: last})
 
     totals = state.read_unmerged().withColumn("rating", F.col("total") / F.col("n"))
     return fit_effects(totals, MOVIE_AND_USER, lam, weight="n").save(output_folder)
@@ -102,6 +99,13 @@ def _unusable(rows: DataFrame) -> DataFrame:
     return rows.where(~is_usable()).withColumn("reason", unusable_reason())
 
 
+def _arrivals_by_month(feed: DataFrame) -> list[tuple[str, int, int]]:
+    """Each UTC month in order, with its first and last arrival in microseconds."""
+    arrival = F.unix_micros("received_at")
+    month = F.trunc(utc_date(F.unix_seconds("received_at")), "month").cast("string")
+    return sorted(feed.groupBy(month).agg(F.min(arrival), F.max(arrival)).collect())
+
+
 def _pair_totals(ratings: DataFrame) -> DataFrame:
     return ratings.groupBy(*PAIR).agg(F.count("rating").alias("n"), F.sum("rating").alias("total"))
 

@@ -57,7 +57,7 @@ class VersionedFolder:
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
-        self.root = root
+        self.root = root.rstrip("/")
         self._files = FileSystem(spark, root)
 
     def current(self) -> Version | None:

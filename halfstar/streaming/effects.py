@@ -78,8 +78,9 @@ def track_user_effects(
     history = users.select(F.col("n").alias("n_train"), train_error.alias("train_error"))
 
     def summarise(batch: DataFrame) -> DataFrame:
-        errors = frozen.residuals(batch, allow_unseen=True).withColumn("n_new", F.lit(1))
-        totals = lookup(sum_by(errors, ["user_id"], "n_new", "error"), history)
+        errors = frozen.narrowed(batch).residuals(batch, allow_unseen=True)
+        per_user = sum_by(errors.withColumn("n_new", F.lit(1)), ["user_id"], "n_new", "error")
+        totals = lookup(per_user, history.narrowed(batch))
         return _with_user_effect(totals.fillna(0, ["n_train", "train_error"]), model.lam)
 
     table = user_effects_table(spark, output_folder, model.lam)

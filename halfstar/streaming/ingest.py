@@ -1,8 +1,7 @@
 """Jobs that keep the rating tables themselves current."""
 
-from urllib.parse import unquote
-
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from halfstar.operators.enrich import catalogue_of
 from halfstar.operators.lookup import lookup
@@ -63,9 +62,10 @@ def track_latest_ratings(
 
 def _one_batch_of_ratings(spark: SparkSession, inbox: Inbox) -> DataFrame:
     """A batch's worth of the inbox, to find hot movies in; a stream itself cannot be probed."""
-    files = sorted(read_lines(spark, inbox.folder).inputFiles())[-inbox.files_per_batch :]
-    lines = spark.read.schema(LINE_SCHEMA).text([unquote(file) for file in files])
-    return well_formed_ratings(parse_rating_lines(lines))
+    lines = read_lines(spark, inbox.folder)
+    names = [file.rpartition("/")[2] for file in sorted(lines.inputFiles())]
+    chosen = lines.where(F.col("_metadata.file_name").isin(names[-inbox.files_per_batch :]))
+    return well_formed_ratings(parse_rating_lines(chosen))
 
 
 def _winners(ratings: DataFrame) -> DataFrame:

@@ -40,7 +40,7 @@ def track_genre_counts(
     def summarise(batch: DataFrame) -> DataFrame:
         stars = nearest_half_star(F.col("rating")).alias("stars")
         counts = batch.groupBy("movie_id", stars).agg(F.count("*").alias("n"))
-        return _add_genre_counts(per_tag(lookup(counts, catalogue, how="inner")))
+        return _add_genre_counts(per_tag(lookup(counts, catalogue.narrowed(batch), how="inner")))
 
     table = genre_counts_table(spark, output_folder)
     return maintain(table, read_feed(spark, inbox), summarise, interval)
@@ -62,7 +62,8 @@ def track_daily_error(
     frozen = model.leading(MOVIE_AND_USER)
 
     def summarise(batch: DataFrame) -> DataFrame:
-        errors = frozen.residuals(batch.dropna(subset="ts"), allow_unseen=True).select(
+        dated = batch.dropna(subset="ts")
+        errors = frozen.narrowed(dated).residuals(dated, allow_unseen=True).select(
             utc_date(F.col("ts")).alias("rating_day"),
             F.lit(1).alias("n"),
             "error",

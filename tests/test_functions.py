@@ -60,6 +60,11 @@ def test_patterns_match_anywhere_and_mind_the_case(spark):
     assert_maps(spark, lambda text: matching_patterns(text, ["Drama", "Comedy"]), "STRING", cases)
 
 
+def test_patterns_may_be_regular_expressions(spark):
+    cases = {"Comedy|Drama": ["^Com"], "Dark Comedy": []}
+    assert_maps(spark, lambda text: matching_patterns(text, ["^Com"]), "STRING", cases)
+
+
 def test_the_scale_has_half_steps_from_a_half_to_five(spark):
     cases = {0.5: True, 5.0: True} | dict.fromkeys([0.0, 3.7, 5.5, -1.0, NAN], False)
     assert_maps(spark, is_on_scale, "DOUBLE", cases)

@@ -56,6 +56,14 @@ def test_broadcasting_depends_on_the_measured_size(spark, skewed, labels):
             assert ("BroadcastHashJoin" in plan_of(lookup(skewed, labels))) == broadcast
 
 
+def test_a_large_table_narrows_to_a_small_one_for_a_small_batch(spark, labels):
+    batch = literal_table(spark, zip([7, 7, None, 9999]), "key BIGINT")
+    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "1k"}):
+        narrowed = labels.narrowed(batch)
+        assert narrowed.is_small and not labels.is_small
+        assert_same_rows(lookup(batch, narrowed), lookup(batch, labels))
+
+
 def test_a_table_too_large_to_hash_is_joined_by_sorting(skewed, labels):
     assert "SortMergeJoin" in plan_of(lookup(skewed, replace(labels, size=2**50)))
 

@@ -118,7 +118,7 @@ def test_ingestion_can_start_before_any_file_has_arrived(
 def test_ingestion_resumes_and_accounts_for_every_line(spark, odd_data, inbox, output, tmp_path):
     movies = well_formed_movies(read_table(spark, odd_data, "movie_lines"))
     lines = [f"{line}\n" for (line,) in odd_tables()["rating_lines"]]
-    for name, delivery in (("first", lines[::2]), ("second", lines[1::2])):
+    for name, delivery in (("first", lines[::2]), ("second [2]", lines[1::2])):
         (tmp_path / "inbox" / name).write_text("".join(delivery), "utf-8")
         ratings = ingest.ingest_rating_files(spark, inbox, output, movies)
     assert_same_rows(ratings, run_sql(feeds.STREAM_INGEST_RATING_FILES_SQL, odd_data))
