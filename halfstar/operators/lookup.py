@@ -12,17 +12,11 @@ from weakref import WeakKeyDictionary
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import (
-    ArrayType,
-    AtomicType,
-    BinaryType,
-    IntegralType,
-    StringType,
-    StructType,
-)
+from pyspark.sql.types import ArrayType, AtomicType, BinaryType, StringType, StructType
 
 from halfstar.operators.frames import named, pin_observed, store_observed
 from halfstar.session import broadcast_limit, shuffle_partitions
+from halfstar.sources.tables import PAIR
 
 # The share of rows inspected for hot keys. It steers how rows are spread, never the result.
 SKEW_PROBE_FRACTION = 0.01
@@ -106,7 +100,7 @@ def lookup(
     joined = rows
     for dimension in dimensions:
         if not dimension.is_small and (fan_outs := hot_keys(probed, dimension)):
-            joined = _salted_join(joined, dimension, fan_outs, _scatter(rows), how)
+            joined = _salted_join(joined, dimension, fan_outs, _scatter(rows, dimensions), how)
         else:
             joined = _join(joined, dimension, how)
     return joined
@@ -151,10 +145,14 @@ def _key_hash(dimension: Dimension) -> str:
     return f"xxhash64({', '.join(f'try_cast(`{key}` AS {kinds[key]})' for key in dimension.keys)})"
 
 
-def _scatter(rows: DataFrame) -> Column:
-    """A number that tells rows of one key apart, even copies, and is the same in a retried task."""
-    exact = [column.name for column in rows.schema if isinstance(column.dataType, IntegralType)]
-    return F.hash(F.spark_partition_id(), *exact)
+def _scatter(rows: DataFrame, dimensions: Sequence[Dimension]) -> Column:
+    """A number that tells rows of one key apart, and is the same in a retried task.
+
+    It uses only ids and join keys, so that other columns can still be pruned from the scan. The
+    partition number parts rows that agree in all of those.
+    """
+    telling = set(PAIR).union(*(dimension.keys for dimension in dimensions))
+    return F.hash(F.spark_partition_id(), *(name for name in rows.columns if name in telling))
 
 
 def _join(rows: DataFrame, dimension: Dimension, how: str) -> DataFrame:

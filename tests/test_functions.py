@@ -1,5 +1,6 @@
 """Column expressions on their edge cases."""
 
+import random
 from datetime import date
 
 import pytest
@@ -11,6 +12,7 @@ from halfstar.functions.numbers import is_finite, parse_decimal, parse_integer
 from halfstar.functions.ratings import is_on_scale, nearest_half_star, utc_date
 from halfstar.functions.sql_text import sql_literal
 from halfstar.sources.tables import literal_table
+from tests import brute_force
 
 NAN, INFINITY = float("nan"), float("inf")
 
@@ -46,6 +48,13 @@ def test_release_year_is_positional(spark):
     assert_maps(spark, release_year, "STRING", years | dict.fromkeys(without))
 
 
+def test_release_year_counts_characters_of_any_width(spark):
+    rng = random.Random(4)
+    alphabet = "0123456789 -)é中\U0001f3ac"
+    titles = ("".join(rng.choices(alphabet, k=rng.randint(0, 9))) for _ in range(20_000))
+    assert_maps(spark, release_year, "STRING", {t: brute_force.year_of(t) for t in titles})
+
+
 def test_decade_goes_down(spark):
     assert_maps(spark, decade, "INT", {1999: 1990, 2000: 2000, -1: -10, None: None})
 

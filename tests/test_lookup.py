@@ -17,7 +17,7 @@ N_ROWS = 60_000
 def skewed(spark):
     """A third of the rows have key 7, and another third a null key."""
     key = F.when(F.col("id") % 3 == 0, 7).when(F.col("id") % 3 == 1, F.col("id") % 500)
-    return spark.range(0, N_ROWS, numPartitions=4).select("id", key.alias("key"))
+    return spark.range(0, N_ROWS, numPartitions=4).withColumn("key", key).toDF("user_id", "key")
 
 
 @pytest.fixture
@@ -81,5 +81,5 @@ def test_positions_add_up_the_earlier_weights(spark):
 
 
 def test_top_lists_are_cut_before_the_shuffle(skewed):
-    plan = plan_of(top_k_per_group(skewed, ["key"], ["id"], 3))
+    plan = plan_of(top_k_per_group(skewed, ["key"], ["user_id"], 3))
     assert "WindowGroupLimit" in plan.split("Exchange")[-1]

@@ -192,3 +192,13 @@ def test_tuning_prefers_a_penalty_that_lets_the_vectors_learn(camps):
     assert (mild.is_best, crushing.is_best) == (True, False)
     assert mild.rmse < 0.7 * mild.baseline_rmse
     assert crushing.rmse == pytest.approx(crushing.baseline_rmse)
+
+
+def test_personalised_models_lead_the_family_leaderboard(spark, small_data):
+    board = recommending.model_family_leaderboard(spark, small_data).toPandas().set_index("model")
+    train, validation = (table.toPandas() for table in read_split(spark, small_data))
+    errors = validation.rating - brute_force.baseline_predictions(train, validation)
+    assert board.gain.tolist() == pytest.approx(list(1 - board.rmse / brute_force.rmse(errors)))
+    additive = board.index.str.endswith("effects")
+    assert (additive.sum(), len(board)) == (3, 7)
+    assert board.gain[~additive].min() > board.gain[additive].max()

@@ -1,5 +1,8 @@
 """Text files, schema checks, versioned folders and running tables."""
 
+import random
+import re
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -28,6 +31,23 @@ def test_a_bad_field_does_not_spoil_the_rest_of_its_line(spark, tmp_path):
     assert_same_rows(read_ratings(spark, text_file(tmp_path, lines)), expected)
 
 
+def read_field(text, pattern, convert):
+    value = convert(text) if re.fullmatch(pattern, text.strip(" ")) else None
+    return None if isinstance(value, int) and not -(2**63) <= value < 2**63 else value
+
+
+def test_random_lines_parse_as_the_plain_rule_says(spark, tmp_path):
+    # Made-up lines, assembled at random from awkward pieces.
+    rng = random.Random(2)
+    pieces = ["::"] * 6 + list("0123456789 .+-:\te\"٣") + ["922337203685477580"]
+    lines = ["".join(rng.choices(pieces, k=rng.randint(0, 14))) for _ in range(20_000)]
+    integer, number = (r"[+-]?[0-9]+", int), (r"[+-]?[0-9]+(\.[0-9]+)?", float)
+    rules = [integer, integer, number, integer]
+    padded = [(line.split("::") + [""] * 4)[:4] for line in lines if line.strip(" ")]
+    expected = [[read_field(f, *r) for f, r in zip(row, rules, strict=True)] for row in padded]
+    assert_same_rows(read_ratings(spark, text_file(tmp_path, lines)), expected)
+
+
 def test_movie_lines_are_cut_at_their_first_two_delimiters(spark, tmp_path):
     # Made-up lines, damaged on purpose.
     cases = {
