@@ -33,8 +33,9 @@ def test_one_scan_reads_only_the_columns_needed(plan, name, columns):
     assert re.findall(r"ReadSchema: struct<(.*)>", plan(name)) == [columns]
 
 
-def test_salting_does_not_widen_the_scan(plan, no_broadcasts):
-    salted = plan("user_genre_profiles")
+def test_salting_does_not_widen_the_scan(spark, plan, no_broadcasts):
+    with session_settings(spark, {"spark.sql.shuffle.partitions": "32"}):
+        salted = plan("user_genre_profiles")
     assert "_salt" in salted
     assert not re.search(r"ReadSchema: .*\b(title|ts):", salted)
 
