@@ -47,9 +47,9 @@ class Dimension:
         return cls._of(keys, *pin_observed(frame, **_measures(frame, keys), **aggregates))
 
     @classmethod
-    def store(cls, frame: DataFrame, *keys: str) -> Self:
+    def store(cls, frame: DataFrame, *keys: str, **aggregates: Column) -> Self:
         """Like :meth:`pin`, for a table as long as the ratings."""
-        return cls._of(keys, *store_observed(frame, **_measures(frame, keys)))
+        return cls._of(keys, *store_observed(frame, **_measures(frame, keys), **aggregates))
 
     @classmethod
     def measure(cls, frame: DataFrame, *keys: str) -> Self:
