@@ -11,8 +11,6 @@ from halfstar.operators.lookup import Dimension, lookup
 WORD = r"[^\x20\x09-\x0D]+"
 ROW_KEY = ("id_key", "text_key")
 
-_LARGEST_ID = 2**63 - 1
-
 
 def text_or_empty() -> Column:
     """The ``text`` column, with null read as the empty text."""
@@ -46,9 +44,10 @@ def in_fold(folds: int, remainder: int) -> Column:
 def row_key() -> list[Column]:
     """The columns ``ROW_KEY``, which are never null and tell apart texts that share an id.
 
-    A null id ranks after all others.
+    A null id is replaced by a hash of the text that ranks after all ids below 2**62.
     """
-    identifier = F.coalesce(F.col("doc_id").cast("long"), F.lit(_LARGEST_ID))
+    stand_in = F.shiftrightunsigned(F.xxhash64("text"), 2) + 2**62
+    identifier = F.coalesce(F.col("doc_id").cast("long"), stand_in)
     return [identifier.alias("id_key"), F.hash("text").alias("text_key")]
 
 

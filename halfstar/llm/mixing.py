@@ -48,14 +48,17 @@ class Mixture:
 
 
 def mix_sources(
-    documents: DataFrame, mixture: Mixture = Mixture(), tokens: Column | None = None
+    documents: DataFrame,
+    mixture: Mixture = Mixture(),
+    tokens: Column | None = None,
+    report: bool = True,
 ) -> DataFrame:
     """Each row once for every time that the mix reads it, which may be never.
 
-    ``epoch`` (from 0), ``block``, ``position`` and the source's ``weight`` are added, in place of
-    any columns of those names. Sorting by ``position`` interleaves the sources evenly, block by
-    block. ``tokens`` gives a row's length, by default its number of words. Each source meets its
-    budget to within half a document.
+    ``tokens`` gives a row's length, by default its number of words. Each source meets its budget
+    to within half a document. To ``report``, ``epoch`` (from 0), ``block``, ``position`` and the
+    source's ``weight`` are added, in place of any columns of those names. Sorting by ``position``
+    interleaves the sources evenly, block by block.
 
     Rows without tokens, as with a null or empty text, are left out, and so an empty table gives an
     empty mix. A null source is a source. Rows that agree in ``doc_id`` and ``text`` all count, and
@@ -73,13 +76,13 @@ def mix_sources(
     stop = F.struct(F.col("last_turn").alias("turn"), F.col("last_ticket").alias("ticket"))
     reads = F.col("full_epochs") + F.when(place <= stop, 1).otherwise(0)
     epochs = F.when(reads > 0, F.sequence(F.lit(0), reads - 1))
-    return unboxed(
-        rows.withColumn("epoch", F.explode(epochs)),
-        epoch=F.col("epoch"),
-        block=_block(),
-        position=(F.col("epoch") + _turn(F.col("epoch")) / 2.0**64 + 0.5) / F.col("epochs"),
-        weight=F.col("weight"),
-    )
+    added = {
+        "epoch": F.col("epoch"),
+        "block": _block(),
+        "position": (F.col("epoch") + _turn(F.col("epoch")) / 2.0**64 + 0.5) / F.col("epochs"),
+        "weight": F.col("weight"),
+    }
+    return unboxed(rows.withColumn("epoch", F.explode(epochs)), **(added if report else {}))
 
 
 def source_weights(sized: DataFrame, mixture: Mixture = Mixture()) -> DataFrame:

@@ -27,8 +27,9 @@ def replace_pii(
     documents: DataFrame,
     key: str,
     given_names: Mapping[tuple[str, str], Sequence[str]] = GIVEN_NAMES,
+    report: bool = True,
 ) -> DataFrame:
-    """Every row with surrogates in its ``text``, the count ``n_replaced`` and the ``pii_kinds``.
+    """Every row with surrogates in its ``text``; to ``report``, also ``n_replaced`` and ``pii_kinds``.
 
     One entity gets one surrogate throughout the corpus, however it is spaced or capitalised, and
     different entities get different ones. A surrogate has the entity's type, script and format: a
@@ -62,9 +63,8 @@ def replace_pii(
     )
     nothing = [F.lit(0).alias("n_replaced"), F.array().cast("array<string>").alias("pii_kinds")]
     rows = boxed(documents.where(~private), "text", *nothing).unionByName(changed)
-    return unboxed_with_text(
-        rows, n_replaced=F.col("n_replaced").cast("long"), pii_kinds=F.col("pii_kinds")
-    )
+    added = {"n_replaced": F.col("n_replaced").cast("long"), "pii_kinds": F.col("pii_kinds")}
+    return unboxed_with_text(rows, **(added if report else {}))
 
 
 def _standing_alone(pattern: str) -> str:

@@ -10,17 +10,20 @@ from pyspark.sql import functions as F
 from halfstar.llm import bpe
 from halfstar.llm.attention import AttentionModel
 from halfstar.llm.columns import in_fold
+from halfstar.llm.jaccard_join import jaccard_join
 from halfstar.llm.language_model import fit_language_model, score_texts
 from halfstar.llm.mixing import mix_sources
 from halfstar.llm.nearest_neighbours import build_index, search
 from halfstar.llm.pii import replace_pii
 from halfstar.llm.quality_classifier import THRESHOLD, fit_quality_model, score_quality
 from halfstar.llm.quality_rules import assess_quality
+from halfstar.llm.shingles import Similarity
 from halfstar.llm.substring_dedup import remove_repeated_passages
 from halfstar.llm.tables import read_corpus_table
 from halfstar.llm.url_filter import ALLOW, BLOCK, RULE_SCHEMA, judge_urls
 from halfstar.sources.tables import literal_table
 
+CLOSE_COPIES = Similarity(width=4, percent=85)
 TOKENIZER_FILE = "word_bpe_49k.json"
 URL_RULES = (
     (BLOCK, "net", "/"),
@@ -38,6 +41,35 @@ SURROGATE_KEY_SETTING = "spark.halfstar.surrogate.secret"
 TRIAL_SURROGATE_KEY = "halfstar trial key"
 
 
+def jaccard_components(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's group of near duplicates, and the number of documents that it is close to."""
+    return jaccard_join(read_corpus_table(spark, data_dir, "documents"), CLOSE_COPIES)
+
+
+JACCARD_COMPONENTS_SQL = r"""
+WITH RECURSIVE sets AS MATERIALIZED (
+    SELECT row_number() OVER () AS place, doc_id,
+           regexp_extract_all(translate(coalesce(text, ''), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ',
+                                        'abcdefghijklmnopqrstuvwxyz'), '[^\x20\x09-\x0D]+') AS words,
+           list_distinct([array_to_string(words[i:i + 3], ' ')
+                          FOR i IN range(1, greatest(len(words) - 2, least(len(words) + 1, 2)))])
+               AS shingles
+    FROM documents),
+postings AS (SELECT place, len(shingles) AS n, unnest(shingles) AS shingle FROM sets),
+links AS MATERIALIZED (
+    SELECT a.place, b.place AS other FROM postings a JOIN postings b USING (shingle)
+    WHERE a.place <> b.place GROUP BY a.place, b.place, a.n, b.n
+    HAVING 100 * count(*) >= 85 * (a.n + b.n - count(*))),
+reached(place, id) AS (
+    SELECT place, doc_id FROM sets
+    UNION SELECT other, id FROM reached JOIN links USING (place))
+SELECT doc_id, len(shingles) AS n_shingles,
+       (SELECT min(id) FROM reached WHERE reached.place = sets.place) AS component_id,
+       (SELECT count(*) FROM links WHERE links.place = sets.place) AS n_links
+FROM sets
+"""
+
+
 def bpe_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """The number of tokens of each document, and digests of its ids and of their decoding."""
     documents = read_corpus_table(spark, data_dir, "documents")
