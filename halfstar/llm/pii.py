@@ -8,7 +8,7 @@ Documents without personal data pass straight through. Only the others are store
 """
 
 import re
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from halfstar.llm import surrogates
 from halfstar.llm.columns import boxed, interleave, let, unboxed_with_text
 from halfstar.llm.pii_kinds import GIVEN_NAME, GIVEN_NAMES, KINDS, SURNAME, TITLES
-from halfstar.operators.frames import store
+from halfstar.operators.frames import store, union_all
 from halfstar.operators.lookup import Dimension, lookup
 
 _STRUCTURED = "|".join(kind.pattern for kind in KINDS)
@@ -29,7 +29,7 @@ def replace_pii(
     given_names: Mapping[tuple[str, str], Sequence[str]] = GIVEN_NAMES,
     report: bool = True,
 ) -> DataFrame:
-    """Every row with surrogates in its ``text``; to ``report``, also ``n_replaced`` and ``pii_kinds``.
+    """Every row with surrogates in its ``text``; ``report`` adds ``n_replaced``, ``pii_kinds``.
 
     One entity gets one surrogate throughout the corpus, however it is spaced or capitalised, and
     different entities get different ones. A surrogate has the entity's type, script and format: a
@@ -45,7 +45,9 @@ def replace_pii(
     """
     swaps = surrogates.given_name_swaps(given_names.values(), key)
     person = _person_pattern(list(swaps))
-    private = F.coalesce(F.col("text").rlike(_standing_alone(f"{_STRUCTURED}|{person}")), F.lit(False))
+    private = F.coalesce(
+        F.col("text").rlike(_standing_alone(f"{_STRUCTURED}|{person}")), F.lit(False)
+    )
     affected = store(
         boxed(
             documents.where(private),
@@ -55,15 +57,10 @@ def replace_pii(
     )
     mentions = store(_find_mentions(affected, list(swaps)))
     rewritten = lookup(affected, Dimension.store(_replacements(mentions, swaps, key), "row_id"))
-    changed = rewritten.select(
-        "row",
-        interleave(F.split("row.text", _mention_pattern()), F.col("replacements")).alias("text"),
-        F.size("replacements").alias("n_replaced"),
-        "pii_kinds",
-    )
-    nothing = [F.lit(0).alias("n_replaced"), F.array().cast("array<string>").alias("pii_kinds")]
-    rows = boxed(documents.where(~private), "text", *nothing).unionByName(changed)
-    added = {"n_replaced": F.col("n_replaced").cast("long"), "pii_kinds": F.col("pii_kinds")}
+    replacements, kinds = (F.coalesce(name, F.array()) for name in ("replacements", "pii_kinds"))
+    text = interleave(F.split("row.text", _mention_pattern()), replacements)
+    rows = union_all([boxed(documents.where(~private), "text"), rewritten.withColumn("text", text)])
+    added = {"n_replaced": F.size(replacements).cast("long"), "pii_kinds": kinds}
     return unboxed_with_text(rows, **(added if report else {}))
 
 
@@ -98,7 +95,9 @@ def _find_mentions(affected: DataFrame, given_names: Sequence[str]) -> DataFrame
 
     def described(name: str, identity: str, lead: str = "") -> Column:
         kept = F.regexp_extract(mention, f"^(?:{lead})", 0)
-        return F.struct(F.lit(name).alias("kind"), F.lit(identity).alias("identity"), kept.alias("lead"))
+        return F.struct(
+            F.lit(name).alias("kind"), F.lit(identity).alias("identity"), kept.alias("lead")
+        )
 
     description = F.when(mention.isin(given_names), described(GIVEN_NAME, "exact"))
     for kind in KINDS:
@@ -120,7 +119,9 @@ def _find_mentions(affected: DataFrame, given_names: Sequence[str]) -> DataFrame
 def _replacements(mentions: DataFrame, swaps: Mapping[str, str], key: str) -> DataFrame:
     """Per ``row_id``, the ``replacements`` of its mentions in order, and their ``pii_kinds``."""
     entities = mentions.where(F.col("kind") != GIVEN_NAME).select("kind", "entity").distinct()
-    assigned = Dimension.measure(surrogates.assign_surrogates(store(entities), key), "kind", "entity")
+    assigned = Dimension.measure(
+        surrogates.assign_surrogates(store(entities), key), "kind", "entity"
+    )
     swapped = F.map_from_arrays(*(_strings(names) for names in (swaps, swaps.values())))
 
     def styled(surrogate: Column) -> Column:
@@ -147,6 +148,6 @@ def _by_identity(digits: Column, lower: Column, exact: Column) -> Column:
     return F.when(identity == "digits", digits).when(identity == "lower", lower).otherwise(exact)
 
 
-def _strings(values) -> Column:
+def _strings(values: Iterable[str]) -> Column:
     """An array of strings from one literal, which stays cheap to plan however long it is."""
     return F.split(F.lit("\n".join(values)), "\n")

@@ -32,7 +32,7 @@ KINDS = (
     Kind("ip_address", rf"(?=\d)(?<!\d\.)(?:{_OCTET}\.){{3}}{_OCTET}(?!\.\d)", "exact"),
     Kind(
         "card",
-        r"[2-6]\d{3}(?:\d{11,15}|(?:[ -]\d{4}){3}|[ -]\d{6}[ -]\d{5})(?<![.,]\d{15,19})",
+        r"\d{4}(?:\d{11,15}|(?:[ -]\d{4}){3}|[ -]\d{6}[ -]\d{5})(?<![.,]\d{15,19})",
         "digits",
     ),
     Kind("national_id", r"\d{3}-\d{2}-\d{4}", "digits"),
@@ -75,7 +75,8 @@ GIVEN_NAMES: Mapping[tuple[str, str], Sequence[str]] = {
 # Endings by which a surname shows gender, the feminine before its masculine. They are kept.
 SURNAME_ENDINGS = "ova ov eva ev ska ski ова ов ева ев ина ин ская ский ου ος".split()
 
-# For each class of lower-case characters, those that may stand in for it. The first that fits holds.
+# For each class of lower-case characters, those that may stand in for it. The first that fits
+# holds.
 ALPHABETS = (
     (r"\p{N}", "0123456789"),
     ("[aeiouà-æè-ïò-öù-ü]", "aeiou"),

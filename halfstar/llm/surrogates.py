@@ -53,7 +53,9 @@ def given_name_swaps(pools: Iterable[Sequence[str]], key: str) -> dict[str, str]
     for pool in pools:
         if len(set(pool)) < 2 or swaps.keys() & set(pool):
             raise ValueError("Each list of given names needs two names, and none from another list")
-        order = sorted(set(pool), key=lambda name: hmac.digest(key.encode(), name.encode(), "sha256"))
+        order = sorted(
+            set(pool), key=lambda name: hmac.digest(key.encode(), name.encode(), "sha256")
+        )
         swaps.update(zip(order, order[1:] + order[:1], strict=True))
     return swaps
 
@@ -87,7 +89,10 @@ def _draw(key: str, attempt: int) -> Column:
         return (
             F.when(kind == "email", F.concat(like(mailbox), _scramble(domain, keyed(domain)), top))
             .when(kind == "ip_address", _address(entity, seed, extra))
-            .when(kind == "card", _checked(F.concat(F.left(entity, F.lit(1)), F.substr(digits, F.lit(2)))))
+            .when(
+                kind == "card",
+                _checked(F.concat(F.left(entity, F.lit(1)), F.substr(digits, F.lit(2)))),
+            )
             .when(kind.isin("phone", "national_id"), F.concat(_pick("234578", seed), digits))
             .when(kind == SURNAME, F.concat(like(stem, "n"), ending))
             .otherwise(like(entity))
@@ -118,10 +123,12 @@ def _digits(length: Column, seed: Column) -> Column:
 
 
 def _address(model: Column, seed: Column, extra: int) -> Column:
-    """Octets of the model's widths; once those are used up, of any width, and at last beyond 255."""
+    """Octets of the model's widths; once those are used up, of any, and at last beyond 255."""
 
     def octet(old: Column, at: Column) -> Column:
-        low, high = (F.element_at(F.lit(ends), F.length(old)) for ends in ([1, 10, 100], [10, 100, 255]))
+        low, high = (
+            F.element_at(F.lit(ends), F.length(old)) for ends in ([1, 10, 100], [10, 100, 255])
+        )
         if extra:
             low, high = F.lit(1), F.lit(255 * max(1, extra - DRAWS_IN_FORMAT))
         return (low + F.pmod(F.xxhash64(seed, at), high - low)).cast("string")
