@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from halfstar.session import ensure_checkpoint_folder, new_work_folder, shuffle_partitions
+from halfstar.sources.files import FileSystem
 
 
 def pin(frame: DataFrame) -> DataFrame:
@@ -17,9 +18,13 @@ def pin(frame: DataFrame) -> DataFrame:
 
 
 def store(frame: DataFrame) -> DataFrame:
-    """Like :func:`pin` but as Parquet, which pays off for tables as long as the ratings."""
+    """Like :func:`pin` but as Parquet, which pays off for tables as long as the ratings.
+
+    The folder that this makes is removed when the application ends.
+    """
     folder = new_work_folder(frame.sparkSession, "table")
     frame.write.parquet(folder)
+    FileSystem(frame.sparkSession, folder).release_at_exit(folder)
     return frame.sparkSession.read.schema(frame.schema).parquet(folder)
 
 

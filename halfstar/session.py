@@ -1,7 +1,6 @@
 """The Spark session, and the settings and shared storage that the library takes from it."""
 
 import re
-import tempfile
 import threading
 import uuid
 from collections.abc import Callable, Mapping, Sequence
@@ -29,6 +28,7 @@ RECOMMENDED_SETTINGS = {
 MAX_CONCURRENT_JOBS = 8
 
 _checkpoint_lock = threading.Lock()
+_local_fallbacks: list[Callable[[], str]] = []
 
 
 def build_session(
@@ -55,19 +55,23 @@ def broadcast_limit(spark: SparkSession) -> int:
     return int(amount) * 1024 ** ("", "k", "m", "g", "t", "p").index(unit)
 
 
+def allow_local_checkpoints(make_folder: Callable[[], str]) -> None:
+    """Name a source of folders for single-machine sessions without ``spark.checkpoint.dir``."""
+    _local_fallbacks[:] = [make_folder]
+
+
 def ensure_checkpoint_folder(spark: SparkSession) -> str:
     """Return this application's folder under ``spark.checkpoint.dir``, activating it if needed.
 
-    Only a local session may leave the setting out: on a cluster, intermediate tables have to
-    outlive any one machine.
+    A cluster must have that setting, because intermediate tables have to outlive any one machine.
     """
     context = spark.sparkContext
     with _checkpoint_lock:
         if context.getCheckpointDir() is None:
             folder = spark.conf.get("spark.checkpoint.dir", None)
-            if not folder and not context.master.startswith("local"):
+            if not folder and not (_local_fallbacks and re.match(r"local($|\[)", context.master)):
                 raise ValueError("Set spark.checkpoint.dir to a folder that all executors share")
-            context.setCheckpointDir(folder or tempfile.mkdtemp(prefix="halfstar-"))
+            context.setCheckpointDir(folder or _local_fallbacks[0]())
     return context.getCheckpointDir()
 
 

@@ -7,7 +7,7 @@ class FileSystem:
     """The Hadoop file system that serves a path, with the session's credentials."""
 
     def __init__(self, spark: SparkSession, path: str):
-        self._path = spark._jvm.org.apache.hadoop.fs.Path
+        self._path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
         self._system = self._path(path).getFileSystem(spark._jsc.hadoopConfiguration())
 
     def exists(self, path: str) -> bool:
@@ -20,6 +20,15 @@ class FileSystem:
             return []
         return [entry.getPath().getName() for entry in self._system.listStatus(self._path(folder))]
 
+    def contents(self, folder: str) -> tuple[int, int]:
+        """The number of files below a folder, and their bytes."""
+        summary = self._system.getContentSummary(self._path(folder))
+        return summary.getFileCount(), summary.getLength()
+
+    def release_at_exit(self, own_folder: str) -> None:
+        """Have a folder that this application has just made removed when the application ends."""
+        self._system.deleteOnExit(self._path(own_folder))
+
     def read_text(self, path: str) -> str:
         """The content of a small UTF-8 file."""
         stream = self._system.open(self._path(path))

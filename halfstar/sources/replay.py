@@ -1,6 +1,5 @@
 """Replay of archived tables as the files that the file-based jobs read. Rows stay unchanged."""
 
-import math
 from functools import partial
 from typing import NamedTuple
 
@@ -8,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from halfstar.session import new_work_folder, run_concurrently
+from halfstar.sources.files import FileSystem
 from halfstar.sources.tables import read_table
 from halfstar.sources.text import MOVIES_FILE, RATINGS_FILE
 
@@ -46,5 +46,5 @@ def replay(archive: DataFrame, file_format: str, batches: int = REPLAY_BATCHES)
     folder = new_work_folder(spark, "inbox")
     dealt = archive.withColumn("delivery", F.pmod(F.xxhash64(*archive.columns), F.lit(batches)))
     dealt.write.partitionBy("delivery").format(file_format).save(folder)
-    written = spark.read.load(folder, file_format, archive.schema, recursiveFileLookup=True)
-    return Inbox(folder, max(1, math.ceil(len(written.inputFiles()) / batches)))
+    n_files, _ = FileSystem(spark, folder).contents(folder)
+    return Inbox(folder, max(1, round(n_files / batches)))

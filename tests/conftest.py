@@ -12,8 +12,11 @@ from tests.support import session_settings, write_tables
 
 
 @pytest.fixture(scope="session")
-def spark() -> Iterator[SparkSession]:
+def spark(tmp_path_factory) -> Iterator[SparkSession]:
     settings = {
+        "spark.checkpoint.dir": str(tmp_path_factory.mktemp("checkpoints")),
+        # Many short jobs gain nothing from the JVM's optimising compiler, which costs them time.
+        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
         "spark.driver.memory": "4g",
         "spark.log.level": "ERROR",
         "spark.sql.artifact.isolation.enabled": "false",
@@ -27,12 +30,23 @@ def spark() -> Iterator[SparkSession]:
 
 @pytest.fixture(scope="session")
 def tiny_data() -> str:
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
+    return _supplied("sf0.001")
 
 
 @pytest.fixture(scope="session")
 def small_data() -> str:
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
+    return _supplied("sf0.01")
+
+
+@pytest.fixture(scope="session")
+def large_data() -> str:
+    return _supplied("sf0.1")
+
+
+@pytest.fixture(scope="session")
+def supplied_odd_data() -> str:
+    """The copy of the small tables with nulls and repeats, or the plain one if there is none."""
+    return _supplied("odd") if os.path.isdir(_supplied("odd")) else _supplied("sf0.01")
 
 
 @pytest.fixture(scope="session")
@@ -45,3 +59,9 @@ def no_broadcasts(spark) -> Iterator[None]:
     """Make every table count as too large to broadcast, as on a cluster with big data."""
     with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
         yield
+
+
+def _supplied(name: str) -> str:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("Set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1")
+    return os.path.join(os.environ["TEST_DATA_DIR"], name)

@@ -5,6 +5,7 @@ from types import SimpleNamespace
 import pytest
 
 from halfstar.session import (
+    allow_local_checkpoints,
     broadcast_limit,
     ensure_checkpoint_folder,
     new_work_folder,
@@ -13,11 +14,11 @@ from halfstar.session import (
 from tests.support import session_settings
 
 
-def cluster_session(settings):
+def cluster_session(settings, master="yarn"):
     """A stand-in for a cluster's session, on which no checkpoint folder is active yet."""
     folders = []
     context = SimpleNamespace(
-        master="yarn",
+        master=master,
         setCheckpointDir=folders.append,
         getCheckpointDir=lambda: folders[0] if folders else None,
     )
@@ -29,9 +30,15 @@ def test_a_cluster_uses_the_shared_folder_it_names():
     assert new_work_folder(session, "job").startswith("hdfs:///shared/job-")
 
 
-def test_a_cluster_never_falls_back_to_a_local_folder():
+@pytest.mark.parametrize("master", ["yarn", "local-cluster[2,1,1024]"])
+def test_only_a_single_machine_falls_back_and_only_if_allowed(monkeypatch, master):
+    monkeypatch.setattr("halfstar.session._local_fallbacks", [])
     with pytest.raises(ValueError, match="spark.checkpoint.dir"):
-        ensure_checkpoint_folder(cluster_session({}))
+        ensure_checkpoint_folder(cluster_session({}, "local[2]"))
+    allow_local_checkpoints(lambda: "scratch")
+    assert ensure_checkpoint_folder(cluster_session({}, "local[2]")) == "scratch"
+    with pytest.raises(ValueError, match="spark.checkpoint.dir"):
+        ensure_checkpoint_folder(cluster_session({}, master))
 
 
 @pytest.mark.parametrize(
