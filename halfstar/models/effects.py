@@ -27,6 +27,9 @@ DEFAULT_PENALTY = 5.0
 class EffectModel:
     """A fitted model. Each table holds an effect's key, its rows ``n`` and the effect itself."""
 
+    # The name under which a version notes the model that its readers are to use.
+    SERVED = "model"
+
     lam: float
     mu: float | None
     n_train: int
@@ -70,6 +73,10 @@ class EffectModel:
             raise ValueError(f"The model does not begin with {[e.name for e in effects]}")
         return replace(self, tables={effect: self.tables[effect] for effect in effects})
 
+    def for_training_rows(self) -> Self:
+        """The model for use on the rows that it was fitted on, whose hot keys it has counted."""
+        return replace(self, tables={e: table.counted("n") for e, table in self.tables.items()})
+
     def narrowed(self, rows: DataFrame) -> Self:
         """The model with only the levels that a small batch of rows needs."""
         keyed = with_effect_keys(rows, list(self.tables))
@@ -111,29 +118,43 @@ class EffectModel:
         error = F.col("rating") - F.col("prediction")
         return self.predict(ratings, allow_unseen).withColumn("error", error)
 
+    def write_to(self, version: Version, name: str = SERVED) -> None:
+        """Add the model to a draft, to be published together with its other tables."""
+        tables = {f"{name}_{effect.name}_effects": self.table(effect) for effect in self.tables}
+        version.write(tables)
+        version.notes[name] = {
+            "lam": self.lam,
+            "mu": self.mu,
+            "n_train": self.n_train,
+            "effects": [asdict(effect) for effect in self.tables],
+            "measures": [(table.size, table.null_keys) for table in self.tables.values()],
+            "version": version.name,
+            "schemas": {table: version.schemas[table] for table in tables},
+        }
+
     def save(self, folder: str) -> Version:
         """Publish the model in a folder, replacing an earlier one as a whole."""
-        return VersionedFolder(self.spark, folder).publish(
-            {_table_name(effect): self.table(effect) for effect in self.tables},
-            lam=self.lam,
-            mu=self.mu,
-            n_train=self.n_train,
-            effects=[asdict(effect) for effect in self.tables],
-            measures=[(table.size, table.null_keys) for table in self.tables.values()],
-        )
+        with VersionedFolder(self.spark, folder).draft() as version:
+            self.write_to(version)
+        return version
 
     @classmethod
-    def load(cls, spark: SparkSession, folder: str) -> Self:
-        """The model that was last published in a folder."""
-        version = VersionedFolder(spark, folder).require_current()
-        notes = version.notes
-        effects = [Effect(**fields) for fields in notes["effects"]]
+    def read_from(cls, version: Version, name: str = SERVED) -> Self:
+        """The model that a version notes under that name; its tables may lie in an earlier one."""
+        notes = version.notes[name]
+        home = Version(version.spark, version.root, notes["version"], notes["schemas"])
+        described = zip(notes["effects"], notes["schemas"], notes["measures"], strict=True)
         tables = {
-            effect: Dimension(version.read(_table_name(effect)), (effect.key,), *measures)
-            for effect, measures in zip(effects, notes["measures"], strict=True)
+            Effect(**fields): Dimension(home.read(table), (fields["key"],), *measures)
+            for fields, table, measures in described
         }
         return cls(notes["lam"], notes["mu"], notes["n_train"], tables)
 
+    @classmethod
+    def load(cls, spark: SparkSession, folder: str) -> Self:
+        """The model that was last published in a folder."""
+        return cls.read_from(VersionedFolder(spark, folder).require_current())
+
 
 def fit_effects(
     train: DataFrame,
@@ -149,7 +170,3 @@ def fit_effects(
 def fit_baseline(train: DataFrame, lam: float = DEFAULT_PENALTY) -> EffectModel:
     """Fit the shrunk movie and user model that the personalised models build on."""
     return fit_effects(train, MOVIE_AND_USER, lam)
-
-
-def _table_name(effect: Effect) -> str:
-    return f"{effect.name}_effects"

@@ -12,6 +12,7 @@ equal ones easy to recognise.
 
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field, replace
+from functools import cached_property
 from typing import Any, Self
 
 from pyspark.sql import DataFrame
@@ -104,6 +105,13 @@ class Stage:
         columns = (*dict.fromkeys(counts.values()), *divided.definitions())
         return cls(table.select(*map(F.expr, columns)), counts, effects)
 
+    @cached_property
+    def for_training_rows(self) -> Dimension:
+        """The table for lookups by the rows that it counted, whose hot keys it therefore knows."""
+        return self.table.counted(
+            F.expr(f"greatest({', '.join(['0', '1', *set(self.counts.values())])})")
+        )
+
 
 @dataclass(frozen=True)
 class EffectGrid:
@@ -120,22 +128,25 @@ class EffectGrid:
         tables = (stage.table for stage in self.stages)
         return lookup(with_effect_keys(ratings, self.effects), *tables)
 
-    def error(self, variant: Variant) -> str:
-        """SQL for the rating minus the variant's prediction; null with an unseen level."""
+    def error(self, variant: Variant, allow_unseen: bool = False) -> str:
+        """SQL for the rating minus the variant's prediction; an unseen level is null or adds 0."""
         terms = _effects_of(variant, self.stages)
+        terms = [f"coalesce({term}, 0)" for term in terms] if allow_unseen else terms
         return " - ".join(["rating", sql_double(self.mu[variant]), *terms])
 
-    def rmse(self, ratings: DataFrame) -> DataFrame:
+    def rmse(self, ratings: DataFrame, allow_unseen: bool = False) -> DataFrame:
         """Score all variants in one pass, giving each one's labels and ``rmse``.
 
-        The score is null if any row lacks a rating or has a level that the variant has not seen.
+        The score is null if any row lacks a rating, or has a level that the variant has not seen
+        and ``allow_unseen`` is not set.
         """
         sums = SharedColumns("sum")
         n = sums.add_sum("1")
         scores = []
         for variant in self.variants:
             # A sum skips nulls but carries NaN through.
-            total = sums.add_sum(f"coalesce(pow({self.error(variant)}, 2), DOUBLE('NaN'))")
+            error = self.error(variant, allow_unseen)
+            total = sums.add_sum(f"coalesce(pow({error}, 2), DOUBLE('NaN'))")
             scores.append({**variant.label_columns(), "rmse": f"nanvl(sqrt({total} / {n}), NULL)"})
         return self.attach(ratings).selectExpr(*sums.definitions()).selectExpr(sql_rows(scores))
 
@@ -236,5 +247,8 @@ class _Residuals:
             explained = " + ".join(_effects_of(variant, self.fitted)) or "0"
             residual = f"{tally.total} - {tally.count} * ({explained})"
             tallies[variant] = Tally(sums.add_sum(tally.count), sums.add_sum(residual))
-        joined = lookup(self.rows, *(stage.table for stage in self.fitted))
+        tables = (
+            stage.table if self.measured else stage.for_training_rows for stage in self.fitted
+        )
+        joined = lookup(self.rows, *tables)
         return joined.groupBy(*keys).agg(*map(F.expr, sums.definitions())), tallies

@@ -52,7 +52,7 @@ RATING_YEAR = Effect("rating_year", "rating_year", "b_t", coarse=True)
 MOVIE_AGE = Effect("movie_age", "movie_age", "b_a", coarse=True)
 
 # Scores that agree to this many decimals differ only in the order of summation, and so tie.
-_SCORE_DECIMALS = 12
+SCORE_DECIMALS = 12
 _YEARS_PER_GRID = 24
 _BACKTEST_SCHEMA = "test_year INT, n_train BIGINT, n_test BIGINT, n_cold BIGINT, rmse DOUBLE"
 
@@ -73,12 +73,7 @@ class ModelSelection:
     @property
     def best_lam(self) -> float | None:
         """The penalty with the lowest RMSE, the smallest on a tie; None if none has a score."""
-        scored = [
-            (round(score, _SCORE_DECIMALS), lam)
-            for lam, score in self.curve.items()
-            if score is not None
-        ]
-        return min(scored)[1] if scored else None
+        return lowest_scoring(self.curve)
 
     def model(self, lam: float) -> EffectModel:
         """The four-effect model at one of the penalties tried."""
@@ -105,6 +100,12 @@ class ModelSelection:
         return literal_table(self.grid.stages[0].table.frame.sparkSession, rows, schema)
 
 
+def lowest_scoring(curve: dict[float, float | None]) -> float | None:
+    """The penalty with the lowest score, the smallest on a tie; None if none has a score."""
+    scored = [(round(s, SCORE_DECIMALS), lam) for lam, s in curve.items() if s is not None]
+    return min(scored)[1] if scored else None
+
+
 def leading_effects(n_effects: int, lam: float) -> Variant:
     """The variant that uses the first ``n_effects`` of movie, user, year and genres."""
     penalties = tuple(lam if place < n_effects else None for place in range(len(ALL_EFFECTS)))
@@ -170,7 +171,7 @@ def cross_validate_penalty(
         .groupBy("lam")
         .agg(F.sqrt(F.sum("squared_error") / F.sum("n")).alias("rmse"))
     )
-    ranked = top_k(pooled, [F.round("rmse", _SCORE_DECIMALS), "lam"], len(penalties))
+    ranked = top_k(pooled, [F.round("rmse", SCORE_DECIMALS), "lam"], len(penalties))
     return ranked.select("lam", "rmse", (F.col("rank") == 1).alias("is_best"))
 
 

@@ -32,7 +32,8 @@ _known_fan_outs: WeakKeyDictionary = WeakKeyDictionary()
 class Dimension:
     """A table that rows look up by ``keys``, with an upper bound on its ``size`` in bytes.
 
-    Where it is known to have no ``null_keys``, joins use plain equality, which is cheaper.
+    Where it is known to have no ``null_keys``, joins use plain equality, which is cheaper. Where
+    the ``loads`` that the rows put on its keys are known, joins need not search for hot keys.
     """
 
     frame: DataFrame
@@ -40,6 +41,7 @@ class Dimension:
     size: int
     null_keys: bool = True
     observed: dict[str, Any] = field(default_factory=dict)
+    loads: DataFrame | None = None
 
     @classmethod
     def pin(cls, frame: DataFrame, *keys: str, **aggregates: Column) -> Self:
@@ -69,6 +71,13 @@ class Dimension:
         """Keep the keys and columns no wider than the present ones, so that the bound holds."""
         return replace(self, frame=self.frame.select(*self.keys, *columns))
 
+    def counted(self, count: Column | str) -> Self:
+        """The same table, for lookups by the rows whose number per key it has in ``count``."""
+        if self.is_small:
+            return self
+        loads = self.frame.select(F.expr(_key_hash(self)), count).toDF("key", "n")
+        return replace(self, loads=loads)
+
     def narrowed(self, rows: DataFrame) -> Self:
         """Only the entries that a small batch needs, so that the table is scanned, not shuffled."""
         if self.is_small:
@@ -80,7 +89,7 @@ class Dimension:
 
     def keyed_by(self, *keys: str) -> Self:
         """The same table, looked up by other columns."""
-        return replace(self, keys=keys, null_keys=True)
+        return replace(self, keys=keys, null_keys=True, loads=None)
 
     def renamed(self, **names: str) -> Self:
         """Give columns, keys included, new names."""
@@ -100,25 +109,61 @@ def lookup(
     joined = rows
     for dimension in dimensions:
         if not dimension.is_small and (fan_outs := hot_keys(probed, dimension)):
-            joined = _salted_join(joined, dimension, fan_outs, _scatter(rows, dimensions), how)
+            fan_out = _fan_out(dimension, fan_outs)
+            dealt = joined.withColumn("_salt", F.pmod(_scatter(rows, dimensions), fan_out))
+            joined = _salted_join(dealt, dimension, fan_out, how)
         else:
             joined = _join(joined, dimension, how)
     return joined
 
 
+class RepeatedLookup:
+    """Rows that look up new versions of one table again and again, as in an iterative fit.
+
+    If that table is too large to broadcast, the rows are salted and shuffled once and then cached,
+    and only the table moves after that. ``rows`` must be stored, and its keys never null.
+    """
+
+    def __init__(self, rows: DataFrame):
+        self._rows = rows
+        self._dealt: DataFrame | None = None
+
+    def __enter__(self) -> Self:
+        return self
+
+    def __exit__(self, *_) -> None:
+        if self._dealt is not None:
+            self._dealt.unpersist()
+
+    def join(self, dimension: Dimension) -> DataFrame:
+        """The rows that have a match, with its columns."""
+        dimension = replace(dimension, null_keys=False, loads=None)
+        if dimension.is_small:
+            return _join(self._rows, dimension, "inner")
+        fan_out = _fan_out(dimension, hot_keys(self._rows, dimension))
+        if self._dealt is None:
+            salted = self._rows.withColumn(
+                "_salt", F.pmod(_scatter(self._rows, [dimension]), fan_out)
+            )
+            partitions = shuffle_partitions(salted.sparkSession)
+            self._dealt = salted.repartition(partitions, *dimension.keys, "_salt").persist()
+        return _salted_join(self._dealt, dimension, fan_out, "inner")
+
+
 def hot_keys(rows: DataFrame, dimension: Dimension) -> dict[int, int]:
     """Map the hash of each key that would overload a task to the number of tasks it needs.
 
     A key is hot if it fills more than half of an average shuffle partition, so there are at most
-    twice as many hot keys as partitions. The answer is remembered for repeated joins of ``rows``.
+    twice as many hot keys as partitions. They are read off the dimension's loads if it has them,
+    and else found in a sample of ``rows``. The answer is remembered for repeated joins.
     """
-    known = _known_fan_outs.setdefault(rows, {})
-    key_hash = _key_hash(dimension)
+    loads, key_hash = dimension.loads, _key_hash(dimension)
+    known = _known_fan_outs.setdefault(rows if loads is None else loads, {})
     if key_hash not in known:
         slots = 2 * shuffle_partitions(rows.sparkSession)
-        probe = rows.selectExpr(f"{key_hash} AS key").sample(SKEW_PROBE_FRACTION, seed=0)
-        largest = probe.rollup("key").count().orderBy(F.desc("count")).limit(slots + 1)
-        counts = dict(largest.collect())
+        loads = _probe(rows, key_hash) if loads is None else loads
+        totals = loads.rollup("key").agg(F.zeroifnull(F.sum("n")).alias("n"))
+        counts = dict(totals.orderBy(F.desc("n"), "key").limit(slots + 1).collect())
         total = counts.pop(None, 0)
         known[key_hash] = {
             key: math.ceil(n * slots / total) for key, n in counts.items() if n * slots > total
@@ -126,14 +171,21 @@ def hot_keys(rows: DataFrame, dimension: Dimension) -> dict[int, int]:
     return known[key_hash]
 
 
-def _salted_join(
-    rows: DataFrame, dimension: Dimension, fan_outs: dict[int, int], scatter: Column, how: str
-) -> DataFrame:
-    """Deal the rows of each hot key over several tasks, and give each a copy of its match."""
-    key = F.expr(_key_hash(dimension))
-    table = F.map_from_arrays(F.lit(list(fan_outs)), F.lit(list(fan_outs.values())))
-    fan_out = F.when(key.isin(list(fan_outs)), table[key]).otherwise(1)
-    dealt = rows.withColumn("_salt", F.pmod(scatter, fan_out))
+def _probe(rows: DataFrame, key_hash: str) -> DataFrame:
+    return rows.selectExpr(f"{key_hash} AS key", "1 AS n").sample(SKEW_PROBE_FRACTION, seed=0)
+
+
+def _fan_out(dimension: Dimension, fan_outs: dict[int, int]) -> Column:
+    """The number of tasks for a row's key."""
+    if not fan_outs:
+        return F.lit(1)
+    key, hot = _key_hash(dimension), ", ".join(f"{key}L" for key in fan_outs)
+    table = ", ".join(f"{key}L, {tasks}" for key, tasks in fan_outs.items())
+    return F.expr(f"IF({key} IN ({hot}), map({table})[{key}], 1)")
+
+
+def _salted_join(dealt: DataFrame, dimension: Dimension, fan_out: Column, how: str) -> DataFrame:
+    """Join rows whose ``_salt`` deals each hot key over several tasks, to a copy for each task."""
     copies = dimension.frame.withColumn("_salt", F.explode(F.sequence(F.lit(0), fan_out - 1)))
     salted = replace(dimension, frame=copies, keys=(*dimension.keys, "_salt"))
     return _join(dealt, salted, how).drop("_salt")

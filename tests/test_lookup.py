@@ -5,7 +5,7 @@ from dataclasses import replace
 import pytest
 from pyspark.sql import functions as F
 
-from halfstar.operators.lookup import Dimension, hot_keys, lookup
+from halfstar.operators.lookup import Dimension, RepeatedLookup, hot_keys, lookup
 from halfstar.operators.ranking import top_k_per_group, with_position
 from halfstar.sources.tables import literal_table
 from tests.support import assert_same_rows, plan_of, session_settings
@@ -50,6 +50,18 @@ def test_no_task_receives_a_hot_key_whole(spark, skewed, labels, no_broadcasts):
     assert max(row["count"] for row in sizes) < N_ROWS / 5
 
 
+def test_known_counts_give_the_hot_keys(skewed, no_broadcasts):
+    counts = Dimension.pin(skewed.groupBy("key").count(), "key").counted("count")
+    assert list(hot_keys(skewed.limit(0), counts).values()) == [3, 3]
+
+
+def test_repeated_lookups_shuffle_only_the_table(skewed, labels, no_broadcasts):
+    rows = skewed.dropna()
+    with RepeatedLookup(rows) as repeated:
+        assert_same_rows(repeated.join(labels), lookup(rows, labels, how="inner"))
+        assert plan_of(repeated.join(labels)).count("ENSURE_REQUIREMENTS") == 1
+
+
 def test_broadcasting_depends_on_the_measured_size(spark, skewed, labels):
     for limit, broadcast in ((labels.size, True), (labels.size - 1, False)):
         with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": str(limit)}):
