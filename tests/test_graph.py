@@ -6,8 +6,10 @@ from itertools import permutations
 import numpy as np
 import pytest
 
+from halfstar.operators import similarity
 from halfstar.operators.components import rating_components
-from halfstar.operators.similarity import movie_correlations
+from halfstar.operators.pair_moments import Selection
+from halfstar.operators.similarity import strongest_neighbours
 from halfstar.operators.unrated import first_unrated
 from halfstar.queries.effects import rating_graph_components
 from halfstar.sources.tables import literal_table
@@ -48,23 +50,34 @@ def test_components_with_a_long_chain_repeats_and_equal_ids(spark):
     assert_same_rows(rating_components(table), components_by_merging(links))
 
 
-def correlations_by_pairs(rows, min_common):
-    by_movie = {}
+def neighbours_by_pairs(rows, selection):
+    by_movie, found = {}, {}
     for user, movie, value in rows:
         by_movie.setdefault(movie, {})[user] = value
+    strength = abs if selection.either_sign else float
     for a, b in permutations(by_movie, 2):
         common = by_movie[a].keys() & by_movie[b].keys()
         x, y = ([by_movie[movie][user] for user in common] for movie in (a, b))
-        if len(common) >= min_common and len(set(x)) > 1 and len(set(y)) > 1:
-            yield a, b, len(common), np.corrcoef(x, y)[0, 1]
+        if len(common) >= selection.min_common and len(set(x)) > 1 and len(set(y)) > 1:
+            n, r = len(common), np.corrcoef(x, y)[0, 1]
+            if strength(r) > 1e-9:
+                found.setdefault(a, []).append((b, n, r, r * n / (n + selection.shrinkage)))
+    for movie, pairs in found.items():
+        pairs.sort(key=lambda pair: (-round(strength(pair[3]), 9), pair[0]))
+        yield from ((movie, rank, *pair) for rank, pair in enumerate(pairs[: selection.k], 1))
 
 
 @pytest.mark.parametrize(
-    ("list_length", "min_common"),
-    [(1000, 5), (12, 5), (2, 5), (12, 1)],
-    ids=["nobody prolific", "some prolific", "nearly all prolific", "nobody deferred"],
+    ("ratings_per_tile", "selection"),
+    [
+        (1000, Selection(k=100, either_sign=True)),
+        (15, Selection(k=3)),
+        (2, Selection(k=4, either_sign=True)),
+        (30, Selection(k=5, min_common=1)),
+    ],
+    ids=["no hot movie", "some hot", "all hot", "nobody deferred"],
 )
-def test_correlations_are_exact_however_users_are_handled(spark, list_length, min_common):
+def test_neighbours_are_exact_however_the_movies_are_tiled(spark, ratings_per_tile, selection):
     rng = random.Random(5)
     rows = [
         (user, movie, 3.0 if movie == 1 else rng.randint(1, 10) / 2)
@@ -72,18 +85,35 @@ def test_correlations_are_exact_however_users_are_handled(spark, list_length, mi
         for movie in range(30)
         if movie == 0 or rng.random() < (0.8 if user < 6 else 0.15)
     ]
-    found = movie_correlations(literal_table(spark, rows, VALUES), min_common, list_length)
-    assert_same_rows(found, correlations_by_pairs(rows, min_common))
+    found = strongest_neighbours(literal_table(spark, rows, VALUES), selection, ratings_per_tile)
+    assert_same_rows(found, neighbours_by_pairs(rows, selection))
 
 
 def test_a_user_who_rated_everything_counts_without_generating_pairs(spark, no_broadcasts):
-    """Pairing this user's 60,000 movies with each other would mean 1.8 billion rows."""
+    """Pairing this user's 60,000 movies with each other would mean 1.8 billion pairs."""
     couples = spark.range(30_000 * 8).selectExpr(
         "id DIV 2 AS user_id", "id DIV 8 * 2 + id % 2 AS movie_id", "DOUBLE(id DIV 2 % 4) AS value"
     )
     everything = spark.range(60_000).selectExpr("-1L AS user_id", "id AS movie_id", "5D AS value")
-    found = movie_correlations(couples.union(everything)).groupBy("n_common", "correlation").count()
-    assert_same_rows(found, [(5, 1.0, 60_000)])
+    found = strongest_neighbours(couples.union(everything), Selection())
+    assert_same_rows(found.groupBy("n_common", "correlation").count(), [(5, 1.0, 60_000)])
+
+
+def test_the_pairs_of_six_prolific_users_never_leave_their_tasks(spark, monkeypatch):
+    """All 9 million pairs of these 3,000 movies have enough common users."""
+    stars = np.random.default_rng(0).random((3000, 6))
+    rows = [(user, movie, value) for (movie, user), value in np.ndenumerate(stars)]
+    emitted, ranked = [], similarity._ranked
+
+    def counting(sums, selection):
+        emitted.append(sums.count())
+        return ranked(sums, selection)
+
+    monkeypatch.setattr(similarity, "_ranked", counting)
+    found = strongest_neighbours(literal_table(spark, rows, VALUES), Selection()).toPandas()
+    best = np.argsort(-np.corrcoef(stars), axis=1)[:, 1:11]
+    assert found.sort_values(["movie_id", "rank"]).neighbour_id.tolist() == best.ravel().tolist()
+    assert emitted[0] <= 5 * len(found)
 
 
 @pytest.mark.parametrize(("n_movies", "k"), [(300, 10), (300, 70), (5, 10)])

@@ -4,6 +4,7 @@ import re
 
 import pytest
 
+from halfstar.operators import lookup
 from halfstar.queries import available_queries
 from tests.support import plan_of, session_settings
 
@@ -50,9 +51,19 @@ def test_a_later_filter_reaches_the_scan(plan, name):
     assert re.search(r"PushedFilters: \[.*EqualTo\(user_id,7\)", plan(name, "user_id = 7"))
 
 
-@pytest.mark.parametrize("name", ["attach_effects", "recommend_top_movies", "movie_neighbours"])
+@pytest.mark.parametrize("name", ["attach_effects", "recommend_top_movies"])
 def test_joins_are_on_keys_and_rows_stay_in_the_jvm(plan, name):
-    assert not re.search("Cartesian|NestedLoop|Python|Pandas", plan(name))
+    assert not re.search("Cartesian|NestedLoop|Python|Pandas|Arrow", plan(name))
+
+
+def test_neighbours_are_joined_on_keys_and_reach_python_only_in_batches(plan):
+    assert not re.search("Cartesian|NestedLoop|Python|Pandas", plan("movie_neighbours"))
+
+
+@pytest.mark.parametrize("name", ["user_effect", "user_genre_profiles", "movie_neighbours"])
+def test_no_table_is_probed_for_hot_keys_that_were_counted(plan, no_broadcasts, monkeypatch, name):
+    monkeypatch.setattr(lookup, "_probe", lambda *_: pytest.fail("The ratings were probed"))
+    assert plan(name)
 
 
 @pytest.mark.parametrize("name", ["enrich_ratings", "attach_effects", "movie_neighbours"])
