@@ -1,5 +1,7 @@
 """Batch jobs that apply the feed of later ratings, ``new_ratings``, to tables and models."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -7,15 +9,16 @@ from halfstar.functions.ratings import is_usable, unusable_reason, utc_date
 from halfstar.models.effects import DEFAULT_PENALTY, EffectModel, fit_effects
 from halfstar.models.grid import MOVIE, MOVIE_AND_USER, USER
 from halfstar.operators.enrich import enrich
-from halfstar.operators.frames import stack, sum_by
+from halfstar.operators.frames import stack, sum_by, union_all
 from halfstar.operators.upsert import latest_per_pair, merge_ratings
 from halfstar.sources.running import RunningTable
 from halfstar.sources.snapshot import load_tables
-from halfstar.sources.tables import PAIR, RATING_COLUMNS, literal_table
+from halfstar.sources.tables import FEED_SCHEMA, PAIR, RATING_COLUMNS, RATING_SCHEMA, literal_table
 from halfstar.sources.versions import Version, VersionedFolder
 
 STATE_FOLDER = "state"
-_STATE_SCHEMA = "user_id BIGINT, movie_id BIGINT, n BIGINT, total DOUBLE"
+_STATE_SCHEMA = f"{FEED_SCHEMA}, n BIGINT"
+_FEED_ROW = (*RATING_COLUMNS, "received_at")
 
 
 def fit_model(
@@ -40,20 +43,36 @@ def score_feed(
 
 
 def merge_feed(spark: SparkSession, input_folder: str, output_folder: str) -> Version:
-    """Merge the feed into a table of ``ratings`` with one row per user and movie.
+    """Merge the feed into a table with one row per user and movie, and quarantine unusable rows.
 
-    The first run starts that table from the input's stored ratings. The unusable rows of each
-    delivery go to the ``quarantine`` of the version that took it in.
+    The first run starts that table from the input's stored ratings. A feed is written as a part of
+    its own, so it costs what its rows cost. Read the table with ``read_merged_ratings``, and the
+    unusable rows of all deliveries with ``read_quarantine``.
     """
-    output = VersionedFolder(spark, output_folder)
-    current = output.current()
-    if current is None:
-        [stored] = load_tables(spark, input_folder, "ratings")
-        initial = latest_per_pair(stored.where(is_usable()))
-        current = output.publish({"ratings": initial, "quarantine": _unusable(stored)})
-    [feed] = load_tables(spark, input_folder, "new_ratings")
-    merged = merge_ratings(current.read("ratings"), feed.where(is_usable()))
-    return output.publish({"ratings": merged, "quarantine": _unusable(feed)})
+    table = _merged_table(spark, output_folder)
+    for name in ["ratings", "new_ratings"] if table.progress() is None else ["new_ratings"]:
+        [rows] = load_tables(spark, input_folder, name)
+        delivery = 0 if table.progress() is None else table.progress() + 1
+        winners = latest_per_pair(rows.where(is_usable())).withColumn("delivery", F.lit(delivery))
+        rejected = union_all([literal_table(spark, [], FEED_SCHEMA), rows.where(~is_usable())])
+        version = table.upsert(
+            winners, delivery, quarantine=rejected.withColumn("reason", unusable_reason())
+        )
+    return version
+
+
+def read_merged_ratings(spark: SparkSession, folder: str) -> DataFrame:
+    """Each pair's current ``rating`` and ``ts``, and the ``action`` of the latest feed on it."""
+    table = _merged_table(spark, folder)
+    untouched, contested = table.read_apart()
+    is_latest = F.col("delivery") == (table.progress() or -1)
+    merged = merge_ratings(contested.where(~is_latest), contested.where(is_latest))
+    return merged.unionByName(untouched.select(*RATING_COLUMNS, F.lit("unchanged").alias("action")))
+
+
+def read_quarantine(spark: SparkSession, folder: str) -> DataFrame:
+    """All rows that ``merge_feed`` or ``ingest_rating_files`` rejected, with a ``reason``."""
+    return VersionedFolder(spark, folder).require_current().read_appended("quarantine")
 
 
 def refresh_model(
@@ -61,28 +80,35 @@ def refresh_model(
 ) -> Version:
     """Bring a movie and user model up to date with the feed, month by month, and save it.
 
-    A new rating moves the mean, and with it every effect. So what is carried forward, in the
-    subfolder ``state``, is the number and sum of each pair's ratings: a batch only adds to these,
-    and they give the same model as a refit. The state also notes each month's latest arrival. A
-    month that is delivered again is skipped, and one that has grown contributes its new rows.
+    A new rating moves the mean, and with it every effect. So the subfolder ``state`` keeps the
+    training ratings as totals per pair, and each feed row with the number of its copies; these give
+    the same model as a refit. A month whose rows are just those of last time is skipped. Any other
+    adds the rows and copies that the state lacks, so deliveries may overlap in any way.
     """
-    state = RunningTable(spark, f"{output_folder}/{STATE_FOLDER}", _STATE_SCHEMA, _add_totals)
+    state = RunningTable(
+        spark, f"{output_folder}/{STATE_FOLDER}", _STATE_SCHEMA, _FEED_ROW, _add_copies
+    )
     if state.progress() is None:
         [train] = load_tables(spark, input_folder, "train_ratings")
-        state.upsert(_pair_totals(train), progress={})
+        totals = train.groupBy(*PAIR).agg(
+            F.avg("rating").alias("rating"), F.count("rating").alias("n")
+        )
+        state.upsert(union_all([literal_table(spark, [], _STATE_SCHEMA), totals]), progress={})
 
     [feed] = load_tables(spark, input_folder, "new_ratings")
     feed = feed.where(is_usable()).dropna(subset="received_at")
-    for month, first, last in _arrivals_by_month(feed):
+    for month, first, last, fingerprint in _months(feed):
         applied = state.progress()
-        start = applied[month] + 1 if month in applied else first
-        if start <= last:
-            period = F.timestamp_micros(F.lit(start)), F.timestamp_micros(F.lit(last))
-            batch = feed.where(F.col("received_at").between(*period))
-            state.upsert(_pair_totals(batch), progress={**applied, month: last})
-
-    totals = state.read_unmerged().withColumn("rating", F.col("total") / F.col("n"))
-    return fit_effects(totals, MOVIE_AND_USER, lam, weight="n").save(output_folder)
+        if applied.get(month) != fingerprint:
+            in_month = F.col("received_at").between(
+                *(F.timestamp_micros(F.lit(t)) for t in (first, last))
+            )
+            sides = [feed.withColumn("n", F.lit(1))]
+            if month in applied:
+                sides.append(state.read_unmerged().withColumn("n", -F.col("n")))
+            lacking = _add_copies(union_all(sides).where(in_month)).where("n > 0")
+            state.upsert(lacking, progress={**applied, month: fingerprint})
+    return fit_effects(state.read_unmerged(), MOVIE_AND_USER, lam, weight="n").save(output_folder)
 
 
 def model_parameters(model: EffectModel) -> DataFrame:
@@ -95,20 +121,19 @@ def model_parameters(model: EffectModel) -> DataFrame:
     return stack("effect", frames)
 
 
-def _unusable(rows: DataFrame) -> DataFrame:
-    return rows.where(~is_usable()).withColumn("reason", unusable_reason())
+def _merged_table(spark: SparkSession, folder: str) -> RunningTable:
+    winners = partial(latest_per_pair, precedence=("ts", "delivery", "rating"))
+    return RunningTable(spark, folder, f"{RATING_SCHEMA}, delivery INT", PAIR, winners)
 
 
-def _arrivals_by_month(feed: DataFrame) -> list[tuple[str, int, int]]:
-    """Each UTC month in order, with its first and last arrival in microseconds."""
+def _months(feed: DataFrame) -> list[tuple[str, int, int, str]]:
+    """Each UTC month in order, with its first and last microsecond and a hash of its rows."""
     arrival = F.unix_micros("received_at")
     month = F.trunc(utc_date(F.unix_seconds("received_at")), "month").cast("string")
-    return sorted(feed.groupBy(month).agg(F.min(arrival), F.max(arrival)).collect())
-
-
-def _pair_totals(ratings: DataFrame) -> DataFrame:
-    return ratings.groupBy(*PAIR).agg(F.count("rating").alias("n"), F.sum("rating").alias("total"))
+    content = F.sum(F.xxhash64(F.isnull("ts"), *_FEED_ROW).cast("decimal(28)"))
+    fingerprint = F.concat_ws("/", F.count("*"), content)
+    return sorted(feed.groupBy(month).agg(F.min(arrival), F.max(arrival), fingerprint).collect())
 
 
-def _add_totals(totals: DataFrame) -> DataFrame:
-    return sum_by(totals, PAIR, "n", "total")
+def _add_copies(rows: DataFrame) -> DataFrame:
+    return sum_by(rows, _FEED_ROW, "n")

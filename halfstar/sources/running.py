@@ -1,24 +1,37 @@
 """A keyed table that takes in batches exactly once."""
 
-from collections.abc import Callable
-from typing import Any
+from collections.abc import Callable, Sequence
+from typing import Any, NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 
+from halfstar.operators.lookup import Dimension, lookup
 from halfstar.sources.tables import table_path
 from halfstar.sources.versions import Version, VersionedFolder
 
-TABLE = "rows"
-DEFAULT_MAX_PARTS = 16
+TABLE, FOLDED = "rows", "folded"
+# The fewest parts that are worth folding into one.
+PARTS_PER_FOLD = 4
+# How many times larger than all later parts the oldest must be to be read around them.
+BASE_RATIO = 4
+
+
+class Part(NamedTuple):
+    """One Parquet table of a version, and its size in bytes."""
+
+    version: str
+    table: str
+    size: int
 
 
 class RunningTable:
     """Upserts on plain Parquet, at a cost that follows the batch rather than the table.
 
     A batch is published as one more part, together with the caller's note of how far the input
-    has been consumed. ``merge`` reduces rows of any parts to one row per key, and must not depend
-    on their order or grouping. Reading applies it; so does writing, when the table would exceed
-    ``max_parts`` and is folded into one part. Small tables use ``max_parts=1``.
+    has been consumed. ``merge`` reduces rows of any parts to one row per ``keys``, and must not
+    depend on their order or grouping. A part is rewritten only once the parts after it have grown
+    as large as itself, so each row is rewritten a logarithmic number of times, and the number of
+    parts is logarithmic too. A table that ``stays_small`` is kept as a single part instead.
     """
 
     def __init__(
@@ -26,47 +39,74 @@ class RunningTable:
         spark: SparkSession,
         folder: str,
         schema: str,
+        keys: Sequence[str],
         merge: Callable[[DataFrame], DataFrame],
-        max_parts: int = DEFAULT_MAX_PARTS,
+        stays_small: bool = False,
     ):
         self.spark = spark
         self.folder = folder
         self._versions = VersionedFolder(spark, folder)
         self._schema = schema
+        self._keys = keys
         self._merge = merge
-        self._max_parts = max_parts
+        self._stays_small = stays_small
 
     def progress(self) -> Any:
         """The note stored with the latest batch, or None before the first."""
-        current = self._versions.current()
-        return current.notes["progress"] if current else None
+        return self._versions.note("progress")
 
-    def parts(self) -> list[str]:
-        """The names of the versions that make up the table; all earlier ones may be expired."""
-        current = self._versions.current()
-        return current.notes["parts"] if current else []
+    def parts(self) -> list[Part]:
+        """The parts that make up the table, oldest first; all others may be expired."""
+        return [Part(*part) for part in self._versions.note("parts") or []]
 
-    def upsert(self, changes: DataFrame, progress: Any) -> Version:
-        """Take in a batch with one row per key, and record ``progress`` in the same step."""
-        parts = self.parts()
-        if len(parts) >= self._max_parts:
-            changes = self._merge(self._read_parts(parts).unionByName(changes))
-            parts = []
+    def upsert(self, changes: DataFrame, progress: Any, **beside: DataFrame) -> Version:
+        """Commit a batch with one row per key, with ``progress`` and any tables ``beside`` it."""
+        parts, tables = self.parts(), {TABLE: changes}
+        if self._stays_small and parts:
+            parts, tables = [], {TABLE: self._merge(self._read_parts(parts).unionByName(changes))}
+        elif due := _due_for_folding(parts):
+            parts, tables = (
+                parts[: -len(due)], {FOLDED: self._merge(self._read_parts(due))} | tables
+            )
         with self._versions.draft(progress=progress) as version:
-            version.write({TABLE: changes})
-            version.notes["parts"] = [*parts, version.name]
+            version.write(tables | beside)
+            added = (Part(version.name, table, version.size_of(table)) for table in tables)
+            version.notes["parts"] = [*parts, *added]
         return version
 
     def read(self) -> DataFrame:
         """The current rows, one per key."""
+        if len(parts := self.parts()) <= 1:
+            return self._read_parts(parts)
+        untouched, contested = self.read_apart()
+        return untouched.unionByName(self._merge(contested))
+
+    def read_apart(self) -> tuple[DataFrame, DataFrame]:
+        """Rows of the oldest part that no later one touches, and all others, still to be merged.
+
+        The first need no shuffle. They are told apart only if the later keys can be broadcast.
+        """
         parts = self.parts()
-        rows = self._read_parts(parts)
-        return self._merge(rows) if len(parts) > 1 else rows
+        if len(parts) > 1 and parts[0].size >= BASE_RATIO * sum(part.size for part in parts[1:]):
+            base, later = self._read_parts(parts[:1]), self._read_parts(parts[1:])
+            touched = Dimension.measure(later.select(*self._keys), *self._keys)
+            if touched.is_small:
+                contested = lookup(base, touched, how="left_semi").unionByName(later)
+                return lookup(base, touched, how="left_anti"), contested
+        return self._read_parts([]).limit(0), self._read_parts(parts)
 
     def read_unmerged(self) -> DataFrame:
         """The rows of all parts as they are, for a reader that aggregates them anyway."""
         return self._read_parts(self.parts())
 
-    def _read_parts(self, parts: list[str]) -> DataFrame:
-        paths = [table_path(f"{self.folder}/{part}", TABLE) for part in parts]
+    def _read_parts(self, parts: Sequence[Part]) -> DataFrame:
+        paths = [table_path(f"{self.folder}/{part.version}", part.table) for part in parts]
         return self.spark.read.schema(self._schema).parquet(*paths)
+
+
+def _due_for_folding(parts: list[Part]) -> list[Part]:
+    """The oldest part that the later ones outweigh, and those."""
+    for first in range(len(parts) - PARTS_PER_FOLD + 1):
+        if parts[first].size <= sum(part.size for part in parts[first + 1 :]):
+            return parts[first:]
+    return []

@@ -26,13 +26,17 @@ _VERSION_NAME = re.compile(r"v\d{8}")
 
 @dataclass
 class Version:
-    """The tables of one run, with the notes (any JSON values) that it left beside them."""
+    """The tables of one run, with the notes (any JSON values) that it left beside them.
+
+    ``published`` has the first and last number of each unbroken series of complete versions so far.
+    """
 
     spark: SparkSession
     root: str
     name: str
     schemas: dict[str, str] = field(default_factory=dict)
     notes: dict[str, Any] = field(default_factory=dict)
+    published: list[list[int]] = field(default_factory=list)
 
     @property
     def path(self) -> str:
@@ -43,6 +47,16 @@ class Version:
         """Read one of the tables back."""
         return self.spark.read.schema(self.schemas[table]).parquet(table_path(self.path, table))
 
+    def read_appended(self, table: str) -> DataFrame:
+        """Read a table to which each version adds its rows, from this and all earlier ones."""
+        numbers = (number for first, last in self.published for number in range(first, last + 1))
+        paths = [table_path(f"{self.root}/{_name(number)}", table) for number in numbers]
+        return self.spark.read.schema(self.schemas[table]).parquet(*paths)
+
+    def size_of(self, table: str) -> int:
+        """The bytes of one of the tables."""
+        return FileSystem(self.spark, self.root).contents(table_path(self.path, table))[1]
+
     def write(self, tables: Mapping[str, DataFrame]) -> None:
         """Write tables side by side into a version that is not published yet."""
         run_concurrently(self.spark, [partial(self._write, *table) for table in tables.items()])
@@ -59,16 +73,22 @@ class VersionedFolder:
         self.spark = spark
         self.root = root.rstrip("/")
         self._files = FileSystem(spark, root)
+        self._last = 0
 
     def current(self) -> Version | None:
         """The latest published version, or None if there is none."""
-        for name in reversed(self._version_names()):
+        for name in map(_name, range(self._last_number(), 0, -1)):
             manifest = f"{self.root}/{name}/{MANIFEST}"
             if self._files.exists(manifest):
                 content = json.loads(self._files.read_text(manifest))
-                return Version(self.spark, self.root, name, content["schemas"], content["notes"])
+                return Version(self.spark, self.root, name, **content)
         return None
 
+    def note(self, name: str) -> Any:
+        """A note of the current version, or None if there is no such note or version."""
+        current = self.current()
+        return current.notes.get(name) if current else None
+
     def require_current(self) -> Version:
         """The latest published version; it is an error if there is none."""
         version = self.current()
@@ -79,12 +99,15 @@ class VersionedFolder:
     @contextmanager
     def draft(self, **notes: Any) -> Iterator[Version]:
         """Open a new version, which is published only if the block ends without an error."""
-        taken = self._version_names()
-        number = int(taken[-1].removeprefix("v")) + 1 if taken else 1
-        version = Version(self.spark, self.root, f"v{number:08d}", notes=notes)
+        number, current = self._last_number() + 1, self.current()
+        series = current.published if current else []
+        first = series.pop()[0] if series and series[-1][1] == number - 1 else number
+        version = Version(
+            self.spark, self.root, _name(number), {}, notes, [*series, [first, number]]
+        )
         yield version
-        content = json.dumps({"schemas": version.schemas, "notes": version.notes}, indent=2)
-        self._files.create_text(f"{version.path}/{MANIFEST}", content)
+        content = {name: getattr(version, name) for name in ("schemas", "notes", "published")}
+        self._files.create_text(f"{version.path}/{MANIFEST}", json.dumps(content, indent=2))
 
     def publish(self, tables: Mapping[str, DataFrame], **notes: Any) -> Version:
         """Write the tables as the new current version."""
@@ -92,10 +115,20 @@ class VersionedFolder:
             version.write(tables)
         return version
 
-    def _version_names(self) -> list[str]:
-        return sorted(filter(_VERSION_NAME.fullmatch, self._files.children(self.root)))
+    def _last_number(self) -> int:
+        """While the last known version has not expired, looking past it spares a listing."""
+        if not self._last or not self._files.exists(f"{self.root}/{_name(self._last)}"):
+            names = filter(_VERSION_NAME.fullmatch, self._files.children(self.root))
+            self._last = int(max(names, default="v0").removeprefix("v"))
+        while self._files.exists(f"{self.root}/{_name(self._last + 1)}"):
+            self._last += 1
+        return self._last
 
 
 def read_published(spark: SparkSession, folder: str, table: str) -> DataFrame:
     """Read a table from the current version of a job's output folder."""
     return VersionedFolder(spark, folder).require_current().read(table)
+
+
+def _name(number: int) -> str:
+    return f"v{number:08d}"

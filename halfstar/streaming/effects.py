@@ -1,7 +1,9 @@
 """Jobs that keep movie and user effects current. Each batch writes only the ids it touches."""
 
+from collections.abc import Iterator
 from functools import partial
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -26,21 +28,22 @@ def track_movie_effects(
 ) -> DataFrame:
     """Keep each movie's count, mean and shrunk effect current; a resent rating counts once.
 
-    Resends are recognised by a streaming aggregate that notes the first and last batch of each
-    rating. Unlike ``dropDuplicates``, it folds a flood of copies before the shuffle.
+    The stream's state holds each rating that has been seen. A flood of copies is folded in each
+    task before it reaches the one task that holds their state.
     """
-    sightings = (
-        read_feed(spark, inbox)
-        .withColumn("batch_time", F.current_timestamp())
-        .groupBy(*RATING_COLUMNS)
-        .agg((F.min("batch_time") == F.max("batch_time")).alias("is_new"))
-    )
+    ratings = read_feed(spark, inbox).select(*RATING_COLUMNS)
+
+    def fold_copies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield from pa.table(batch).group_by(batch.schema.names).aggregate([]).to_batches()
 
     def summarise(batch: DataFrame) -> DataFrame:
-        totals = F.count("*").alias("n"), F.sum("rating").alias("total")
-        return batch.where("is_new").groupBy("movie_id").agg(*totals)
+        return batch.groupBy("movie_id").agg(
+            F.count("*").alias("n"), F.sum("rating").alias("total")
+        )
 
-    maintain(_movie_totals_table(spark, output_folder), sightings, summarise, interval)
+    unseen = ratings.mapInArrow(fold_copies, ratings.schema).dropDuplicates()
+    maintain(_movie_totals_table(spark, output_folder), unseen, summarise, interval)
     return read_movie_effects(spark, output_folder)
 
 
@@ -61,7 +64,7 @@ def user_effects_table(
     spark: SparkSession, folder: str, lam: float = DEFAULT_PENALTY
 ) -> RunningTable:
     """Per user in the feed: counts and residual sums of training and feed, ``n`` and ``b_u``."""
-    return RunningTable(spark, folder, _USER_SCHEMA, partial(_add_user_totals, lam=lam))
+    return RunningTable(spark, folder, _USER_SCHEMA, [USER.key], partial(_add_user_totals, lam=lam))
 
 
 def track_user_effects(
@@ -88,8 +91,9 @@ def track_user_effects(
 
 
 def _movie_totals_table(spark: SparkSession, folder: str) -> RunningTable:
+    keys = [MOVIE.key]
     return RunningTable(
-        spark, folder, _MOVIE_SCHEMA, lambda totals: sum_by(totals, ["movie_id"], "n", "total")
+        spark, folder, _MOVIE_SCHEMA, keys, lambda totals: sum_by(totals, keys, "n", "total")
     )
 
 

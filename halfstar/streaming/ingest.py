@@ -1,21 +1,16 @@
 """Jobs that keep the rating tables themselves current."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from halfstar.operators.enrich import catalogue_of
 from halfstar.operators.lookup import lookup
 from halfstar.operators.upsert import latest_per_pair
 from halfstar.sources.replay import Inbox
 from halfstar.sources.running import RunningTable
-from halfstar.sources.tables import ENRICHED_SCHEMA, FEED_SCHEMA, LINE_SCHEMA, table_path
-from halfstar.sources.text import (
-    malformed_ratings,
-    parse_rating_lines,
-    read_lines,
-    well_formed_ratings,
-)
-from halfstar.streaming.runner import await_all, maintain, read_feed, read_inbox, start
+from halfstar.sources.tables import ENRICHED_SCHEMA, FEED_SCHEMA, LINE_SCHEMA, PAIR, literal_table
+from halfstar.sources.text import malformed_ratings, parse_rating_lines, well_formed_ratings
+from halfstar.sources.versions import VersionedFolder
+from halfstar.streaming.runner import maintain, read_feed, read_inbox, run_batches
 
 
 def ingest_rating_files(
@@ -25,31 +20,34 @@ def ingest_rating_files(
     movies: DataFrame,
     interval: str | None = None,
 ) -> DataFrame:
-    """Append arriving text files to ``ratings.parquet``, enriched, or to ``quarantine.parquet``.
+    """Append arriving text files to the table ``ratings``, enriched, or to ``quarantine``.
 
-    Both are Spark file sinks, whose logs make each line appear exactly once. Returns the ratings.
+    Each batch is parsed once and searched for its own hot movies, and one version adds its rows to
+    both tables. Returns all ratings so far.
     """
-    parsed = parse_rating_lines(read_inbox(spark, inbox, "text", LINE_SCHEMA))
-    typical = _one_batch_of_ratings(spark, inbox)
-    outputs = {
-        "ratings": lookup(well_formed_ratings(parsed), catalogue_of(movies), skewed_like=typical),
-        "quarantine": malformed_ratings(parsed),
-    }
-    queries = [
-        start(
-            rows.writeStream.format("parquet").option("path", table_path(output_folder, name)),
-            f"{output_folder}/_checkpoint/{name}",
-            interval,
-        )
-        for name, rows in outputs.items()
-    ]
-    await_all(*queries)
-    return spark.read.schema(ENRICHED_SCHEMA).parquet(table_path(output_folder, "ratings"))
+    output, catalogue = VersionedFolder(spark, output_folder), catalogue_of(movies)
+
+    def commit(lines: DataFrame, progress: dict) -> None:
+        parsed = parse_rating_lines(lines).persist()
+        try:
+            ratings = well_formed_ratings(parsed)
+            enriched = lookup(ratings, catalogue.narrowed(ratings))
+            output.publish(
+                {"ratings": enriched, "quarantine": malformed_ratings(parsed)}, progress=progress
+            )
+        finally:
+            parsed.unpersist()
+
+    run_batches(read_inbox(spark, inbox, "text", LINE_SCHEMA), output_folder, commit, interval)
+    current = output.current()
+    return (
+        current.read_appended("ratings") if current else literal_table(spark, [], ENRICHED_SCHEMA)
+    )
 
 
 def latest_ratings_table(spark: SparkSession, folder: str) -> RunningTable:
     """One row per user and movie: the latest ``ts``, then the latest arrival, then the highest."""
-    return RunningTable(spark, folder, FEED_SCHEMA, _winners)
+    return RunningTable(spark, folder, FEED_SCHEMA, PAIR, _winners)
 
 
 def track_latest_ratings(
@@ -60,13 +58,5 @@ def track_latest_ratings(
     return maintain(table, read_feed(spark, inbox), _winners, interval)
 
 
-def _one_batch_of_ratings(spark: SparkSession, inbox: Inbox) -> DataFrame:
-    """A batch's worth of the inbox, to find hot movies in; a stream itself cannot be probed."""
-    lines = read_lines(spark, inbox.folder)
-    names = [file.rpartition("/")[2] for file in sorted(lines.inputFiles())]
-    chosen = lines.where(F.col("_metadata.file_name").isin(names[-inbox.files_per_batch :]))
-    return well_formed_ratings(parse_rating_lines(chosen))
-
-
 def _winners(ratings: DataFrame) -> DataFrame:
     return latest_per_pair(ratings, ("ts", "received_at", "rating"))

@@ -24,7 +24,8 @@ _DAILY_SCHEMA = (
 
 def genre_counts_table(spark: SparkSession, folder: str) -> RunningTable:
     """The number ``n`` of ratings per ``genre`` and nearest half ``stars``."""
-    return RunningTable(spark, folder, _GENRE_SCHEMA, _add_genre_counts, max_parts=1)
+    keys = ["genre", "stars"]
+    return RunningTable(spark, folder, _GENRE_SCHEMA, keys, _add_genre_counts, stays_small=True)
 
 
 def track_genre_counts(
@@ -48,7 +49,8 @@ def track_genre_counts(
 
 def daily_error_table(spark: SparkSession, folder: str) -> RunningTable:
     """Per ``rating_day``: ``n``, the error sums, ``mean_error``, ``rmse`` and ``meets_target``."""
-    return RunningTable(spark, folder, _DAILY_SCHEMA, _add_daily_errors, max_parts=1)
+    keys = ["rating_day"]
+    return RunningTable(spark, folder, _DAILY_SCHEMA, keys, _add_daily_errors, stays_small=True)
 
 
 def track_daily_error(

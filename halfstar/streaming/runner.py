@@ -3,14 +3,12 @@
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from halfstar.functions.ratings import is_usable
 from halfstar.sources.replay import Inbox
 from halfstar.sources.running import RunningTable
 from halfstar.sources.tables import FEED_SCHEMA
-
-_POLL_SECONDS = 5
+from halfstar.sources.versions import VersionedFolder
 
 
 def read_inbox(spark: SparkSession, inbox: Inbox, file_format: str, schema: str) -> DataFrame:
@@ -29,21 +27,41 @@ def read_feed(spark: SparkSession, inbox: Inbox) -> DataFrame:
     return read_inbox(spark, inbox, "parquet", FEED_SCHEMA).where(is_usable())
 
 
-def start(writer: DataStreamWriter, checkpoint: str, interval: str | None) -> StreamingQuery:
-    """Start a query that runs every ``interval``, or without one until it has caught up."""
-    trigger = {"processingTime": interval} if interval else {"availableNow": True}
-    return writer.option("checkpointLocation", checkpoint).trigger(**trigger).start()
+def run_batches(
+    stream: DataFrame,
+    folder: str,
+    commit: Callable[[DataFrame, dict], object],
+    interval: str | None = None,
+    basis: str = "",
+) -> None:
+    """Have ``commit`` publish each batch in ``folder``, every ``interval`` or until caught up.
+
+    ``commit`` stores the note that it is given as the ``progress`` of its version. After a stop,
+    Spark repeats the last batch, which that note then gives away. It also records the ``basis``
+    that the figures rest on, such as a frozen model, and the folder cannot be continued on another.
+    """
+    versions = VersionedFolder(stream.sparkSession, folder)
+    progress = versions.note("progress")
+    if progress and progress["basis"] != basis:
+        raise ValueError(f"{folder} rests on {progress['basis']}; use a new folder")
 
+    def apply(batch: DataFrame, number: int) -> None:
+        applied = versions.note("progress")
+        if applied is None or number > applied["batch"]:
+            commit(batch, {"batch": number, "basis": basis})
+        elif number == applied["batch"]:
+            # A stateful query saves its state only when the batch is computed.
+            batch.write.format("noop").mode("append").save()
+        else:
+            raise RuntimeError(f"{folder} is ahead of its checkpoint; use a new folder")
 
-def await_all(*queries: StreamingQuery) -> None:
-    """Wait for the queries to end. If one fails, stop the others and raise its error."""
-    running = list(queries)
+    trigger = {"processingTime": interval} if interval else {"availableNow": True}
+    writer = stream.writeStream.foreachBatch(apply).trigger(**trigger)
+    query = writer.option("checkpointLocation", f"{folder}/_checkpoint").start()
     try:
-        while running:
-            running = [query for query in running if not query.awaitTermination(_POLL_SECONDS)]
+        query.awaitTermination()
     finally:
-        for query in running:
-            query.stop()
+        query.stop()
 
 
 def maintain(
@@ -53,26 +71,10 @@ def maintain(
     interval: str | None = None,
     basis: str = "",
 ) -> DataFrame:
-    """Upsert ``summarise(batch)`` for each batch of the stream, and return the table's rows.
-
-    After a stop, Spark repeats the last batch. The table records the batch's number along with
-    its rows, and so recognises the repeat. It also records the ``basis`` that its figures rest on,
-    such as a frozen model, and cannot be continued on another.
-    """
-    progress = table.progress()
-    if progress and progress["basis"] != basis:
-        raise ValueError(f"{table.folder} rests on {progress['basis']}; use a new folder")
+    """Upsert ``summarise(batch)`` once for each batch, and return the table's rows."""
 
-    def apply(batch: DataFrame, number: int) -> None:
-        applied = table.progress()
-        if applied is None or number > applied["batch"]:
-            table.upsert(summarise(batch), progress={"batch": number, "basis": basis})
-        elif number == applied["batch"]:
-            # A stateful query saves its state only when the batch is computed.
-            batch.write.format("noop").mode("append").save()
-        else:
-            raise RuntimeError(f"{table.folder} is ahead of its checkpoint; use a new folder")
+    def commit(batch: DataFrame, progress: dict) -> None:
+        table.upsert(summarise(batch), progress)
 
-    writer = stream.writeStream.outputMode("update").foreachBatch(apply)
-    await_all(start(writer, f"{table.folder}/_checkpoint", interval))
+    run_batches(stream, table.folder, commit, interval, basis)
     return table.read()

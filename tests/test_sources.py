@@ -13,7 +13,7 @@ from halfstar.sources.snapshot import load_snapshot, save_snapshot
 from halfstar.sources.tables import literal_table, read_checked_table, read_table
 from halfstar.sources.text import read_movie_fields, read_ratings
 from halfstar.sources.versions import VersionedFolder, read_published
-from tests.support import assert_same_rows
+from tests.support import assert_same_rows, plan_of
 
 COUNTS = "key STRING, n BIGINT"
 
@@ -102,18 +102,48 @@ def test_reading_before_publishing_is_an_error(spark, tmp_path):
         read_published(spark, str(tmp_path / "absent"), "t")
 
 
-@pytest.mark.parametrize("max_parts", [1, 2, 16])
-def test_a_running_table_reads_the_same_however_often_it_is_folded(spark, tmp_path, max_parts):
+def running_counts(spark, folder, stays_small=False):
     def merge(rows):
         return sum_by(rows, ["key"], "n")
 
-    table = RunningTable(spark, str(tmp_path), COUNTS, merge, max_parts)
+    return RunningTable(spark, str(folder), COUNTS, ["key"], merge, stays_small)
+
+
+@pytest.mark.parametrize(("stays_small", "most_parts"), [(True, 1), (False, 4)])
+def test_a_running_table_reads_the_same_however_it_is_folded(
+    spark, tmp_path, stays_small, most_parts
+):
+    table = running_counts(spark, tmp_path, stays_small)
     assert (table.progress(), table.read().count()) == (None, 0)
-    for number, keys in enumerate([["a"], ["a", None], [], [None, "b"]]):
+    for number, keys in enumerate([["a"], ["a", None], [], [None, "b"], ["a"], ["c"]]):
         table.upsert(literal_table(spark, [(key, 1) for key in keys], COUNTS), number)
-        assert len(table.parts()) <= max_parts
-    assert table.progress() == 3
-    assert_same_rows(table.read(), [("a", 2), (None, 2), ("b", 1)])
+        assert len(table.parts()) <= most_parts
+    assert table.progress() == 5
+    assert_same_rows(table.read(), [("a", 3), (None, 2), ("b", 1), ("c", 1)])
+
+
+def test_small_batches_neither_rewrite_nor_shuffle_a_large_base(spark, tmp_path):
+    table = running_counts(spark, tmp_path)
+    table.upsert(spark.range(50_000).selectExpr("STRING(id) AS key", "1L AS n"), 0)
+    [base] = table.parts()
+    for number in range(1, 10):
+        table.upsert(literal_table(spark, [("7", 1), (None, 1)], COUNTS), number)
+    assert table.parts()[0] == base and len(table.parts()) <= 5
+    untouched, contested = table.read_apart()
+    assert "hashpartitioning" not in plan_of(untouched) and contested.count() < 10
+    assert_same_rows(table.read().groupBy("n").count(), [(1, 49_999), (10, 1), (9, 1)])
+
+
+def test_appended_tables_skip_unfinished_versions(spark, tmp_path):
+    folder = VersionedFolder(spark, str(tmp_path))
+    folder.publish({"t": spark.range(1)})
+    with pytest.raises(InterruptedError), folder.draft() as version:
+        version.write({"t": spark.range(5, 9)})
+        raise InterruptedError
+    VersionedFolder(spark, str(tmp_path)).publish({"t": spark.range(1, 2)})
+    latest = folder.publish({"t": spark.range(2, 3)})
+    assert latest.published == [[1, 1], [3, 4]]
+    assert_same_rows(latest.read_appended("t"), spark.range(3))
 
 
 def test_a_replay_keeps_all_rows_and_takes_several_batches(spark, odd_data):

@@ -8,14 +8,16 @@ from pyspark.errors import StreamingQueryException
 
 from halfstar import cli
 from halfstar.models.effects import fit_baseline
+from halfstar.plans.updates import read_quarantine
 from halfstar.queries import feeds
 from halfstar.sources.replay import Inbox
 from halfstar.sources.running import RunningTable
 from halfstar.sources.tables import FEED_SCHEMA, literal_table, read_table, read_train
 from halfstar.sources.text import well_formed_movies
+from halfstar.sources.versions import VersionedFolder
 from halfstar.streaming import effects, ingest, monitors
 from tests.samples import odd_tables
-from tests.support import assert_same_rows, run_sql
+from tests.support import assert_same_rows, run_sql, session_settings
 
 STREAMS = {
     "latest ratings": (ingest.track_latest_ratings, None, feeds.STREAM_LATEST_RATINGS_SQL),
@@ -109,20 +111,42 @@ def test_a_table_cannot_be_continued_with_another_model(
         monitors.track_daily_error(spark, inbox, output, refitted)
 
 
-def test_ingestion_can_start_before_any_file_has_arrived(
-    spark, static_inputs, inbox, output, no_broadcasts
+def test_a_movie_that_turns_hot_after_the_start_is_spread(
+    spark, static_inputs, inbox, output, tmp_path, no_broadcasts, monkeypatch
 ):
     assert ingest.ingest_rating_files(spark, inbox, output, static_inputs["movies"]).count() == 0
+    run_batches = ingest.run_batches
 
+    def deliver_then_run(*arguments):
+        (tmp_path / "inbox" / "flood").write_text("".join(f"{n}::3::4::5\n" for n in range(20_000)))
+        run_batches(*arguments)
 
-def test_ingestion_resumes_and_accounts_for_every_line(spark, odd_data, inbox, output, tmp_path):
+    monkeypatch.setattr(ingest, "run_batches", deliver_then_run)
+    with session_settings(spark, {"spark.sql.adaptive.enabled": "false"}):
+        ratings = ingest.ingest_rating_files(spark, inbox, output, static_inputs["movies"])
+    per_task = [row["count"] for row in ratings.groupBy("_metadata.file_path").count().collect()]
+    assert sum(per_task) == 20_000 and max(per_task) < 12_000
+
+
+def test_ingestion_resumes_and_accounts_for_every_line(
+    spark, odd_data, inbox, output, tmp_path, monkeypatch
+):
     movies = well_formed_movies(read_table(spark, odd_data, "movie_lines"))
     lines = [f"{line}\n" for (line,) in odd_tables()["rating_lines"]]
-    for name, delivery in (("first", lines[::2]), ("second [2]", lines[1::2])):
-        (tmp_path / "inbox" / name).write_text("".join(delivery), "utf-8")
-        ratings = ingest.ingest_rating_files(spark, inbox, output, movies)
+    publish = VersionedFolder.publish
+
+    def publish_then_stop(*args, **kwargs):
+        publish(*args, **kwargs)
+        raise InterruptedError
+
+    (tmp_path / "inbox" / "first").write_text("".join(lines[::2]), "utf-8")
+    with monkeypatch.context() as patch, pytest.raises(StreamingQueryException):
+        patch.setattr(VersionedFolder, "publish", publish_then_stop)
+        ingest.ingest_rating_files(spark, inbox, output, movies)
+    (tmp_path / "inbox" / "second [2]").write_text("".join(lines[1::2]), "utf-8")
+    ratings = ingest.ingest_rating_files(spark, inbox, output, movies)
     assert_same_rows(ratings, run_sql(feeds.STREAM_INGEST_RATING_FILES_SQL, odd_data))
-    reasons = spark.read.parquet(f"{output}/quarantine.parquet").groupBy("reason").count()
+    reasons = read_quarantine(spark, output).groupBy("reason").count()
     assert_same_rows(reasons, [("field_count", 5), ("bad_number", 9)])
 
 
