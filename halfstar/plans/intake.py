@@ -6,9 +6,10 @@ from pyspark.sql import functions as F
 from halfstar.operators.audits import check_coverage, classify_rating_lines
 from halfstar.operators.enrich import enrich
 from halfstar.operators.frames import stack, store
+from halfstar.operators.lookup import Dimension, lookup
 from halfstar.operators.split import DEFAULT_FRACTION, DEFAULT_SEED, partition_rows, split_ratings
 from halfstar.session import run_concurrently
-from halfstar.sources.tables import RATING_COLUMNS
+from halfstar.sources.tables import ENRICHED_COLUMNS, RATING_COLUMNS
 from halfstar.sources.text import (
     MOVIES_FILE,
     RATINGS_FILE,
@@ -54,7 +55,8 @@ def build_snapshot(
 ) -> Version:
     """Split an export into the training, validation and movie tables that experiments load.
 
-    Unreadable lines go to ``quarantine``. Both rating tables keep the column ``drawn``.
+    Unreadable lines go to ``quarantine``. Both rating tables keep the column ``drawn``. While it is
+    split, a rating carries only a hash of its movie line; the text is attached last.
     """
     recipe = _recipe(spark, input_folder, fraction, seed)
     rating_lines, movie_lines = read_export(spark, input_folder)
@@ -68,8 +70,13 @@ def build_snapshot(
         version.write(
             {"movies": well_formed_movies(movie_lines), "quarantine": stack("file", rejected)}
         )
-        ratings = enrich(well_formed_ratings(parsed), version.read("movies"))
+        movies = version.read("movies").withColumn("entry", F.xxhash64("title", "genres"))
+        ratings = enrich(well_formed_ratings(parsed), movies.select("movie_id", "entry"))
         split = split_ratings(ratings, fraction, seed)
+        texts = Dimension.pin(movies.distinct(), "movie_id", "entry")
+        split = lookup(split, texts, skewed_like=ratings).select(
+            *ENRICHED_COLUMNS, "drawn", "split"
+        )
         train, validation = partition_rows(split, F.col("split") == "train")
         version.write(
             {"train_ratings": train.drop("split"), "validation_ratings": validation.drop("split")}
