@@ -7,7 +7,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import SparkSession
 
 from halfstar.models.effects import EffectModel
-from halfstar.plans import analysis, experiments, intake, updates
+from halfstar.plans import analysis, experiments, intake, retraining, updates
 from halfstar.queries import available_queries
 from halfstar.session import build_session
 from halfstar.sources.replay import Inbox
@@ -33,10 +33,13 @@ BATCH_JOBS = (
     experiments.tune_finely,
     experiments.release_model,
     experiments.release_factor_model,
+    experiments.release_blend,
     updates.fit_model,
     updates.score_feed,
     updates.merge_feed,
     updates.refresh_model,
+    retraining.retrain_model,
+    retraining.fold_in_users,
     run_query,
 )
 STREAM_JOBS = (
@@ -52,6 +55,7 @@ STREAM_JOBS = (
 def build_parser() -> argparse.ArgumentParser:
     """One subcommand per job, with the job's parameters as its arguments."""
     parser = argparse.ArgumentParser(prog="halfstar", description="Movie-rating jobs on Spark.")
+    parser.add_argument("--scratch", help="a shared folder to use as spark.checkpoint.dir")
     commands = parser.add_subparsers(required=True, metavar="job")
     for job in (*BATCH_JOBS, *STREAM_JOBS):
         name, text = job.__name__.replace("_", "-"), inspect.getdoc(job).replace("``", "")
@@ -65,8 +69,11 @@ def build_parser() -> argparse.ArgumentParser:
 def main(argv: Sequence[str] | None = None) -> None:
     """Run the job named on the command line, and print where its output lies."""
     arguments = vars(build_parser().parse_args(argv))
-    job = arguments.pop("job")
-    spark = SparkSession.getActiveSession() or build_session(f"halfstar {job.__name__}")
+    job, scratch = arguments.pop("job"), arguments.pop("scratch")
+    settings = {"spark.checkpoint.dir": scratch} if scratch else {}
+    spark = (
+        SparkSession.getActiveSession() or build_session(f"halfstar {job.__name__}", None, settings)
+    )
     if job in STREAM_JOBS:
         job(spark, **_open_stream_inputs(spark, arguments))
         print(arguments["output_folder"])

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from halfstar.models.effects import EffectModel, fit_baseline
 from halfstar.operators.drift import rating_drift
-from halfstar.plans import updates
+from halfstar.plans import retraining, updates
 from halfstar.queries import sql_parts as sql
 from halfstar.session import new_work_folder
 from halfstar.sources.replay import Inbox, replay
@@ -57,7 +57,8 @@ LEFT JOIN (SELECT genre, sum((q - p) * ln(q / p)) AS psi FROM shares GROUP BY ge
 
 def upsert_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge the feed into the stored ratings, leaving each user's latest rating of each movie."""
-    return updates.merge_feed(spark, data_dir, new_work_folder(spark, "merged")).read("ratings")
+    merged = updates.merge_feed(spark, data_dir, new_work_folder(spark, "merged"))
+    return updates.read_merged_ratings(spark, merged.root)
 
 
 UPSERT_RATINGS_SQL = f"""
@@ -95,6 +96,49 @@ UNION ALL SELECT 'mean', NULL, count(*), avg(rating) FROM everything
 """
 
 
+def retrain_and_promote(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Refit the effect model with the feed, and serve it if it predicts the last week better."""
+    return (
+        retraining.retrain_model(spark, data_dir, new_work_folder(spark, "served")).read("scores")
+    )
+
+
+_DATED_FEED = f"""(
+    SELECT user_id, movie_id, rating, ts, title, genres,
+           epoch_us(received_at) // 86400000000
+               > max(epoch_us(received_at) // 86400000000) OVER () - 7 AS is_test
+    FROM {_FEED} LEFT JOIN movies USING (movie_id))"""
+_FITTED_ON = {
+    "current": "train_ratings",
+    "candidate": f"(FROM train_ratings UNION ALL BY NAME FROM {_DATED_FEED} WHERE NOT is_test)",
+}
+_CONTENDERS = [
+    f"""
+    WITH {sql.fitted(range(11), train=rows)},
+    best AS (
+        SELECT lam, mu, {sql.rmse()} AS validation_rmse
+        FROM {sql.predicted("validation_ratings", unseen="0")} GROUP BY lam, mu
+        ORDER BY round(validation_rmse, 12), lam LIMIT 1)
+    SELECT '{name}' AS model, (SELECT count(*) FROM {rows}) AS n_fit, best.mu, lam, validation_rmse,
+           count(error) AS n_test, sqrt(avg(pow(error, 2))) AS test_rmse
+    FROM best
+    LEFT JOIN {sql.predicted(f"(FROM {_DATED_FEED} WHERE is_test)", unseen="0")} USING (lam)
+    GROUP BY best.mu, lam, validation_rmse"""
+    for name, rows in _FITTED_ON.items()
+]
+RETRAIN_AND_PROMOTE_SQL = f"""
+SELECT *, row_number() OVER (ORDER BY round(test_rmse, 12), model DESC) = 1 AS serving
+FROM ({sql.union_all(*_CONTENDERS)})
+"""
+
+
+def fold_in_new_users(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Give the users who are only in the feed a latent vector, without refitting the movies."""
+    return (
+        retraining.fold_in_users(spark, data_dir, new_work_folder(spark, "folded")).read("vectors")
+    )
+
+
 def stream_ingest_rating_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load rating files into an enriched table as they arrive, quarantining malformed lines."""
     inbox = replay(read_table(spark, data_dir, "rating_lines"), "text")

@@ -1,15 +1,18 @@
 """Batch jobs: what they write, and how they behave when stopped and run again."""
 
 from datetime import UTC, datetime
+from pathlib import Path
 
+import pandas as pd
 import pytest
 
 from halfstar import cli
 from halfstar.models.effects import EffectModel
-from halfstar.plans import analysis, experiments, intake, updates
-from halfstar.queries import distributions, feeds, tuning
+from halfstar.plans import analysis, experiments, intake, retraining, updates
+from halfstar.queries import distributions, feeds, sql_parts, tuning
+from halfstar.sources.files import FileSystem
 from halfstar.sources.running import RunningTable
-from halfstar.sources.tables import RATING_COLUMNS
+from halfstar.sources.tables import PAIR, RATING_COLUMNS, read_table
 from halfstar.sources.versions import VersionedFolder, read_published
 from tests import brute_force
 from tests.samples import odd_tables
@@ -50,6 +53,16 @@ def test_a_split_that_loses_a_row_is_not_published(spark, export, output, monkey
     assert VersionedFolder(spark, output).current() is None
 
 
+def test_no_text_goes_through_the_split(spark, export, output, monkeypatch):
+    def inspect_and_stop(ratings, *_):
+        assert "string" not in dict(ratings.dtypes).values()
+        stop()
+
+    monkeypatch.setattr(intake, "split_ratings", inspect_and_stop)
+    with pytest.raises(InterruptedError):
+        intake.build_snapshot(spark, str(export), output)
+
+
 def test_the_analysis_resumes_from_its_split_until_the_files_change(
     spark, export, output, monkeypatch
 ):
@@ -98,36 +111,123 @@ def test_separate_runs_from_the_raw_files_reach_the_same_leaderboard(spark, tiny
 def test_a_release_holds_the_model_and_the_predictions_behind_its_verdict(spark, tiny_data, output):
     release = experiments.release_model(spark, tiny_data, output, target=0.1)
     verdict, predictions = release.read("verdict").first(), release.read("predictions").toPandas()
-    model = EffectModel.load(spark, f"{output}/{experiments.MODEL_FOLDER}")
+    model = EffectModel.load(spark, output)
     assert (verdict.lam, verdict.mu, verdict.meets_target) == (model.lam, model.mu, False)
     errors = predictions.rating - predictions.prediction
     assert verdict.rmse == pytest.approx(brute_force.rmse(errors))
 
 
+@pytest.mark.parametrize("job", [experiments.release_model, retraining.retrain_model])
+def test_a_stop_before_the_manifest_leaves_the_old_model_serving(
+    spark, odd_data, output, monkeypatch, job
+):
+    updates.fit_model(spark, odd_data, output, lam=77.0)
+    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+        patch.setattr(FileSystem, "create_text", stop)
+        job(spark, odd_data, output)
+    assert EffectModel.load(spark, output).lam == 77
+
+
+@pytest.mark.parametrize(("last_rating", "winner"), [(1.0, "candidate"), (5.0, "current")])
+def test_the_model_that_predicts_the_last_week_better_is_served(
+    spark, tmp_path, output, last_rating, winner
+):
+    rows = [(1, 1, 4.0, 0, "A (1990)", "Drama")]
+    feed = [
+        (2, 1, 1.0, 0, datetime(2025, 1, 13, 23, 59, 59, tzinfo=UTC)),
+        (3, 1, last_rating, 0, datetime(2025, 1, 14, tzinfo=UTC)),
+        (3, 9, last_rating, 0, datetime(2025, 1, 20, 23, tzinfo=UTC)),
+        (None, 1, 3.0, 0, datetime(2025, 3, 1, tzinfo=UTC)),
+    ]
+    tables = {"train_ratings": rows, "validation_ratings": rows, "new_ratings": feed, "movies": []}
+    version = retraining.retrain_model(
+        spark, write_tables(spark, tmp_path / "data", **tables), output
+    )
+    [served] = version.read("scores").where("serving").collect()
+    assert (served.model, served.n_test) == (winner, 2)
+    means = {name: EffectModel.read_from(version, name).mu for name in ("current", "candidate")}
+    assert means == {"current": 4.0, "candidate": 2.5}
+    assert EffectModel.load(spark, output).mu == means[winner]
+
+
 def test_a_stopped_merge_keeps_the_old_table_and_a_repeat_changes_nothing(
     spark, odd_data, output, monkeypatch
 ):
+    create_text = FileSystem.create_text
+
+    def stop_at_the_feed(files, path, text):
+        return stop() if "v00000002" in path else create_text(files, path, text)
+
     with monkeypatch.context() as patch, pytest.raises(InterruptedError):
-        patch.setattr(updates, "merge_ratings", stop)
+        patch.setattr(FileSystem, "create_text", stop_at_the_feed)
         updates.merge_feed(spark, odd_data, output)
     expected = run_sql(feeds.UPSERT_RATINGS_SQL, odd_data)
     n_stored = sum(action != "inserted" for action in expected["action"].to_pylist())
-    assert read_published(spark, output, "ratings").count() == n_stored
-
-    merged = updates.merge_feed(spark, odd_data, output)
-    assert_same_rows(merged.read("ratings"), expected)
-    reasons = {row.reason for row in merged.read("quarantine").collect()}
+    assert updates.read_merged_ratings(spark, output).count() == n_stored
+
+    updates.merge_feed(spark, odd_data, output)
+    assert_same_rows(updates.read_merged_ratings(spark, output), expected)
+    quarantine = updates.read_quarantine(spark, output)
+    both = "FROM ratings UNION ALL BY NAME FROM new_ratings"
+    unusable = run_sql(f"FROM ({both}) WHERE ({sql_parts.USABLE}) IS NOT TRUE", odd_data)
+    assert_same_rows(quarantine.select(*RATING_COLUMNS), unusable.select(RATING_COLUMNS))
+    reasons = {row.reason for row in quarantine.collect()}
     assert reasons == {"no_user", "no_movie", "no_rating", "out_of_range"}
 
-    again = updates.merge_feed(spark, odd_data, output).read("ratings")
-    unchanged = again.where("action = 'unchanged'").select(*RATING_COLUMNS)
-    assert_same_rows(unchanged, expected.drop("action"))
+    for _ in range(3):
+        updates.merge_feed(spark, odd_data, output)
+    unchanged = updates.read_merged_ratings(spark, output).where("action = 'unchanged'")
+    assert_same_rows(unchanged.select(*RATING_COLUMNS), expected.drop("action"))
+
+
+def test_a_small_feed_leaves_the_base_files_untouched(spark, small_data, output, tmp_path):
+    stored = read_table(spark, small_data, "ratings").dropna().where("rating = 3").collect()
+    user, movie = stored[0][:2]
+    arrival = datetime(2025, 1, 1, tzinfo=UTC)
+    feed = [(user, movie, 1.0, 2**40, arrival), (-1, movie, 2.0, None, arrival)]
+    data_dir = write_tables(spark, tmp_path / "data", ratings=stored, new_ratings=[])
+    updates.merge_feed(spark, data_dir, output)
+    before = {file: file.stat().st_mtime_ns for file in Path(output).rglob("part-*")}
+
+    version = updates.merge_feed(
+        spark, write_tables(spark, tmp_path / "data", new_ratings=feed), output
+    )
+    assert before == {file: file.stat().st_mtime_ns for file in before}
+    assert sum(version.read(table).count() for table in version.schemas) == len(feed)
+    expected = run_sql(feeds.UPSERT_RATINGS_SQL, data_dir)
+    assert_same_rows(updates.read_merged_ratings(spark, output), expected)
 
 
 def assert_refreshed_like_a_refit(spark, data_dir, output):
     updates.refresh_model(spark, data_dir, output)
     found = updates.model_parameters(EffectModel.load(spark, output))
-    assert_same_rows(found, run_sql(feeds.INCREMENTAL_MODEL_REFRESH_SQL, data_dir))
+    feed = brute_force.load(data_dir, "new_ratings").dropna(subset=list(PAIR))
+    rows = pd.concat(
+        [brute_force.load(data_dir), feed[feed.rating.between(0.5, 5)]], ignore_index=True
+    )
+    expected, rest = (
+        [("mean", None, len(rows), rows.rating.mean())], rows.rating - rows.rating.mean()
+    )
+    for name in ("movie", "user"):
+        groups = rest.groupby(rows[f"{name}_id"])
+        effects = groups.sum() / (groups.count() + 5)
+        expected += [(name, int(key), int(n), effects[key]) for key, n in groups.count().items()]
+        rest = rest - rows[f"{name}_id"].map(effects)
+    assert_same_rows(found, expected)
+
+
+def test_deliveries_may_overlap_in_any_way(spark, output, tmp_path):
+    tables = odd_tables()
+    feed = tables.pop("new_ratings")
+    tied = (1, 3, 5.0, 0, max(row[-1] for row in feed))
+    for delivery in (feed[::2], feed, feed, [*feed, tied], [tied, *feed, tied]):
+        data_dir = write_tables(spark, tmp_path / "data", **tables, new_ratings=delivery)
+        assert_refreshed_like_a_refit(spark, data_dir, output)
+    n_rows = EffectModel.load(spark, output).n_train
+    updates.refresh_model(
+        spark, write_tables(spark, tmp_path / "data", new_ratings=feed[1::2]), output
+    )
+    assert EffectModel.load(spark, output).n_train == n_rows
 
 
 def test_a_refresh_resumes_and_applies_each_row_once(

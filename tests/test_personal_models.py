@@ -1,21 +1,30 @@
 """Content, neighbourhood and factor models: exact where they can be, else by held-out accuracy."""
 
-from itertools import product
-
 import numpy as np
 import pandas as pd
 import pytest
 
-from halfstar.models.content import fit_content_weights, predict_from_taste, score_unrated
+from halfstar.models import retrieval
+from halfstar.models.blend import PREDICTORS
+from halfstar.models.content import fit_content_weights, predict_from_taste
 from halfstar.models.effects import fit_baseline
-from halfstar.models.factors import FactorSettings, ResidualMatrix, fit_factors, tune_factors
-from halfstar.models.hybrid import add_genre_taste
-from halfstar.models.neighbourhood import predict_from_neighbours
+from halfstar.models.factors import FactorSettings, fit_factors, tune_factors
+from halfstar.models.grid import MOVIE, USER
+from halfstar.models.hybrid import HybridModel, add_genre_taste
+from halfstar.models.neighbourhood import (
+    neighbour_shifts,
+    predict_from_neighbours,
+    residual_history,
+    tune_neighbours,
+)
 from halfstar.models.retrieval import recommend_by_factors
-from halfstar.plans.experiments import release_factor_model
-from halfstar.queries import recommending
+from halfstar.operators.lookup import Dimension
+from halfstar.operators.pair_moments import Selection
+from halfstar.operators.similarity import strongest_neighbours
+from halfstar.plans.experiments import release_blend, release_factor_model
+from halfstar.plans.retraining import fold_in_users
+from halfstar.queries import feeds, recommending
 from halfstar.sources.tables import (
-    MOVIE_SCHEMA,
     PAIR,
     RATING_COLUMNS,
     literal_table,
@@ -23,8 +32,8 @@ from halfstar.sources.tables import (
     read_train,
 )
 from tests import brute_force
-from tests.samples import BIG_ID, enriched, two_camps
-from tests.support import assert_same_rows, ratings_table
+from tests.samples import BIG_ID, enriched, odd_tables, two_camps
+from tests.support import assert_same_rows, ratings_table, session_settings
 
 
 def features_of(title, genres):
@@ -49,16 +58,19 @@ def test_content_weights_are_the_ridge_solution(spark, request, data):
     assert_same_rows(recommending.content_regression(spark, data_dir), expected)
 
 
-def test_unrated_movies_are_scored_by_the_weights_of_their_known_features(spark, odd_data):
+def test_unrated_movies_are_scored_by_the_weights_of_their_known_features(
+    spark, odd_data, tmp_path
+):
     train = brute_force.load(odd_data)
     weights = {row[:2]: row[3] for row in exact_content_weights(train)}
     unrated = [(901, "New (1994)", "Drama|Mime|Drama"), (902, None, None), (903, "Far (3000)", "")]
-    movies = literal_table(spark, [(3, "Rated (1999)", "Drama"), *unrated], MOVIE_SCHEMA)
+    tables = odd_tables() | {"movies": [(3, "Rated (1999)", "Drama"), *unrated]}
     expected = [
         (*movie, train.rating.mean() + sum(weights.get(f, 0) for f in features_of(*movie[1:])))
         for movie in unrated
     ]
-    assert_same_rows(score_unrated(read_train(spark, odd_data), movies), expected)
+    data_dir = write_tables(spark, tmp_path, **tables)
+    assert_same_rows(recommending.score_unrated_movies(spark, data_dir), expected)
 
 
 def test_too_many_features_to_collect_are_solved_on_the_cluster(spark):
@@ -136,11 +148,17 @@ def camp_model(camps):
     return fit_factors(camps, FactorSettings(n_factors=2, penalty=0.05, iterations=5))
 
 
-def test_splitting_busy_ids_over_slots_keeps_the_fit(camps, camp_model):
-    matrix = ResidualMatrix.build(camps, ratings_per_slot=25)
-    assert matrix.entries.groupBy("item").count().agg({"count": "max"}).first()[0] < 40
-    split = matrix.factorise(FactorSettings(n_factors=2, penalty=0.05, iterations=5))
-    assert split.evaluate(camps).first().rmse < 1.15 * camp_model.evaluate(camps).first().rmse
+def test_the_fit_is_the_same_with_salted_joins_and_other_partitions(spark, camps, camp_model):
+    settings = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.shuffle.partitions": "7"}
+    with session_settings(spark, settings):
+        other = fit_factors(camps.repartition(5), FactorSettings(2, penalty=0.05, iterations=5))
+    everything = [
+        (user, BIG_ID + movie, 0.0)
+        for user, in camps.select("user_id").distinct().collect()
+        for movie in range(40)
+    ]
+    pairs = ratings_table(spark, enriched(everything))
+    assert_same_rows(other.predict(pairs), camp_model.predict(pairs), tolerance=1e-9)
 
 
 def test_genre_taste_adds_each_users_shrunk_residual_per_tag(spark, odd_data):
@@ -155,21 +173,58 @@ def test_genre_taste_adds_each_users_shrunk_residual_per_tag(spark, odd_data):
     assert_same_rows(found, zip(rows.user_id, rows.movie_id, rows.prediction + shifts, strict=True))
 
 
-def test_lists_equal_a_full_search_when_the_shortlist_holds_everything(spark, camps, camp_model):
-    rated = set(map(tuple, camps.select(*PAIR).collect()))
-    users, movies = map(set, zip(*rated, strict=True))
-    unrated = [(*pair, 0.0) for pair in product(users, movies) if pair not in rated]
-    scored = camp_model.predict(ratings_table(spark, enriched(unrated))).toPandas()
-    scored["rank"] = scored.groupby("user_id").prediction.rank(ascending=False).astype(int)
-    best = scored.loc[scored["rank"] <= 10, ["user_id", "rank", "movie_id", "prediction"]]
-    assert_same_rows(recommend_by_factors(camp_model, camps), best.itertuples(index=False))
-
-
-def test_lists_stay_full_when_a_user_has_exhausted_the_shortlist(camps, camp_model):
-    lists = recommend_by_factors(camp_model, camps, panel_size=4, panel_depth=12)
-    sizes = lists.join(camps, list(PAIR), "left_anti").groupBy("user_id").count()
-    n_rated = camps.groupBy("user_id").count().collect()
-    assert_same_rows(sizes, [(user, min(10, 40 - n)) for user, n in n_rated])
+def test_lists_equal_a_full_search_for_niche_tastes_and_heavy_users(
+    spark, no_broadcasts, monkeypatch
+):
+    """Users 0 to 9 love a few poor movies, 10 a rare tag; 11 has rated nearly all, and 12 all."""
+    rng = np.random.default_rng(1)
+    biases, movies = np.linspace(1.5, -1.5, 2000), rng.normal(0, 0.2, (2000, 3))
+    users = rng.normal(0, 0.3, (300, 3))
+    movies[-15:, 0], users[:10, 0] = 2.0, 3.0
+    tags = [[movie % 40, 40 + movie % 3] for movie in range(2000)]
+    tags[1234].append(99)
+    tastes = [{user % 43: 0.05, (user + 1) % 43: -0.1} for user in range(300)]
+    tastes[10] = {99: 4.0}
+    rated = {user: rng.choice(60, 8, replace=False).tolist() for user in range(300)}
+    rated |= {11: [m for m in range(2000) if m % 300], 12: list(range(2000))}
+
+    expected = []
+    for user, taste in enumerate(tastes):
+        scores = (
+            3.25 + biases + movies @ users[user] + [
+                sum(taste.get(t, 0) for t in own) for own in tags
+            ]
+        )
+        best = np.setdiff1d(np.argsort(-scores), rated[user], assume_unique=True)[:10]
+        expected += [(user, rank, int(m), scores[m]) for rank, m in enumerate(best, 1)]
+    assert (10, 1, 1234) in {row[:3] for row in expected} and expected[0][2] >= 1985
+
+    tables = {
+        USER: literal_table(
+            spark,
+            [(user, 0.25, users[user], list(tastes[user].items())) for user in range(300)],
+            "user_id BIGINT, user_bias DOUBLE, user_factors ARRAY<DOUBLE>,"
+            " tastes ARRAY<STRUCT<tag BIGINT, affinity DOUBLE>>",
+        ),
+        MOVIE: literal_table(
+            spark,
+            zip(range(2000), biases, movies, tags, strict=True),
+            "movie_id BIGINT, movie_bias DOUBLE, movie_factors ARRAY<DOUBLE>, tags ARRAY<BIGINT>",
+        ),
+    }
+    model = HybridModel(3.0, 3, {side: Dimension.pin(t, side.key) for side, t in tables.items()})
+    pairs = [(user, movie) for user, theirs in rated.items() for movie in theirs]
+    visits, score_visits = [], retrieval._score_visits
+
+    def counting(wanted, *rest):
+        visits.append(wanted.count())
+        return score_visits(wanted, *rest)
+
+    monkeypatch.setattr(retrieval, "_score_visits", counting)
+    monkeypatch.setattr(retrieval, "USERS_PER_TASK", 70)
+    history = literal_table(spark, pairs, "user_id BIGINT, movie_id BIGINT")
+    assert_same_rows(recommend_by_factors(model, history, block_size=32), expected)
+    assert sum(visits) * 32 < 0.25 * 300 * 2000
 
 
 def test_recommendations_are_personal_and_liked_when_held_out(spark, small_data):
@@ -202,3 +257,104 @@ def test_personalised_models_lead_the_family_leaderboard(spark, small_data):
     additive = board.index.str.endswith("effects")
     assert (additive.sum(), len(board)) == (3, 7)
     assert board.gain[~additive].min() > board.gain[additive].max()
+
+
+def test_the_tuning_query_marks_the_best_of_six_settings(spark, tiny_data):
+    scores = recommending.latent_factor_tuning(spark, tiny_data).toPandas()
+    assert len(scores.drop_duplicates(["n_factors", "penalty"])) == 6
+    assert set(scores.n) == {len(brute_force.load(tiny_data))}
+    assert scores.rmse[scores.is_best].tolist() == [scores.rmse.min()]
+    assert scores.rmse.min() < scores.baseline_rmse.min()
+
+
+def test_shifts_are_the_same_from_short_and_from_long_histories(camps):
+    history = residual_history(fit_baseline(camps), camps)
+    values = history.toPandas()
+    assert values.user_id.value_counts().min() < 20 < values.user_id.value_counts().max()
+    nearest = (
+        strongest_neighbours(history, Selection(20, shrinkage=100, either_sign=True)).toPandas()
+    )
+    rows = values[list(PAIR)].merge(nearest).merge(
+        values.rename(columns={"movie_id": "neighbour_id"})
+    )
+    rows = rows.assign(pull=rows.similarity * rows.value, mass=rows.similarity.abs())
+    sums = rows.groupby(list(PAIR))[["pull", "mass"]].sum()
+    expected = (sums.pull / (sums.mass + 0.4)).reset_index().itertuples(index=False)
+    assert_same_rows(neighbour_shifts(history, camps, 20).frame, expected)
+
+
+def test_more_neighbours_are_chosen_where_all_movies_tell_something(camps):
+    assert tune_neighbours(residual_history(fit_baseline(camps), camps), [1, 39, 100]) == 39
+
+
+def test_the_blend_is_nearly_the_best_one_for_rows_that_it_never_saw(spark, small_data, tmp_path):
+    release = release_blend(spark, small_data, str(tmp_path))
+    rows, weights = release.read("predictions").toPandas(), dict(release.read("weights").collect())
+    design = rows.assign(intercept=1.0)[list(weights)].to_numpy()
+    assert rows.prediction.to_numpy() == pytest.approx(design @ list(weights.values()))
+    best = brute_force.rmse(rows.rating - design @ np.linalg.lstsq(design, rows.rating)[0])
+    scores = {row.model: row.rmse for row in release.read("scores").collect()}
+    assert scores["blend"] == pytest.approx(brute_force.rmse(rows.rating - rows.prediction))
+    assert scores["blend"] < min(1.005 * best, *(scores[name] for name in PREDICTORS))
+    assert brute_force.gain_over_baseline(brute_force.load(small_data), rows) > 0.02
+
+
+def test_the_blend_predicts_every_odd_row(spark, odd_data):
+    rows = recommending.blended_model(spark, odd_data)
+    assert rows.columns == [*RATING_COLUMNS, *PREDICTORS, "prediction"]
+    assert_same_rows(
+        rows.select(*RATING_COLUMNS), read_split(spark, odd_data)[1].select(*RATING_COLUMNS)
+    )
+    assert np.isfinite(rows.toPandas()).all(axis=None)
+
+
+def test_new_users_get_the_exact_solution_against_vectors_that_predict_well(
+    spark, supplied_odd_data
+):
+    vectors = feeds.fold_in_new_users(spark, supplied_odd_data).collect()
+    [mean], movies, users = (
+        {row.id: row for row in vectors if row.kind == kind} for kind in ("mean", "movie", "user")
+    )
+    names = ("train_ratings", "validation_ratings", "new_ratings")
+    train, validation, feed = (brute_force.load(supplied_odd_data, name) for name in names)
+    mu, lam, length = train.rating.mean(), vectors[0].lam, FactorSettings.n_factors
+    assert mean is None and ("mean", None, len(train), pytest.approx(mu), [], lam) in vectors
+    assert {key: row.n for key, row in movies.items()} == train.movie_id.value_counts().to_dict()
+
+    def solve(ratings):
+        known = [
+            (movies[m], r)
+            for m, r in zip(ratings.movie_id, ratings.rating, strict=True)
+            if m in movies
+        ]
+        design = np.reshape([[1, *movie.factors] for movie, _ in known], (-1, 1 + length))
+        target = design.T @ [rating - mu - movie.bias for movie, rating in known]
+        return (
+            len(known), np.linalg.solve(design.T @ design + np.diag([5, *[lam] * length]), target)
+        )
+
+    usable = feed[
+        feed.rating.between(0.5, 5) & ~feed.user_id.isin(train.user_id)
+    ].dropna(subset=list(PAIR))
+    assert len(users) == usable.user_id.nunique() > 0
+    for user, ratings in usable.groupby("user_id"):
+        n, solution = solve(ratings)
+        assert (
+            [users[user].n, users[user].bias, *users[user].factors] == pytest.approx([n, *solution])
+        )
+
+    solved = {user: solve(ratings)[1] for user, ratings in train.groupby("user_id")}
+    validation["prediction"] = [
+        mu + movies[movie].bias + solved[user] @ [1, *movies[movie].factors]
+        for user, movie in zip(validation.user_id, validation.movie_id, strict=True)
+    ]
+    assert brute_force.gain_over_baseline(train, validation) > 0.01
+
+
+def test_folding_in_again_leaves_the_saved_movies_alone(spark, odd_data, tmp_path):
+    first = fold_in_users(spark, odd_data, str(tmp_path))
+    second = fold_in_users(spark, odd_data, str(tmp_path), lam=9.0)
+    assert first.notes["frozen"] == second.notes["frozen"]
+    assert_same_rows(
+        *(v.read("vectors").where("kind != 'user'").drop("lam") for v in (first, second))
+    )
