@@ -37,7 +37,8 @@ LANGUAGE_HOLDOUT = (7, 2)
 QUERY_SPACING = 100
 
 SURROGATE_KEY_SETTING = "spark.halfstar.surrogate.secret"
-# Anyone can read this key, so it serves for trials only. Set a secret one before releasing a corpus.
+# Anyone can read this key, so it serves for trials only. Set a secret one before releasing a
+# corpus.
 TRIAL_SURROGATE_KEY = "halfstar trial key"
 
 
@@ -47,15 +48,23 @@ def jaccard_components(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 JACCARD_COMPONENTS_SQL = r"""
-WITH RECURSIVE sets AS MATERIALIZED (
+WITH RECURSIVE texts AS MATERIALIZED (
     SELECT row_number() OVER () AS place, doc_id,
-           regexp_extract_all(translate(coalesce(text, ''), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ',
-                                        'abcdefghijklmnopqrstuvwxyz'), '[^\x20\x09-\x0D]+') AS words,
-           list_distinct([array_to_string(words[i:i + 3], ' ')
-                          FOR i IN range(1, greatest(len(words) - 2, least(len(words) + 1, 2)))])
-               AS shingles
+           translate(text, 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz') AS lowered,
+           regexp_extract_all(lowered, '[^\x20\x09-\x0D]+') AS words
     FROM documents),
-postings AS (SELECT place, len(shingles) AS n, unnest(shingles) AS shingle FROM sets),
+words AS (
+    SELECT place, len(words) AS n, unnest(words) AS word, unnest(range(len(words))) AS first
+    FROM texts),
+shingles AS MATERIALIZED (
+    SELECT DISTINCT place,
+           list(word) OVER (PARTITION BY place ORDER BY first
+                            ROWS BETWEEN CURRENT ROW AND 3 FOLLOWING) AS shingle
+    FROM words QUALIFY first <= greatest(n - 4, 0)),
+sets AS MATERIALIZED (
+    SELECT place, doc_id, count(shingle) AS n
+    FROM texts LEFT JOIN shingles USING (place) GROUP BY ALL),
+postings AS (FROM shingles JOIN sets USING (place)),
 links AS MATERIALIZED (
     SELECT a.place, b.place AS other FROM postings a JOIN postings b USING (shingle)
     WHERE a.place <> b.place GROUP BY a.place, b.place, a.n, b.n
@@ -63,7 +72,7 @@ links AS MATERIALIZED (
 reached(place, id) AS (
     SELECT place, doc_id FROM sets
     UNION SELECT other, id FROM reached JOIN links USING (place))
-SELECT doc_id, len(shingles) AS n_shingles,
+SELECT doc_id, n AS n_shingles,
        (SELECT min(id) FROM reached WHERE reached.place = sets.place) AS component_id,
        (SELECT count(*) FROM links WHERE links.place = sets.place) AS n_links
 FROM sets
@@ -184,13 +193,16 @@ WITH texts AS MATERIALIZED (
            [line FOR line IN string_split(content, chr(10))
                  IF regexp_matches(line, '[^\x20\x09-\x0D]')] AS lines
     FROM documents),
+words AS (SELECT place, unnest(words) AS word, unnest(range(len(words))) AS first FROM texts),
 windows AS (
-    SELECT place, unnest(range(1, len(words) - 6)) AS first,
-           unnest([words[start:start + 7] FOR start IN range(1, len(words) - 6)]) AS phrase
-    FROM texts),
+    SELECT place, first,
+           list(word) OVER (PARTITION BY place ORDER BY first
+                            ROWS BETWEEN CURRENT ROW AND 7 FOLLOWING) AS phrase
+    FROM words QUALIFY len(phrase) = 8),
 repeats AS (FROM windows QUALIFY count(*) OVER (PARTITION BY place, phrase) > 1),
 covered AS (
-    SELECT place, count(DISTINCT first + step) AS n FROM repeats, range(8) steps(step) GROUP BY place)
+    SELECT place, count(DISTINCT first + step) AS n
+    FROM repeats, range(8) steps(step) GROUP BY place)
 SELECT doc_id, len(words) AS n_words,
        length(regexp_replace(content, '[\x20\x09-\x0D]', '', 'g')) AS word_chars,
        len(regexp_extract_all(content, '[#*$%&|<>]')) AS n_symbols,
