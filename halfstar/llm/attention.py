@@ -74,7 +74,9 @@ class AttentionModel:
     def forward(self, features: np.ndarray, sizes: np.ndarray) -> Activations:
         """Score bags of ``sizes`` rows, each at least one."""
         weights, starts = self.weights, offsets_of(sizes)[:-1]
-        encoded = np.tanh(self._standardised(features) @ weights["encoder"] + weights["encoder_bias"])
+        encoded = np.tanh(
+            self._standardised(features) @ weights["encoder"] + weights["encoder_bias"]
+        )
         content, gate = np.tanh(encoded @ weights["content"]), sigmoid(encoded @ weights["gate"])
         appeal = np.exp((content * gate) @ weights["attention"])
         attention = appeal / np.repeat(np.add.reduceat(appeal, starts), sizes)

@@ -2,7 +2,8 @@
 
 Records travel through an ordinary ``groupBy`` as one binary value per bucket and map-side block,
 and a whole bucket is then reduced by NumPy. The number of buckets follows the number of records, so
-a bucket's size does not grow with the data as long as the caller spreads or pre-aggregates hot keys.
+a bucket's size does not grow with the data as long as the caller spreads or pre-aggregates hot
+keys.
 """
 
 import math
@@ -44,7 +45,8 @@ def reduce_buckets(
 ) -> DataFrame:
     """Apply ``reduce`` to the records of each bucket, giving columns of ``schema``.
 
-    ``emit`` turns the batches of a partition into blocks of (bucket numbers, records of ``layout``).
+    ``emit`` turns the batches of a partition into blocks of (bucket numbers, records of
+    ``layout``).
     """
 
     def scatter(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -64,7 +64,7 @@ def unboxed(frame: DataFrame, **changes: Column) -> DataFrame:
 
 
 def unboxed_with_text(frame: DataFrame, **changes: Column) -> DataFrame:
-    """:func:`unboxed` with the rewritten ``text``, which ``n_chars`` follows if the rows have it."""
+    """:func:`unboxed` with the rewritten ``text``, which any column ``n_chars`` follows."""
     if "n_chars" in frame.schema["row"].dataType.names:
         untouched = F.col("text").eqNullSafe(F.col("row.text"))
         changes["n_chars"] = F.when(untouched, F.col("row.n_chars")).otherwise(F.length("text"))

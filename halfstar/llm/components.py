@@ -20,7 +20,7 @@ EDGES_PER_BLOCK = 2**20
 
 
 def component_roots(n_nodes: int, left: np.ndarray, right: np.ndarray) -> np.ndarray:
-    """For nodes numbered from 0 in a graph that one task holds, the least node that each reaches."""
+    """The least node that each one reaches, in a small graph with nodes numbered from 0."""
     roots = np.arange(n_nodes)
     while len(left):
         np.minimum.at(roots, np.maximum(left, right), np.minimum(left, right))
@@ -44,14 +44,20 @@ def connected_components(edges: DataFrame, edges_per_block: int = EDGES_PER_BLOC
         roots = order[component_roots(len(nodes), *np.argsort(order)[ends.reshape(2, -1)])]
         return pa.table({"node": nodes[order], "root": nodes[roots], "priority": priority[roots]})
 
-    blocks = edges.withColumn("block", F.pmod(F.xxhash64("a", "b"), F.lit(n_blocks))).groupBy("block")
+    blocks = (
+        edges.withColumn("block", F.pmod(F.xxhash64("a", "b"), F.lit(n_blocks))).groupBy("block")
+    )
     forest = store(blocks.applyInArrow(merge, "node BIGINT, root BIGINT, priority BIGINT"))
     if n_blocks == 1:
         return forest.select("node", F.col("root").alias("component"))
 
     clusters = _clusters(forest)
-    contracted = lookup(forest, clusters.renamed(cluster="a"), clusters.renamed(node="root", cluster="b"))
-    between = contracted.where("a != b").select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
+    contracted = lookup(
+        forest, clusters.renamed(cluster="a"), clusters.renamed(node="root", cluster="b")
+    )
+    between = contracted.where("a != b").select(
+        F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")
+    )
     upper = Dimension.store(connected_components(between.distinct(), edges_per_block), "node")
     labelled = lookup(clusters.frame, upper.renamed(node="cluster"))
     return labelled.select("node", F.coalesce("component", "cluster").alias("component"))

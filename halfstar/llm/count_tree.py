@@ -12,7 +12,8 @@ from halfstar.llm.arrays import owners_of, ranges, strides
 from halfstar.llm.shingles import ShingleSets, Similarity
 
 FAN_OUT = 8
-# With more shingles to a group, unrelated sets get nearly equal counts and the bound prunes nothing.
+# With more shingles to a group, unrelated sets get nearly equal counts and the bound prunes
+# nothing.
 SHINGLES_PER_GROUP = 3
 
 _LEAST_GROUPS = 16
@@ -38,7 +39,9 @@ class CountTree:
         while len(self._levels[0][0]) > FAN_OUT:
             corners, least = self._levels[0]
             starts = np.arange(0, len(corners), FAN_OUT)
-            self._levels.insert(0, (np.maximum.reduceat(corners, starts), np.minimum.reduceat(least, starts)))
+            self._levels.insert(
+                0, (np.maximum.reduceat(corners, starts), np.minimum.reduceat(least, starts))
+            )
 
     def search(self, queries: np.ndarray, similarity: Similarity) -> tuple[np.ndarray, np.ndarray]:
         """The pairs of a query and a point whose bound on the overlap allows a link."""
@@ -58,7 +61,7 @@ class CountTree:
 def linked_pairs(
     sets: ShingleSets, probing: np.ndarray, indexed: np.ndarray | None, similarity: Similarity
 ) -> tuple[np.ndarray, np.ndarray]:
-    """The links from the sets numbered ``probing`` to those ``indexed``, or else among themselves."""
+    """The links from the sets numbered ``probing`` to those ``indexed``, or among themselves."""
     points = count_vectors(sets)
     targets = probing if indexed is None else indexed
     query, found = CountTree(points[targets]).search(points[probing], similarity)

@@ -27,7 +27,9 @@ def mark_cores(crowded: DataFrame, similarity: Similarity) -> DataFrame:
     """Add ``core``: whether a set is within half the linking distance of its crowd's consensus."""
 
     def vote(voters: pa.Table) -> pa.Table:
-        shingles, votes = np.unique(shingle_sets(voters["text"], similarity.width).hashes, return_counts=True)
+        shingles, votes = np.unique(
+            shingle_sets(voters["text"], similarity.width).hashes, return_counts=True
+        )
         consensus = pa.array([shingles[2 * votes > len(voters)].tobytes()], pa.binary())
         return pa.table({"neighbourhood": voters["neighbourhood"][:1], "consensus": consensus})
 
@@ -44,7 +46,9 @@ def mark_cores(crowded: DataFrame, similarity: Similarity) -> DataFrame:
             yield rows.drop_columns("consensus").append_column("core", core)
 
     voters = crowded.where(F.pmod(F.xxhash64("set_id"), "n_sets") < _VOTERS)
-    agreed = voters.groupBy("neighbourhood").applyInArrow(vote, "neighbourhood BIGINT, consensus BINARY")
+    agreed = voters.groupBy("neighbourhood").applyInArrow(
+        vote, "neighbourhood BIGINT, consensus BINARY"
+    )
     compared = lookup(crowded, Dimension.store(agreed, "neighbourhood"))
     return store(compared.mapInArrow(measure, f"{crowded.schema.toDDL()}, core BOOLEAN"))
 
@@ -52,7 +56,9 @@ def mark_cores(crowded: DataFrame, similarity: Similarity) -> DataFrame:
 def core_links(marked: DataFrame) -> DataFrame:
     """``set_id``, a ``root`` that stands for its whole core, and its ``n_links`` within that."""
     cores = marked.where("core").select("neighbourhood", "set_id", "copies")
-    totals = cores.groupBy("neighbourhood").agg(F.min("set_id").alias("root"), F.sum("copies").alias("n"))
+    totals = cores.groupBy("neighbourhood").agg(
+        F.min("set_id").alias("root"), F.sum("copies").alias("n")
+    )
     linked = lookup(cores, Dimension.store(totals, "neighbourhood"))
     return linked.select("set_id", "root", (F.col("n") - F.col("copies")).alias("n_links"))
 
@@ -71,7 +77,9 @@ def deal_into_tiles(marked: DataFrame, similarity: Similarity, tile_load: int) -
     )
     nearby = F.filter(
         F.collect_list(F.struct("core", "slab", "first", "n_tiles")).over(crowd),
-        lambda other: (F.abs(other["slab"] - F.col("slab")) <= 1) & ~(other["core"] & F.col("core")),
+        lambda other: (F.abs(other["slab"] - F.col("slab")) <= 1) & ~(
+            other["core"] & F.col("core")
+        ),
     )
     tiles = F.transform("nearby", lambda s: F.sequence(s["first"], s["first"] + s["n_tiles"] - 1))
     return (

@@ -48,7 +48,9 @@ def nearest(queries: Vectors, points: Vectors, k: int) -> tuple[np.ndarray, np.n
         query, point = np.nonzero(other & (rough - 2 * slack * norms <= limit[:, None]))
         distance = np.zeros(len(query))
         for pairs in strides(len(query), _CELLS_PER_STEP // matrix.shape[1]):
-            distance[pairs] = np.sqrt(((asked[query[pairs]] - matrix[point[pairs]]) ** 2).sum(axis=1))
+            distance[pairs] = np.sqrt(
+                ((asked[query[pairs]] - matrix[point[pairs]]) ** 2).sum(axis=1)
+            )
         order = np.lexsort((ids[point], distance, query))
         best = order[ranges(0, runs(query)[1]) < k]
         found.append((query[best] + part.start, useful[point[best]], distance[best]))

@@ -1,8 +1,9 @@
 """An exact self-join of documents by the Jaccard similarity of their word shingles.
 
 1. Documents with the same set of shingles are collapsed into one.
-2. The corpus is divided into neighbourhoods that no link leaves (``neighbourhoods``). Most documents
-   are in none. A crowded one is divided again by whole sets, and then cut into tiles (``crowds``).
+2. The corpus is divided into neighbourhoods that no link leaves (``neighbourhoods``). Most
+   documents are in none. A crowded one is divided again by whole sets, and then cut into tiles
+   (``crowds``).
 3. A task indexes a neighbourhood or tile in an R-tree of count vectors, searches it, and verifies
    the pairs that survive (``count_tree``).
 4. Tasks pass on only a spanning forest and a count per set. Components are taken from the forests.
@@ -85,7 +86,9 @@ def _judge_rows(documents: DataFrame, similarity: Similarity, tile_load: int) ->
     links = store(_find_links(texts.dropDuplicates(["set_id"]), similarity, tile_load))
 
     judged = lookup(rows, Dimension.store(_outcomes(sets, links), *_DIGEST))
-    is_keeper = (F.col("id_key") == F.col("keeper_id")) & (F.col("text_key") == F.col("keeper_text"))
+    is_keeper = (
+        (F.col("id_key") == F.col("keeper_id")) & (F.col("text_key") == F.col("keeper_text"))
+    )
     return judged.withColumns(
         {
             "component_id": F.coalesce("component_id", "doc_id"),
@@ -124,8 +127,10 @@ def _distinct_sets(rows: DataFrame) -> DataFrame:
 
 
 def _in_company(members: DataFrame) -> DataFrame:
-    """The sets that are not alone in their neighbourhood, with its ``n_sets`` and ``total_load``."""
-    sizes = members.groupBy("neighbourhood").agg(F.count("*").alias("n_sets"), F.sum("load").alias("total_load"))
+    """The sets that share their neighbourhood, with its ``n_sets`` and ``total_load``."""
+    sizes = members.groupBy("neighbourhood").agg(
+        F.count("*").alias("n_sets"), F.sum("load").alias("total_load")
+    )
     return lookup(members, Dimension.store(sizes.where("n_sets > 1"), "neighbourhood"), how="inner")
 
 
@@ -153,13 +158,19 @@ def _find_links(members: DataFrame, similarity: Similarity, tile_load: int) -> D
 def _compare_tiles(dealt: DataFrame, similarity: Similarity) -> DataFrame:
     def compare(members: pa.Table) -> pa.Table:
         side = np.sign(members["tile"].to_numpy() - members["partner"].to_numpy())
-        probing, indexed = np.flatnonzero(side <= 0), np.flatnonzero(side > 0) if side.any() else None
+        probing, indexed = (
+            np.flatnonzero(side <= 0), np.flatnonzero(side > 0) if side.any() else None
+        )
         sets = shingle_sets(members["text"], similarity.width)
         left, right = linked_pairs(sets, probing, indexed, similarity)
         ids, copies = members["set_id"].to_numpy(), members["copies"].to_numpy()
-        counts = np.bincount(left, copies[right], len(ids)) + np.bincount(right, copies[left], len(ids))
+        counts = (
+            np.bincount(left, copies[right], len(ids)) + np.bincount(right, copies[left], len(ids))
+        )
         roots = ids[component_roots(len(ids), left, right)]
-        return pa.table({"set_id": ids, "root": roots, "n_links": counts.astype(np.int64)}).filter(counts > 0)
+        return pa.table(
+            {"set_id": ids, "root": roots, "n_links": counts.astype(np.int64)}
+        ).filter(counts > 0)
 
     tasks = dealt.select(
         "neighbourhood",
@@ -175,7 +186,7 @@ def _compare_tiles(dealt: DataFrame, similarity: Similarity) -> DataFrame:
 
 
 def _outcomes(sets: DataFrame, links: DataFrame) -> DataFrame:
-    """For each set with a copy or a link: its component, its links and the key of the row to keep."""
+    """For each set with a copy or a link: its component, its links and the row to keep."""
     components = connected_components(links.select("set_id", "root").toDF("a", "b").distinct())
     linked = (
         union_all([links, components.withColumnRenamed("node", "set_id")])

@@ -1,8 +1,8 @@
 """Scoring texts by a probabilistic suffix tree that is learnt from the corpus.
 
 All training tokens are counted, for words and then for ever longer sequences. The root of the tree
-is the whole vocabulary, which grows with the corpus and stays a table. As in the published method, a
-context or continuation must make up a minimum share of the text, so each level of the tree has at
+is the whole vocabulary, which grows with the corpus and stays a table. As in the published method,
+a context or continuation must make up a minimum share of the text, so each level of the tree has at
 most one over that share of entries, and can travel with the tasks.
 
 A rare word is never a listed continuation. Its probability is its root probability times factors
@@ -50,7 +50,7 @@ class TreeSettings:
 
 @dataclass(frozen=True)
 class LanguageModel:
-    """The count ``n`` of every token ``key``, their sum and their number, and the tree above them."""
+    """The count ``n`` of every token ``key``, their sum and number, and the tree above them."""
 
     vocabulary: Dimension
     n_tokens: int
@@ -63,7 +63,9 @@ class LanguageModel:
         return self.n_tokens + self.n_distinct + 1
 
 
-def fit_language_model(documents: DataFrame, settings: TreeSettings = TreeSettings()) -> LanguageModel:
+def fit_language_model(
+    documents: DataFrame, settings: TreeSettings = TreeSettings()
+) -> LanguageModel:
     """Learn from every whole ``text``: its words, with A to Z lower-cased, and then an end token.
 
     A null text is empty, and repeated rows count each time. Tokens are told apart by 64-bit hashes.
@@ -102,7 +104,9 @@ def score_texts(documents: DataFrame, model: LanguageModel) -> DataFrame:
     rare = lookup(partial.select("row_id", F.explode("rare").alias("key")), model.vocabulary)
     at_root = F.log10((F.zeroifnull("n") + 1) / denominator)
     known = F.col("n").isNotNull().cast("long")
-    rest = rare.select("row_id", known.alias("n_known"), at_root.alias("base_score"), at_root.alias("score"))
+    rest = rare.select(
+        "row_id", known.alias("n_known"), at_root.alias("base_score"), at_root.alias("score")
+    )
     totals = union_all([partial.drop("rare"), rest]).groupBy("row_id")
     totals = totals.agg(F.max("doc_id").alias("doc_id"), *(F.sum(n).alias(n) for n in _TOTALS))
     mean_context = F.col("context_words") / F.col("n_tokens")
@@ -127,7 +131,10 @@ def _count_extensions(texts: DataFrame, levels: Sequence[Level], least: int) ->
     def emit(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         for block in pooled(map(candidates, text_slices(batches)), _TOKENS_PER_BLOCK):
             keys, counts = np.unique(block, return_counts=True)
-            yield mix(keys.view(np.uint64)) % np.uint64(n_buckets), records_of(_TALLY, key=keys, n=counts)
+            yield (
+                mix(keys.view(np.uint64)) % np.uint64(n_buckets),
+                records_of(_TALLY, key=keys, n=counts),
+            )
 
     def add_up(tallies: np.ndarray) -> dict[str, np.ndarray]:
         keys, places = np.unique(tallies["key"], return_inverse=True)

@@ -100,7 +100,11 @@ def source_weights(sized: DataFrame, mixture: Mixture = Mixture()) -> DataFrame:
     exponent, norm = (1.0, total) if found["n"] < 2 else _bisect(sources, mixture, budget)
     weight = F.pow("n_tokens", exponent) / norm
     return sources.withColumns(
-        {"exponent": F.lit(exponent), "weight": weight, "budget": F.round(weight * budget).cast("long")}
+        {
+            "exponent": F.lit(exponent),
+            "weight": weight,
+            "budget": F.round(weight * budget).cast("long"),
+        }
     )
 
 
@@ -165,7 +169,7 @@ def _schedule(sized: DataFrame, weights: DataFrame, mixture: Mixture) -> Dimensi
 
 
 def _running_out(parts: DataFrame, order: str) -> Dimension:
-    """Per source, the value of ``order`` at which ``remainder`` runs out, and what is left for it."""
+    """Per source, the ``order`` at which ``remainder`` runs out, and what is left for it."""
     spent = _spend(sum_by(parts, ["source", "remainder", order], "n_tokens"), order)
     last = spent.where(F.col("remainder").between(1, F.col("n_tokens")))
     return Dimension.store(last.drop("n_tokens"), "source", order)

@@ -78,7 +78,9 @@ def build_index(embeddings: DataFrame, settings: IndexSettings = IndexSettings()
     n_vectors, width = vectors.agg(F.count("*"), F.max(F.size("embedding"))).first()
     if not n_vectors:
         return VectorIndex(vectors, np.zeros(0), None, np.zeros(0), settings)
-    sample = np.unique(_draw(vectors, n_vectors, settings.sample_size, width, seed=0).matrix, axis=0)
+    sample = np.unique(
+        _draw(vectors, n_vectors, settings.sample_size, width, seed=0).matrix, axis=0
+    )
     n_parts = max(1, min(round(math.sqrt(n_vectors) / 4), len(sample) // _SAMPLED_PER_PART))
     router = _fit_router(sample, n_parts, settings.k)
     indexed = store(_route(vectors, router, probes=1))
@@ -91,9 +93,9 @@ def search(index: VectorIndex, queries: DataFrame) -> DataFrame:
     """The nearest vectors found for each query: ``query_id``, ``rank``, ``vec_id`` and ``score``.
 
     The score is the exact Euclidean distance, and ties go to the smaller id. Rows with the query's
-    own id are no candidates, while other repeated rows are one each. Of several queries with one id,
-    the least vector is searched for. A query that is not usable, or longer than every indexed vector,
-    gives no rows, and nor does an empty index. Other columns are not read.
+    own id are no candidates, while other repeated rows are one each. Of several queries with one
+    id, the least vector is searched for. A query that is not usable, or longer than every indexed
+    vector, gives no rows, and nor does an empty index. Other columns are not read.
     """
     if index.router is None:
         return literal_table(queries.sparkSession, [], NEIGHBOUR_SCHEMA)
@@ -110,7 +112,9 @@ def search(index: VectorIndex, queries: DataFrame) -> DataFrame:
 
     cell = ("part", "shard", "block")
     visitors = _deal(asked, own=("block", n_blocks), every=("shard", n_shards)).groupBy(*cell)
-    members = _deal(index.vectors, own=("shard", n_shards), every=("block", n_blocks)).groupBy(*cell)
+    members = (
+        _deal(index.vectors, own=("shard", n_shards), every=("block", n_blocks)).groupBy(*cell)
+    )
     return _best(visitors.cogroup(members).applyInArrow(rerank, _PAIR_SCHEMA), k).drop("part")
 
 
@@ -135,7 +139,7 @@ def _route(
     part_sizes: np.ndarray | None = None,
     at_least: int = 0,
 ) -> DataFrame:
-    """Add the ``probes`` likeliest ``parts``, and further ones until they hold ``at_least`` rows."""
+    """Add the ``probes`` likeliest ``parts``, and more until they hold ``at_least`` rows."""
 
     def route(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -165,14 +169,14 @@ def _per_part(loads: np.ndarray) -> Column:
 
 
 def _deal(routed: DataFrame, own: tuple[str, Column], every: tuple[str, Column]) -> DataFrame:
-    """Hash each visit to one share of its ``own`` side, and copy it for ``every`` one of the other."""
+    """Hash each visit to a share of its ``own`` side; copy it to ``every`` one of the other."""
     share = F.pmod(F.hash("vec_id"), own[1]).alias(own[0])
     copies = F.explode(F.sequence(F.lit(0), every[1] - 1)).alias(every[0])
     return _visits(routed).select("*", share, copies)
 
 
 def _measure_recall(indexed: DataFrame, router: Router, trial: Vectors, k: int) -> np.ndarray:
-    """Search all vectors for the trial queries, and see how late each true neighbour's part ranks."""
+    """Search all vectors for the trial queries, and see how their neighbours' parts rank."""
     ids, first = np.unique(trial.ids, return_index=True)
     trial = Vectors(ids, trial.matrix[first])
 

@@ -32,7 +32,7 @@ _LEAST_SAMPLED = 4
 
 
 class Prefixes(NamedTuple):
-    """How much of each set is looked at: what a partner may lack, and the share ``extra`` besides."""
+    """How much of each set is looked at: what a partner may lack, plus the share ``extra``."""
 
     similarity: Similarity
     extra: float
@@ -86,8 +86,12 @@ def _shared_shingles(texts: DataFrame, n_postings: float, prefixes: Prefixes) ->
         owners, hot_rank = np.repeat(rows["owner"].to_numpy(), lengths), hot.get_indexer(shingles)
         is_hot = hot_rank >= 0
         marks = np.where(is_hot, hot_rank, (shingles >> np.uint64(32)).view(np.int64))
-        buckets = np.where(is_hot, mix(owners.view(np.uint64)), shingles).astype(np.uint32) % n_buckets
-        found = records_of(_POSTING, mark=marks, hot=is_hot, owner=owners, needed=np.repeat(needed, lengths))
+        buckets = (
+            np.where(is_hot, mix(owners.view(np.uint64)), shingles).astype(np.uint32) % n_buckets
+        )
+        found = records_of(
+            _POSTING, mark=marks, hot=is_hot, owner=owners, needed=np.repeat(needed, lengths)
+        )
         return records_of(routed, bucket=buckets, posting=found)
 
     def emit(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
@@ -114,7 +118,9 @@ def _tally_shared(postings: np.ndarray) -> dict[str, np.ndarray]:
     return dict(zip(columns, shared[:, starts].copy(), strict=True), n=counts)
 
 
-def _hot_shingles(texts: DataFrame, prefixes: Prefixes, n_postings: float, n_buckets: int) -> np.ndarray:
+def _hot_shingles(
+    texts: DataFrame, prefixes: Prefixes, n_postings: float, n_buckets: int
+) -> np.ndarray:
     """The shingles that would fill half a bucket, by a sample; the most frequent first.
 
     Any list would give the same links. This one keeps the buckets even.
@@ -125,7 +131,9 @@ def _hot_shingles(texts: DataFrame, prefixes: Prefixes, n_postings: float, n_buc
             shingles, counts = np.unique(prefixes.of(rows["text"])[0], return_counts=True)
             yield pa.record_batch({"shingle": shingles.view(np.int64), "n": counts})
 
-    sampled = texts.sample(SKEW_PROBE_FRACTION, seed=0).mapInArrow(tally, "shingle BIGINT, n BIGINT")
+    sampled = texts.sample(SKEW_PROBE_FRACTION, seed=0).mapInArrow(
+        tally, "shingle BIGINT, n BIGINT"
+    )
     least = max(_LEAST_SAMPLED, SKEW_PROBE_FRACTION * n_postings / n_buckets / 2)
     counts = sampled.groupBy("shingle").agg(F.sum("n").alias("n")).where(F.col("n") >= least)
     largest = counts.orderBy(F.desc("n"), "shingle").limit(2 * n_buckets).toArrow()

@@ -20,7 +20,7 @@ _STEPS, _BATCH, _RATE = 1000, 256, 0.01
 
 
 def balanced_parts(vectors: np.ndarray, neighbours: np.ndarray, n_parts: int) -> np.ndarray:
-    """The part of each vertex of a graph in which row ``v`` of ``neighbours`` has the edges of ``v``.
+    """The part of each vertex of a graph, given each one's edges as a row of ``neighbours``.
 
     Recursive spectral bisection makes equal parts. Vertices then move to where more of their
     neighbours are, as far as the balance allows.
@@ -64,7 +64,10 @@ def _move_vertices(parts: np.ndarray, edges: np.ndarray, n_parts: int, free: np.
     movers = np.flatnonzero(free & (gains > 0))
     for vertex in movers[np.argsort(-gains[movers], kind="stable")]:
         old, new = parts[vertex], wishes[vertex]
-        if sizes[new] + 1 <= IMBALANCE * size / n_parts and sizes[old] - 1 >= size / n_parts / IMBALANCE:
+        if (
+            sizes[new] + 1 <= IMBALANCE * size / n_parts
+            and sizes[old] - 1 >= size / n_parts / IMBALANCE
+        ):
             parts[vertex], sizes[old], sizes[new] = new, sizes[old] - 1, sizes[new] + 1
 
 
@@ -90,7 +93,9 @@ class Router:
         }
         centre = np.median(vectors, axis=0)
         spreads = np.sqrt(((vectors - centre) ** 2).mean(axis=1))
-        router = cls(centre, float(np.median(spreads[spreads > 0])) if spreads.any() else 1.0, weights)
+        router = cls(
+            centre, float(np.median(spreads[spreads > 0])) if spreads.any() else 1.0, weights
+        )
         inputs, nearby = router._inputs(vectors), np.column_stack([parts, parts[neighbours]])
 
         def gradients() -> Weights:

@@ -21,7 +21,10 @@ _BYTE_GROUPS = (
     *(mark.encode() for mark in string.punctuation),
 )
 _BYTE_CLASSES = np.array(
-    [next((n for n, group in enumerate(_BYTE_GROUPS, 1) if byte in group), 0) for byte in range(256)],
+    [
+        next((n for n, group in enumerate(_BYTE_GROUPS, 1) if byte in group), 0)
+        for byte in range(256)
+    ],
     np.uint8,
 )
 _LONGEST_WORD = 16

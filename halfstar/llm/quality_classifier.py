@@ -51,10 +51,14 @@ def fit_quality_model(
     sample = (
         documents.select("doc_id", "text")
         .join(F.broadcast(chosen), "doc_id")
-        .select(F.xxhash64(draw, "text").alias("draw"), (F.col("vote") > 0.5).alias("label"), "text")
+        .select(
+            F.xxhash64(draw, "text").alias("draw"), (F.col("vote") > 0.5).alias("label"), "text"
+        )
         .distinct()
     )
-    bags = store(sample.mapInArrow(_bags, "draw BIGINT, label BOOLEAN, size BIGINT, features BINARY"))
+    bags = store(
+        sample.mapInArrow(_bags, "draw BIGINT, label BOOLEAN, size BIGINT, features BINARY")
+    )
     bags = bags.where(F.col("size") <= max_passages)
     sizes = bags.select("draw", "size").orderBy("draw").limit(max_documents).toArrow()
     fitting = sizes["draw"].to_numpy()[np.cumsum(sizes["size"].to_numpy()) <= max_passages]

@@ -87,8 +87,8 @@ def filter_quality(documents: DataFrame, fences: Fences = Fences()) -> DataFrame
 def text_counts(text: Column) -> Column:
     """A struct of counts over a whole text.
 
-    ``n_words``; ``word_chars``, their code points; ``n_symbols``; ``n_capitals``; ``n_lines`` with a
-    word; ``n_dup_lines``, those equal to an earlier one; and ``n_repeat_words``, the words inside
+    ``n_words``; ``word_chars``, their code points; ``n_symbols``; ``n_capitals``; ``n_lines`` with
+    a word; ``n_dup_lines``, those equal to an earlier one; and ``n_repeat_words``, the words inside
     any window of ``REPEAT_WINDOW`` words that occurs more than once.
     """
 
@@ -176,7 +176,9 @@ def _repeated_words(words: Column) -> Column:
         return F.transform(starts, lambda start: F.xxhash64(F.slice(hashes, start, REPEAT_WINDOW)))
 
     def covered(windows: Column) -> Column:
-        placed = F.transform(windows, lambda value, at: F.struct(value.alias("hash"), at.alias("at")))
+        placed = F.transform(
+            windows, lambda value, at: F.struct(value.alias("hash"), at.alias("at"))
+        )
         count = let(let(F.sort_array(placed), _starts_of_repeats), _words_under)
         return F.when(F.size(F.array_distinct(windows)) < F.size(windows), count).otherwise(0)
 

@@ -2,7 +2,8 @@
 
 A sketch counts values in buckets whose bounds grow geometrically, so each quantile is within
 ``RELATIVE_ERROR`` of the true one. Sketches merge by adding counts. The outcome therefore depends
-neither on partitioning nor on retries, and sketches of separate deliveries can be kept and combined.
+neither on partitioning nor on retries, and sketches of separate deliveries can be kept and
+combined.
 """
 
 from collections.abc import Mapping, Sequence

@@ -44,8 +44,8 @@ def remove_repeated_passages(documents: DataFrame, passage_words: int = PASSAGE_
 
     A passage stays where it comes first, by ``doc_id`` and then by place. Any later occurrence of
     ``passage_words`` or more is found, in the same text or another, and removed up to a few words
-    at its ends. Nothing is removed where under ``passage_words - EDGE_WORDS`` words in a row repeat.
-    A span runs from word ``start``, counted from 0, to just before word ``end``.
+    at its ends. Nothing is removed where under ``passage_words - EDGE_WORDS`` words in a row
+    repeat. A span runs from word ``start``, counted from 0, to just before word ``end``.
 
     Null and empty texts stay as they are, and a text that is all repeats becomes empty. A null id
     comes last. Rows that agree in id and text are one document and get the same result; other texts
@@ -101,7 +101,9 @@ def _repeated_chunks(documents: DataFrame) -> DataFrame:
 def _chunk_records(rows: pa.RecordBatch) -> np.ndarray:
     chunks = cut_chunks(Words.of(rows["text"]))
     keys = {name: rows[name].to_numpy()[chunks.text] for name in ROW_KEY}
-    return records_of(_CHUNK, digest=chunks.digest, start=chunks.start, length=chunks.length, **keys)
+    return records_of(
+        _CHUNK, digest=chunks.digest, start=chunks.start, length=chunks.length, **keys
+    )
 
 
 def _mark_repeats(chunks: np.ndarray) -> np.ndarray:
@@ -118,7 +120,9 @@ def _join_adjacent(chunks: Column) -> Column:
     """Turn sorted chunks into the spans that they cover without a gap."""
     first = F.filter(chunks, lambda c, at: ~c["start"].eqNullSafe(F.get(chunks, at - 1)["end"]))
     last = F.filter(chunks, lambda c, at: ~c["end"].eqNullSafe(F.get(chunks, at + 1)["start"]))
-    return F.zip_with(first, last, lambda a, b: F.struct(a["start"].alias("start"), b["end"].alias("end")))
+    return F.zip_with(
+        first, last, lambda a, b: F.struct(a["start"].alias("start"), b["end"].alias("end"))
+    )
 
 
 def _cut_out(texts: pa.Array, spans: pa.Array) -> pa.Array:
@@ -132,6 +136,12 @@ def _cut_out(texts: pa.Array, spans: pa.Array) -> pa.Array:
                 continue
             begin, end = words.text_offsets[row : row + 2]
             places = np.append(words.starts[words.offsets[row] : words.offsets[row + 1]], end)
-            cuts = [begin, *(places[span[side]] for span in removed for side in ("start", "end")), end]
-            kept.append(b"".join(words.data[a:b] for a, b in zip(cuts[::2], cuts[1::2], strict=True)))
+            cuts = [
+                begin,
+                *(places[span[side]] for span in removed for side in ("start", "end")),
+                end,
+            ]
+            kept.append(
+                b"".join(words.data[a:b] for a, b in zip(cuts[::2], cuts[1::2], strict=True))
+            )
     return pa.array(kept, pa.binary()).cast(pa.string())

@@ -109,16 +109,25 @@ class SuffixTree:
         probabilities, suffixes = root, [np.zeros(n_symbols, np.int64)]
         for contexts, sequences in zip(levels, levels[1:], strict=False):
             context, symbol = np.divmod(sequences.keys, n_symbols)
-            suffix = contexts.numbers(suffixes[-1][context] * n_symbols + symbol) if layers else symbol
+            suffix = (
+                contexts.numbers(suffixes[-1][context] * n_symbols + symbol) if layers else symbol
+            )
             inherited = probabilities[suffix]
             probabilities = (sequences.counts - DISCOUNT) / contexts.counts[context]
-            terms = (None, probabilities, inherited, probabilities * np.log(probabilities / inherited))
+            terms = (
+                None,
+                probabilities,
+                inherited,
+                probabilities * np.log(probabilities / inherited),
+            )
             n_listed, mass, inherited_mass, divergence = (
                 np.bincount(context, values, len(contexts.keys)) for values in terms
             )
             backoff = (1 - mass) / (1 - inherited_mass)
             gain = contexts.counts * (divergence + (1 - mass) * np.log(backoff))
-            layers.append(Layer(gain > min_gain * n_listed, np.log10(backoff), np.log10(probabilities)))
+            layers.append(
+                Layer(gain > min_gain * n_listed, np.log10(backoff), np.log10(probabilities))
+            )
             suffixes.append(suffix)
         for depth in range(len(layers) - 1, 0, -1):
             layers[depth - 1].is_state[suffixes[depth][layers[depth].is_state]] = True
@@ -134,7 +143,9 @@ class SuffixTree:
         """
         scores, depths = at_root.copy(), np.zeros(len(symbols), np.int64)
         found = extensions(self.levels[:-1], symbols, lengths)
-        for layer, level, (places, contexts, keys) in zip(self.layers, self.levels[1:], found, strict=True):
+        for layer, level, (places, contexts, keys) in zip(
+            self.layers, self.levels[1:], found, strict=True
+        ):
             active = layer.is_state[contexts]
             places, listed = places[active], level.numbers(keys[active])
             unlisted = scores[places] + layer.backoff[contexts[active]]
