@@ -33,7 +33,7 @@ from halfstar.sources.tables import (
 )
 from tests import brute_force
 from tests.samples import BIG_ID, enriched, odd_tables, two_camps
-from tests.support import assert_same_rows, ratings_table, session_settings
+from tests.support import assert_same_rows, ratings_table, session_settings, write_tables
 
 
 def features_of(title, genres):
