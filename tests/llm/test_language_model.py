@@ -105,9 +105,8 @@ def model(spark):
 
 def test_scores_equal_those_of_the_plain_tree(spark, model, no_broadcasts):
     plain, texts = PlainTree(phrased_texts(0, 400), TreeSettings()), phrased_texts(1, 80)
-    assert (
-        ("the", "big", "apple") in plain.states and ("x", "y") in plain.listed.keys() - plain.states
-    )
+    assert ("the", "big", "apple") in plain.states
+    assert ("x", "z") in plain.listed.keys() - plain.states
     expected = [plain.row(n, text) for n, text in enumerate(texts)]
     assert_same_rows(score_texts(documents(spark, texts), model), expected)
 
