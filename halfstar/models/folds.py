@@ -1,16 +1,21 @@
-"""Out-of-fold evaluation: every fold is scored by models that were fitted without it."""
+"""Out-of-fold evaluation: every fold is scored by models that were fitted without it.
+
+Movies and users are fitted for all folds as one grid. One more pass sums what they leave of the
+ratings, and its squares, per fold and combination of the coarse effects' levels. Those effects are
+then fitted and scored on that small table, so no rating ever looks them up.
+"""
 
 from collections.abc import Mapping, Sequence
-from dataclasses import replace
-from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from halfstar.functions.sql_text import SharedColumns, sql_case, sql_double, sql_rows
-from halfstar.models.grid import Effect, Stage, Variant, fit_grid, with_effect_keys
-from halfstar.operators.lookup import Dimension, lookup
-from halfstar.session import run_concurrently
+from halfstar.models.grid import Effect, EffectGrid, Variant, fit_grid, with_effect_keys
+from halfstar.operators.frames import sum_by
+from halfstar.operators.lookup import lookup
+
+VariantsByFold = Mapping[int, Sequence[Variant]]
 
 
 def out_of_fold_errors(
@@ -22,55 +27,88 @@ def out_of_fold_errors(
     """Fit and score each variant, which must use all effects, for each fold.
 
     ``rows`` has an integer column ``fold``, and ``training_rows`` gives for each fold to be scored
-    the SQL condition that picks its training rows. All folds are fitted as one grid, so the
-    ratings are neither copied nor rescanned per fold. A level that is new in a fold adds 0.
+    the SQL condition on that column that picks its training rows. The ratings are neither copied
+    nor rescanned per fold. A level that is new in a fold adds 0.
 
     Returns ``fold``, ``n_train``, its ``n`` rows, the ``n_cold`` of them with a new level, and
     then the variant's labels and its total ``squared_error``.
     """
+    n_fine = 1 + max((place for place, e in enumerate(effects) if not e.coarse), default=0)
     by_fold = {
-        fold: [replace(variant, fitted_on=condition) for variant in variants]
+        fold: [Variant(variant.penalties[:n_fine], fitted_on=condition) for variant in variants]
         for fold, condition in training_rows.items()
     }
-    grid = fit_grid(rows, effects, [variant for group in by_fold.values() for variant in group])
-    mu = sql_case("fold", {fold: sql_double(grid.mu[group[0]]) for fold, group in by_fold.items()})
-    n_train = sql_case("fold", {f: f"{grid.n_train[group[0]]}L" for f, group in by_fold.items()})
+    grid = fit_grid(rows, effects[:n_fine], [v for group in by_fold.values() for v in group])
+    rated = with_effect_keys(rows, effects).where(F.col("rating").isNotNull())
+    cells = _sum_cells(rated, grid, by_fold, [effect.key for effect in effects[n_fine:]])
+    for place in range(n_fine, len(effects)):
+        cells = _apply_coarse(cells, effects[place], [v.penalties[place] for v in variants])
 
-    cold = " OR ".join(f"{effect.symbol}_0 IS NULL" for effect in effects)
-    sums = ["count(*) AS n", f"count_if({cold}) AS n_cold"]
-    scores = []
-    for place, variant in enumerate(variants):
-        terms = " - ".join(f"coalesce({effect.symbol}_{place}, 0)" for effect in effects)
-        sums.append(f"sum(pow(centred - {terms}, 2)) AS squares_{place}")
-        scores.append({**variant.label_columns(), "squared_error": f"squares_{place}"})
-
-    scored = (
-        with_effect_keys(rows, effects)
-        .where(F.col("fold").isin(list(by_fold)) & F.col("rating").isNotNull())
-        .withColumn("centred", F.expr(f"rating - {mu}"))
-    )
-    reshaping = [
-        partial(_effects_by_fold, effect, stage, by_fold)
-        for effect, stage in zip(effects, grid.stages, strict=True)
-    ]
+    n_train = sql_case("fold", {f: f"{grid.n_train[group[0]]}L" for f, group in by_fold.items()})
+    scores = [v.label_columns() | {"squared_error": f"squares_{i}"} for i, v in enumerate(variants)]
     return (
-        lookup(scored, *run_concurrently(rows.sparkSession, reshaping))
-        .groupBy("fold")
-        .agg(*map(F.expr, sums))
+        sum_by(cells, ["fold"], "n", "n_cold", *(score["squared_error"] for score in scores))
+        .where("n > 0")
         .selectExpr("fold", f"{n_train} AS n_train", "n", "n_cold", sql_rows(scores))
     )
 
 
-def _effects_by_fold(
-    effect: Effect, stage: Stage, by_fold: Mapping[int, Sequence[Variant]]
-) -> Dimension:
-    """One row per level and fold, so that a rating fetches only the effects of its own fold."""
-    values = SharedColumns("value")
-    rows = [
-        {"fold": str(fold)}
-        | {f"{effect.symbol}_{i}": values.add(stage.effects[v]) for i, v in enumerate(group)}
-        for fold, group in by_fold.items()
+def _with_own_errors(rows: DataFrame, grid: EffectGrid, by_fold: VariantsByFold) -> DataFrame:
+    """Attach the grid, and add ``is_cold`` and each variant's ``error_<i>`` in the row's fold."""
+    variants = [
+        dict(zip(by_fold, same, strict=True)) for same in zip(*by_fold.values(), strict=True)
     ]
-    wide = stage.table.frame.selectExpr(effect.key, *values.definitions())
-    seen = wide.selectExpr(effect.key, sql_rows(rows)).dropna(subset=f"{effect.symbol}_0")
-    return Dimension.pin(seen, effect.key, "fold")
+    mu = sql_case("fold", {fold: sql_double(grid.mu[v]) for fold, v in variants[0].items()})
+    so_far = {"is_cold": "false"} | {f"error_{i}": f"rating - {mu}" for i in range(len(variants))}
+    for stage in grid.stages:
+        own = [
+            sql_case("fold", {f: stage.effects[v] for f, v in same.items()}) for same in variants
+        ]
+        changes = {f"error_{i}": f"- coalesce({effect}, 0)" for i, effect in enumerate(own)}
+        changes["is_cold"] = f"OR {own[0]} IS NULL"
+        rows = lookup(rows, stage.for_training_rows)
+        rows = rows.withColumns(
+            {name: F.expr(f"{so_far[name]} {changes[name]}") for name in so_far}
+        )
+        so_far = {name: name for name in so_far}
+    return rows
+
+
+def _sum_cells(
+    rows: DataFrame, grid: EffectGrid, by_fold: VariantsByFold, keys: Sequence[str]
+) -> DataFrame:
+    """Per scored fold and cell: ``n``, ``n_cold`` and ``squares_<i>`` of the fold's own rows.
+
+    With ``keys``, also their residuals ``held_<i>``, and ``n_fit`` and ``fit_<i>`` of its training.
+    """
+    sums, views = SharedColumns("sum"), []
+    n = sums.add_sum("1")
+    for fold, group in by_fold.items():
+        held = {"n": n, "n_cold": sums.add_sum("INT(is_cold)")}
+        fitted = {"n_fit": n}
+        for i, variant in enumerate(group):
+            held[f"squares_{i}"] = sums.add_sum(f"error_{i} * error_{i}")
+            if keys:
+                held[f"held_{i}"] = fitted[f"fit_{i}"] = sums.add_sum(grid.error(variant, True))
+        views.append(
+            {"fold": str(fold)}
+            | {name: f"IF(fold = {fold}, {total}, 0)" for name, total in held.items()}
+            | {name: f"IF({group[0].fitted_on}, {total}, 0)" for name, total in fitted.items()}
+        )
+    cells = _with_own_errors(rows, grid, by_fold).groupBy("fold", *keys)
+    viewed = cells.agg(*map(F.expr, sums.definitions())).selectExpr(*keys, sql_rows(views))
+    return sum_by(viewed, ["fold", *keys], *list(views[0])[1:])
+
+
+def _apply_coarse(cells: DataFrame, effect: Effect, penalties: Sequence[float]) -> DataFrame:
+    """Fit one more effect for each fold and variant, and take it off all sums."""
+    level = f"OVER (PARTITION BY fold, {effect.key})"
+    values, changes = [f"sum(n_fit) {level} AS seen"], {"n_cold": "IF(seen = 0, n, n_cold)"}
+    for i, lam in enumerate(penalties):
+        shrunk = f"try_divide(sum(fit_{i}) {level}, sum(n_fit) {level} + {sql_double(lam)})"
+        values.append(f"coalesce({shrunk}, 0) AS b_{i}")
+        changes[f"fit_{i}"] = f"fit_{i} - n_fit * b_{i}"
+        changes[f"held_{i}"] = f"held_{i} - n * b_{i}"
+        changes[f"squares_{i}"] = f"squares_{i} - b_{i} * (2 * held_{i} - n * b_{i})"
+    fitted = cells.selectExpr("*", *values)
+    return fitted.selectExpr(*(f"{changes.get(name, name)} AS {name}" for name in cells.columns))
