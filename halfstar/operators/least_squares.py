@@ -13,34 +13,31 @@ from pyspark.sql import functions as F
 
 
 def solve_per_key(
-    rows: DataFrame,
-    key: str,
-    features: Sequence[str],
-    penalties: Sequence[float],
-    per_row: bool = False,
+    rows: DataFrame, keys: Sequence[str], features: Sequence[str], penalties: Sequence[str]
 ) -> DataFrame:
-    """The key, its ``n`` rows with a ``residual``, and the ``solution`` that best explains those.
+    """The keys, their ``n`` rows with a ``residual``, and the ``solution`` that best explains it.
 
-    ``features`` are SQL expressions. The square of each one's weight costs its penalty, once or
-    ``per_row``. A key without any residual gets zeros.
+    ``features`` are SQL expressions. The square of each one's weight costs its penalty, a positive
+    SQL expression over the group. A key without any residual gets zeros.
     """
-    if min(penalties) <= 0:
-        raise ValueError("A regression has no unique solution without positive penalties")
     width = len(features)
     upper = np.triu_indices(width)
-    products = [f"{features[i]} * {features[j]}" for i, j in zip(*upper, strict=True)]
-    products += [f"{feature} * residual" for feature in features]
-    sums = F.expr(f"array({', '.join(f'sum({product})' for product in products)})")
+    sums = [
+        f"coalesce(sum({features[i]} * {features[j]}), 0D)" + (
+            f" + {penalties[i]}" if i == j else ""
+        )
+        for i, j in zip(*upper, strict=True)
+    ]
+    sums += [f"coalesce(sum({feature} * residual), 0D)" for feature in features]
 
     @F.arrow_udf("array<double>")
-    def solve(counts: pa.Array, totals: pa.Array) -> pa.Array:
-        values = totals.flatten().fill_null(0).to_numpy().reshape(len(totals), -1)
-        matrices = np.zeros((len(totals), width, width))
+    def solve(equations: pa.Array) -> pa.Array:
+        values = equations.flatten().to_numpy().reshape(len(equations), -1)
+        matrices = np.zeros((len(equations), width, width))
         matrices[:, upper[0], upper[1]] = matrices[:, upper[1], upper[0]] = values[:, :-width]
-        scale = np.maximum(counts.to_numpy(), 1)[:, None, None] if per_row else 1
-        solved = np.linalg.solve(matrices + scale * np.diag(penalties), values[:, -width:, None])
-        offsets = np.arange(len(totals) + 1, dtype=np.int32) * width
+        solved = np.linalg.solve(matrices, values[:, -width:, None])
+        offsets = np.arange(len(equations) + 1, dtype=np.int32) * width
         return pa.ListArray.from_arrays(offsets, solved.ravel())
 
-    equations = rows.groupBy(key).agg(F.count("residual").alias("n"), sums.alias("sums"))
-    return equations.select(key, "n", solve("n", "sums").alias("solution"))
+    totals = F.count("residual").alias("n"), F.expr(f"array({', '.join(sums)}) AS equations")
+    return rows.groupBy(*keys).agg(*totals).select(*keys, "n", solve("equations").alias("solution"))
