@@ -24,7 +24,8 @@ def read_tokenizer(name: str, folder: str | None = None) -> str:
     """The definition in a ``tokenizers`` JSON file of ``folder``, by default ``TOKENIZER_DIR``.
 
     It must be a byte-level BPE, with or without a mark for word ends, whose words hold white space
-    at most at their start. Its truncation and padding are not used.
+    at most at their start, and no full stop or comma after a letter. Its truncation and padding are
+    not used.
     """
     definition = Path(folder or os.environ["TOKENIZER_DIR"], name).read_text(encoding="utf-8")
     check_definition(definition)
@@ -35,7 +36,8 @@ def encode(documents: DataFrame, tokenizer: str) -> DataFrame:
     """``doc_id``, ``n_tokens`` and the ``token_ids`` of each whole ``text``.
 
     No special token is added, but the spelling of one in a text becomes its id. Every row gives one
-    row, also a repeated one or one with a null id. A null text is empty. Other columns are not read.
+    row, also a repeated one or one with a null id. A null text is empty. Other columns are not
+    read.
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -64,7 +66,7 @@ def decode(encoded: DataFrame, tokenizer: str) -> DataFrame:
 
 
 def round_trip(documents: DataFrame, tokenizer: str) -> DataFrame:
-    """:func:`encode` and :func:`decode` in one pass: ``doc_id``, ``n_tokens``, ``packed_ids``, ``decoded``.
+    """Encode and decode in one pass: ``doc_id``, ``n_tokens``, ``packed_ids``, ``decoded``.
 
     The ids are packed as little-endian 32-bit integers, the form in which trainers read them.
     """
@@ -72,7 +74,9 @@ def round_trip(documents: DataFrame, tokenizer: str) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         codec = Codec(tokenizer)
         for rows, tokens in _encoded(batches, codec):
-            lists = np.split(tokens.values.to_numpy().astype("<u4"), tokens.offsets.to_numpy()[1:-1])
+            lists = np.split(
+                tokens.values.to_numpy().astype("<u4"), tokens.offsets.to_numpy()[1:-1]
+            )
             packed = pa.array([ids.tobytes() for ids in lists], pa.binary())
             rows = rows.append_column("packed_ids", packed)
             yield rows.append_column("decoded", codec.decode(tokens))

@@ -1,14 +1,15 @@
 """A byte-level BPE tokenizer file, applied to the Arrow batches of one task.
 
 The ``tokenizers`` library only normalises and splits, so that its own Unicode tables decide what a
-word is. It sees each distinct white-space-delimited run of a batch once. The merging is done by
-``bpe_trie``.
+word is. Texts are first cut into runs that no word crosses, and it sees each distinct run of a
+batch at most once. The merging is done by ``bpe_trie``.
 """
 
+import codecs
 import json
 import re
-from array import array
-from collections.abc import Iterable, Iterator
+import string
+from collections.abc import Iterator, Sequence
 from itertools import chain
 
 import numpy as np
@@ -26,6 +27,13 @@ _VISIBLE_BYTES = (*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100))
 _WIDE_SPACE_BYTES = (0x80, 0x81, 0x9A, 0xC2)
 # The symbol of a character at the end of a word lies this far above the character.
 _WORD_END_SHIFT = 0x1000
+# A special token is a word of one symbol, which lies this far above its id.
+_SPECIAL_SYMBOLS = 0x10000
+# Lower-case Latin, Greek and Cyrillic letters. A plain run is a space and some of them.
+_PLAIN_LETTERS = string.ascii_lowercase + "".join(
+    map(chr, [*range(0xDF, 0xF7), *range(0xF8, 0x100), *range(0x3AC, 0x3CF), *range(0x430, 0x450)])
+)
+_WORD_LISTS = pa.list_(pa.string())
 _RUNS_PER_STEP = 2**14
 
 
@@ -44,13 +52,19 @@ def check_definition(definition: str) -> None:
         "a model other than BPE": model["type"] != "BPE",
         "no byte-level step": '"ByteLevel"' not in splitter,
         "a prefix space": '"add_prefix_space": true' in splitter,
-        "a decoder that is not byte-level": spec["decoder"] and spec["decoder"]["type"] != "ByteLevel",
+        "a decoder that is not byte-level": spec[
+            "decoder"
+        ] and spec["decoder"]["type"] != "ByteLevel",
         "added tokens that are not matched literally": any(
             token["normalized"] or token["single_word"] or token["lstrip"] or token["rstrip"]
-            or re.search(r"\s", token["content"])
+            or re.search(r"[\s.,]", token["content"])
             for token in spec["added_tokens"]
         ),
-    } | {name: model.get(name) for name in ("dropout", "continuing_subword_prefix", "ignore_merges")}
+    } | {name: model.get(name) for name in (
+        "dropout",
+        "continuing_subword_prefix",
+        "ignore_merges",
+    )}
     if found := [feature for feature, present in unsupported.items() if present]:
         raise ValueError(f"The tokenizer has {', '.join(found)}")
 
@@ -74,6 +88,9 @@ class Codec:
         self._closing = {c: chr(ord(c) + _WORD_END_SHIFT) if suffix else c for c in byte_of}
         alphabet = {c: vocabulary[c] for c in byte_of}
         alphabet |= {symbol: vocabulary[c + suffix] for c, symbol in self._closing.items()}
+        alphabet |= {chr(_SPECIAL_SYMBOLS + token): token for token in self._special.values()}
+        self._shown = "".join(sorted(byte_of, key=byte_of.get))
+        self._plain_lead = self._lead_of_plain_runs()
         pairs = (merge.split(" ") if isinstance(merge, str) else merge for merge in model["merges"])
         merges = [(vocabulary[a], vocabulary[b], vocabulary[a + b]) for a, b in pairs]
         self._encoder = TrieEncoder(alphabet, merges)
@@ -108,41 +125,67 @@ class Codec:
         if pieces.null_count:
             offsets = offsets_of(pieces.is_valid().to_numpy(zero_copy_only=False))[offsets]
         separator = pa.scalar(b"" if self._joins_bytes else b" ", pa.large_binary())
-        joined = pc.binary_join(pa.LargeListArray.from_arrays(offsets, pieces.drop_null()), separator)
+        joined = pc.binary_join(
+            pa.LargeListArray.from_arrays(offsets, pieces.drop_null()), separator
+        )
         return pa.array([text.decode(errors="replace") for text in joined.to_pylist()], pa.string())
 
     def _encode_runs(self, runs: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The tokens of all runs back to back, and the offsets between them."""
-        special = {content: number for number, content in enumerate(self._special)}
-        numbers: dict[str, int] = {}
-        words, offsets = array("i"), array("i", [0])
-        texts = (runs[part].to_pylist() for part in strides(len(runs), _RUNS_PER_STEP))
-        for run in chain.from_iterable(texts):
-            for piece in self._special_pattern.split(run):
-                if piece in special:
-                    words.append(special[piece])
-                    continue
+        steps = strides(len(runs), _RUNS_PER_STEP)
+        parts = [pa.array(self._words_of(runs[part]), _WORD_LISTS) for part in steps]
+        word_lists = pa.chunked_array(parts, _WORD_LISTS).combine_chunks()
+        words = word_lists.flatten()
+        distinct = pc.unique(words).sort()
+        encodings = self._encoder.encode(distinct.to_numpy(zero_copy_only=False).tolist())
+        offsets = offsets_of(word_lists.value_lengths().to_numpy())
+        return _concatenate(*_flatten(encodings), pc.index_in(words, distinct).to_numpy(), offsets)
+
+    def _words_of(self, runs: pa.Array) -> Iterator[list[str]]:
+        """The words of each run, as symbols. A plain run is one word and needs no library call."""
+        lead, closing = self._plain_lead, self._closing
+        plain = pc.match_substring_regex(runs, f"^ [{_PLAIN_LETTERS}]+$")
+        columns = (column.to_numpy(zero_copy_only=False).tolist() for column in (runs, plain))
+        for run, is_plain in zip(*columns, strict=True):
+            if is_plain and lead is not None:
+                word = codecs.charmap_decode(run.encode(), "strict", self._shown)[0]
+                yield [lead + word[1:-1] + closing[word[-1]]]
+            else:
+                yield list(self._library_words(run))
+
+    def _library_words(self, run: str) -> Iterator[str]:
+        for piece in self._special_pattern.split(run):
+            if piece in self._special:
+                yield chr(_SPECIAL_SYMBOLS + self._special[piece])
+            else:
                 for word, _ in self._split(self._normalise(piece)):
-                    symbols = word[:-1] + self._closing[word[-1]]
-                    words.append(numbers.setdefault(symbols, len(special) + len(numbers)))
-            offsets.append(len(words))
-        encodings = [[token] for token in self._special.values()]
-        encodings += self._encoder.encode(list(numbers))
-        return _concatenate(*_flatten(encodings), np.asarray(words), np.asarray(offsets))
+                    yield word[:-1] + self._closing[word[-1]]
+
+    def _lead_of_plain_runs(self) -> str | None:
+        """What the space before plain letters becomes; None if they are altered or split."""
+        letters = "".join(self._shown[byte] for byte in _PLAIN_LETTERS.encode())
+        words = [word for word, _ in self._split(self._normalise(f" {_PLAIN_LETTERS}"))]
+        return (
+            words[0].removesuffix(letters)
+            if len(words) == 1 and words[0].endswith(letters)
+            else None
+        )
 
 
 def _run_offsets(data: np.ndarray, text_offsets: np.ndarray) -> np.ndarray:
-    """Cut texts before each stretch of white space. No word reaches across such a cut."""
+    """Cut before each stretch of white space, and between a letter and a full stop or comma."""
     space = is_space(data)
     cut = np.zeros(len(data) + 1, bool)
     cut[1:-1] = space[1:] & ~space[:-1]
     for byte in _WIDE_SPACE_BYTES:
         cut[2:-1] &= data[:-2] != byte
+    after_letter = (data[:-1] >= ord("a")) & (data[:-1] <= ord("z"))
+    cut[1:-1] |= after_letter & ((data[1:] == ord(".")) | (data[1:] == ord(",")))
     cut[text_offsets] = True
     return np.flatnonzero(cut).astype(np.int32)
 
 
-def _flatten(lists: Iterable[list[int]]) -> tuple[np.ndarray, np.ndarray]:
+def _flatten(lists: Sequence[Sequence[int]]) -> tuple[np.ndarray, np.ndarray]:
     offsets = offsets_of(np.fromiter(map(len, lists), np.int64))
     return np.fromiter(chain.from_iterable(lists), np.int32, offsets[-1]), offsets
 

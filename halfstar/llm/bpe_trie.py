@@ -65,9 +65,9 @@ class TrieEncoder:
         self._steps: dict[str, tuple[str, tuple[tuple[int, int], ...]]] = {}
         self._follows: dict[int, bool] = {}
 
-    def encode(self, words: Sequence[str]) -> list[list[int]]:
-        """The tokens of each of some distinct words."""
-        encodings: list[list[int]] = [[]] * len(words)
+    def encode(self, words: Sequence[str]) -> list[tuple[int, ...]]:
+        """The tokens of each of some distinct words. Sorted ones are faster to insert."""
+        encodings: list[tuple[int, ...]] = [()] * len(words)
         steps, follows, size = self._steps, self._follows, self._size
         # Per prefix on the path: last token, where it starts, and the end that may begin a token.
         states = [(-1, 0, "")]
@@ -88,7 +88,7 @@ class TrieEncoder:
             while depth:
                 token, depth, _ = states[depth]
                 tokens.append(token)
-            encodings[number] = tokens[::-1]
+            encodings[number] = tuple(tokens[::-1])
         return encodings
 
     def _step(self, tail: str) -> tuple[str, tuple[tuple[int, int], ...]]:
