@@ -11,6 +11,7 @@
 No link is lost or sampled, and no row is written per pair. Shingles are compared as 64-bit hashes.
 """
 
+import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -29,12 +30,14 @@ from halfstar.llm.shingles import Similarity, shingle_sets
 from halfstar.llm.words import text_slices
 from halfstar.operators.frames import store, store_observed, union_all
 from halfstar.operators.lookup import Dimension, lookup
+from halfstar.session import shuffle_partitions
 
 # What a tile may hold. A set weighs its shingles or its 8-byte words of text, plus a fixed amount.
 TILE_LOAD = 2**20
 SET_LOAD = 2**10
 
 _FIRST_PREFIX_EXTRA = 0.125
+_FINEST_TILING = 8
 _DIGEST = ("digest_high", "digest_low")
 _SUMMARY_SCHEMA = "n_shingles BIGINT, load BIGINT, digest_high BIGINT, digest_low BIGINT"
 _MEMBER = ("set_id", "copies", "n_shingles", "load", "text")
@@ -137,52 +140,60 @@ def _in_company(members: DataFrame) -> DataFrame:
 def _find_links(members: DataFrame, similarity: Similarity, tile_load: int) -> DataFrame:
     """Rows of a ``set_id``, a ``root`` that it is connected to, and a part of its ``n_links``."""
     is_crowded = F.col("total_load") > tile_load
-    crowding = F.sum(F.when(is_crowded, F.col("n_shingles")))
-    members, found = store_observed(members, crowding=crowding)
+    totals = {name: F.sum(F.when(is_crowded, F.col(name))) for name in ("n_shingles", "load")}
+    members, crowding = store_observed(members, **totals)
     whole, tiled, settled = [members.where(~is_crowded)], [], []
-    if found["crowding"]:
+    if crowding["load"]:
         crowded = members.where(is_crowded).select(*_MEMBER)
         texts = crowded.select(F.col("set_id").alias("owner"), "text")
-        finer = find_neighbourhoods(texts, found["crowding"], Prefixes(similarity, extra=1.0))
+        finer = find_neighbourhoods(texts, crowding["n_shingles"], Prefixes(similarity, extra=1.0))
         members = store(crowded.join(finer.withColumnRenamed("owner", "set_id"), "set_id"))
-        members, found = store_observed(_in_company(members), crowding=crowding)
+        members, crowding = store_observed(_in_company(members), **totals)
         whole.append(members.where(~is_crowded))
-    if found["crowding"]:
+    if crowding["load"]:
+        # While the crowds are few, smaller tiles give every partition a pair of them to compare.
+        shared_out = crowding["load"] // math.isqrt(2 * shuffle_partitions(members.sparkSession))
         marked = crowds.mark_cores(members.where(is_crowded), similarity)
-        tiled.append(crowds.deal_into_tiles(marked, similarity, tile_load))
+        smaller_load = min(tile_load, max(tile_load // _FINEST_TILING, shared_out))
+        tiled.append(crowds.deal_into_tiles(marked, similarity, smaller_load))
         settled.append(crowds.core_links(marked))
     single = union_all(whole).withColumns({"tile": F.lit(0), "partner": F.lit(0)})
     return union_all([_compare_tiles(union_all([single, *tiled]), similarity), *settled])
 
 
 def _compare_tiles(dealt: DataFrame, similarity: Similarity) -> DataFrame:
+    """Number each neighbourhood's pairs of tiles, and deal them over the partitions in turn."""
+
     def compare(members: pa.Table) -> pa.Table:
-        side = np.sign(members["tile"].to_numpy() - members["partner"].to_numpy())
-        probing, indexed = (
-            np.flatnonzero(side <= 0), np.flatnonzero(side > 0) if side.any() else None
-        )
-        sets = shingle_sets(members["text"], similarity.width)
-        left, right = linked_pairs(sets, probing, indexed, similarity)
-        ids, copies = members["set_id"].to_numpy(), members["copies"].to_numpy()
-        counts = (
-            np.bincount(left, copies[right], len(ids)) + np.bincount(right, copies[left], len(ids))
-        )
-        roots = ids[component_roots(len(ids), left, right)]
-        return pa.table(
-            {"set_id": ids, "root": roots, "n_links": counts.astype(np.int64)}
-        ).filter(counts > 0)
+        return _links_within(members, similarity)
 
+    n_slots = shuffle_partitions(dealt.sparkSession)
+    upper = F.greatest("tile", "partner").cast("long")
+    pair = F.shiftright(upper * (upper + 1), 1) + F.least("tile", "partner")
     tasks = dealt.select(
+        F.pmod(F.hash("neighbourhood") + pair, F.lit(n_slots)).cast("int").alias("slot"),
         "neighbourhood",
-        F.least("tile", "partner").alias("lower"),
-        F.greatest("tile", "partner").alias("upper"),
-        "tile",
-        "partner",
+        pair.alias("pair"),
+        F.signum(F.col("tile") - F.col("partner")).alias("side"),
         "set_id",
         "copies",
         "text",
-    ).groupBy("neighbourhood", "lower", "upper")
-    return tasks.applyInArrow(compare, "set_id BIGINT, root BIGINT, n_links BIGINT")
+    )
+    groups = tasks.repartitionById(n_slots, "slot").groupBy("slot", "neighbourhood", "pair")
+    return groups.applyInArrow(compare, "set_id BIGINT, root BIGINT, n_links BIGINT")
+
+
+def _links_within(members: pa.Table, similarity: Similarity) -> pa.Table:
+    """Join the sets of ``side`` -1 to those of side 1, or those of side 0 to each other."""
+    ids, copies, side = (members[name].to_numpy() for name in ("set_id", "copies", "side"))
+    indexed = np.flatnonzero(side > 0) if side.any() else None
+    sets = shingle_sets(members["text"], similarity.width)
+    left, right = linked_pairs(sets, np.flatnonzero(side <= 0), indexed, similarity)
+    n_links = np.zeros(len(ids), np.int64)
+    np.add.at(n_links, left, copies[right])
+    np.add.at(n_links, right, copies[left])
+    roots = ids[component_roots(len(ids), left, right)]
+    return pa.table({"set_id": ids, "root": roots, "n_links": n_links}).filter(n_links > 0)
 
 
 def _outcomes(sets: DataFrame, links: DataFrame) -> DataFrame:
