@@ -27,6 +27,7 @@ from halfstar.llm.components import component_roots, connected_components
 from halfstar.llm.count_tree import linked_pairs
 from halfstar.llm.neighbourhoods import Prefixes, find_neighbourhoods
 from halfstar.llm.shingles import Similarity, shingle_sets
+from halfstar.llm.sieve import may_match
 from halfstar.llm.words import text_slices
 from halfstar.operators.frames import store, store_observed, union_all
 from halfstar.operators.lookup import Dimension, lookup
@@ -68,10 +69,11 @@ def drop_near_duplicates(documents: DataFrame, similarity: Similarity = Similari
     judged = _judge_rows(documents, similarity, TILE_LOAD)
     fates = judged.groupBy(*ROW_KEY).agg(F.bool_or("stays").alias("stays"), F.count("*").alias("n"))
     special = fates.where("NOT stays OR n > 1").drop("n")
-    special = Dimension.store(special, *ROW_KEY, repeated=F.count_if("stays"))
-    rows = lookup(boxed(documents, *row_key()), special)
-    kept = rows.where(F.coalesce("stays", F.lit(True)))
-    return unboxed(kept.dropDuplicates(ROW_KEY) if special.observed["repeated"] else kept)
+    special = Dimension.store(special, *ROW_KEY, n=F.count("*"), repeated=F.count_if("stays"))
+    rows, suspect = boxed(documents, *row_key()), may_match(special, special.observed["n"])
+    kept = lookup(rows.where(suspect), special).where(F.coalesce("stays", F.lit(True)))
+    kept = kept.dropDuplicates(ROW_KEY) if special.observed["repeated"] else kept
+    return unboxed(union_all([rows.where(~suspect), kept]))
 
 
 def _judge_rows(documents: DataFrame, similarity: Similarity, tile_load: int) -> DataFrame:
@@ -84,8 +86,10 @@ def _judge_rows(documents: DataFrame, similarity: Similarity, tile_load: int) ->
         Prefixes(similarity, _FIRST_PREFIX_EXTRA),
     )
     members = sets.join(neighbourhoods.withColumnRenamed("owner", "id_key"), "id_key")
-    members = Dimension.store(_in_company(store(members.drop(*_DIGEST, "least_id"))), *ROW_KEY)
-    texts = lookup(keyed.drop("doc_id"), members, how="inner", skewed_like=rows)
+    members = _in_company(store(members.drop(*_DIGEST, "least_id")))
+    members = Dimension.store(members, *ROW_KEY, n=F.count("*"))
+    texts = keyed.drop("doc_id").where(may_match(members, members.observed["n"]))
+    texts = lookup(texts, members, how="inner", skewed_like=rows)
     links = store(_find_links(texts.dropDuplicates(["set_id"]), similarity, tile_load))
 
     judged = lookup(rows, Dimension.store(_outcomes(sets, links), *_DIGEST))

@@ -13,6 +13,8 @@ from halfstar.llm.count_tree import CountTree, count_vectors, linked_pairs
 from halfstar.llm.jaccard_join import SET_LOAD, drop_near_duplicates, jaccard_join
 from halfstar.llm.neighbourhoods import Prefixes, find_neighbourhoods
 from halfstar.llm.shingles import Similarity, shingle_sets
+from halfstar.llm.sieve import may_match
+from halfstar.operators.lookup import Dimension
 from halfstar.sources.tables import literal_table
 from tests.llm.corpus import documents, edited, odd_documents, prose, table, with_clashes, words_of
 from tests.support import assert_same_rows, rows_of
@@ -122,13 +124,19 @@ def test_components_are_the_same_in_many_small_blocks(spark):
     assert_same_rows(found, [(node, min(group)) for node, group in groups.items()])
 
 
+def test_the_sieve_passes_every_key_and_few_others(spark, no_broadcasts):
+    keys = Dimension.store(spark.range(0, 50_000, 25), "id")
+    passed = {row.id for row in spark.range(50_000).where(may_match(keys, 2000)).collect()}
+    assert passed >= set(range(0, 50_000, 25)) and len(passed) < 4000
+
+
 def test_odd_rows_are_joined_by_their_texts_alone(spark):
     rows = odd_documents()
     joined = jaccard_join(with_clashes(table(spark, "documents", rows)))
     assert_same_rows(joined, brute_force(rows, Similarity()))
 
 
-def test_one_row_of_each_group_stays_with_all_its_columns(spark):
+def test_one_row_of_each_group_stays_with_all_its_columns(spark, no_broadcasts):
     rows = odd_documents() + [(14, edited(prose(9, 80), 0, 1), "en", "web", 0)]
     given = with_clashes(table(spark, "documents", rows))
     kept = drop_near_duplicates(given)
