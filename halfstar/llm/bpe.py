@@ -12,12 +12,12 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from halfstar.llm.bpe_codec import Codec, check_definition
 from halfstar.llm.arrays import portions
-from halfstar.llm.words import SLICE_BYTES, text_slices
+from halfstar.llm.bpe_codec import Codec, check_definition
+from halfstar.llm.words import SLICE_BYTES, in_small_batches, text_slices
 
 # The amount of text whose words share one trie. It bounds a task's memory.
-BLOCK_BYTES = 12 * 2**20
+BLOCK_BYTES = 8 * 2**20
 
 
 def read_tokenizer(name: str, folder: str | None = None) -> str:
@@ -45,7 +45,7 @@ def encode(documents: DataFrame, tokenizer: str) -> DataFrame:
             yield rows.append_column("token_ids", tokens)
 
     schema = _schema(documents, "n_tokens BIGINT, token_ids ARRAY<INT>")
-    return documents.select("doc_id", "text").mapInArrow(run, schema)
+    return in_small_batches(documents).select("doc_id", "text").mapInArrow(run, schema)
 
 
 def decode(encoded: DataFrame, tokenizer: str) -> DataFrame:
@@ -62,7 +62,9 @@ def decode(encoded: DataFrame, tokenizer: str) -> DataFrame:
             for rows in (batch[part] for part in portions(lengths + 1, SLICE_BYTES)):
                 yield rows.select(["doc_id"]).append_column("text", codec.decode(rows["token_ids"]))
 
-    return encoded.select("doc_id", "token_ids").mapInArrow(run, _schema(encoded, "text STRING"))
+    return in_small_batches(encoded).select("doc_id", "token_ids").mapInArrow(
+        run, _schema(encoded, "text STRING")
+    )
 
 
 def round_trip(documents: DataFrame, tokenizer: str) -> DataFrame:
@@ -82,7 +84,7 @@ def round_trip(documents: DataFrame, tokenizer: str) -> DataFrame:
             yield rows.append_column("decoded", codec.decode(tokens))
 
     schema = _schema(documents, "n_tokens BIGINT, packed_ids BINARY, decoded STRING")
-    return documents.select("doc_id", "text").mapInArrow(run, schema)
+    return in_small_batches(documents).select("doc_id", "text").mapInArrow(run, schema)
 
 
 def _encoded(

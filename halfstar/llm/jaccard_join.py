@@ -28,7 +28,7 @@ from halfstar.llm.count_tree import linked_pairs
 from halfstar.llm.neighbourhoods import Prefixes, find_neighbourhoods
 from halfstar.llm.shingles import Similarity, shingle_sets
 from halfstar.llm.sieve import may_match
-from halfstar.llm.words import text_slices
+from halfstar.llm.words import in_small_batches, text_slices
 from halfstar.operators.frames import store, store_observed, union_all
 from halfstar.operators.lookup import Dimension, lookup
 from halfstar.session import shuffle_partitions
@@ -77,7 +77,7 @@ def drop_near_duplicates(documents: DataFrame, similarity: Similarity = Similari
 
 
 def _judge_rows(documents: DataFrame, similarity: Similarity, tile_load: int) -> DataFrame:
-    keyed = documents.select("doc_id", *row_key(), "text")
+    keyed = in_small_batches(documents).select("doc_id", *row_key(), "text")
     rows, found = store_observed(_summarise(keyed, similarity.width), n=F.sum("n_shingles"))
     sets = store(_distinct_sets(rows))
     neighbourhoods = find_neighbourhoods(

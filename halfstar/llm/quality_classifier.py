@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from halfstar.llm.arrays import offsets_of
 from halfstar.llm.attention import AttentionModel
 from halfstar.llm.passages import N_FEATURES, passage_features
-from halfstar.llm.words import text_slices
+from halfstar.llm.words import in_small_batches, text_slices
 from halfstar.operators.frames import store
 
 THRESHOLD = 0.7
@@ -49,7 +49,7 @@ def fit_quality_model(
         .limit(max_documents)
     )
     sample = (
-        documents.select("doc_id", "text")
+        in_small_batches(documents.select("doc_id", "text"))
         .join(F.broadcast(chosen), "doc_id")
         .select(
             F.xxhash64(draw, "text").alias("draw"), (F.col("vote") > 0.5).alias("label"), "text"
@@ -76,7 +76,9 @@ def score_quality(documents: DataFrame, model: AttentionModel) -> DataFrame:
     Every row gives one row, also a repeated one or one with a null id. A null or empty text is one
     passage without words. Other columns are not read.
     """
-    scored = documents.select("doc_id", _judged(F.col("text"), model).alias("judged"))
+    scored = in_small_batches(documents).select(
+        "doc_id", _judged(F.col("text"), model).alias("judged")
+    )
     return scored.select("doc_id", "judged.*")
 
 
@@ -84,7 +86,7 @@ def keep_high_quality(
     documents: DataFrame, model: AttentionModel, threshold: float = THRESHOLD
 ) -> DataFrame:
     """The rows that score at least ``threshold``, with all their columns."""
-    return documents.where(_judged(F.col("text"), model)["score"] >= threshold)
+    return in_small_batches(documents).where(_judged(F.col("text"), model)["score"] >= threshold)
 
 
 def _judged(text: Column, model: AttentionModel) -> Column:
