@@ -33,8 +33,9 @@ def replace_pii(
 
     One entity gets one surrogate throughout the corpus, however it is spaced or capitalised, and
     different entities get different ones. A surrogate has the entity's type, script and format: a
-    card number passes the Luhn test, a given name is another from its list in ``given_names``, and
-    a surname keeps its gendered ending. Other than a given name, it is no entity of the corpus.
+    card number or IBAN has valid check digits, a given name is another from its list in
+    ``given_names``, and a surname keeps its gendered ending. Other than a given name, it is no
+    entity of the corpus.
 
     Whoever has ``key`` can test guesses of the original values. It appears in query plans, and the
     original values in ``spark.checkpoint.dir``, so guard both like the corpus itself.
@@ -107,7 +108,7 @@ def _find_mentions(affected: DataFrame, given_names: Sequence[str]) -> DataFrame
 
     found = F.posexplode(F.regexp_extract_all("row.text", _mention_pattern(), 0))
     body = F.substr(mention, F.length("lead") + 1)
-    entity = _by_identity(digits=F.regexp_replace(body, r"\D", ""), lower=F.lower(body), exact=body)
+    entity = _by_identity(compact=surrogates.compacted(body), lower=F.lower(body), exact=body)
     return (
         affected.select("row_id", found.alias("place", "mention"))
         .select("*", F.inline(F.array(description)))
@@ -126,7 +127,7 @@ def _replacements(mentions: DataFrame, swaps: Mapping[str, str], key: str) -> Da
 
     def styled(surrogate: Column) -> Column:
         return _by_identity(
-            digits=surrogates.in_layout_of(F.col("body"), surrogate),
+            compact=surrogates.in_layout_of(F.col("body"), surrogate),
             lower=surrogates.in_case_of(F.col("body"), surrogate),
             exact=surrogate,
         )
@@ -143,9 +144,9 @@ def _replacements(mentions: DataFrame, swaps: Mapping[str, str], key: str) -> Da
     )
 
 
-def _by_identity(digits: Column, lower: Column, exact: Column) -> Column:
+def _by_identity(compact: Column, lower: Column, exact: Column) -> Column:
     identity = F.col("identity")
-    return F.when(identity == "digits", digits).when(identity == "lower", lower).otherwise(exact)
+    return F.when(identity == "compact", compact).when(identity == "lower", lower).otherwise(exact)
 
 
 def _strings(values: Iterable[str]) -> Column:

@@ -7,14 +7,39 @@ _OCTET = r"(?:25[0-5]|2[0-4]\d|[01]?\d?\d)"
 _LABEL = r"[\p{L}\p{N}-]{1,63}"
 _SECRET_LEAD = r"""(?i:(?:[a-z]{1,20}+_){0,3}(?:password|passwd|secret|token|api[_-]?key))["']?"""
 _ASSIGNMENT = r"""(?: {0,3}= {0,3}["']?|: {0,3}["']|: {0,3}(?=\S{0,64}\d))"""
+_HEXTET = r"\p{XDigit}{1,4}"
+# The prefixes by which public services mark their tokens.
+_TOKEN_LEAD = r"(?:gh[oprsu]_|glpat-|xox[abprs]-|[rs]k_(?:live|test)_|AIza)"
+
+# The length of an IBAN, and the countries whose IBANs have it.
+IBAN_COUNTRIES = {
+    15: "NO",
+    16: "BE",
+    18: "DK|FI|NL",
+    19: "SI",
+    20: "AT|EE|LT|LU",
+    21: "CH|HR|LI|LV",
+    22: "BG|DE|GB|IE",
+    24: "CZ|ES|RO|SE|SK",
+    25: "PT",
+    26: "IS|TR",
+    27: "FR|GR|IT",
+    28: "CY|HU|PL",
+    29: "UA",
+    31: "MT",
+}
+_IBAN = "|".join(
+    rf"(?:{countries})\d\d(?: ?[A-Z\d]){{{length - 4}}}"
+    for length, countries in IBAN_COUNTRIES.items()
+)
 
 
 @dataclass(frozen=True)
 class Kind:
     """Mentions match ``pattern``. What ``lead`` matches at their start is not private and stays.
 
-    Two mentions are the same entity if the rest agrees in ``identity``: in its 'digits', its
-    'lower' case, or 'exact'ly.
+    Two mentions are the same entity if the rest agrees in ``identity``: in its 'compact' form
+    without separators, in its 'lower' case, or 'exact'ly.
     """
 
     name: str
@@ -30,20 +55,28 @@ KINDS = (
         "lower",
     ),
     Kind("ip_address", rf"(?=\d)(?<!\d\.)(?:{_OCTET}\.){{3}}{_OCTET}(?!\.\d)", "exact"),
+    Kind(
+        "ipv6_address",
+        rf"{_HEXTET}:(?:(?:{_HEXTET}:){{6}}{_HEXTET}|(?:{_HEXTET}:){{1,5}}(?::{_HEXTET}){{1,5}})",
+        "lower",
+    ),
+    Kind("mac_address", r"\p{XDigit}{2}(?::\p{XDigit}{2}){5}", "lower"),
+    Kind("iban", rf"(?=[A-Z]{{2}}\d)(?:{_IBAN})", "compact"),
     Kind(
         "card",
         r"\d{4}(?:\d{11,15}|(?:[ -]\d{4}){3}|[ -]\d{6}[ -]\d{5})(?<![.,]\d{15,19})",
-        "digits",
+        "compact",
     ),
-    Kind("national_id", r"\d{3}-\d{2}-\d{4}", "digits"),
+    Kind("national_id", r"\d{3}-\d{2}-\d{4}", "compact"),
     Kind(
         "phone",
         r"(?=[+(\d])(?:(?:\+?1[ .-]?)?(?:\(\d{3}\)[ .-]?|\d{3}[ .-])\d{3}[ .-]\d{4}"
         r"|\+\d{1,3}(?:[ -]?\(\d{1,4}\))?(?:[ -]?\d){7,12}(?!\.\d))",
-        "digits",
+        "compact",
         lead=r"\+(?:[17]|\d\d?)|1(?=[ .(-])",
     ),
     Kind("access_key", r"A[KS]IA[A-Z0-9]{16}", "exact", lead="A[KS]IA"),
+    Kind("service_token", rf"{_TOKEN_LEAD}[\w-]{{19,254}}[A-Za-z\d]", "exact", lead=_TOKEN_LEAD),
     Kind(
         "secret",
         rf"""{_SECRET_LEAD}{_ASSIGNMENT}[^\s"']{{5,}}[\p{{L}}\p{{N}}]""",
@@ -75,8 +108,7 @@ GIVEN_NAMES: Mapping[tuple[str, str], Sequence[str]] = {
 # Endings by which a surname shows gender, the feminine before its masculine. They are kept.
 SURNAME_ENDINGS = "ova ov eva ev ska ski ова ов ева ев ина ин ская ский ου ος".split()
 
-# For each class of lower-case characters, those that may stand in for it. The first that fits
-# holds.
+# Classes of lower-case characters, and those that may stand in for them. The first that fits holds.
 ALPHABETS = (
     (r"\p{N}", "0123456789"),
     ("[aeiouà-æè-ïò-öù-ü]", "aeiou"),

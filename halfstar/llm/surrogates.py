@@ -21,6 +21,7 @@ from halfstar.operators.lookup import Dimension, lookup
 DRAWS_IN_FORMAT = 6
 
 _CLAIM = ("kind", "surrogate")
+_HEXADECIMAL = r"^(?:\p{XDigit}{12,}|\p{XDigit}+(?::\p{XDigit}*){2,})$"
 _SURNAME_PARTS = rf"^(.{{3,}}?|.*)({'|'.join(SURNAME_ENDINGS)}|)$"
 
 
@@ -60,9 +61,14 @@ def given_name_swaps(pools: Iterable[Sequence[str]], key: str) -> dict[str, str]
     return swaps
 
 
-def in_layout_of(mention: Column, digits: Column) -> Column:
-    """Put ``digits`` where the mention has its own, between the same separators."""
-    return interleave(F.split(mention, r"\d"), _characters(digits))
+def compacted(mention: Column) -> Column:
+    """The digits and capitals of a number, without its separators."""
+    return F.regexp_replace(mention, r"[^A-Z\d]", "")
+
+
+def in_layout_of(mention: Column, compact: Column) -> Column:
+    """Put the characters of ``compact`` between the separators of the mention."""
+    return interleave(F.split(mention, r"[A-Z\d]"), _characters(compact))
 
 
 def in_case_of(mention: Column, lower: Column) -> Column:
@@ -86,13 +92,13 @@ def _draw(key: str, attempt: int) -> Column:
         mailbox, domain, top = (F.regexp_extract(entity, r"(.*)(@.*)(\..*)", n) for n in (1, 2, 3))
         stem, ending = (F.regexp_extract(entity, _SURNAME_PARTS, n) for n in (1, 2))
         digits = _digits(F.length(entity) - 1 + extra, seed)
+        card = F.concat(F.left(entity, F.lit(1)), F.substr(digits, F.lit(2)))
+        country, account = F.left(entity, F.lit(2)), F.substr(entity, F.lit(5))
         return (
             F.when(kind == "email", F.concat(like(mailbox), _scramble(domain, keyed(domain)), top))
             .when(kind == "ip_address", _address(entity, seed, extra))
-            .when(
-                kind == "card",
-                _checked(F.concat(F.left(entity, F.lit(1)), F.substr(digits, F.lit(2)))),
-            )
+            .when(kind == "card", _checked(card))
+            .when(kind == "iban", let(like(account), lambda drawn: _iban(country, drawn)))
             .when(kind.isin("phone", "national_id"), F.concat(_pick("234578", seed), digits))
             .when(kind == SURNAME, F.concat(like(stem, "n"), ending))
             .otherwise(like(entity))
@@ -114,7 +120,7 @@ def _scramble(model: Column, seed: Column) -> Column:
     def scrambled(is_hex: Column) -> Column:
         return F.transform(_characters(model), lambda character, at: replace(is_hex, character, at))
 
-    return F.concat_ws("", let(model.rlike(r"^\p{XDigit}{12,}$"), scrambled))
+    return F.concat_ws("", let(model.rlike(_HEXADECIMAL), scrambled))
 
 
 def _digits(length: Column, seed: Column) -> Column:
@@ -147,6 +153,16 @@ def _checked(payload: Column) -> Column:
     return F.concat(payload, F.pmod(-total, F.lit(10)).cast("string"))
 
 
+def _iban(country: Column, account: Column) -> Column:
+    """Put the two check digits of ISO 13616 between the country and the account."""
+
+    def append(remainder: Column, character: Column) -> Column:
+        return F.concat(remainder.cast("string"), F.conv(character, 36, 10)).cast("int") % 97
+
+    remainder = F.aggregate(_characters(F.concat(account, country, F.lit("00"))), F.lit(0), append)
+    return F.concat(country, F.lpad((98 - remainder).cast("string"), 2, "0"), account)
+
+
 def _pick(letters: Column | str, *seeds: Column) -> Column:
     place = F.pmod(F.xxhash64(*seeds), F.length(F.lit(letters))).cast("int")
     return F.substr(F.lit(letters), place + 1, F.lit(1))
