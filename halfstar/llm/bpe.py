@@ -62,9 +62,8 @@ def decode(encoded: DataFrame, tokenizer: str) -> DataFrame:
             for rows in (batch[part] for part in portions(lengths + 1, SLICE_BYTES)):
                 yield rows.select(["doc_id"]).append_column("text", codec.decode(rows["token_ids"]))
 
-    return in_small_batches(encoded).select("doc_id", "token_ids").mapInArrow(
-        run, _schema(encoded, "text STRING")
-    )
+    schema = _schema(encoded, "text STRING")
+    return in_small_batches(encoded).select("doc_id", "token_ids").mapInArrow(run, schema)
 
 
 def round_trip(documents: DataFrame, tokenizer: str) -> DataFrame:

@@ -47,24 +47,19 @@ def byte_alphabet() -> dict[str, int]:
 def check_definition(definition: str) -> None:
     """Raise a ValueError for a tokenizer file that :class:`Codec` would get wrong."""
     spec = json.loads(definition)
-    model, splitter = spec["model"], json.dumps(spec["pre_tokenizer"])
+    model, decoder, splitter = spec["model"], spec["decoder"], json.dumps(spec["pre_tokenizer"])
+    options = ("dropout", "continuing_subword_prefix", "ignore_merges")
     unsupported = {
         "a model other than BPE": model["type"] != "BPE",
         "no byte-level step": '"ByteLevel"' not in splitter,
         "a prefix space": '"add_prefix_space": true' in splitter,
-        "a decoder that is not byte-level": spec[
-            "decoder"
-        ] and spec["decoder"]["type"] != "ByteLevel",
+        "a decoder that is not byte-level": decoder and decoder["type"] != "ByteLevel",
         "added tokens that are not matched literally": any(
             token["normalized"] or token["single_word"] or token["lstrip"] or token["rstrip"]
             or re.search(r"[\s.,]", token["content"])
             for token in spec["added_tokens"]
         ),
-    } | {name: model.get(name) for name in (
-        "dropout",
-        "continuing_subword_prefix",
-        "ignore_merges",
-    )}
+    } | {name: model.get(name) for name in options}
     if found := [feature for feature, present in unsupported.items() if present]:
         raise ValueError(f"The tokenizer has {', '.join(found)}")
 
@@ -165,11 +160,8 @@ class Codec:
         """What the space before plain letters becomes; None if they are altered or split."""
         letters = "".join(self._shown[byte] for byte in _PLAIN_LETTERS.encode())
         words = [word for word, _ in self._split(self._normalise(f" {_PLAIN_LETTERS}"))]
-        return (
-            words[0].removesuffix(letters)
-            if len(words) == 1 and words[0].endswith(letters)
-            else None
-        )
+        is_whole = len(words) == 1 and words[0].endswith(letters)
+        return words[0].removesuffix(letters) if is_whole else None
 
 
 def _run_offsets(data: np.ndarray, text_offsets: np.ndarray) -> np.ndarray:

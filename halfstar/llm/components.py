@@ -44,9 +44,8 @@ def connected_components(edges: DataFrame, edges_per_block: int = EDGES_PER_BLOC
         roots = order[component_roots(len(nodes), *np.argsort(order)[ends.reshape(2, -1)])]
         return pa.table({"node": nodes[order], "root": nodes[roots], "priority": priority[roots]})
 
-    blocks = (
-        edges.withColumn("block", F.pmod(F.xxhash64("a", "b"), F.lit(n_blocks))).groupBy("block")
-    )
+    lot = F.pmod(F.xxhash64("a", "b"), F.lit(n_blocks))
+    blocks = edges.withColumn("block", lot).groupBy("block")
     forest = store(blocks.applyInArrow(merge, "node BIGINT, root BIGINT, priority BIGINT"))
     if n_blocks == 1:
         return forest.select("node", F.col("root").alias("component"))

@@ -10,7 +10,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from halfstar.llm.arrays import offsets_of
@@ -75,12 +75,13 @@ def deal_into_tiles(marked: DataFrame, similarity: Similarity, tile_load: int) -
         n_tiles.alias("n_tiles"),
         (F.sum(n_tiles).over(crowd.orderBy("core", "slab")) - n_tiles).alias("first"),
     )
-    nearby = F.filter(
-        F.collect_list(F.struct("core", "slab", "first", "n_tiles")).over(crowd),
-        lambda other: (F.abs(other["slab"] - F.col("slab")) <= 1) & ~(
-            other["core"] & F.col("core")
-        ),
-    )
+
+    def needs_comparing(other: Column) -> Column:
+        both_in_core = other["core"] & F.col("core")
+        return (F.abs(other["slab"] - F.col("slab")) <= 1) & ~both_in_core
+
+    all_slabs = F.collect_list(F.struct("core", "slab", "first", "n_tiles")).over(crowd)
+    nearby = F.filter(all_slabs, needs_comparing)
     tiles = F.transform("nearby", lambda s: F.sequence(s["first"], s["first"] + s["n_tiles"] - 1))
     return (
         lookup(marked, Dimension.store(slabs.withColumn("nearby", nearby), *keys))

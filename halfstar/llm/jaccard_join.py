@@ -93,9 +93,7 @@ def _judge_rows(documents: DataFrame, similarity: Similarity, tile_load: int) ->
     links = store(_find_links(texts.dropDuplicates(["set_id"]), similarity, tile_load))
 
     judged = lookup(rows, Dimension.store(_outcomes(sets, links), *_DIGEST))
-    is_keeper = (
-        (F.col("id_key") == F.col("keeper_id")) & (F.col("text_key") == F.col("keeper_text"))
-    )
+    is_keeper = F.expr("id_key = keeper_id AND text_key = keeper_text")
     return judged.withColumns(
         {
             "component_id": F.coalesce("component_id", "doc_id"),

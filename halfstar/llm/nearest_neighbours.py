@@ -111,11 +111,10 @@ def search(index: VectorIndex, queries: DataFrame) -> DataFrame:
         return _pairs(Vectors.of(visitors, width), members, k)
 
     cell = ("part", "shard", "block")
-    visitors = _deal(asked, own=("block", n_blocks), every=("shard", n_shards)).groupBy(*cell)
-    members = (
-        _deal(index.vectors, own=("shard", n_shards), every=("block", n_blocks)).groupBy(*cell)
-    )
-    return _best(visitors.cogroup(members).applyInArrow(rerank, _PAIR_SCHEMA), k).drop("part")
+    visitors = _deal(asked, own=("block", n_blocks), every=("shard", n_shards))
+    members = _deal(index.vectors, own=("shard", n_shards), every=("block", n_blocks))
+    cells = visitors.groupBy(*cell).cogroup(members.groupBy(*cell))
+    return _best(cells.applyInArrow(rerank, _PAIR_SCHEMA), k).drop("part")
 
 
 def _draw(vectors: DataFrame, n_vectors: int, size: int, width: int, seed: int) -> Vectors:

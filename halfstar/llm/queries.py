@@ -37,8 +37,7 @@ LANGUAGE_HOLDOUT = (7, 2)
 QUERY_SPACING = 100
 
 SURROGATE_KEY_SETTING = "spark.halfstar.surrogate.secret"
-# Anyone can read this key, so it serves for trials only. Set a secret one before releasing a
-# corpus.
+# Anyone can read this key, so it is for trials only. Set a secret one before releasing a corpus.
 TRIAL_SURROGATE_KEY = "halfstar trial key"
 
 
