@@ -18,26 +18,29 @@ def solve_per_key(
     """The keys, their ``n`` rows with a ``residual``, and the ``solution`` that best explains it.
 
     ``features`` are SQL expressions. The square of each one's weight costs its penalty, a positive
-    SQL expression over the group. A key without any residual gets zeros.
+    SQL expression over the group. Nulls count as 0, so a key without any residual gets zeros.
     """
     width = len(features)
-    upper = np.triu_indices(width)
-    sums = [
-        f"coalesce(sum({features[i]} * {features[j]}), 0D)" + (
-            f" + {penalties[i]}" if i == j else ""
-        )
-        for i, j in zip(*upper, strict=True)
-    ]
-    sums += [f"coalesce(sum({feature} * residual), 0D)" for feature in features]
+    # The upper triangle of the equations, with the residual as their last column.
+    row, column = np.triu_indices(width, m=width + 1)
 
     @F.arrow_udf("array<double>")
     def solve(equations: pa.Array) -> pa.Array:
         values = equations.flatten().to_numpy().reshape(len(equations), -1)
-        matrices = np.zeros((len(equations), width, width))
-        matrices[:, upper[0], upper[1]] = matrices[:, upper[1], upper[0]] = values[:, :-width]
-        solved = np.linalg.solve(matrices, values[:, -width:, None])
+        systems = np.zeros((len(equations), width + 1, width + 1))
+        systems[:, row, column] = systems[:, column, row] = values[:, :-width]
+        systems[:, range(width), range(width)] += values[:, -width:]
+        solved = np.linalg.solve(systems[:, :-1, :-1], systems[:, :-1, -1:])
         offsets = np.arange(len(equations) + 1, dtype=np.int32) * width
         return pa.ListArray.from_arrays(offsets, solved.ravel())
 
-    totals = F.count("residual").alias("n"), F.expr(f"array({', '.join(sums)}) AS equations")
-    return rows.groupBy(*keys).agg(*totals).select(*keys, "n", solve("equations").alias("solution"))
+    # Terms that are evaluated once and never null keep the many sums cheap to plan and to run.
+    terms = (f"coalesce({term}, 0D) AS term_{i}" for i, term in enumerate([*features, "residual"]))
+    sums = (f"sum(term_{i} * term_{j})" for i, j in zip(row, column, strict=True))
+    equations = F.expr(f"array({', '.join([*sums, *penalties])})")
+    return (
+        rows.selectExpr(*keys, "residual", *terms)
+        .groupBy(*keys)
+        .agg(F.count("residual").alias("n"), equations.alias("equations"))
+        .select(*keys, "n", solve("equations").alias("solution"))
+    )

@@ -190,11 +190,8 @@ def test_lists_equal_a_full_search_for_niche_tastes_and_heavy_users(
 
     expected = []
     for user, taste in enumerate(tastes):
-        scores = (
-            3.25 + biases + movies @ users[user] + [
-                sum(taste.get(t, 0) for t in own) for own in tags
-            ]
-        )
+        affinities = [sum(taste.get(tag, 0) for tag in own) for own in tags]
+        scores = 3.25 + biases + movies @ users[user] + affinities
         best = np.setdiff1d(np.argsort(-scores), rated[user], assume_unique=True)[:10]
         expected += [(user, rank, int(m), scores[m]) for rank, m in enumerate(best, 1)]
     assert (10, 1, 1234) in {row[:3] for row in expected} and expected[0][2] >= 1985
