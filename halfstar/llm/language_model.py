@@ -1,61 +1,63 @@
 """Scoring texts by a probabilistic suffix tree that is learnt from the corpus.
 
-All training tokens are counted, for words and then for ever longer sequences. The root of the tree
-is the whole vocabulary, which grows with the corpus and stays a table. As in the published method,
-a context or continuation must make up a minimum share of the text, so each level of the tree has at
-most one over that share of entries, and can travel with the tasks.
-
-A rare word is never a listed continuation. Its probability is its root probability times factors
-that depend on the context alone. So tasks score all else on the spot, and only the rare words, none
-of which can be a hot key, are joined to the vocabulary.
+All training tokens are counted, for words and then for ever longer sequences. The vocabulary and
+the tree above it both grow with the corpus, and stay one table.
+
+Only its most frequent entries travel with the tasks, which score those on the spot. All other words
+and sequences are joined to the table, unless a filter shows that they are not in it. Neither the
+size of that head nor that of the filter has any bearing on a score.
 """
 
-import math
-from collections.abc import Iterable, Iterator, Sequence
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from halfstar.llm.arrays import mix, offsets_of, pooled, sums_between
+from halfstar.llm.arrays import offsets_of, owners_of, pooled, runs
 from halfstar.llm.buckets import bucket_count, records_of, reduce_buckets
-from halfstar.llm.suffix_tree import Level, SuffixTree, extensions, tokens_of
+from halfstar.llm.key_filter import KeyFilter
+from halfstar.llm.suffix_tree import grow_tree, sequence_keys, sequences_of, tokens_of
 from halfstar.llm.words import text_slices
-from halfstar.operators.frames import store, sum_by, union_all
+from halfstar.operators.frames import named, store, store_observed, sum_by, union_all
 from halfstar.operators.lookup import Dimension, lookup
 
+# The most entries of a model that every task receives.
+HEAD_ENTRIES = 2**19
+
 _TOKENS_PER_BLOCK = 2**21
-_TALLY = np.dtype([("key", "<i8"), ("n", "<u4")])
-_TOTALS = ("n_tokens", "n_known", "base_score", "score", "context_words")
-_PARTIAL_SCHEMA = (
-    "n_tokens BIGINT, n_known BIGINT, base_score DOUBLE, score DOUBLE, context_words BIGINT,"
-    " rare ARRAY<BIGINT>"
-)
+_SEQUENCES_PER_BLOCK = 2**20
+_TALLY = np.dtype([("context", "<i8"), ("suffix", "<i8"), ("n", "<u4")])
+_COUNT_SCHEMA = "key BIGINT, n BIGINT, context BIGINT, suffix BIGINT"
+_TERM_SCHEMA = "n_known BIGINT, word_score DOUBLE, tree_score DOUBLE, context_words BIGINT"
 
 
 @dataclass(frozen=True)
 class TreeSettings:
-    """Contexts have up to ``max_depth`` words. See ``SuffixTree.grow`` for ``min_gain``.
+    """Contexts have up to ``max_depth`` words. See ``grow_tree`` for ``min_gain``.
 
-    A sequence is frequent from ``min_share`` of all training tokens, and ``min_count`` at least.
+    A sequence is frequent from ``min_count`` occurrences, whatever the size of the corpus.
     """
 
     max_depth: int = 3
-    min_share: float = 1e-6
     min_count: int = 8
     min_gain: float = 2.0
 
 
 @dataclass(frozen=True)
 class LanguageModel:
-    """The count ``n`` of every token ``key``, their sum and number, and the tree above them."""
+    """All words and the tree's sequences, and the sum and number of the words' counts.
+
+    ``entries`` has the columns of ``grow_tree``, and ``is_word``.
+    """
 
-    vocabulary: Dimension
+    entries: Dimension
     n_tokens: int
     n_distinct: int
-    tree: SuffixTree
+    max_depth: int
 
     @property
     def denominator(self) -> int:
@@ -68,18 +70,26 @@ def fit_language_model(
 ) -> LanguageModel:
     """Learn from every whole ``text``: its words, with A to Z lower-cased, and then an end token.
 
-    A null text is empty, and repeated rows count each time. Tokens are told apart by 64-bit hashes.
+    A null text is empty, and repeated rows count each time. Tokens and their sequences are told
+    apart by 64-bit hashes.
     """
-    texts = documents.select("text")
-    counts = store(sum_by(texts.mapInArrow(_count_tokens, "key BIGINT, n BIGINT"), ["key"], "n"))
-    n_tokens, n_distinct = counts.agg(F.zeroifnull(F.sum("n")), F.count("*")).first()
-    least = max(settings.min_count, math.ceil(settings.min_share * n_tokens))
-    levels = [_frequent(counts, least)]
-    while len(levels) <= settings.max_depth and len(levels[-1].keys):
-        levels.append(_frequent(_count_extensions(texts, tuple(levels), least), least))
-    root = (levels[0].counts + 1) / (n_tokens + n_distinct + 1)
-    tree = SuffixTree.grow(levels, root, settings.min_gain)
-    return LanguageModel(Dimension.measure(counts, "key"), n_tokens, n_distinct, tree)
+    texts, total = documents.select("text"), F.zeroifnull(F.sum("n"))
+    words = store(sum_by(texts.mapInArrow(_count_tokens, "key BIGINT, n BIGINT"), ["key"], "n"))
+    n_tokens, n_distinct = words.agg(total, F.count("*")).first()
+    no_parts = dict.fromkeys(("context", "suffix"), F.lit(None).cast("long"))
+    levels = [words.where(F.col("n") >= settings.min_count).withColumns(no_parts)]
+    covered = n_tokens
+    while len(levels) <= settings.max_depth and covered:
+        shorter = KeyFilter.of(levels[-1])
+        counts = _count_sequences(texts, len(levels), shorter, covered, settings.min_count)
+        level, observed = store_observed(counts, covered=total)
+        levels.append(level)
+        covered = observed["covered"]
+    tree = grow_tree(union_all(levels), n_tokens + n_distinct + 1, settings.min_gain)
+    roles = [words.withColumn("is_word", F.lit(True)), tree.withColumn("is_word", F.lit(False))]
+    merged = (F.max(name).alias(name) for name in ("backoff", "lift", "is_word"))
+    entries = Dimension.store(union_all(roles).groupBy("key", "n").agg(*merged), "key")
+    return LanguageModel(entries, n_tokens, n_distinct, settings.max_depth)
 
 
 def score_texts(documents: DataFrame, model: LanguageModel) -> DataFrame:
@@ -91,26 +101,46 @@ def score_texts(documents: DataFrame, model: LanguageModel) -> DataFrame:
     Every row gives one row, also a repeated one or one with a null id. A null or empty text is the
     end token alone. A model of no texts gives every text the score 0. Other columns are not read.
     """
-    tree, denominator = model.tree, model.denominator
+    entries, max_depth, terms = model.entries.frame, model.max_depth, _terms()
+    in_head = F.col("n") > _highest_tail_count(entries)
+    head = entries.where(in_head).select("key", *named(terms)).toArrow().to_pandas()
+    head = documents.sparkSession.sparkContext.broadcast(head.set_index("key"))
+    tail = KeyFilter.of(entries.where(~in_head))
 
-    def score_frequent(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        # The last entry serves the rare words, whose root probability is added by the join.
-        root = np.append(np.log10((tree.levels[0].counts + 1) / denominator), 0.0)
-        return (_partial_scores(rows, tree, root) for rows in text_slices(batches))
+    def score_head(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return (_partial_scores(rows, max_depth, head.value, tail) for rows in text_slices(batches))
 
     texts = documents.select("doc_id", "text")
-    partial = texts.mapInArrow(score_frequent, f"doc_id {texts.dtypes[0][1]}, {_PARTIAL_SCHEMA}")
+    schema = f"doc_id {texts.dtypes[0][1]}, n_tokens BIGINT, {_TERM_SCHEMA}, rare ARRAY<BIGINT>"
+    partial = texts.mapInArrow(score_head, schema)
     partial = store(partial.withColumn("row_id", F.monotonically_increasing_id()))
-    rare = lookup(partial.select("row_id", F.explode("rare").alias("key")), model.vocabulary)
-    at_root = F.log10((F.zeroifnull("n") + 1) / denominator)
-    known = F.col("n").isNotNull().cast("long")
-    rest = rare.select(
-        "row_id", known.alias("n_known"), at_root.alias("base_score"), at_root.alias("score")
+    rare = partial.select("row_id", F.explode("rare").alias("key"))
+    rest = lookup(rare, model.entries.select(*named(terms)), how="inner")
+    totals = union_all([partial.drop("rare"), rest.drop("key")]).groupBy("row_id")
+    sums = (F.sum(name).alias(name) for name in ("n_tokens", *terms))
+    base_score = F.col("word_score") - F.col("n_tokens") * F.log10(F.lit(model.denominator))
+    return totals.agg(F.max("doc_id").alias("doc_id"), *sums).select(
+        "doc_id",
+        "n_tokens",
+        "n_known",
+        base_score.alias("base_score"),
+        (base_score + F.col("tree_score")).alias("score"),
+        (F.col("context_words") / F.col("n_tokens")).alias("mean_context"),
     )
-    totals = union_all([partial.drop("rare"), rest]).groupBy("row_id")
-    totals = totals.agg(F.max("doc_id").alias("doc_id"), *(F.sum(n).alias(n) for n in _TOTALS))
-    mean_context = F.col("context_words") / F.col("n_tokens")
-    return totals.withColumn("mean_context", mean_context).drop("row_id", "context_words")
+
+
+def _terms() -> dict[str, Column]:
+    """What each occurrence of an entry adds to the totals of a text.
+
+    A state is counted where it ends, as a token always follows. The one end token of a text stands
+    for the context of its first word.
+    """
+    return {
+        "n_known": F.col("is_word").cast("long"),
+        "word_score": F.when(F.col("is_word"), F.log10(F.col("n") + 1)).otherwise(0.0),
+        "tree_score": F.zeroifnull("backoff") + F.zeroifnull("lift"),
+        "context_words": F.col("backoff").isNotNull().cast("long"),
+    }
 
 
 def _count_tokens(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -119,52 +149,68 @@ def _count_tokens(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
         yield pa.record_batch(list(np.unique(block, return_counts=True)), ["key", "n"])
 
 
-def _count_extensions(texts: DataFrame, levels: Sequence[Level], least: int) -> DataFrame:
-    """The sequences one word longer than the last level that occur ``least`` times or more."""
-    n_buckets = bucket_count(texts.sparkSession, levels[-1].counts.sum())
+def _count_sequences(
+    texts: DataFrame, depth: int, shorter: KeyFilter, n_expected: int, least: int
+) -> DataFrame:
+    """The sequences with a context of ``depth`` words that occur ``least`` times or more.
+
+    Their context and suffix occur no less often, so both are among the ``shorter`` ones.
+    """
+    n_buckets = bucket_count(texts.sparkSession, n_expected)
 
     def candidates(rows: pa.RecordBatch) -> np.ndarray:
-        tokens, lengths = tokens_of(rows["text"])
-        *_, longest = extensions(levels, levels[0].numbers(tokens), lengths)
-        return longest.keys[longest.keys >= 0]
+        *_, (_, contexts, suffixes, fits) = sequences_of(*tokens_of(rows["text"]), depth)
+        wanted = fits & shorter.may_hold(contexts) & shorter.may_hold(suffixes)
+        return records_of(_TALLY, context=contexts[wanted], suffix=suffixes[wanted], n=1)
 
     def emit(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-        for block in pooled(map(candidates, text_slices(batches)), _TOKENS_PER_BLOCK):
-            keys, counts = np.unique(block, return_counts=True)
+        for block in pooled(map(candidates, text_slices(batches)), _SEQUENCES_PER_BLOCK):
+            sums = _add_up(block, 1)
+            # Equal contexts side by side compress better.
+            order = np.argsort(sums["context"])
             yield (
-                mix(keys.view(np.uint64)) % np.uint64(n_buckets),
-                records_of(_TALLY, key=keys, n=counts),
+                sums["key"][order] % n_buckets,
+                records_of(_TALLY, **{name: sums[name][order] for name in _TALLY.names}),
             )
 
-    def add_up(tallies: np.ndarray) -> dict[str, np.ndarray]:
-        keys, places = np.unique(tallies["key"], return_inverse=True)
-        counts = np.bincount(places, tallies["n"]).astype(np.int64)
-        return {"key": keys[counts >= least], "n": counts[counts >= least]}
+    return reduce_buckets(texts, emit, _TALLY, lambda found: _add_up(found, least), _COUNT_SCHEMA)
+
 
-    return reduce_buckets(texts, emit, _TALLY, add_up, "key BIGINT, n BIGINT")
+def _add_up(tallies: np.ndarray, least: int) -> dict[str, np.ndarray]:
+    keys = sequence_keys(tallies["context"], tallies["suffix"])
+    order = np.argsort(keys)
+    starts, _ = runs(keys[order])
+    counts = np.add.reduceat(tallies["n"][order], starts, dtype=np.int64)
+    kept = order[starts[counts >= least]]
+    parts = {name: tallies[name][kept] for name in ("context", "suffix")}
+    return {"key": keys[kept], "n": counts[counts >= least], **parts}
 
 
-def _frequent(counts: DataFrame, least: int) -> Level:
-    """Collect a level, which has at most the number of tokens over ``least`` entries."""
-    table = counts.where(F.col("n") >= least).toArrow().sort_by("key")
-    return Level(table["key"].to_numpy(), table["n"].to_numpy())
+def _highest_tail_count(entries: DataFrame) -> int:
+    """The least count that at most ``HEAD_ENTRIES`` entries exceed."""
+    held = 0
+    for count, n_entries in sorted(entries.groupBy("n").count().collect(), reverse=True):
+        held += n_entries
+        if held > HEAD_ENTRIES:
+            return count
+    return 0
 
 
-def _partial_scores(rows: pa.RecordBatch, tree: SuffixTree, root: np.ndarray) -> pa.RecordBatch:
+def _partial_scores(
+    rows: pa.RecordBatch, max_depth: int, head: pd.DataFrame, tail: KeyFilter
+) -> pa.RecordBatch:
     tokens, lengths = tokens_of(rows["text"])
-    symbols = tree.levels[0].numbers(tokens)
-    scores, depths = tree.refine(symbols, lengths, root[symbols])
-    offsets = offsets_of(lengths)
-    n_rare = sums_between(symbols < 0, offsets)
-    rare = pa.ListArray.from_arrays(offsets_of(n_rare).astype(np.int32), tokens[symbols < 0])
-    return pa.record_batch(
-        {
-            "doc_id": rows["doc_id"],
-            "n_tokens": lengths,
-            "n_known": lengths - n_rare,
-            "base_score": np.add.reduceat(root[symbols], offsets[:-1]),
-            "score": np.add.reduceat(scores, offsets[:-1]),
-            "context_words": sums_between(depths, offsets),
-            "rare": rare,
-        }
-    )
+    longer = list(sequences_of(tokens, lengths, max_depth))
+    fits = np.column_stack([np.ones(len(tokens), bool), *(found.fits for found in longer)]).ravel()
+    keys = np.column_stack([tokens, *(found.keys for found in longer)]).ravel()[fits]
+    owners = owners_of(lengths * (max_depth + 1))[fits]
+    places = head.index.get_indexer(keys)
+    rare = (places < 0) & tail.may_hold(keys)
+    offsets = offsets_of(np.bincount(owners[rare], minlength=len(lengths)))
+    rest = pa.ListArray.from_arrays(offsets.astype(np.int32), keys[rare])
+    owners, places = owners[places >= 0], places[places >= 0]
+    sums = {
+        name: np.bincount(owners, terms.to_numpy()[places], len(lengths)).astype(terms.dtype)
+        for name, terms in head.items()
+    }
+    return pa.record_batch({"doc_id": rows["doc_id"], "n_tokens": lengths, **sums, "rare": rest})

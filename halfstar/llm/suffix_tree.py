@@ -1,25 +1,30 @@
 """The inner nodes of a probabilistic suffix tree over words (Ron, Singer and Tishby, 1996).
 
-Word sequences that are frequent enough are numbered level by level: one of n words is the number of
-its first n - 1 words and that of its last. Each is a possible context, and its frequent
+A sequence of words is known by a hash of its context, which is all but its last word, and of its
+suffix, which is all but its first. Each frequent sequence is a possible context, and its frequent
 continuations give it a next-word distribution. They are discounted, and the mass that is left goes
 to all other words in proportion to their probability after the context's suffix.
 
 A context becomes a state if its distribution diverges significantly from that of its suffix, or if
 a longer state ends in it. A word is predicted from the longest state that precedes it.
+
+That prediction is the word's root probability, times a backoff for each state before it, times a
+lift for each of those states that lists it. So a text's log probability is a sum with one term for
+each sequence in it, and the tree can be a table in which these are looked up in any order.
 """
 
-from collections.abc import Iterator, Sequence
-from dataclasses import dataclass
-from functools import cached_property
+from collections.abc import Iterator
 from typing import NamedTuple
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from halfstar.llm.arrays import offsets_of
+from halfstar.llm.arrays import GOLDEN, mix, ranges
 from halfstar.llm.words import Words
+from halfstar.operators.frames import store, union_all
+from halfstar.operators.lookup import Dimension, lookup
 
 # The hash of the token that closes every text. It is also the context of a text's first word.
 END = 0
@@ -33,122 +38,74 @@ def tokens_of(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return np.insert(hashes, words.offsets[1:], END), words.counts + 1
 
 
-@dataclass(frozen=True)
-class Level:
-    """The frequent sequences of one length: their sorted ``keys`` and training ``counts``."""
-
-    keys: np.ndarray
-    counts: np.ndarray
+def sequence_keys(contexts: np.ndarray, suffixes: np.ndarray) -> np.ndarray:
+    """The hashes of sequences of two words or more."""
+    return mix(mix(contexts.view(np.uint64) + GOLDEN) + suffixes.view(np.uint64)).view(np.int64)
 
-    def numbers(self, keys: np.ndarray) -> np.ndarray:
-        """The place of each key, or -1."""
-        return self._index.get_indexer(keys)
 
-    @cached_property
-    def _index(self) -> pd.Index:
-        return pd.Index(self.keys)
+class Sequences(NamedTuple):
+    """The sequence of one length that ends at each token, and whether it ``fits`` into the text."""
 
+    keys: np.ndarray
+    contexts: np.ndarray
+    suffixes: np.ndarray
+    fits: np.ndarray
 
-class Extensions(NamedTuple):
-    """The ``places`` of tokens that follow a frequent sequence, its number, and the key of both.
 
-    The key is -1 for a token that is not frequent itself.
-    """
+def sequences_of(tokens: np.ndarray, lengths: np.ndarray, max_depth: int) -> Iterator[Sequences]:
+    """Every token with a context of one word, of two and so on."""
+    places, keys = ranges(0, lengths), tokens
+    for depth in range(max_depth):
+        contexts, suffixes = np.where(places == 0, END, np.roll(keys, 1)), keys
+        keys = sequence_keys(contexts, suffixes)
+        yield Sequences(keys, contexts, suffixes, places >= depth)
 
-    places: np.ndarray
-    contexts: np.ndarray
-    keys: np.ndarray
 
+def grow_tree(counts: DataFrame, denominator: int, min_gain: float) -> DataFrame:
+    """``key``, ``n``, and log10 of a state's ``backoff`` and of a listed continuation's ``lift``.
 
-def extensions(
-    levels: Sequence[Level], symbols: np.ndarray, lengths: np.ndarray
-) -> Iterator[Extensions]:
-    """The contexts of one word, of two and so on, for texts given as numbers in ``levels[0]``.
+    ``counts`` has the ``key``, ``n``, ``context`` and ``suffix`` of all frequent sequences; single
+    words have null for the last two. Either factor is null for a sequence without that role.
 
-    A sequence can only be frequent if it is so without its first word, and gets no key otherwise.
+    A context passes if its count times its Kullback-Leibler divergence, which is what it adds to
+    the log-likelihood of the training text, exceeds ``min_gain`` per listed continuation.
     """
-    firsts, endings = offsets_of(lengths)[:-1], symbols
-    for depth in range(len(levels)):
-        before = np.roll(endings, 1)
-        before[firsts] = -1 if depth else levels[0].numbers(np.array([END]))
-        places = np.flatnonzero(before >= 0)
-        contexts = before[places]
-        keys = np.where(endings[places] >= 0, contexts * len(levels[0].keys) + symbols[places], -1)
-        yield Extensions(places, contexts, keys)
-        if depth + 1 < len(levels):
-            endings = np.full(len(symbols), -1)
-            endings[places] = levels[depth + 1].numbers(keys)
-
-
-class Layer(NamedTuple):
-    """The contexts of one length: which are states, and log10 of the factor for unlisted words.
-
-    ``listed`` has the log10 probability of each sequence of the next level, given its context.
-    """
-
-    is_state: np.ndarray
-    backoff: np.ndarray
-    listed: np.ndarray
-
-
-@dataclass(frozen=True)
-class SuffixTree:
-    """Frequent sequences by length, and a layer of contexts for each length but the last."""
-
-    levels: Sequence[Level]
-    layers: Sequence[Layer]
-
-    @classmethod
-    def grow(cls, levels: Sequence[Level], root: np.ndarray, min_gain: float) -> "SuffixTree":
-        """Smooth and test all contexts; ``root`` has the plain probability of each frequent word.
-
-        A context passes if its count times its Kullback-Leibler divergence, which is what it adds
-        to the log-likelihood of the training text, exceeds ``min_gain`` per listed continuation.
-        """
-        n_symbols, layers = len(root), []
-        probabilities, suffixes = root, [np.zeros(n_symbols, np.int64)]
-        for contexts, sequences in zip(levels, levels[1:], strict=False):
-            context, symbol = np.divmod(sequences.keys, n_symbols)
-            suffix = (
-                contexts.numbers(suffixes[-1][context] * n_symbols + symbol) if layers else symbol
-            )
-            inherited = probabilities[suffix]
-            probabilities = (sequences.counts - DISCOUNT) / contexts.counts[context]
-            terms = (
-                None,
-                probabilities,
-                inherited,
-                probabilities * np.log(probabilities / inherited),
-            )
-            n_listed, mass, inherited_mass, divergence = (
-                np.bincount(context, values, len(contexts.keys)) for values in terms
-            )
-            backoff = (1 - mass) / (1 - inherited_mass)
-            gain = contexts.counts * (divergence + (1 - mass) * np.log(backoff))
-            layers.append(
-                Layer(gain > min_gain * n_listed, np.log10(backoff), np.log10(probabilities))
-            )
-            suffixes.append(suffix)
-        for depth in range(len(layers) - 1, 0, -1):
-            layers[depth - 1].is_state[suffixes[depth][layers[depth].is_state]] = True
-        layers = [layer for layer in layers if layer.is_state.any()]
-        return cls(levels[: len(layers) + 1], layers)
-
-    def refine(
-        self, symbols: np.ndarray, lengths: np.ndarray, at_root: np.ndarray
-    ) -> tuple[np.ndarray, np.ndarray]:
-        """Turn each token's log10 probability at the root into that in its longest state.
-
-        Also gives the length of that state.
-        """
-        scores, depths = at_root.copy(), np.zeros(len(symbols), np.int64)
-        found = extensions(self.levels[:-1], symbols, lengths)
-        for layer, level, (places, contexts, keys) in zip(
-            self.layers, self.levels[1:], found, strict=True
-        ):
-            active = layer.is_state[contexts]
-            places, listed = places[active], level.numbers(keys[active])
-            unlisted = scores[places] + layer.backoff[contexts[active]]
-            scores[places] = np.where(listed >= 0, layer.listed[listed], unlisted)
-            depths[places] += 1
-        return scores, depths
+    listed = _continuations(counts, denominator)
+    ratio, left = F.col("probability") / F.col("inherited"), 1 - F.sum("probability")
+    backoff = left / (1 - F.sum("inherited"))
+    divergence = F.sum(F.col("probability") * F.log(ratio)) + left * F.log(backoff)
+    contexts = listed.groupBy("context", "parent", "n_context").agg(
+        F.log10(backoff).alias("backoff"),
+        (F.col("n_context") * divergence > min_gain * F.count("*")).alias("passed"),
+    )
+    states = _states(store(contexts))
+    lifts = lookup(listed, states.select("backoff"), how="inner")
+    roles = [
+        states.frame.selectExpr("context AS key", "n_context AS n", "backoff"),
+        lifts.select("key", "n", (F.log10(ratio) - F.col("backoff")).alias("lift")),
+    ]
+    factors = (F.max(name).alias(name) for name in ("backoff", "lift"))
+    return union_all(roles).groupBy("key", "n").agg(*factors)
+
+
+def _continuations(counts: DataFrame, denominator: int) -> DataFrame:
+    """Add the last word's ``probability``, and that ``inherited`` from the context's ``parent``."""
+    contexts = counts.selectExpr("key AS context", "n AS n_context", "suffix AS parent")
+    listed = lookup(counts.where("context IS NOT NULL"), Dimension.measure(contexts, "context"))
+    listed = store(listed.withColumn("probability", (F.col("n") - DISCOUNT) / F.col("n_context")))
+    root = counts.where("context IS NULL").withColumn("probability", (F.col("n") + 1) / denominator)
+    suffixes = union_all([root, listed]).selectExpr("key AS suffix", "probability AS inherited")
+    return store(lookup(listed, Dimension.measure(suffixes, "suffix")))
+
+
+def _states(contexts: DataFrame) -> Dimension:
+    """The contexts that passed, and all their suffixes."""
+    failed = contexts.where("NOT passed")
+    found = [contexts.where("passed")]
+    while (parents := Dimension.store(_parents(found[-1]), "context")).size:
+        found.append(lookup(failed, parents, how="left_semi"))
+    return Dimension.store(union_all(found).dropDuplicates(["context"]), "context")
+
+
+def _parents(contexts: DataFrame) -> DataFrame:
+    return contexts.selectExpr("parent AS context").dropna().distinct()

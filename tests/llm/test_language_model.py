@@ -7,9 +7,9 @@ from collections import Counter
 import numpy as np
 import pytest
 
-from halfstar.llm import queries
+from halfstar.llm import key_filter, language_model, queries
 from halfstar.llm.language_model import TreeSettings, fit_language_model, score_texts
-from halfstar.llm.suffix_tree import DISCOUNT
+from halfstar.llm.suffix_tree import DISCOUNT, sequences_of
 from tests.llm.corpus import documents, odd_documents, table, with_clashes, words_of
 from tests.support import assert_same_rows
 
@@ -111,11 +111,40 @@ def test_scores_equal_those_of_the_plain_tree(spark, model, no_broadcasts):
     assert_same_rows(score_texts(documents(spark, texts), model), expected)
 
 
+@pytest.mark.parametrize("head_entries, filter_words", [(0, 2**12), (20, 1)])
+def test_scores_are_the_same_with_a_small_head_or_a_full_filter(
+    spark, no_broadcasts, monkeypatch, head_entries, filter_words
+):
+    monkeypatch.setattr(language_model, "HEAD_ENTRIES", head_entries)
+    monkeypatch.setattr(key_filter, "FILTER_WORDS", filter_words)
+    train, texts = phrased_texts(0, 400) + [""] * 20, [*phrased_texts(1, 80), "", None]
+    plain = PlainTree(train, TreeSettings())
+    scored = score_texts(documents(spark, texts), fit_language_model(documents(spark, train)))
+    assert_same_rows(scored, [plain.row(n, text) for n, text in enumerate(texts)])
+
+
+def test_a_phrase_seen_eight_times_is_learnt_among_nine_million_tokens(spark):
+    phrases = ["one two three four", "five six seven eight"]
+    train = ["x " * 100_000] * 90 + phrases * 7 + phrases[:1]
+    scored = score_texts(documents(spark, phrases), fit_language_model(documents(spark, train)))
+    eight_times, seven_times = scored.orderBy("doc_id").collect()
+    assert eight_times.mean_context >= 1 > seven_times.mean_context
+    assert eight_times.score == pytest.approx(math.log10((8 - DISCOUNT) ** 5 / 105 / 8**4))
+
+
 def test_every_next_word_distribution_sums_to_one(model):
-    frequent = (model.tree.levels[0].counts + 1) / model.denominator
+    entries = model.entries.frame.toArrow().to_pandas().set_index("key")
+    words, unknown = entries[entries.is_word & (entries.n >= TreeSettings().min_count)], -1
+    frequent = (words.n + 1) / model.denominator
     at_root, symbols = np.log10([*frequent, 1 - frequent.sum()]), np.arange(-1, len(frequent))
     grid = np.stack(np.meshgrid(*[symbols] * 4, indexing="ij"), axis=-1).ravel()
-    scores, depths = model.tree.refine(grid, np.full(len(grid) // 4, 4), at_root[grid])
+    scores, depths = at_root[grid], np.zeros(len(grid), int)
+    tokens = np.append(words.index, unknown)[grid]
+    for found in sequences_of(tokens, np.full(len(grid) // 4, 4), model.max_depth):
+        backoff = entries.backoff.reindex(found.contexts).to_numpy()
+        lift = entries.lift.reindex(found.keys).to_numpy()
+        scores += found.fits * np.nansum([backoff, lift], axis=0)
+        depths += found.fits & ~np.isnan(backoff)
     assert depths.max() == 3
     assert np.allclose((10 ** scores[3::4]).reshape(-1, len(symbols)).sum(axis=1), 1)
 
