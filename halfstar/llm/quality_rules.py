@@ -28,13 +28,14 @@ MAX_REPEAT_PERCENT = 30
 class Signal:
     """A ratio of two counts that is suspect when high, or also when low if ``two_sided``.
 
-    The bulk of a group counts as at least ``min_width`` wide, as many ratios are mostly zero.
+    The tails of a group may be junk, so they can widen its bulk to ``max_tail_width`` at most. That
+    is also the width of a ratio that shows no spread at all.
     """
 
     name: str
     numerator: str
     denominator: str
-    min_width: float
+    max_tail_width: float
     two_sided: bool = False
 
     def value(self) -> Column:
@@ -57,12 +58,17 @@ class Fences:
     The bulk runs from the quantile ``tail`` to ``1 - tail``, and the fences stand ``reach`` widths
     beyond it. A group of under ``min_documents`` takes the sketch of its language, and failing that
     of the corpus.
+
+    Quartiles understate the spread of a skewed ratio, so the width is stretched to that between the
+    quantiles ``far_tail`` and ``1 - far_tail``. For a ratio that is mostly zero, it is stretched to
+    the median of the other values.
     """
 
     signals: Sequence[Signal] = SIGNALS
     tail: float = 0.25
     reach: float = 3.0
     min_documents: int = 100
+    far_tail: float = 0.05
 
 
 def assess_quality(documents: DataFrame, fences: Fences = Fences()) -> DataFrame:
@@ -119,10 +125,8 @@ def adaptive_thresholds(sketches: DataFrame, fences: Fences = Fences()) -> DataF
         sketches.drop(*GROUP[depth:]).withColumn("depth", F.lit(depth))
         for depth in range(len(GROUP) + 1)
     ]
-    merged = quantile_sketch.merge(union_all(levels), keys)
-    bulk = quantile_sketch.quantiles(merged, keys, lower=fences.tail, upper=1 - fences.tail)
-    least = F.create_map(*(F.lit(part) for s in fences.signals for part in (s.name, s.min_width)))
-    margin = fences.reach * F.greatest(F.col("upper") - F.col("lower"), least[F.col("signal")])
+    bulk = _bulk(quantile_sketch.merge(union_all(levels), keys), keys, fences)
+    margin = fences.reach * F.col("width")
     limits = F.struct(*named({"low": F.col("lower") - margin, "high": F.col("upper") + margin}))
     return (
         bulk.where((F.col("n") >= fences.min_documents) | (F.col("depth") == 0))
@@ -131,6 +135,26 @@ def adaptive_thresholds(sketches: DataFrame, fences: Fences = Fences()) -> DataF
     )
 
 
+def _bulk(sketches: DataFrame, keys: Sequence[str], fences: Fences) -> DataFrame:
+    """The keys, ``signal``, ``n``, and the bulk's ``lower`` and ``upper`` end and its ``width``."""
+    shares = {
+        "far_lower": fences.far_tail,
+        "lower": fences.tail,
+        "median": 0.5,
+        "upper": 1 - fences.tail,
+        "far_upper": 1 - fences.far_tail,
+    }
+    of_all = quantile_sketch.quantiles(sketches, keys, **shares)
+    of_positive = quantile_sketch.quantiles(quantile_sketch.above_zero(sketches), keys, usual=0.5)
+    found = union_all([of_all, of_positive.drop("n")]).groupBy(*keys, "signal")
+    found = found.agg(*(F.max(name).alias(name) for name in ("n", "usual", *shares)))
+    span = F.nullifzero(F.col("far_upper") - F.col("far_lower"))
+    tail_width = F.when(F.col("median") > 0, span).otherwise(F.col("usual"))
+    most = F.create_map(*(F.lit(x) for s in fences.signals for x in (s.name, s.max_tail_width)))
+    width = F.greatest(F.col("upper") - F.col("lower"), F.least(tail_width, most[F.col("signal")]))
+    return found.select(*keys, "signal", "n", "lower", "upper", width.alias("width"))
+
+
 def _assess(documents: DataFrame, fences: Fences) -> DataFrame:
     counts = F.inline(F.array(text_counts(text_or_empty())))
     repetitive = 100 * F.col("n_repeat_words") > MAX_REPEAT_PERCENT * F.col("n_words")

@@ -36,6 +36,11 @@ def merge(sketches: DataFrame, keys: Sequence[str]) -> DataFrame:
     return sum_by(sketches, [*keys, "signal", "bucket"], "n")
 
 
+def above_zero(sketches: DataFrame) -> DataFrame:
+    """The sketches of only those values that do not count as zero."""
+    return sketches.where(F.col("bucket") > _ZERO_BUCKET)
+
+
 def quantiles(sketches: DataFrame, keys: Sequence[str], **shares: float) -> DataFrame:
     """The keys, ``signal``, its number of values ``n`` and a column for each named quantile."""
     whole = Window.partitionBy(*keys, "signal")

@@ -60,6 +60,21 @@ def test_what_is_usual_in_one_source_is_an_outlier_in_another(spark, no_broadcas
     assert dropped == dict.fromkeys([500, 2000, 2001, 3000], ["symbols"]) | {3001: ["capitals"]}
 
 
+def test_the_fence_of_a_mostly_zero_signal_follows_the_source(spark):
+    def twenty_lines(seed, n_duplicates):
+        own = [prose(100 * seed + line, 10) for line in range(20 - n_duplicates - 1)]
+        return "\n".join(line + "\nmenu" * (at <= n_duplicates) for at, line in enumerate(own))
+
+    rows = []
+    for first, source, usual in [(0, "books", 1), (1000, "forum", 3)]:
+        duplicates = [6, *[usual] * 10, *[0] * 110]
+        texts = [(n, twenty_lines(n, count)) for n, count in enumerate(duplicates, first)]
+        rows += document_rows(texts, source)
+    rows += document_rows([(2000, twenty_lines(2000, 2))] * 100, "copies")
+    dropped = assess_quality(table(spark, "documents", rows)).where("NOT kept")
+    assert_same_rows(dropped.select("doc_id", "outliers"), [(0, ["duplicate_lines"])])
+
+
 def test_beyond_the_base_rules_good_documents_stay_and_bad_ones_go(spark, large_data):
     assessed = queries.quality_verdicts(spark, large_data).where("NOT base_failed")
     kept = dict(assessed.select("doc_id", "kept").collect())
