@@ -161,6 +161,11 @@ def test_the_fit_is_the_same_with_salted_joins_and_other_partitions(spark, camps
     assert_same_rows(other.predict(pairs), camp_model.predict(pairs), tolerance=1e-9)
 
 
+def test_the_default_fit_runs_ten_iterations(camps):
+    default, ten = fit_factors(camps), fit_factors(camps, FactorSettings(iterations=10))
+    assert_same_rows(default.predict(camps), ten.predict(camps), tolerance=1e-9)
+
+
 def test_genre_taste_adds_each_users_shrunk_residual_per_tag(spark, odd_data):
     train = read_train(spark, odd_data)
     latent = fit_factors(train, FactorSettings(n_factors=2, iterations=2))
