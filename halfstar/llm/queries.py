@@ -7,7 +7,7 @@ does so in DuckDB's dialect and without regard to scale. The tests compare the t
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from halfstar.llm import bpe
+from halfstar.llm import bpe, byte_bpe
 from halfstar.llm.attention import AttentionModel
 from halfstar.llm.columns import in_fold
 from halfstar.llm.jaccard_join import jaccard_join
@@ -25,6 +25,7 @@ from halfstar.sources.tables import literal_table
 
 CLOSE_COPIES = Similarity(width=4, percent=85)
 TOKENIZER_FILE = "word_bpe_49k.json"
+RANK_FILE = "byte_bpe_50k.tiktoken"
 URL_RULES = (
     (BLOCK, "net", "/"),
     (ALLOW, "example.net", "/en/"),
@@ -89,6 +90,17 @@ def bpe_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def byte_bpe_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's number of byte-level tokens, and digests of its ids and of their bytes."""
+    documents = read_corpus_table(spark, data_dir, "documents")
+    return byte_bpe.round_trip(documents, byte_bpe.read_ranks(RANK_FILE)).select(
+        "doc_id",
+        "n_tokens",
+        F.sha2("packed_ids", 256).alias("ids_sha256"),
+        F.sha2("bytes", 256).alias("decoded_sha256"),
+    )
+
+
 def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each page is allowed or blocked, and by which rule; pages without one are allowed."""
     rules = literal_table(spark, URL_RULES, RULE_SCHEMA)
