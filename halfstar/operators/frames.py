@@ -1,15 +1,23 @@
 """Materialising, summing and stacking DataFrames."""
 
-from collections.abc import Iterable, Mapping
+from collections.abc import Callable, Iterable, Iterator, Mapping
+from contextlib import contextmanager
+from contextvars import ContextVar
 from functools import reduce
 from typing import Any
+from weakref import WeakKeyDictionary
 
-from pyspark.sql import Column, DataFrame, Observation
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from halfstar.session import ensure_checkpoint_folder, new_work_folder, shuffle_partitions
 from halfstar.sources.files import FileSystem
 
+_SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
+_own_folders: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
+_temporary: ContextVar[list[DataFrame]] = ContextVar("temporary")
+
 
 def pin(frame: DataFrame) -> DataFrame:
     """Compute a table once and keep it on shared storage, where it survives lost executors."""
@@ -20,12 +28,45 @@ def pin(frame: DataFrame) -> DataFrame:
 def store(frame: DataFrame) -> DataFrame:
     """Like :func:`pin` but as Parquet, which pays off for tables as long as the ratings.
 
-    The folder that this makes is removed when the application ends.
+    The folder that this makes is removed when the table is released or the application ends.
     """
     folder = new_work_folder(frame.sparkSession, "table")
     frame.write.parquet(folder)
     FileSystem(frame.sparkSession, folder).release_at_exit(folder)
-    return frame.sparkSession.read.schema(frame.schema).parquet(folder)
+    stored = frame.sparkSession.read.schema(frame.schema).parquet(folder)
+    _own_folders[stored] = folder
+    _temporary.get([]).append(stored)
+    return stored
+
+
+def release(frame: DataFrame) -> None:
+    """Remove a table that :func:`store` has returned. Any other table is left alone."""
+    if folder := _own_folders.pop(frame, None):
+        FileSystem(frame.sparkSession, folder).release(folder)
+
+
+@contextmanager
+def temporary_tables(spark: SparkSession) -> Iterator[Callable[[DataFrame], DataFrame]]:
+    """Release the tables that a block stores at its end, and its shuffle files job by job.
+
+    The block gets a function ``keep`` for the stored tables that must outlive it.
+    """
+
+    def keep(stored: DataFrame) -> DataFrame:
+        own.remove(stored)
+        outer.append(stored)
+        return stored
+
+    own, outer, cleanup = [], _temporary.get([]), spark.conf.get(_SHUFFLE_CLEANUP)
+    token = _temporary.set(own)
+    spark.conf.set(_SHUFFLE_CLEANUP, "true")
+    try:
+        yield keep
+    finally:
+        spark.conf.set(_SHUFFLE_CLEANUP, cleanup)
+        _temporary.reset(token)
+        for stored in own:
+            release(stored)
 
 
 def pin_observed(frame: DataFrame, **aggregates: Column) -> tuple[DataFrame, dict[str, Any]]:

@@ -29,6 +29,11 @@ class FileSystem:
         """Have a folder that this application has just made removed when the application ends."""
         self._system.deleteOnExit(self._path(own_folder))
 
+    def release(self, own_folder: str) -> None:
+        """Remove now a folder that was to be released at exit; any other is left alone."""
+        if self._system.cancelDeleteOnExit(self._path(own_folder)):
+            self._system.delete(self._path(own_folder), True)
+
     def read_text(self, path: str) -> str:
         """The content of a small UTF-8 file."""
         stream = self._system.open(self._path(path))
