@@ -228,7 +228,7 @@ def _measures(frame: DataFrame, keys: Sequence[str]) -> dict[str, Column]:
 
 
 def _total_bytes(frame: DataFrame) -> Column:
-    """The uncompressed size of a table whose arrays, if any, hold values of a fixed width."""
+    """The uncompressed size of a table whose arrays hold strings or values of a fixed width."""
     width = F.lit(_WORD_BYTES * (len(frame.columns) + 1))
     for column in frame.schema:
         if isinstance(column.dataType, StringType | BinaryType):
@@ -236,6 +236,8 @@ def _total_bytes(frame: DataFrame) -> Column:
         elif isinstance(column.dataType, ArrayType):
             element = column.dataType.elementType
             words = len(element) + 2 if isinstance(element, StructType) else 1
+            if isinstance(element, StringType):
+                words, width = 2, width + F.octet_length(F.concat_ws("", column.name))
             width += (F.zeroifnull(F.array_size(column.name)) * words + 2) * _WORD_BYTES
         elif not isinstance(column.dataType, AtomicType):
             raise TypeError(f"Cannot measure column {column.simpleString()}")
