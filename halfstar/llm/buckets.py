@@ -1,29 +1,160 @@
 """Grouping of very many tiny records, such as one per shingle, without a Spark row for each.
 
-Records travel through an ordinary ``groupBy`` as one binary value per bucket and map-side block,
-and a whole bucket is then reduced by NumPy. The number of buckets follows the number of records, so
-a bucket's size does not grow with the data as long as the caller spreads or pre-aggregates hot
-keys.
+Records travel through an ordinary shuffle as one binary packet per bucket and map-side block, and a
+whole bucket is then reduced by NumPy. The number of buckets follows the number of records, so a
+bucket's size does not grow with the data as long as the caller spreads or pre-aggregates hot keys.
+
+With very many buckets, packets would shrink to single records. Then they are made per shuffle
+partition instead, and split into buckets after the shuffle by a local sort, which may spill.
 """
 
 import math
-from collections.abc import Callable, Iterable, Iterator, Mapping
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
+from dataclasses import dataclass, replace
+from itertools import groupby
+from operator import itemgetter
+from typing import Self
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
-from halfstar.llm.arrays import runs
+from halfstar.llm.arrays import pooled, runs
 from halfstar.session import shuffle_partitions
 
 RECORDS_PER_BLOCK = 2**19
 RECORDS_PER_BUCKET = 2**19
+# Up to so many buckets each get packets of their own, however few the shuffle partitions.
+DIRECT_BUCKETS = 2**10
+
+PACKET_SCHEMA = "lane BIGINT, kind INT, records BINARY, buckets BINARY"
 
 # Buckets are hashed to partitions, which is even only if each gets several.
 _BUCKETS_PER_PARTITION = 4
+_SHORT_BYTES = 3
 
 Emitter = Callable[[Iterable[pa.RecordBatch]], Iterable[tuple[np.ndarray, np.ndarray]]]
-Reducer = Callable[[np.ndarray], Mapping[str, np.ndarray]]
+Reducer = Callable[[Iterator[list[np.ndarray]]], Iterable[pa.RecordBatch]]
+
+
+@dataclass(frozen=True)
+class Fields:
+    """Records as a structured array. Like bytes are packed together, which compresses far better."""
+
+    layout: np.dtype
+
+    def pack(self, rows: np.ndarray) -> bytes:
+        """A packet from the bytes of each record."""
+        return rows.T.tobytes()
+
+    def unpack(self, packet: bytes) -> np.ndarray:
+        """The bytes of each record of a packet."""
+        return np.frombuffer(packet, np.uint8).reshape(self.layout.itemsize, -1).T
+
+
+class Numbers(Fields):
+    """Records as rows of ``width`` integers. Small ones, and small steps of the first, pack short.
+
+    A number gives seven bits to each of up to three bytes, whose top bit tells whether it goes on.
+    """
+
+    def __init__(self, width: int):
+        super().__init__(np.dtype((np.int64, (width,))))
+
+    def pack(self, rows: np.ndarray) -> bytes:
+        columns = rows.view(np.uint64).T.copy()
+        columns[0, 1:] = np.diff(columns[0])
+        values, planes = columns.ravel(), [len(rows).to_bytes(4)]
+        for _ in range(_SHORT_BYTES):
+            goes_on = values >= 0x80
+            planes.append(values.astype(np.uint8) | goes_on.view(np.uint8) << 7)
+            values = values.take(np.flatnonzero(goes_on)) >> 7
+        return b"".join([*planes, values.view(np.uint8).reshape(-1, 8).T.tobytes()])
+
+    def unpack(self, packet: bytes) -> np.ndarray:
+        columns = np.zeros((*self.layout.shape, int.from_bytes(packet[:4])), np.uint64)
+        data, size, planes = np.frombuffer(packet, np.uint8, offset=4), columns.size, []
+        for _ in range(_SHORT_BYTES):
+            going_on = np.flatnonzero(data[:size] >= 0x80)
+            planes.append((data[:size] & 0x7F, going_on))
+            data, size = data[size:], len(going_on)
+        values = data.reshape(8, -1).T.copy().view(np.uint64).ravel()
+        for plane, going_on in reversed(planes):
+            values, higher = plane.astype(np.uint64), values << 7
+            values[going_on] |= higher
+        columns = values.reshape(columns.shape)
+        columns[0] = columns[0].cumsum()
+        return columns.T.copy().view(np.uint8)
+
+
+@dataclass(frozen=True)
+class Buckets:
+    """``count`` buckets for records of some ``kinds``, whose packets take ``lanes`` shuffle keys."""
+
+    count: int
+    lanes: int
+    kinds: Sequence[Fields]
+
+    @classmethod
+    def of(cls, spark: SparkSession, count: int, *kinds: Fields) -> Self:
+        """Choose the lanes for a session."""
+        return cls(count, min(count, max(DIRECT_BUCKETS, shuffle_partitions(spark))), kinds)
+
+    def scatter(self, keys: np.ndarray, records: np.ndarray, kind: int = 0) -> pa.RecordBatch:
+        """Packets of ``PACKET_SCHEMA`` that take each record to the bucket ``key % count``."""
+        size = self.kinds[kind].layout.itemsize
+        rows = np.ascontiguousarray(records).view(np.uint8).reshape(-1, size)
+        buckets = (keys % self.count).astype(np.uint32)
+        lanes = (buckets % self.lanes).astype(np.min_scalar_type(self.lanes))
+        order = np.argsort(lanes, kind="stable")
+        rows, (starts, sizes) = rows.take(order, axis=0), runs(lanes[order])
+        parts = list(map(slice, starts, starts + sizes))
+        is_shared = self.lanes < self.count
+        numbers = [buckets[order[part]].tobytes() if is_shared else None for part in parts]
+        return pa.record_batch(
+            {
+                "lane": lanes[order[starts]].astype(np.int64),
+                "kind": np.full(len(starts), kind, np.int32),
+                "records": pa.array([self.kinds[kind].pack(rows[p]) for p in parts], pa.binary()),
+                "buckets": pa.array(numbers, pa.binary()),
+            }
+        )
+
+    def reduce(self, packets: DataFrame, reducer: Reducer, schema: str) -> DataFrame:
+        """Give ``reducer`` the buckets of each partition in turn, as their records of each kind."""
+
+        def contents(batches: Iterator[pa.RecordBatch]) -> Iterator[list[np.ndarray]]:
+            for _, own in groupby(_rows(batches), itemgetter("lane")):
+                parts = [[np.zeros((0, kind.layout.itemsize), np.uint8)] for kind in self.kinds]
+                for packet in own:
+                    parts[packet["kind"]].append(self._unpack(packet))
+                yield [
+                    np.frombuffer(np.ascontiguousarray(np.concatenate(rows)), kind.layout)
+                    for rows, kind in zip(parts, self.kinds, strict=True)
+                ]
+
+        dealt = packets.repartition("lane")
+        if self.lanes < self.count:
+            lane = packets["lane"].cast("int")
+            dealt = packets.repartitionById(shuffle_partitions(packets.sparkSession), lane)
+            dealt = dealt.sortWithinPartitions("lane", "kind").mapInArrow(self._split, PACKET_SCHEMA)
+        ordered = dealt.sortWithinPartitions("lane")
+        return ordered.mapInArrow(lambda batches: iter(reducer(contents(batches))), schema)
+
+    def _split(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Turn the packets of lanes into packets of single buckets."""
+
+        def numbered(packet: dict) -> np.ndarray:
+            buckets = np.frombuffer(packet["buckets"], np.uint8).reshape(-1, 4)
+            return np.hstack([buckets, self._unpack(packet)])
+
+        direct = replace(self, lanes=self.count)
+        for (_, kind), own in groupby(_rows(batches), itemgetter("lane", "kind")):
+            for rows in pooled(map(numbered, own), RECORDS_PER_BLOCK):
+                yield direct.scatter(rows[:, :4].copy().view(np.uint32).ravel(), rows[:, 4:], kind)
+
+    def _unpack(self, packet: dict) -> np.ndarray:
+        return self.kinds[packet["kind"]].unpack(packet["records"])
 
 
 def bucket_count(spark: SparkSession, n_records: float) -> int:
@@ -41,31 +172,25 @@ def records_of(layout: np.dtype, **fields: np.ndarray) -> np.ndarray:
 
 
 def reduce_buckets(
-    source: DataFrame, emit: Emitter, layout: np.dtype, reduce: Reducer, schema: str
+    source: DataFrame,
+    buckets: Buckets,
+    emit: Emitter,
+    reduce: Callable[[np.ndarray], Mapping[str, np.ndarray]],
+    schema: str,
 ) -> DataFrame:
-    """Apply ``reduce`` to the records of each bucket, giving columns of ``schema``.
+    """Apply ``reduce`` to each bucket's records of a single kind, giving columns of ``schema``.
 
-    ``emit`` turns the batches of a partition into blocks of (bucket numbers, records of
-    ``layout``).
+    ``emit`` turns the batches of a partition into blocks of keys and records.
     """
 
     def scatter(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for buckets, records in emit(batches):
-            order = np.argsort(buckets.astype(np.min_scalar_type(buckets.max())), kind="stable")
-            rows = records.view(np.uint8).reshape(-1, layout.itemsize).take(order, axis=0)
-            starts, _ = runs(buckets[order])
-            # Like bytes of all records lie together, which the shuffle compresses far better.
-            packed = [part.T.tobytes() for part in np.split(rows, starts[1:])]
-            numbers = buckets[order[starts]].astype(np.int64)
-            yield pa.record_batch({"bucket": numbers, "records": pa.array(packed, pa.binary())})
-
-    def gather(bucket: pa.Table) -> pa.Table:
-        planes = [
-            np.frombuffer(packed, np.uint8).reshape(layout.itemsize, -1)
-            for packed in bucket["records"].to_pylist()
-        ]
-        records = np.ascontiguousarray(np.hstack(planes).T).view(layout).ravel()
-        return pa.table(dict(reduce(records)))
-
-    packed_rows = source.mapInArrow(scatter, "bucket BIGINT, records BINARY")
-    return packed_rows.groupBy("bucket").applyInArrow(gather, schema)
+        return (buckets.scatter(keys, records) for keys, records in emit(batches))
+
+    def each(contents: Iterator[list[np.ndarray]]) -> Iterator[pa.RecordBatch]:
+        return (pa.record_batch(dict(reduce(records))) for [records] in contents)
+
+    return buckets.reduce(source.mapInArrow(scatter, PACKET_SCHEMA), each, schema)
+
+
+def _rows(batches: Iterable[pa.RecordBatch]) -> Iterator[dict]:
+    return (packet for batch in batches for packet in batch.to_pylist())

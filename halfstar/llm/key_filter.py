@@ -3,6 +3,8 @@
 It only spares work. The more keys it holds, the more others it lets through, but it misses none.
 """
 
+import math
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from typing import Self
 
@@ -10,11 +12,13 @@ import numpy as np
 import pyarrow as pa
 from pyspark import Broadcast
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
+
+from halfstar.llm.arrays import pooled
+from halfstar.llm.buckets import PACKET_SCHEMA, RECORDS_PER_BLOCK, Buckets, Numbers, bucket_count
 
 FILTER_WORDS = 2**21
 
-_WORDS_PER_STRIPE = 2**11
+_BIT_CHOICES = 2**12
 
 
 @dataclass(frozen=True)
@@ -25,28 +29,35 @@ class KeyFilter:
 
     @classmethod
     def of(cls, table: DataFrame) -> Self:
-        """Mark every ``key`` of the table."""
-        words = np.zeros(FILTER_WORDS, np.int64)
-        marks = table.selectExpr(
-            f"shiftright(key, 12) & {len(words) - 1} AS id",
-            "shiftleft(1L, int(key & 63)) | shiftleft(1L, int(shiftright(key, 6) & 63)) AS bits",
-        )
-        marked = marks.groupBy("id").agg(F.bit_or("bits").alias("bits"))
-        stripes = marked.withColumn("start", F.col("id") - F.col("id") % _WORDS_PER_STRIPE)
-        stripes = stripes.groupBy("start").applyInArrow(_pack, "start BIGINT, words BINARY")
-        for stripe in stripes.toArrow().to_pylist():
-            part = words[stripe["start"] :][:_WORDS_PER_STRIPE]
-            part[:] = np.frombuffer(stripe["words"], np.int64, len(part))
-        return cls(table.sparkSession.sparkContext.broadcast(words))
+        """Mark every ``key`` of a stored table, or everything if it has more keys than bits."""
+        spark, n_words, n_keys = table.sparkSession, FILTER_WORDS, table.count()
+        if not 0 < n_keys <= 64 * n_words:
+            return cls(spark.sparkContext.broadcast(np.full(1, -1 if n_keys else 0)))
+        buckets = Buckets.of(spark, bucket_count(spark, n_keys), Numbers(1))
+        stripe = math.ceil(n_words / buckets.count)
+
+        def scatter(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for keys in pooled((batch["key"].to_numpy() for batch in batches), RECORDS_PER_BLOCK):
+                marks = np.sort(keys % (n_words * _BIT_CHOICES))
+                yield buckets.scatter(marks // _BIT_CHOICES // stripe, marks)
+
+        def mark(contents: Iterator[list[np.ndarray]]) -> Iterator[pa.RecordBatch]:
+            for [marks] in contents:
+                (number, place), part = np.divmod(marks // _BIT_CHOICES, stripe), np.zeros(stripe, int)
+                np.bitwise_or.at(part, place.ravel(), _bits(marks.ravel()))
+                yield pa.record_batch({"number": number[0], "words": [part.tobytes()]})
+
+        packets = table.select("key").mapInArrow(scatter, PACKET_SCHEMA)
+        words = np.zeros((buckets.count, stripe), np.int64)
+        for row in buckets.reduce(packets, mark, "number BIGINT, words BINARY").toArrow().to_pylist():
+            words[row["number"]] = np.frombuffer(row["words"], np.int64)
+        return cls(spark.sparkContext.broadcast(words.ravel()[:n_words]))
 
     def may_hold(self, keys: np.ndarray) -> np.ndarray:
         """True for all keys of the table, and for some others."""
-        words = self.words.value
-        found = words[(keys >> 12) & (len(words) - 1)]
-        return ((found >> (keys & 63)) & (found >> ((keys >> 6) & 63)) & 1).astype(bool)
+        words, bits = self.words.value, _bits(keys)
+        return words[(keys >> 12) & (len(words) - 1)] & bits == bits
 
 
-def _pack(marked: pa.Table) -> pa.Table:
-    words = np.zeros(_WORDS_PER_STRIPE, np.int64)
-    words[marked["id"].to_numpy() % _WORDS_PER_STRIPE] = marked["bits"].to_numpy()
-    return pa.table({"start": marked["start"][:1], "words": [words.tobytes()]})
+def _bits(keys: np.ndarray) -> np.ndarray:
+    return 1 << (keys & 63) | 1 << (keys >> 6 & 63)

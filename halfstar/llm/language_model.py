@@ -1,38 +1,53 @@
 """Scoring texts by a probabilistic suffix tree that is learnt from the corpus.
 
-All training tokens are counted, for words and then for ever longer sequences. The vocabulary and
-the tree above it both grow with the corpus, and stay one table.
+All training tokens are counted, as words and as sequences. The vocabulary and the tree above it
+both grow with the corpus, and stay one table.
 
-Only its most frequent entries travel with the tasks, which score those on the spot. All other words
-and sequences are joined to the table, unless a filter shows that they are not in it. Neither the
-size of that head nor that of the filter has any bearing on a score.
+Only its most frequent entries travel with the tasks, which score those on the spot. The rest is
+dealt into buckets, and a token that needs any of it sends its window to the one bucket that has all
+its entries. Filters spare the windows that would find nothing. Neither their size nor that of the
+head has any bearing on a score, and even without both a token costs at most one short record.
 """
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from halfstar.llm.arrays import offsets_of, owners_of, pooled, runs
-from halfstar.llm.buckets import bucket_count, records_of, reduce_buckets
+from halfstar.llm.arrays import mix, offsets_of, owners_of, pooled, ranges, runs
+from halfstar.llm.buckets import PACKET_SCHEMA, RECORDS_PER_BLOCK, Buckets, Numbers, bucket_count
 from halfstar.llm.key_filter import KeyFilter
-from halfstar.llm.suffix_tree import grow_tree, sequence_keys, sequences_of, tokens_of
+from halfstar.llm.sequence_counts import count_sequences, count_words
+from halfstar.llm.suffix_tree import grow_tree
+from halfstar.llm.windows import (
+    BLANK,
+    Chains,
+    among_most_frequent,
+    chain_keys,
+    coded_windows,
+    decoded_windows,
+    survey,
+    text_lengths,
+    token_blocks,
+)
 from halfstar.llm.words import text_slices
-from halfstar.operators.frames import named, store, store_observed, sum_by, union_all
-from halfstar.operators.lookup import Dimension, lookup
+from halfstar.operators.frames import named, store, store_observed, temporary_tables, union_all
 
 # The most entries of a model that every task receives.
 HEAD_ENTRIES = 2**19
 
-_TOKENS_PER_BLOCK = 2**21
-_SEQUENCES_PER_BLOCK = 2**20
-_TALLY = np.dtype([("context", "<i8"), ("suffix", "<i8"), ("n", "<u4")])
-_COUNT_SCHEMA = "key BIGINT, n BIGINT, context BIGINT, suffix BIGINT"
-_TERM_SCHEMA = "n_known BIGINT, word_score DOUBLE, tree_score DOUBLE, context_words BIGINT"
+# Logarithms are added as whole multiples of this, so that no sum depends on the order of its terms.
+_UNIT = 2.0**-36
+_TERMS = ["n_known", "word_score", "tree_score", "context_words"]
+_TOTALS = ["row_id", "doc_id", "has_id", "n_tokens", *_TERMS]
+_ENTRY, _WINDOW, _TOTAL = range(3)
+_BLOCK_BYTES = 3 * 2**20
+_NEIGHBOURING_ROWS = 64
 
 
 @dataclass(frozen=True)
@@ -51,10 +66,10 @@ class TreeSettings:
 class LanguageModel:
     """All words and the tree's sequences, and the sum and number of the words' counts.
 
-    ``entries`` has the columns of ``grow_tree``, and ``is_word``.
+    ``entries`` has one row per key, with the columns of ``grow_tree`` and ``is_word``.
     """
 
-    entries: Dimension
+    entries: DataFrame
     n_tokens: int
     n_distinct: int
     max_depth: int
@@ -70,147 +85,172 @@ def fit_language_model(
 ) -> LanguageModel:
     """Learn from every whole ``text``: its words, with A to Z lower-cased, and then an end token.
 
-    A null text is empty, and repeated rows count each time. Tokens and their sequences are told
-    apart by 64-bit hashes.
+    A null text is empty, a very long one counts to its end, and repeated rows count each time. An
+    empty table gives a model without entries. Other columns are not read. Tokens and their
+    sequences are told apart by 64-bit hashes.
     """
-    texts, total = documents.select("text"), F.zeroifnull(F.sum("n"))
-    words = store(sum_by(texts.mapInArrow(_count_tokens, "key BIGINT, n BIGINT"), ["key"], "n"))
-    n_tokens, n_distinct = words.agg(total, F.count("*")).first()
-    no_parts = dict.fromkeys(("context", "suffix"), F.lit(None).cast("long"))
-    levels = [words.where(F.col("n") >= settings.min_count).withColumns(no_parts)]
-    covered = n_tokens
-    while len(levels) <= settings.max_depth and covered:
-        shorter = KeyFilter.of(levels[-1])
-        counts = _count_sequences(texts, len(levels), shorter, covered, settings.min_count)
-        level, observed = store_observed(counts, covered=total)
-        levels.append(level)
-        covered = observed["covered"]
-    tree = grow_tree(union_all(levels), n_tokens + n_distinct + 1, settings.min_gain)
-    roles = [words.withColumn("is_word", F.lit(True)), tree.withColumn("is_word", F.lit(False))]
-    merged = (F.max(name).alias(name) for name in ("backoff", "lift", "is_word"))
-    entries = Dimension.store(union_all(roles).groupBy("key", "n").agg(*merged), "key")
+    texts, is_frequent = documents.select("text"), F.col("n") >= settings.min_count
+    with temporary_tables(documents.sparkSession) as keep:
+        sizes = {"n_tokens": F.zeroifnull(F.sum("n")), "n_distinct": F.count("*")}
+        words, found = store_observed(count_words(texts), **sizes)
+        n_tokens, n_distinct = (found[name] for name in sizes)
+        words = words.withColumn("suffixes", F.array().cast("array<bigint>"))
+        frequent = words.where(is_frequent)
+        ranked = _ranked(frequent.where(among_most_frequent(frequent, HEAD_ENTRIES))).index
+        sequences = count_sequences(
+            texts, n_tokens, frequent, ranked, settings.max_depth + 1, settings.min_count
+        )
+        tree = grow_tree(frequent, sequences, n_tokens + n_distinct + 1, settings.min_gain)
+        roles = union_all([frequent, tree]).groupBy("key", "n", "suffixes")
+        merged = roles.agg(*(F.max(name).alias(name) for name in ("backoff", "lift")))
+        entries = keep(store(union_all([merged, words.where(~is_frequent)])))
+    entries = entries.withColumn("is_word", F.size("suffixes") == 0)
     return LanguageModel(entries, n_tokens, n_distinct, settings.max_depth)
 
 
 def score_texts(documents: DataFrame, model: LanguageModel) -> DataFrame:
     """``doc_id``, ``n_tokens``, ``n_known``, ``base_score``, ``score`` and ``mean_context``.
 
-    ``score`` is the log10 probability of the whole text, and ``base_score`` that under the root
-    alone. ``mean_context`` is the mean length of the states used.
+    ``score`` is the log10 probability of the whole text, however long, and ``base_score`` that
+    under the root alone. ``mean_context`` is the mean length of the states used.
 
-    Every row gives one row, also a repeated one or one with a null id. A null or empty text is the
-    end token alone. A model of no texts gives every text the score 0. Other columns are not read.
+    Every row gives one row, also a repeated one or one with a null id, and an empty table none. A
+    null or empty text is the end token alone. A model of no texts gives every text the score 0.
+    Other columns are not read.
     """
-    entries, max_depth, terms = model.entries.frame, model.max_depth, _terms()
-    in_head = F.col("n") > _highest_tail_count(entries)
-    head = entries.where(in_head).select("key", *named(terms)).toArrow().to_pandas()
-    head = documents.sparkSession.sparkContext.broadcast(head.set_index("key"))
-    tail = KeyFilter.of(entries.where(~in_head))
-
-    def score_head(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        return (_partial_scores(rows, max_depth, head.value, tail) for rows in text_slices(batches))
-
-    texts = documents.select("doc_id", "text")
-    schema = f"doc_id {texts.dtypes[0][1]}, n_tokens BIGINT, {_TERM_SCHEMA}, rare ARRAY<BIGINT>"
-    partial = texts.mapInArrow(score_head, schema)
-    partial = store(partial.withColumn("row_id", F.monotonically_increasing_id()))
-    rare = partial.select("row_id", F.explode("rare").alias("key"))
-    rest = lookup(rare, model.entries.select(*named(terms)), how="inner")
-    totals = union_all([partial.drop("rare"), rest.drop("key")]).groupBy("row_id")
-    sums = (F.sum(name).alias(name) for name in ("n_tokens", *terms))
-    base_score = F.col("word_score") - F.col("n_tokens") * F.log10(F.lit(model.denominator))
-    return totals.agg(F.max("doc_id").alias("doc_id"), *sums).select(
-        "doc_id",
+    scorer = _Scorer.of(documents, model)
+    entries = model.entries.select(F.array_append("suffixes", F.col("key")).alias("keys"), *_terms())
+    # Sorting gives the rows of a retried task the same numbers.
+    texts = documents.select(F.col("doc_id").cast("long"), "text")
+    texts = texts.sortWithinPartitions("doc_id", "text")
+    texts = texts.withColumn("row_id", F.monotonically_increasing_id())
+    packets = [
+        texts.mapInArrow(scorer.ask, PACKET_SCHEMA),
+        entries.mapInArrow(scorer.deal_entries, PACKET_SCHEMA),
+    ]
+    answers = scorer.by_route.reduce(union_all(packets), scorer.answer, PACKET_SCHEMA)
+    totals = scorer.by_row.reduce(answers, _add_up, ", ".join(f"{n} BIGINT" for n in _TOTALS))
+    base_score = F.col("word_score") * _UNIT - F.col("n_tokens") * F.log10(F.lit(model.denominator))
+    return totals.select(
+        F.when(F.col("has_id") > 0, F.col("doc_id")).alias("doc_id"),
         "n_tokens",
         "n_known",
         base_score.alias("base_score"),
-        (base_score + F.col("tree_score")).alias("score"),
+        (base_score + F.col("tree_score") * _UNIT).alias("score"),
         (F.col("context_words") / F.col("n_tokens")).alias("mean_context"),
     )
 
 
-def _terms() -> dict[str, Column]:
+@dataclass(frozen=True)
+class _Scorer:
+    """The steps of scoring that run in tasks. The ``head`` has the terms of its keys."""
+
+    width: int
+    head: Broadcast
+    tail: KeyFilter
+    by_route: Buckets
+    by_row: Buckets
+
+    @classmethod
+    def of(cls, documents: DataFrame, model: LanguageModel) -> "_Scorer":
+        """Keys that are hot in the documents join the head, be they rare or unknown in training."""
+        spark, entries, width = documents.sparkSession, model.entries, model.max_depth + 1
+        with temporary_tables(spark):
+            n_tokens, hot = survey(documents, width)
+            in_head = among_most_frequent(entries, HEAD_ENTRIES)
+            head = _ranked(entries.where(in_head), *_terms())
+            if len(hot := hot.difference(head.index)):
+                keys = F.broadcast(spark.createDataFrame(pa.table({"key": hot})))
+                rare = _ranked(entries.join(keys, "key"), *_terms())
+                head = pd.concat([head, rare.reindex(hot, fill_value=0)])
+            tail = KeyFilter.of(entries.where(~in_head))
+        n_buckets, totals = bucket_count(spark, n_tokens + entries.count()), Numbers(len(_TOTALS))
+        kinds = Numbers(1 + len(_TERMS)), Numbers(1 + width), totals
+        buckets = Buckets.of(spark, n_buckets, *kinds), Buckets.of(spark, n_buckets, totals)
+        terms = np.vstack([head.to_numpy(np.int64), np.zeros(len(_TERMS), np.int64)]).copy("C")
+        return cls(width, spark.sparkContext.broadcast((head.index, terms)), tail, *buckets)
+
+    def ask(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Each text's totals from the head, and the windows that may have more in the tail."""
+        ranked, terms = self.head.value
+        for rows in text_slices(batches, _BLOCK_BYTES):
+            tokens = np.concatenate(list(token_blocks([rows])))
+            chains, lengths = Chains.of(tokens, self.width), text_lengths(tokens)
+            depth, places = chains.follow(ranked.get_indexer)
+            starts, row_ids = offsets_of(lengths)[:-1], rows["row_id"].to_numpy()
+            sums = sum(np.add.reduceat(terms.take(row, axis=0), starts) for row in places)
+            ids = rows["doc_id"].fill_null(0), rows["doc_id"].is_valid().cast(pa.int64())
+            totals = np.column_stack([row_ids, *ids, lengths, sums])
+            yield self.by_route.scatter(_homes(row_ids), totals, _TOTAL)
+
+            reach, _ = chains.follow(lambda keys: self.tail.may_hold(keys) - 1, depth)
+            asking = np.flatnonzero(reach > depth)
+            codes = coded_windows(tokens, places[0], asking, reach, self.width)
+            records = np.column_stack([np.repeat(row_ids, lengths)[asking], *codes])
+            yield self.by_route.scatter(chains.keys[depth[asking], asking], records, _WINDOW)
+
+    def deal_entries(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """The key and terms of each entry outside the head, on the route of its windows."""
+
+        def routed(entries: pa.RecordBatch) -> np.ndarray:
+            reach = entries["keys"].value_lengths().to_numpy()
+            keys = np.zeros((self.width, len(entries)), np.int64)
+            keys[ranges(0, reach), owners_of(reach)] = entries["keys"].flatten()
+            depth, _ = Chains(keys, reach).follow(self.head.value[0].get_indexer)
+            sent = np.flatnonzero(depth < reach)
+            terms = (entries[name].to_numpy()[sent] for name in _TERMS)
+            return np.column_stack([keys[depth[sent], sent], keys[reach[sent] - 1, sent], *terms])
+
+        for block in pooled(map(routed, batches), RECORDS_PER_BLOCK):
+            yield self.by_route.scatter(block[:, 0], block[:, 1:], _ENTRY)
+
+    def answer(self, contents: Iterator[list[np.ndarray]]) -> Iterator[pa.RecordBatch]:
+        """What the entries of some buckets add to each text, and the totals that pass through."""
+        for block in pooled((self._found(*kinds) for kinds in contents), RECORDS_PER_BLOCK):
+            sums = _sums_by_row(block)
+            yield self.by_row.scatter(_homes(sums[:, 0]), sums)
+
+    def _found(self, entries: np.ndarray, windows: np.ndarray, totals: np.ndarray) -> np.ndarray:
+        words = decoded_windows(windows[:, 1:], self.head.value[0])
+        length, window = np.nonzero(words != BLANK)
+        places = pd.Index(entries[:, 0].copy()).get_indexer(chain_keys(words)[length, window])
+        hits = entries.take(places[places >= 0], axis=0)
+        hits[:, 0] = windows[window[places >= 0], 0]
+        padding = [1] * (len(_TOTALS) - hits.shape[1])
+        return np.vstack([totals, np.insert(_sums_by_row(hits), padding, 0, axis=1)])
+
+
+def _terms() -> list[Column]:
     """What each occurrence of an entry adds to the totals of a text.
 
     A state is counted where it ends, as a token always follows. The one end token of a text stands
     for the context of its first word.
     """
-    return {
-        "n_known": F.col("is_word").cast("long"),
-        "word_score": F.when(F.col("is_word"), F.log10(F.col("n") + 1)).otherwise(0.0),
-        "tree_score": F.zeroifnull("backoff") + F.zeroifnull("lift"),
-        "context_words": F.col("backoff").isNotNull().cast("long"),
-    }
+    terms = [
+        F.col("is_word"),
+        F.rint(F.when(F.col("is_word"), F.log10(F.col("n") + 1)).otherwise(0.0) / _UNIT),
+        F.rint((F.zeroifnull("backoff") + F.zeroifnull("lift")) / _UNIT),
+        F.col("backoff").isNotNull(),
+    ]
+    return named({name: term.cast("long") for name, term in zip(_TERMS, terms, strict=True)})
 
 
-def _count_tokens(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    tokens = (tokens_of(rows["text"])[0] for rows in text_slices(batches))
-    for block in pooled(tokens, _TOKENS_PER_BLOCK):
-        yield pa.record_batch(list(np.unique(block, return_counts=True)), ["key", "n"])
+def _ranked(entries: DataFrame, *columns: Column) -> pd.DataFrame:
+    """A bounded number of entries by key: the words from the most frequent on, and then the rest."""
+    found = entries.select("key", F.size("suffixes").alias("depth"), "n", *columns).toArrow()
+    found = found.sort_by([("depth", "ascending"), ("n", "descending")])
+    return found.drop_columns(["depth", "n"]).to_pandas().set_index("key")
 
 
-def _count_sequences(
-    texts: DataFrame, depth: int, shorter: KeyFilter, n_expected: int, least: int
-) -> DataFrame:
-    """The sequences with a context of ``depth`` words that occur ``least`` times or more.
+def _homes(row_ids: np.ndarray) -> np.ndarray:
+    return mix((row_ids // _NEIGHBOURING_ROWS).view(np.uint64))
 
-    Their context and suffix occur no less often, so both are among the ``shorter`` ones.
-    """
-    n_buckets = bucket_count(texts.sparkSession, n_expected)
-
-    def candidates(rows: pa.RecordBatch) -> np.ndarray:
-        *_, (_, contexts, suffixes, fits) = sequences_of(*tokens_of(rows["text"]), depth)
-        wanted = fits & shorter.may_hold(contexts) & shorter.may_hold(suffixes)
-        return records_of(_TALLY, context=contexts[wanted], suffix=suffixes[wanted], n=1)
-
-    def emit(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-        for block in pooled(map(candidates, text_slices(batches)), _SEQUENCES_PER_BLOCK):
-            sums = _add_up(block, 1)
-            # Equal contexts side by side compress better.
-            order = np.argsort(sums["context"])
-            yield (
-                sums["key"][order] % n_buckets,
-                records_of(_TALLY, **{name: sums[name][order] for name in _TALLY.names}),
-            )
-
-    return reduce_buckets(texts, emit, _TALLY, lambda found: _add_up(found, least), _COUNT_SCHEMA)
-
-
-def _add_up(tallies: np.ndarray, least: int) -> dict[str, np.ndarray]:
-    keys = sequence_keys(tallies["context"], tallies["suffix"])
-    order = np.argsort(keys)
-    starts, _ = runs(keys[order])
-    counts = np.add.reduceat(tallies["n"][order], starts, dtype=np.int64)
-    kept = order[starts[counts >= least]]
-    parts = {name: tallies[name][kept] for name in ("context", "suffix")}
-    return {"key": keys[kept], "n": counts[counts >= least], **parts}
-
-
-def _highest_tail_count(entries: DataFrame) -> int:
-    """The least count that at most ``HEAD_ENTRIES`` entries exceed."""
-    held = 0
-    for count, n_entries in sorted(entries.groupBy("n").count().collect(), reverse=True):
-        held += n_entries
-        if held > HEAD_ENTRIES:
-            return count
-    return 0
-
-
-def _partial_scores(
-    rows: pa.RecordBatch, max_depth: int, head: pd.DataFrame, tail: KeyFilter
-) -> pa.RecordBatch:
-    tokens, lengths = tokens_of(rows["text"])
-    longer = list(sequences_of(tokens, lengths, max_depth))
-    fits = np.column_stack([np.ones(len(tokens), bool), *(found.fits for found in longer)]).ravel()
-    keys = np.column_stack([tokens, *(found.keys for found in longer)]).ravel()[fits]
-    owners = owners_of(lengths * (max_depth + 1))[fits]
-    places = head.index.get_indexer(keys)
-    rare = (places < 0) & tail.may_hold(keys)
-    offsets = offsets_of(np.bincount(owners[rare], minlength=len(lengths)))
-    rest = pa.ListArray.from_arrays(offsets.astype(np.int32), keys[rare])
-    owners, places = owners[places >= 0], places[places >= 0]
-    sums = {
-        name: np.bincount(owners, terms.to_numpy()[places], len(lengths)).astype(terms.dtype)
-        for name, terms in head.items()
-    }
-    return pa.record_batch({"doc_id": rows["doc_id"], "n_tokens": lengths, **sums, "rare": rest})
+
+def _sums_by_row(records: np.ndarray) -> np.ndarray:
+    records = records.take(np.argsort(records[:, 0], kind="stable"), axis=0)
+    starts, _ = runs(records[:, 0])
+    return np.column_stack([records[starts, 0], np.add.reduceat(records[:, 1:], starts)])
+
+
+def _add_up(contents: Iterator[list[np.ndarray]]) -> Iterator[pa.RecordBatch]:
+    return (pa.record_batch(list(_sums_by_row(parts).T.copy()), _TOTALS) for [parts] in contents)

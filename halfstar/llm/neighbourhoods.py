@@ -18,9 +18,17 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from halfstar.llm.arrays import mix, offsets_of, pooled, ranges, runs
-from halfstar.llm.buckets import RECORDS_PER_BLOCK, bucket_count, records_of, reduce_buckets
+from halfstar.llm.buckets import (
+    RECORDS_PER_BLOCK,
+    Buckets,
+    Fields,
+    bucket_count,
+    records_of,
+    reduce_buckets,
+)
 from halfstar.llm.components import connected_components
 from halfstar.llm.shingles import Similarity, shingle_sets
+from halfstar.llm.windows import MAX_HOT_KEYS
 from halfstar.llm.words import text_slices
 from halfstar.operators.lookup import SKEW_PROBE_FRACTION
 
@@ -77,13 +85,16 @@ def _shared_shingles(texts: DataFrame, n_postings: float, prefixes: Prefixes) ->
 
     The postings of hot shingles are spread by owner. They need no counting, as they rank last.
     """
-    n_buckets = bucket_count(texts.sparkSession, n_postings)
+    spark = texts.sparkSession
+    n_buckets = bucket_count(spark, n_postings)
     hot = pd.Index(_hot_shingles(texts, prefixes, n_postings, n_buckets))
+    hot = spark.sparkContext.broadcast(hot)
     routed = np.dtype([("bucket", "<u4"), ("posting", _POSTING)])
 
     def postings_of(rows: pa.RecordBatch) -> np.ndarray:
         shingles, lengths, needed = prefixes.of(rows["text"])
-        owners, hot_rank = np.repeat(rows["owner"].to_numpy(), lengths), hot.get_indexer(shingles)
+        owners = np.repeat(rows["owner"].to_numpy(), lengths)
+        hot_rank = hot.value.get_indexer(shingles)
         is_hot = hot_rank >= 0
         marks = np.where(is_hot, hot_rank, (shingles >> np.uint64(32)).view(np.int64))
         buckets = (
@@ -98,7 +109,8 @@ def _shared_shingles(texts: DataFrame, n_postings: float, prefixes: Prefixes) ->
         for block in pooled(map(postings_of, text_slices(batches)), RECORDS_PER_BLOCK):
             yield block["bucket"], block["posting"].copy()
 
-    return reduce_buckets(texts, emit, _POSTING, _tally_shared, _SHARED_SCHEMA)
+    buckets = Buckets.of(spark, n_buckets, Fields(_POSTING))
+    return reduce_buckets(texts, buckets, emit, _tally_shared, _SHARED_SCHEMA)
 
 
 def _tally_shared(postings: np.ndarray) -> dict[str, np.ndarray]:
@@ -136,5 +148,5 @@ def _hot_shingles(
     )
     least = max(_LEAST_SAMPLED, SKEW_PROBE_FRACTION * n_postings / n_buckets / 2)
     counts = sampled.groupBy("shingle").agg(F.sum("n").alias("n")).where(F.col("n") >= least)
-    largest = counts.orderBy(F.desc("n"), "shingle").limit(2 * n_buckets).toArrow()
-    return largest["shingle"].to_numpy().view(np.uint64)
+    largest = counts.orderBy(F.desc("n"), "shingle").limit(min(2 * n_buckets, MAX_HOT_KEYS))
+    return largest.toArrow()["shingle"].to_numpy().view(np.uint64)

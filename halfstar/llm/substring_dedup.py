@@ -17,7 +17,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from halfstar.llm.arrays import mix, pooled, runs
-from halfstar.llm.buckets import RECORDS_PER_BLOCK, bucket_count, records_of, reduce_buckets
+from halfstar.llm.buckets import (
+    RECORDS_PER_BLOCK,
+    Buckets,
+    Fields,
+    bucket_count,
+    records_of,
+    reduce_buckets,
+)
 from halfstar.llm.chunking import EDGE_WORDS, cut_chunks
 from halfstar.llm.columns import ROW_KEY, boxed, let, row_key, unboxed_with_text
 from halfstar.llm.words import Words, text_slices
@@ -78,16 +85,17 @@ def repeated_spans(documents: DataFrame, passage_words: int = PASSAGE_WORDS) ->
 
 def _repeated_chunks(documents: DataFrame) -> DataFrame:
     n_bytes = documents.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    n_buckets = bucket_count(documents.sparkSession, n_bytes / _BYTES_PER_CHUNK)
+    spark = documents.sparkSession
+    buckets = Buckets.of(spark, bucket_count(spark, n_bytes / _BYTES_PER_CHUNK), Fields(_CHUNK))
 
     def emit(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         for chunks in pooled(map(_chunk_records, text_slices(batches)), RECORDS_PER_BLOCK):
             chunks = _mark_repeats(chunks)
             # What is known to repeat needs no digest, and may go to any bucket.
             home = mix(chunks["id_key"].view(np.uint64) + chunks["text_key"].astype(np.uint64))
-            buckets = np.where(chunks["repeat"], home, chunks["digest"]) % np.uint64(n_buckets)
+            keys = np.where(chunks["repeat"], home, chunks["digest"])
             chunks["digest"][chunks["repeat"]] = 0
-            yield buckets, chunks
+            yield keys, chunks
 
     def reduce(chunks: np.ndarray) -> dict[str, np.ndarray]:
         decided = _mark_repeats(chunks[~chunks["repeat"]])
@@ -95,7 +103,7 @@ def _repeated_chunks(documents: DataFrame) -> DataFrame:
         return {name: repeats[name].copy() for name in (*ROW_KEY, "start", "length")}
 
     keyed = documents.select(*row_key(), "text")
-    return reduce_buckets(keyed, emit, _CHUNK, reduce, _REPEAT_SCHEMA)
+    return reduce_buckets(keyed, buckets, emit, reduce, _REPEAT_SCHEMA)
 
 
 def _chunk_records(rows: pa.RecordBatch) -> np.ndarray:

@@ -1,9 +1,9 @@
 """The inner nodes of a probabilistic suffix tree over words (Ron, Singer and Tishby, 1996).
 
-A sequence of words is known by a hash of its context, which is all but its last word, and of its
-suffix, which is all but its first. Each frequent sequence is a possible context, and its frequent
-continuations give it a next-word distribution. They are discounted, and the mass that is left goes
-to all other words in proportion to their probability after the context's suffix.
+The context of a sequence of words is all but its last word, and its suffix all but its first. Each
+frequent sequence is a possible context, and its frequent continuations give it a next-word
+distribution. They are discounted, and the mass that is left goes to all other words in proportion
+to their probability after the context's suffix.
 
 A context becomes a state if its distribution diverges significantly from that of its suffix, or if
 a longer state ends in it. A word is predicted from the longest state that precedes it.
@@ -13,99 +13,55 @@ lift for each of those states that lists it. So a text's log probability is a su
 each sequence in it, and the tree can be a table in which these are looked up in any order.
 """
 
-from collections.abc import Iterator
-from typing import NamedTuple
-
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from halfstar.llm.arrays import GOLDEN, mix, ranges
-from halfstar.llm.words import Words
 from halfstar.operators.frames import store, union_all
 from halfstar.operators.lookup import Dimension, lookup
 
-# The hash of the token that closes every text. It is also the context of a text's first word.
-END = 0
 DISCOUNT = 0.75
 
 
-def tokens_of(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """The hashes of all lower-cased words and text ends, and the number of them in each text."""
-    words = Words.of(texts)
-    hashes = words.hashes(lower=True).view(np.int64)
-    return np.insert(hashes, words.offsets[1:], END), words.counts + 1
-
-
-def sequence_keys(contexts: np.ndarray, suffixes: np.ndarray) -> np.ndarray:
-    """The hashes of sequences of two words or more."""
-    return mix(mix(contexts.view(np.uint64) + GOLDEN) + suffixes.view(np.uint64)).view(np.int64)
-
-
-class Sequences(NamedTuple):
-    """The sequence of one length that ends at each token, and whether it ``fits`` into the text."""
-
-    keys: np.ndarray
-    contexts: np.ndarray
-    suffixes: np.ndarray
-    fits: np.ndarray
-
-
-def sequences_of(tokens: np.ndarray, lengths: np.ndarray, max_depth: int) -> Iterator[Sequences]:
-    """Every token with a context of one word, of two and so on."""
-    places, keys = ranges(0, lengths), tokens
-    for depth in range(max_depth):
-        contexts, suffixes = np.where(places == 0, END, np.roll(keys, 1)), keys
-        keys = sequence_keys(contexts, suffixes)
-        yield Sequences(keys, contexts, suffixes, places >= depth)
-
+def grow_tree(words: DataFrame, sequences: DataFrame, denominator: int, min_gain: float) -> DataFrame:
+    """A row with log10 of the ``backoff`` for each state, and of the ``lift`` for each continuation.
 
-def grow_tree(counts: DataFrame, denominator: int, min_gain: float) -> DataFrame:
-    """``key``, ``n``, and log10 of a state's ``backoff`` and of a listed continuation's ``lift``.
-
-    ``counts`` has the ``key``, ``n``, ``context`` and ``suffix`` of all frequent sequences; single
-    words have null for the last two. Either factor is null for a sequence without that role.
+    Both tables and the result have the ``key``, the count ``n`` and the keys of all ``suffixes``,
+    and the frequent ``sequences`` also that of their ``context``.
 
     A context passes if its count times its Kullback-Leibler divergence, which is what it adds to
     the log-likelihood of the training text, exceeds ``min_gain`` per listed continuation.
     """
-    listed = _continuations(counts, denominator)
-    ratio, left = F.col("probability") / F.col("inherited"), 1 - F.sum("probability")
-    backoff = left / (1 - F.sum("inherited"))
-    divergence = F.sum(F.col("probability") * F.log(ratio)) + left * F.log(backoff)
-    contexts = listed.groupBy("context", "parent", "n_context").agg(
+    counts = union_all([words, sequences]).selectExpr("key AS suffix", "n AS n_suffix")
+    listed = sequences.withColumn("suffix", F.element_at("suffixes", -1))
+    listed = store(lookup(listed, Dimension.measure(counts, "suffix")).drop("suffix"))
+
+    # A continuation's probability is its mass over its context's count, and likewise that which it
+    # would inherit. Masses are summed first, so that only contexts need those counts.
+    mass = F.col("n") - DISCOUNT
+    inherited = F.col("n_suffix") + F.when(F.size("suffixes") == 1, 1).otherwise(-DISCOUNT)
+    sums = listed.groupBy(F.col("context").alias("key")).agg(
+        F.count("*").alias("n_listed"),
+        F.sum(mass).alias("mass"),
+        F.sum(inherited).alias("inherited"),
+        F.sum(mass * F.log(mass / inherited)).alias("surprise"),
+    )
+    left, scale = F.col("n") - F.col("mass"), F.col("n_suffix") / F.col("n")
+    backoff = scale * left / (F.col("n_suffix") - F.col("inherited"))
+    gain = F.col("surprise") + F.col("mass") * F.log(scale) + left * F.log(backoff)
+    nodes = union_all([words.withColumn("n_suffix", F.lit(denominator)), listed])
+    contexts = nodes.join(sums, "key").select(
+        "key",
+        "n",
+        "suffixes",
         F.log10(backoff).alias("backoff"),
-        (F.col("n_context") * divergence > min_gain * F.count("*")).alias("passed"),
+        F.log10(scale / backoff).alias("shift"),
+        (gain > min_gain * F.col("n_listed")).alias("passed"),
     )
-    states = _states(store(contexts))
-    lifts = lookup(listed, states.select("backoff"), how="inner")
-    roles = [
-        states.frame.selectExpr("context AS key", "n_context AS n", "backoff"),
-        lifts.select("key", "n", (F.log10(ratio) - F.col("backoff")).alias("lift")),
-    ]
-    factors = (F.max(name).alias(name) for name in ("backoff", "lift"))
-    return union_all(roles).groupBy("key", "n").agg(*factors)
-
-
-def _continuations(counts: DataFrame, denominator: int) -> DataFrame:
-    """Add the last word's ``probability``, and that ``inherited`` from the context's ``parent``."""
-    contexts = counts.selectExpr("key AS context", "n AS n_context", "suffix AS parent")
-    listed = lookup(counts.where("context IS NOT NULL"), Dimension.measure(contexts, "context"))
-    listed = store(listed.withColumn("probability", (F.col("n") - DISCOUNT) / F.col("n_context")))
-    root = counts.where("context IS NULL").withColumn("probability", (F.col("n") + 1) / denominator)
-    suffixes = union_all([root, listed]).selectExpr("key AS suffix", "probability AS inherited")
-    return store(lookup(listed, Dimension.measure(suffixes, "suffix")))
-
-
-def _states(contexts: DataFrame) -> Dimension:
-    """The contexts that passed, and all their suffixes."""
-    failed = contexts.where("NOT passed")
-    found = [contexts.where("passed")]
-    while (parents := Dimension.store(_parents(found[-1]), "context")).size:
-        found.append(lookup(failed, parents, how="left_semi"))
-    return Dimension.store(union_all(found).dropDuplicates(["context"]), "context")
-
-
-def _parents(contexts: DataFrame) -> DataFrame:
-    return contexts.selectExpr("parent AS context").dropna().distinct()
+    contexts = store(contexts)
+    needed = contexts.where("passed").selectExpr("explode(array_append(suffixes, key)) AS key")
+    states = store(contexts.join(needed.distinct(), "key", "left_semi"))
+
+    shifts = Dimension.measure(states.selectExpr("key AS context", "shift"), "context")
+    lift = (F.log10(mass / inherited) + F.col("shift")).alias("lift")
+    lifts = lookup(listed, shifts, how="inner").select("key", "n", "suffixes", lift)
+    return union_all([states.drop("shift", "passed"), lifts])

@@ -7,9 +7,9 @@ from collections import Counter
 import numpy as np
 import pytest
 
-from halfstar.llm import key_filter, language_model, queries
+from halfstar.llm import buckets, key_filter, language_model, queries, windows
 from halfstar.llm.language_model import TreeSettings, fit_language_model, score_texts
-from halfstar.llm.suffix_tree import DISCOUNT, sequences_of
+from halfstar.llm.suffix_tree import DISCOUNT
 from tests.llm.corpus import documents, odd_documents, table, with_clashes, words_of
 from tests.support import assert_same_rows
 
@@ -133,20 +133,32 @@ def test_a_phrase_seen_eight_times_is_learnt_among_nine_million_tokens(spark):
 
 
 def test_every_next_word_distribution_sums_to_one(model):
-    entries = model.entries.frame.toArrow().to_pandas().set_index("key")
-    words, unknown = entries[entries.is_word & (entries.n >= TreeSettings().min_count)], -1
+    entries = model.entries.toArrow().to_pandas().set_index("key")
+    words, unknown = entries[entries.is_word & (entries.n >= TreeSettings().min_count)], -2
     frequent = (words.n + 1) / model.denominator
     at_root, symbols = np.log10([*frequent, 1 - frequent.sum()]), np.arange(-1, len(frequent))
-    grid = np.stack(np.meshgrid(*[symbols] * 4, indexing="ij"), axis=-1).ravel()
-    scores, depths = at_root[grid], np.zeros(len(grid), int)
+    grid = np.stack(np.meshgrid(*[symbols] * 4, indexing="ij")).reshape(4, -1)[::-1]
+    scores, depths = at_root[grid[0]], np.zeros(grid.shape[1], int)
     tokens = np.append(words.index, unknown)[grid]
-    for found in sequences_of(tokens, np.full(len(grid) // 4, 4), model.max_depth):
-        backoff = entries.backoff.reindex(found.contexts).to_numpy()
-        lift = entries.lift.reindex(found.keys).to_numpy()
-        scores += found.fits * np.nansum([backoff, lift], axis=0)
-        depths += found.fits & ~np.isnan(backoff)
+    chains = windows.chain_keys(tokens[1:]), windows.chain_keys(tokens)[1:]
+    for contexts, keys in zip(*chains, strict=True):
+        backoff = entries.backoff.reindex(contexts).to_numpy()
+        scores += np.nansum([backoff, entries.lift.reindex(keys).to_numpy()], axis=0)
+        depths += ~np.isnan(backoff)
     assert depths.max() == 3
-    assert np.allclose((10 ** scores[3::4]).reshape(-1, len(symbols)).sum(axis=1), 1)
+    assert np.allclose((10**scores).reshape(-1, len(symbols)).sum(axis=1), 1)
+
+
+def test_hot_keys_and_shared_packets_change_no_score(spark, monkeypatch):
+    monkeypatch.setattr(windows, "SKEW_PROBE_FRACTION", 1.0)
+    monkeypatch.setattr(buckets, "DIRECT_BUCKETS", 1)
+    monkeypatch.setattr(language_model, "HEAD_ENTRIES", 5)
+    train = phrased_texts(0, 400)
+    texts = phrased_texts(1, 80) + ["green apple juice of unseen words"] * 300
+    assert len(windows.survey(documents(spark, texts), 4)[1]) > 20
+    plain = PlainTree(train, TreeSettings())
+    scored = score_texts(documents(spark, texts), fit_language_model(documents(spark, train)))
+    assert_same_rows(scored, [plain.row(n, text) for n, text in enumerate(texts)])
 
 
 def test_contexts_improve_on_word_counts_for_held_out_texts(spark, small_data):
