@@ -1,9 +1,12 @@
 """Settings and shared storage."""
 
+from pathlib import Path
 from types import SimpleNamespace
+from urllib.parse import urlparse
 
 import pytest
 
+from halfstar.operators.frames import release, store, temporary_tables
 from halfstar.session import (
     allow_local_checkpoints,
     broadcast_limit,
@@ -53,3 +56,17 @@ def test_concurrent_actions_keep_their_order_and_their_errors(spark):
     assert run_concurrently(spark, [spark.range(n).count for n in (3, 1, 2)]) == [3, 1, 2]
     with pytest.raises(ZeroDivisionError):
         run_concurrently(spark, [spark.range(1).count, lambda: 1 / 0])
+
+
+def test_only_the_tables_that_a_block_keeps_outlive_it(spark, tmp_path):
+    spark.range(3).write.parquet(str(tmp_path / "given"))
+    given, settings = spark.read.parquet(str(tmp_path / "given")), dict(spark.conf.getAll)
+    with temporary_tables(spark) as keep:
+        passing = store(given.distinct())
+        kept = keep(store(passing))
+        release(given)
+    files = [Path(urlparse(table.inputFiles()[0]).path) for table in (given, kept, passing)]
+    assert [file.exists() for file in files] == [True, True, False] and kept.count() == 3
+    release(kept)
+    assert not files[1].exists()
+    assert "true" not in {value for key, value in spark.conf.getAll.items() if key not in settings}
