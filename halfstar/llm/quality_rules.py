@@ -3,7 +3,7 @@
 One pass turns each text into a few counts. Ratios of those are sketched per language and source,
 and a document fails where it lies far outside the bulk of its own group. The fences stand a
 multiple of the bulk's width beyond it, so a clean group loses nothing, unlike with a cut at a fixed
-quantile. No word is ever shuffled.
+quantile. No signal has a constant of its own, and no word is ever shuffled.
 """
 
 from collections.abc import Sequence
@@ -26,16 +26,11 @@ MAX_REPEAT_PERCENT = 30
 
 @dataclass(frozen=True)
 class Signal:
-    """A ratio of two counts that is suspect when high, or also when low if ``two_sided``.
-
-    The tails of a group may be junk, so they can widen its bulk to ``max_tail_width`` at most. That
-    is also the width of a ratio that shows no spread at all.
-    """
+    """A ratio of two counts that is suspect when high, or also when low if ``two_sided``."""
 
     name: str
     numerator: str
     denominator: str
-    max_tail_width: float
     two_sided: bool = False
 
     def value(self) -> Column:
@@ -44,10 +39,10 @@ class Signal:
 
 
 SIGNALS = (
-    Signal("word_length", "word_chars", "n_words", 1.0, two_sided=True),
-    Signal("symbols", "n_symbols", "word_chars", 0.01),
-    Signal("capitals", "n_capitals", "word_chars", 0.06),
-    Signal("duplicate_lines", "n_dup_lines", "n_lines", 0.17),
+    Signal("word_length", "word_chars", "n_words", two_sided=True),
+    Signal("symbols", "n_symbols", "word_chars"),
+    Signal("capitals", "n_capitals", "word_chars"),
+    Signal("duplicate_lines", "n_dup_lines", "n_lines"),
 )
 
 
@@ -56,12 +51,18 @@ class Fences:
     """How thresholds follow from a sketch.
 
     The bulk runs from the quantile ``tail`` to ``1 - tail``, and the fences stand ``reach`` widths
-    beyond it. A group of under ``min_documents`` takes the sketch of its language, and failing that
-    of the corpus.
+    beyond it. Each end is the mean of the quantiles within ``blur`` of it, so that a fence moves
+    gradually as a style becomes more common. A group of under ``min_documents`` takes the sketch of
+    its language, and failing that of the corpus.
 
     Quartiles understate the spread of a skewed ratio, so the width is stretched to that between the
     quantiles ``far_tail`` and ``1 - far_tail``. For a ratio that is mostly zero, it is stretched to
     the median of the other values.
+
+    Those tails may be junk, so the merged sketches of the language and the corpus limit the stretch.
+    They allow the most that chance does to a share in a text of their median length, and for a
+    ratio that is not mostly zero, ``reach`` times their own bulk. A ratio without any spread gets
+    that limit as its width.
     """
 
     signals: Sequence[Signal] = SIGNALS
@@ -69,6 +70,7 @@ class Fences:
     reach: float = 3.0
     min_documents: int = 100
     far_tail: float = 0.05
+    blur: float = 0.1
 
 
 def assess_quality(documents: DataFrame, fences: Fences = Fences()) -> DataFrame:
@@ -80,13 +82,18 @@ def assess_quality(documents: DataFrame, fences: Fences = Fences()) -> DataFrame
 
     Every row gives one row and counts in the sketches, also a repeated one or one with a null id. A
     null text has no words, and a null language or source is a value like any other. A value on a
-    fence passes. Other columns are not read.
+    fence passes. Very long texts are counted to their ends, an empty table gives no rows, and other
+    columns are not read.
     """
     return _assess(documents, fences).drop(*ROW_KEY, *GROUP)
 
 
 def filter_quality(documents: DataFrame, fences: Fences = Fences()) -> DataFrame:
-    """The rows that :func:`assess_quality` keeps, with all their columns."""
+    """The rows that :func:`assess_quality` keeps, with all their columns, whatever their names.
+
+    Null and empty texts go. Copies of a row all stay or all go, also with a null id, language or
+    source. A very long text is judged whole, a value on a fence stays, and an empty table too.
+    """
     return unboxed(rows_among(documents, _assess(documents, fences).where("kept")))
 
 
@@ -115,44 +122,55 @@ def text_counts(text: Column) -> Column:
     return let(all_words, lambda words: let(worded_lines, lambda lines: counts(words, lines)))
 
 
-def adaptive_thresholds(sketches: DataFrame, fences: Fences = Fences()) -> DataFrame:
-    """``limits``, a map from signal to ``low`` and ``high``, for the groups that have enough data.
+def adaptive_thresholds(sketches: DataFrame, groups: DataFrame, fences: Fences) -> DataFrame:
+    """``<signal>_low`` and ``<signal>_high`` for each language and source of a stored table.
 
-    ``depth`` tells how many of the columns ``GROUP`` define a row: both, the language, or none.
+    ``sketches`` has, per such group, the signals and their denominators.
     """
-    keys = ["depth", *GROUP]
-    levels = [
-        sketches.drop(*GROUP[depth:]).withColumn("depth", F.lit(depth))
-        for depth in range(len(GROUP) + 1)
-    ]
-    bulk = _bulk(quantile_sketch.merge(union_all(levels), keys), keys, fences)
-    margin = fences.reach * F.col("width")
-    limits = F.struct(*named({"low": F.col("lower") - margin, "high": F.col("upper") + margin}))
-    return (
-        bulk.where((F.col("n") >= fences.min_documents) | (F.col("depth") == 0))
-        .groupBy(*keys)
-        .agg(F.map_from_entries(F.collect_list(F.struct("signal", limits))).alias("limits"))
-    )
+    # A level is defined by so many of the group's columns: both, the language, or none.
+    depths, keys = range(len(GROUP) + 1), {f"level_{name}": name for name in GROUP}
+    level = {key: F.when(F.col("depth") > at, F.col(keys[key])) for at, key in enumerate(keys)}
+
+    def at_each_level(frame: DataFrame) -> DataFrame:
+        return frame.withColumn("depth", F.explode(F.lit(list(depths)))).withColumns(level)
+
+    merged = store(quantile_sketch.merge(at_each_level(sketches), ["depth", *keys]))
+    bulks = _bulks(merged, ["depth", *keys], fences)
+    bulks = bulks.where((F.col("n") >= fences.min_documents) | (F.col("depth") == 0))
+    offers = lookup(at_each_level(groups), Dimension.store(bulks, "depth", *keys), how="inner")
 
+    lower, upper, stretch = (F.max_by(name, "depth") for name in ("lower", "upper", "stretch"))
+    limit = F.min(F.when(F.col("depth") < len(GROUP), F.col("limit")))
+    margin = fences.reach * F.greatest(upper - lower, F.least(stretch, limit))
+    sides = {"low": lower - margin, "high": upper + margin}
+    by_signal = offers.groupBy(*GROUP, "signal").agg(*named(sides))
+    wide = by_signal.groupBy(*GROUP).pivot("signal", [signal.name for signal in fences.signals])
+    return wide.agg(*(F.max(side).alias(side) for side in sides))
 
-def _bulk(sketches: DataFrame, keys: Sequence[str], fences: Fences) -> DataFrame:
-    """The keys, ``signal``, ``n``, and the bulk's ``lower`` and ``upper`` end and its ``width``."""
+
+def _bulks(sketches: DataFrame, keys: Sequence[str], fences: Fences) -> DataFrame:
+    """Per key and ``signal``: ``n``, ``lower``, ``upper``, the tails' ``stretch``, and a ``limit``."""
     shares = {
         "far_lower": fences.far_tail,
-        "lower": fences.tail,
+        "lower": (fences.tail - fences.blur, fences.tail + fences.blur),
         "median": 0.5,
-        "upper": 1 - fences.tail,
+        "upper": (1 - fences.tail - fences.blur, 1 - fences.tail + fences.blur),
         "far_upper": 1 - fences.far_tail,
     }
     of_all = quantile_sketch.quantiles(sketches, keys, **shares)
     of_positive = quantile_sketch.quantiles(quantile_sketch.above_zero(sketches), keys, usual=0.5)
-    found = union_all([of_all, of_positive.drop("n")]).groupBy(*keys, "signal")
-    found = found.agg(*(F.max(name).alias(name) for name in ("n", "usual", *shares)))
+    ratios = F.array(*(F.when(F.col("signal") == s.denominator, s.name) for s in fences.signals))
+    lengths = of_all.select(*keys, F.explode(ratios).alias("signal"), F.col("median").alias("length"))
+    found = union_all([of_all, of_positive.drop("n"), lengths]).groupBy(*keys, "signal")
+    found = found.agg(*(F.max(name).alias(name) for name in ("n", "usual", "length", *shares)))
+
+    is_common, chance = F.col("median") > 0, F.try_divide(F.lit(0.5), F.sqrt("length"))
     span = F.nullifzero(F.col("far_upper") - F.col("far_lower"))
-    tail_width = F.when(F.col("median") > 0, span).otherwise(F.col("usual"))
-    most = F.create_map(*(F.lit(x) for s in fences.signals for x in (s.name, s.max_tail_width)))
-    width = F.greatest(F.col("upper") - F.col("lower"), F.least(tail_width, most[F.col("signal")]))
-    return found.select(*keys, "signal", "n", "lower", "upper", width.alias("width"))
+    widths = {
+        "stretch": F.when(is_common, span).otherwise(F.col("usual")),
+        "limit": F.greatest(chance, F.when(is_common, fences.reach * F.expr("upper - lower"))),
+    }
+    return found.select(*keys, "signal", "n", "lower", "upper", *named(widths))
 
 
 def _assess(documents: DataFrame, fences: Fences) -> DataFrame:
@@ -161,32 +179,15 @@ def _assess(documents: DataFrame, fences: Fences) -> DataFrame:
     counted = store(documents.select("doc_id", *GROUP, *row_key(), counts))
     counted = counted.withColumn("base_failed", (F.col("n_words") < MIN_WORDS) | repetitive)
     values = {signal.name: signal.value() for signal in fences.signals}
-    sketches = store(quantile_sketch.sketch(counted.where("NOT base_failed"), GROUP, values))
-    limits = _limits_by_group(counted, adaptive_thresholds(sketches, fences), fences)
+    values |= {signal.denominator: F.col(signal.denominator) for signal in fences.signals}
+    sketches = quantile_sketch.sketch(counted.where("NOT base_failed"), GROUP, values)
+    groups = store(counted.select(*GROUP).distinct())
+    limits = Dimension.store(adaptive_thresholds(sketches, groups, fences), *GROUP)
     outliers = F.array_compact(F.array(*(F.when(_beyond(s), s.name) for s in fences.signals)))
     judged = lookup(counted, limits).select(*counted.columns, outliers.alias("outliers"))
     return judged.withColumn("kept", ~F.col("base_failed") & (F.size("outliers") == 0))
 
 
-def _limits_by_group(counted: DataFrame, thresholds: DataFrame, fences: Fences) -> Dimension:
-    """``<signal>_low`` and ``<signal>_high`` of each group, from the finest level that has them."""
-    bounds = {
-        f"{signal.name}_{side}": F.col("limits")[signal.name][side]
-        for signal in fences.signals
-        for side in ("low", "high")
-    }
-    keys = ["depth", *(f"level_{name}" for name in GROUP)]
-    levels = thresholds.select("depth", *GROUP, *named(bounds)).toDF(*keys, *bounds)
-    depths = F.explode(F.sequence(F.lit(0), F.lit(len(GROUP))))
-    wanted = store(counted.select(*GROUP).distinct()).withColumn("depth", depths)
-    wanted = wanted.withColumns(
-        {f"level_{name}": F.when(F.col("depth") > at, F.col(name)) for at, name in enumerate(GROUP)}
-    )
-    offers = lookup(wanted, Dimension.store(levels, *keys), how="inner")
-    finest = offers.groupBy(*GROUP).agg(*(F.max_by(name, "depth").alias(name) for name in bounds))
-    return Dimension.store(finest, *GROUP)
-
-
 def _beyond(signal: Signal) -> Column:
     high = signal.value() > F.col(f"{signal.name}_high")
     return high | (signal.value() < F.col(f"{signal.name}_low")) if signal.two_sided else high

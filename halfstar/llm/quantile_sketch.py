@@ -41,12 +41,25 @@ def above_zero(sketches: DataFrame) -> DataFrame:
     return sketches.where(F.col("bucket") > _ZERO_BUCKET)
 
 
-def quantiles(sketches: DataFrame, keys: Sequence[str], **shares: float) -> DataFrame:
-    """The keys, ``signal``, its number of values ``n`` and a column for each named quantile."""
+def quantiles(
+    sketches: DataFrame, keys: Sequence[str], **shares: float | tuple[float, float]
+) -> DataFrame:
+    """The keys, ``signal``, its number of values ``n`` and a column for each named quantile.
+
+    A pair of shares gives the mean of all quantiles between them.
+    """
     whole = Window.partitionBy(*keys, "signal")
-    reached = F.sum("n").over(whole.orderBy("bucket")) / F.sum("n").over(whole)
+    so_far, total = F.sum("n").over(whole.orderBy("bucket")), F.sum("n").over(whole)
     middle = 2 * F.pow(_GROWTH, "bucket") / (1 + _GROWTH)
     value = F.when(F.col("bucket") > _ZERO_BUCKET, middle).otherwise(0.0)
-    found = [F.min(F.when(F.col("reached") >= q, value)).alias(name) for name, q in shares.items()]
-    ranked = sketches.withColumn("reached", reached)
+
+    def at(share: float | tuple[float, float]) -> Column:
+        if not isinstance(share, tuple):
+            return F.min(F.when(F.col("reached") >= share, value))
+        low, high = map(F.lit, share)
+        inside = F.greatest(F.least("reached", high) - F.greatest("passed", low), F.lit(0))
+        return F.sum(value * inside) / F.sum(inside)
+
+    ranked = sketches.withColumns({"passed": (so_far - F.col("n")) / total, "reached": so_far / total})
+    found = (at(share).alias(name) for name, share in shares.items())
     return ranked.groupBy(*keys, "signal").agg(F.sum("n").alias("n"), *found)

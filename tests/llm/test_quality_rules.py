@@ -1,11 +1,13 @@
 """Quantile sketches, and thresholds that follow each language and source."""
 
+import math
+
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 from halfstar.llm import quantile_sketch, queries
-from halfstar.llm.quality_rules import assess_quality, filter_quality
+from halfstar.llm.quality_rules import SIGNALS, Fences, assess_quality, filter_quality
 from halfstar.sources.tables import literal_table
 from tests.llm.corpus import (
     document_rows,
@@ -23,6 +25,34 @@ def with_symbols(seed):
     return prose(seed, 60).replace(" ", " *")
 
 
+def quantile(values, share, blur=0.0):
+    """Of the values as a sketch rounds them; with ``blur``, the mean of the quantiles that near."""
+    growth = (1 + quantile_sketch.RELATIVE_ERROR) / (1 - quantile_sketch.RELATIVE_ERROR)
+    rounded = sorted(v and 2 * growth ** math.ceil(math.log(v, growth)) / (1 + growth) for v in values)
+    if not blur:
+        return next((v for n, v in enumerate(rounded, 1) if n / len(rounded) >= share), None)
+    borders = np.linspace(0, 1, len(rounded) + 1).clip(share - blur, share + blur)
+    return np.average(rounded, weights=np.diff(borders))
+
+
+def plain_fences(signal, group, language, corpus):
+    def ratios(rows):
+        return [row[signal.numerator] / row[signal.denominator] for row in rows]
+
+    def limit(rows):
+        bulk = quantile(ratios(rows), 0.75, 0.1) - quantile(ratios(rows), 0.25, 0.1)
+        chance = 0.5 / math.sqrt(quantile([row[signal.denominator] for row in rows], 0.5))
+        return max(chance, 3 * bulk if quantile(ratios(rows), 0.5) else 0)
+
+    merged = [language, corpus] if len(language) >= 100 else [corpus]
+    values = ratios(group if len(group) >= 100 else merged[0])
+    lower, upper = quantile(values, 0.25, 0.1), quantile(values, 0.75, 0.1)
+    span = quantile(values, 0.95) - quantile(values, 0.05)
+    stretch = span if quantile(values, 0.5) else quantile(filter(None, values), 0.5)
+    margin = 3 * max(upper - lower, min(stretch or math.inf, *map(limit, merged)))
+    return lower - margin if signal.two_sided else 0, upper + margin
+
+
 def test_merged_sketches_give_the_quantiles_of_all_values(spark):
     values = [0.0] * 300 + np.random.default_rng(0).lognormal(0, 3, 2700).tolist()
     rows = [(n % 7, value) for n, value in enumerate([*values, None])]
@@ -75,6 +105,36 @@ def test_the_fence_of_a_mostly_zero_signal_follows_the_source(spark):
     assert_same_rows(dropped.select("doc_id", "outliers"), [(0, ["duplicate_lines"])])
 
 
+def test_sources_with_a_little_more_or_less_markup_fare_alike(spark):
+    rows = []
+    for first, percent in [(0, 24), (1000, 26), (2000, 2)]:
+        texts = [with_symbols(n) if n % 100 < percent else prose(n, 60) for n in range(500)]
+        rows += document_rows(enumerate(texts, first), f"{percent}% markup")
+    dropped = assess_quality(table(spark, "documents", rows)).where("NOT kept")
+    assert_same_rows(dropped.select("doc_id"), [(n,) for n in range(2000, 2500) if n % 100 < 2])
+
+
+def test_a_value_on_a_fence_passes(spark):
+    texts = [prose(n, 60) for n in range(20)] + [f"{prose(0, 60)} #"]
+    assessed = assess_quality(documents(spark, texts), Fences(SIGNALS[1:2], reach=0))
+    assert [row.kept for row in sorted(assessed.collect())] == [True] * 20 + [False]
+
+
+@pytest.mark.parametrize("tables", ["supplied_odd_data", "odd_corpus"])
+def test_verdicts_equal_those_of_a_plain_version(spark, request, tables):
+    data_dir = request.getfixturevalue(tables)
+    groups = {r["doc_id"]: (r["lang"], r["source"]) for r in stored_rows(data_dir, "documents")}
+    rows = queries.quality_verdicts(spark, data_dir).collect()
+    sound = [row for row in rows if not row.base_failed]
+    assert not any(row.kept for row in rows if row.base_failed)
+    for own in {groups[row.doc_id] for row in sound}:
+        levels = [[row for row in sound if groups[row.doc_id][:n] == own[:n]] for n in (2, 1, 0)]
+        fences = [(signal, *plain_fences(signal, *levels)) for signal in SIGNALS]
+        for row in levels[0]:
+            within = (low <= row[s.numerator] / row[s.denominator] <= high for s, low, high in fences)
+            assert row.kept == all(within)
+
+
 def test_beyond_the_base_rules_good_documents_stay_and_bad_ones_go(spark, large_data):
     assessed = queries.quality_verdicts(spark, large_data).where("NOT base_failed")
     kept = dict(assessed.select("doc_id", "kept").collect())
