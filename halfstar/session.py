@@ -3,8 +3,9 @@
 import re
 import threading
 import uuid
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from typing import TypeVar
 
 from pyspark import SparkConf, inheritable_thread_target
@@ -12,7 +13,10 @@ from pyspark.sql import SparkSession
 
 T = TypeVar("T")
 
+ARROW_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 RECOMMENDED_SETTINGS = {
+    # The JVM and Python each hold several copies of an Arrow batch outside the heap.
+    ARROW_BATCH_SETTING: "7m",
     "spark.ui.enabled": "false",
     "spark.checkpoint.compress": "true",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
@@ -43,6 +47,24 @@ def build_session(
     return SparkSession.builder.config(conf=conf).getOrCreate()
 
 
+def limit_arrow_batches(spark: SparkSession) -> bool:
+    """Give a session the recommended size of Arrow batches if it names none, and tell if so."""
+    if is_unset := spark.conf.get(ARROW_BATCH_SETTING, None) is None:
+        spark.conf.set(ARROW_BATCH_SETTING, RECOMMENDED_SETTINGS[ARROW_BATCH_SETTING])
+    return is_unset
+
+
+@contextmanager
+def small_arrow_batches(spark: SparkSession) -> Iterator[None]:
+    """:func:`limit_arrow_batches` for the length of a block."""
+    was_unset = limit_arrow_batches(spark)
+    try:
+        yield
+    finally:
+        if was_unset:
+            spark.conf.unset(ARROW_BATCH_SETTING)
+
+
 def shuffle_partitions(spark: SparkSession) -> int:
     """The number of partitions that a shuffle starts out with."""
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
