@@ -36,6 +36,14 @@ def interleave(gaps: Column, fillings: Column) -> Column:
     return F.concat_ws("", pairs)
 
 
+def gaps_around(text: Column, pattern: Column | str) -> Column:
+    """What stands before, between and after the matches; there may be an empty string to spare.
+
+    Unlike ``split``, this compiles a pattern only when it differs from that of the row before.
+    """
+    return F.regexp_extract_all(text, F.concat(*map(F.lit, ("(?s:(.*?))(?:", pattern, r"|\z)"))), 1)
+
+
 def in_fold(folds: int, remainder: int) -> Column:
     """Whether the CRC-32 of ``doc_id`` as text leaves that remainder; false for a null id."""
     return (F.crc32(F.col("doc_id").cast("string")) % folds).eqNullSafe(remainder)

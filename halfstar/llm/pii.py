@@ -1,154 +1,207 @@
 """Replacing personal data in texts by consistent surrogates. Built-in functions only.
 
-Addresses, numbers and secrets are found by the patterns of ``pii_kinds``. A person is found by a
-listed given name or a title before a capitalised word; the parts of that name are then replaced
-wherever they stand in the document, so that "Anna Berg" and a later "Berg" still go together.
+Addresses, numbers and secrets are found by the patterns of ``pii_kinds``, and names by ``persons``.
+The parts of a name are then replaced wherever they stand in its document, in any case and with any
+ending, so that "Anna Berg" and a later "BERG" still go together.
 
-Documents without personal data pass straight through. Only the others are stored and shuffled.
+Documents without any candidate pass straight through. Only the others are stored and shuffled.
 """
 
-import re
-from collections.abc import Iterable, Mapping, Sequence
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from halfstar.llm import surrogates
-from halfstar.llm.columns import boxed, interleave, let, unboxed_with_text
-from halfstar.llm.pii_kinds import GIVEN_NAME, GIVEN_NAMES, KINDS, SURNAME, TITLES
-from halfstar.operators.frames import store, union_all
+from halfstar.llm import name_lexicon, persons, surrogates
+from halfstar.llm.columns import boxed, gaps_around, interleave, let, unboxed_with_text
+from halfstar.llm.name_lexicon import FEMALE, MALE, ending_of, stem_of, written_stem
+from halfstar.llm.persons import Evidence, find_persons
+from halfstar.llm.pii_kinds import DOMAIN, GIVEN_NAME, KINDS, PLAIN_WORD, SURNAME, Kind
+from halfstar.operators.frames import named, store, temporary_tables, union_all
 from halfstar.operators.lookup import Dimension, lookup
+from halfstar.sources.tables import literal_table
 
-_STRUCTURED = "|".join(kind.pattern for kind in KINDS)
-_NAME_PART = r"(?:\p{Lu}['’]|Ma?c)?\p{Lu}\p{Ll}{1,40}(?:-\p{Lu}\p{Ll}{1,40})?"
+_OPENING, _CLOSING = r"(?<![\p{L}\p{N}])", r"(?![\p{L}\p{M}\p{N}])"
+_STRUCTURED = f"{_OPENING}(?!{PLAIN_WORD})(?:{'|'.join(kind.pattern for kind in KINDS)}){_CLOSING}"
 
 
 def replace_pii(
     documents: DataFrame,
     key: str,
-    given_names: Mapping[tuple[str, str], Sequence[str]] = GIVEN_NAMES,
+    given_names: DataFrame | None = None,
+    evidence: Evidence = Evidence(),
     report: bool = True,
 ) -> DataFrame:
     """Every row with surrogates in its ``text``; ``report`` adds ``n_replaced``, ``pii_kinds``.
 
-    One entity gets one surrogate throughout the corpus, however it is spaced or capitalised, and
-    different entities get different ones. A surrogate has the entity's type, script and format: a
-    card number or IBAN has valid check digits, a given name is another from its list in
-    ``given_names``, and a surname keeps its gendered ending. Other than a given name, it is no
-    entity of the corpus.
+    One entity gets one surrogate throughout the corpus, however it is spaced, capitalised or
+    inflected, and different entities get different ones. The halves of a mail address and the parts
+    of a name are entities of their own. A surrogate has the entity's type, script and format: a card
+    number or IBAN has valid check digits, and a name keeps its gender and its ending.
+
+    ``given_names`` has a ``name`` and a ``gender``, 'female' or 'male', by default for a few common
+    ones. These replace each other. All other surrogates are invented, and no entity of the corpus.
+    A part of a name that is also an ordinary word stays where it is written in lower case.
 
     Whoever has ``key`` can test guesses of the original values. It appears in query plans, and the
     original values in ``spark.checkpoint.dir``, so guard both like the corpus itself.
 
-    Null and empty texts stay as they are. Ids are not used, so null and repeated ones do no harm.
-    ``n_chars`` follows a changed text, the two new columns replace any of their names, and all
-    other columns are passed on.
+    Null and empty texts stay as they are, very long ones are searched to their ends, and an empty
+    table gives no rows. Ids are not used, so null and repeated ones do no harm. ``n_chars`` follows
+    a changed text, the two new columns replace any of their names, and all others are passed on.
     """
-    swaps = surrogates.given_name_swaps(given_names.values(), key)
-    person = _person_pattern(list(swaps))
-    private = F.coalesce(
-        F.col("text").rlike(_standing_alone(f"{_STRUCTURED}|{person}")), F.lit(False)
-    )
-    affected = store(
-        boxed(
-            documents.where(private),
-            F.monotonically_increasing_id().alias("row_id"),
-            _name_parts(F.col("text"), person).alias("names"),
-        )
-    )
-    mentions = store(_find_mentions(affected, list(swaps)))
-    rewritten = lookup(affected, Dimension.store(_replacements(mentions, swaps, key), "row_id"))
-    replacements, kinds = (F.coalesce(name, F.array()) for name in ("replacements", "pii_kinds"))
-    text = interleave(F.split("row.text", _mention_pattern()), replacements)
-    rows = union_all([boxed(documents.where(~private), "text"), rewritten.withColumn("text", text)])
-    added = {"n_replaced": F.size(replacements).cast("long"), "pii_kinds": kinds}
+    spark, text = documents.sparkSession, F.col("text")
+    if given_names is None:
+        lists = name_lexicon.GIVEN_NAMES.items()
+        defaults = [(name, gender) for (_, gender), names in lists for name in names]
+        given_names = literal_table(spark, defaults, "name STRING, gender STRING")
+    suspect = F.coalesce(text.rlike(_STRUCTURED) | text.rlike(persons.CANDIDATE), F.lit(False))
+    with temporary_tables(spark) as keep:
+        row_id = F.monotonically_increasing_id().alias("row_id")
+        suspects = keep(store(boxed(documents.where(suspect), row_id)))
+        texts = suspects.select("row_id", "row.text")
+        listed = Dimension.store(surrogates.given_name_swaps(given_names, key), "stem")
+        names = find_persons(texts, documents.select("text"), listed, evidence)
+        names = store(names.withColumn("stem", stem_of(F.col("word"))))
+        changes = Dimension.store(_changes(store(_mentions(texts)), names, listed, key), "row_id")
+        keep(changes.frame)
+    rewritten = _rewritten(lookup(suspects, changes))
+    rows = union_all([boxed(documents.where(~suspect), "text"), rewritten])
+    added = {"n_replaced": F.zeroifnull("n_replaced"), "pii_kinds": F.coalesce("kinds", F.array())}
     return unboxed_with_text(rows, **(added if report else {}))
 
 
-def _standing_alone(pattern: str) -> str:
-    return rf"(?<![\p{{L}}\p{{N}}])(?:{pattern})(?![\p{{L}}\p{{N}}])"
-
-
-def _person_pattern(given_names: Sequence[str]) -> str:
-    """Titles or given names and then a name; the look-ahead spares most words the long lists."""
-    given = "|".join(map(re.escape, sorted(given_names))) or "(?!)"
-    titled = rf"(?:(?:{'|'.join(TITLES)})\.? ){{1,3}}(?:{_NAME_PART} )?"
-    named = rf"(?:(?:{given}) ){{1,3}}(?:\p{{Lu}}\. )?"
-    return rf"(?=\p{{Lu}}\p{{Ll}}++\.? \p{{Lu}})(?:{titled}|{named}){_NAME_PART}"
-
+def _mentions(texts: DataFrame) -> DataFrame:
+    """A row per match of a pattern: its ``kind``, its ``entity``, and its pieces.
 
-def _name_parts(text: Column, person: str) -> Column:
-    """The given names and surnames of a text's persons, as alternatives to append to a pattern."""
-    persons = F.concat_ws(" ", F.regexp_extract_all(text, F.lit(_standing_alone(person)), 0))
-    parts = F.array_except(F.regexp_extract_all(persons, F.lit(_NAME_PART), 0), F.lit(TITLES))
-    return F.concat_ws("|", F.lit(""), F.sort_array(parts, asc=False))
-
-
-def _mention_pattern() -> Column:
-    """The pattern of all that is replaced in a row, given its ``names``."""
-    opening, closing = _standing_alone("\x00").split("\x00")
-    return F.concat(F.lit(opening + _STRUCTURED), F.col("names"), F.lit(closing))
-
-
-def _find_mentions(affected: DataFrame, given_names: Sequence[str]) -> DataFrame:
-    """A row per mention: its ``kind``, the ``lead`` that stays, its ``body`` and its ``entity``."""
+    Those are a ``lead`` and a ``tail`` that stay, and between them the ``body`` and any ``domain``.
+    A match that fails its check has no kind.
+    """
     mention = F.col("mention")
 
-    def described(name: str, identity: str, lead: str = "") -> Column:
-        kept = F.regexp_extract(mention, f"^(?:{lead})", 0)
-        return F.struct(
-            F.lit(name).alias("kind"), F.lit(identity).alias("identity"), kept.alias("lead")
-        )
-
-    description = F.when(mention.isin(given_names), described(GIVEN_NAME, "exact"))
-    for kind in KINDS:
-        fits = mention.rlike(f"^(?:{kind.pattern})$")
-        description = description.when(fits, described(kind.name, kind.identity, kind.lead))
-    description = description.otherwise(described(SURNAME, "lower"))
-
-    found = F.posexplode(F.regexp_extract_all("row.text", _mention_pattern(), 0))
-    body = F.substr(mention, F.length("lead") + 1)
-    entity = _by_identity(compact=surrogates.compacted(body), lower=F.lower(body), exact=body)
+    def described(kind: Kind) -> Column:
+        is_private = surrogates.passes_luhn(mention) if kind.needs_luhn else F.lit(True)
+        fields = {
+            "kind": F.when(is_private, kind.name),
+            "identity": F.lit(kind.identity),
+            "lead": F.regexp_extract(mention, f"^(?:{kind.lead})", 0),
+            "tail": F.regexp_extract(mention, rf"(?:{kind.tail})\z", 0),
+        }
+        return F.when(mention.rlike(rf"^(?:{kind.pattern})\z"), F.struct(*named(fields)))
+
+    found = F.posexplode(F.regexp_extract_all("text", F.lit(_STRUCTURED), 0))
+    length = F.length(mention) - F.length("lead") - F.length("tail")
+    body = F.substr(mention, F.length("lead") + 1, length)
+    is_mail = F.col("kind") == "email"
+    pieces = {
+        "body": body,
+        "entity": _by_identity(compact=surrogates.compacted(body), lower=F.lower(body), exact=body),
+        "domain": F.when(is_mail, F.col("tail")),
+        "tail": F.when(is_mail, "").otherwise(F.col("tail")),
+    }
     return (
-        affected.select("row_id", found.alias("place", "mention"))
-        .select("*", F.inline(F.array(description)))
-        .withColumns({"body": body, "entity": entity})
-        .drop("mention")
+        texts.select("row_id", found.alias("place", "mention"))
+        .select("*", F.inline(F.array(F.coalesce(*map(described, KINDS)))))
+        .withColumns(pieces)
     )
 
 
-def _replacements(mentions: DataFrame, swaps: Mapping[str, str], key: str) -> DataFrame:
-    """Per ``row_id``, the ``replacements`` of its mentions in order, and their ``pii_kinds``."""
-    entities = mentions.where(F.col("kind") != GIVEN_NAME).select("kind", "entity").distinct()
-    assigned = Dimension.measure(
-        surrogates.assign_surrogates(store(entities), key), "kind", "entity"
+def _changes(mentions: DataFrame, names: DataFrame, listed: Dimension, key: str) -> DataFrame:
+    """Per ``row_id``, all that its text needs to be rewritten, and the ``kinds`` found in it."""
+    stems = store(lookup(_name_entities(names), listed))
+    by_gender = F.when(F.col("is_given"), F.coalesce("gender", F.lit(GIVEN_NAME))).otherwise(SURNAME)
+    stems = stems.withColumns({"kind": F.coalesce("listed_as", by_gender), "entity": F.col("stem")})
+    entities = [
+        mentions.select("kind", "entity"),
+        mentions.select(F.lit(DOMAIN).alias("kind"), F.lower("domain").alias("entity")),
+        stems.where("swap IS NULL").select("kind", "entity"),
+    ]
+    entities = store(union_all(entities).dropna().distinct())
+    reserved = listed.frame.selectExpr("listed_as AS kind", "stem AS entity")
+    assigned = Dimension.measure(surrogates.assign_surrogates(entities, key, reserved), "kind", "entity")
+    aliases = lookup(stems, assigned).select(
+        "stem",
+        F.coalesce("swap", "surrogate").alias("alias"),
+        F.when(F.col("kind") == SURNAME, SURNAME).otherwise(GIVEN_NAME).alias("kind"),
+    )
+    renamings = _renamings(lookup(names, Dimension.store(aliases, "stem")))
+    kinds = F.concat(*(F.coalesce(name, F.array()) for name in ("kinds", "name_kinds")))
+    both = _replacements(mentions, assigned).join(renamings, "row_id", "full")
+    return both.withColumn("kinds", F.sort_array(kinds)).drop("name_kinds")
+
+
+def _name_entities(names: DataFrame) -> DataFrame:
+    """The role and gender that each ``stem`` has in most of its uses."""
+    femininity = F.count_if(F.col("gender") == FEMALE) - F.count_if(F.col("gender") == MALE)
+    return names.groupBy("stem").agg(
+        (2 * F.count_if("is_given") >= F.count("*")).alias("is_given"),
+        F.when(femininity > 0, FEMALE).when(femininity < 0, MALE).alias("gender"),
     )
-    swapped = F.map_from_arrays(*(_strings(names) for names in (swaps, swaps.values())))
 
-    def styled(surrogate: Column) -> Column:
-        return _by_identity(
-            compact=surrogates.in_layout_of(F.col("body"), surrogate),
-            lower=surrogates.in_case_of(F.col("body"), surrogate),
-            exact=surrogate,
-        )
 
-    text = F.concat("lead", let(F.coalesce("surrogate", swapped[F.col("entity")]), styled))
+def _replacements(mentions: DataFrame, assigned: Dimension) -> DataFrame:
+    """Per ``row_id``, the ``replacements`` of its matches in order, and how many are new."""
+    body, surrogate = F.col("body"), F.col("surrogate")
+    styled = _by_identity(
+        compact=surrogates.in_layout_of(body, surrogate),
+        lower=surrogates.in_case_of(body, surrogate),
+        exact=surrogate,
+    )
+    domain = surrogates.in_case_of(F.col("domain"), F.col("new_domain"))
+    text = F.when(surrogate.isNull(), F.col("mention"))
+    text = text.otherwise(F.concat("lead", styled, domain, "tail"))
+    mentions = mentions.withColumns({"half": F.lit(DOMAIN), "host": F.lower("domain")})
+    domains = assigned.renamed(kind="half", entity="host", surrogate="new_domain")
     return (
-        lookup(mentions, assigned)
+        lookup(mentions, assigned, domains)
         .select("row_id", "kind", F.struct("place", text.alias("text")).alias("replacement"))
         .groupBy("row_id")
         .agg(
             F.sort_array(F.collect_list("replacement"))["text"].alias("replacements"),
-            F.sort_array(F.collect_set("kind")).alias("pii_kinds"),
+            F.collect_set("kind").alias("kinds"),
+            F.count("kind").alias("n_replaced"),
         )
     )
 
 
+def _renamings(names: DataFrame) -> DataFrame:
+    """Per ``row_id``, the ``stems`` of its names, their ``aliases`` and a ``pattern`` for them."""
+    word = F.col("word")
+    is_unspaced = word.rlike(f"^{persons.UNSPACED}")
+    capital = F.when(F.col("is_ordinary") & word.rlike(r"^\p{Lu}"), r"(?-i:(?=\p{Lu}))")
+    honorific = F.when(F.length(word) == 1, f"(?={persons.HONORIFIC})")
+
+    def choice(forms: Column) -> Column:
+        return F.concat_ws("|", F.sort_array(F.collect_set(forms), asc=False), F.lit("(?!)"))
+
+    pattern = F.concat(
+        F.lit(f"(?iu:{_OPENING}(?:"),
+        choice(F.when(~is_unspaced, F.concat_ws("", capital, written_stem(word)))),
+        F.lit(f")(?:{name_lexicon.ENDING})?{_CLOSING})|"),
+        choice(F.when(is_unspaced, F.concat_ws("", word, honorific))),
+    )
+    pairs = F.sort_array(F.collect_set(F.struct("stem", "alias")))
+    columns = {"pattern": pattern, "stems": pairs["stem"], "aliases": pairs["alias"]}
+    return names.groupBy("row_id").agg(*named(columns), F.collect_set("kind").alias("name_kinds"))
+
+
+def _rewritten(rows: DataFrame) -> DataFrame:
+    """Replace the names between the matches of the patterns, and then those matches."""
+    text, pattern = F.col("row.text"), F.col("pattern")
+
+    def alias_of(name: Column) -> Column:
+        alias = F.get("aliases", F.array_position("stems", stem_of(name)).cast("int") - 1)
+        inflected = F.concat(alias, F.lower(ending_of(name)))
+        return let(inflected, lambda new: F.nvl2(new, surrogates.in_case_of(name, new), name))
+
+    def renamed(gap: Column, names: Column) -> Column:
+        return F.nvl2(names, interleave(gaps_around(gap, pattern), F.transform(names, alias_of)), gap)
+
+    rows = rows.withColumn("gaps", F.explode(F.array(gaps_around(text, _STRUCTURED))))
+    rows = rows.withColumn("names", F.transform("gaps", lambda g: F.regexp_extract_all(g, pattern, 0)))
+    n_replaced = F.zeroifnull("n_replaced") + F.zeroifnull(F.array_size(F.flatten("names")))
+    text = interleave(F.zip_with("gaps", "names", renamed), F.coalesce("replacements", F.array()))
+    return rows.select("row", "kinds", text.alias("text"), n_replaced.alias("n_replaced"))
+
+
 def _by_identity(compact: Column, lower: Column, exact: Column) -> Column:
     identity = F.col("identity")
     return F.when(identity == "compact", compact).when(identity == "lower", lower).otherwise(exact)
-
-
-def _strings(values: Iterable[str]) -> Column:
-    """An array of strings from one literal, which stays cheap to plan however long it is."""
-    return F.split(F.lit("\n".join(values)), "\n")

@@ -1,15 +1,27 @@
-"""The kinds of personal data that are recognised, and the word lists behind them."""
+"""The kinds of personal data that patterns recognise, and the alphabets of their surrogates."""
 
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
 _OCTET = r"(?:25[0-5]|2[0-4]\d|[01]?\d?\d)"
 _LABEL = r"[\p{L}\p{N}-]{1,63}"
-_SECRET_LEAD = r"""(?i:(?:[a-z]{1,20}+_){0,3}(?:password|passwd|secret|token|api[_-]?key))["']?"""
+_DOMAIN = rf"@(?:{_LABEL}\.){{1,8}}\p{{L}}{{2,24}}"
+_SECRET_NAME = "password|passwd|passphrase|secret|token|(?:api|access|secret|private)[_-]?key"
+_SECRET_LEAD = rf"""(?i:(?:[a-z]{{1,20}}+_){{0,3}}(?:{_SECRET_NAME}))["']?"""
 _ASSIGNMENT = r"""(?: {0,3}= {0,3}["']?|: {0,3}["']|: {0,3}(?=\S{0,64}\d))"""
 _HEXTET = r"\p{XDigit}{1,4}"
 # The prefixes by which public services mark their tokens.
 _TOKEN_LEAD = r"(?:gh[oprsu]_|glpat-|xox[abprs]-|[rs]k_(?:live|test)_|AIza)"
+_BEARER_LEAD = r"(?:[Bb]earer|Authorization: Basic) "
+_URL_USER = r"[a-z][a-z\d+]{1,15}+://[^\s:/@]{0,64}+:"
+_URL_HOST = r"@[\w.-]{0,253}[^\W_]"
+_PEM_BEGIN, _PEM_END = (rf"-----{side} [A-Z ]{{0,20}}PRIVATE KEY-----" for side in ("BEGIN", "END"))
+_CARD = r"\d{4}(?:\d{11,15}|(?:[ -]\d{4}){3}|[ -]\d{6}[ -]\d{5})(?<![.,]\d{15,19})"
+# Words after which a long number is rarely that of a card.
+_REFERENCE = r"(?i:order|invoice|tracking|ticket|serial|ref|id|timestamp)(?:[ .:=#]{1,3}+)"
+
+# No kind starts like this, so a search need not try them on the bulk of a text.
+PLAIN_WORD = r"(?![Bb]earer)\p{L}\p{Ll}*+[,.]?\s\p{L}"
 
 # The length of an IBAN, and the countries whose IBANs have it.
 IBAN_COUNTRIES = {
@@ -36,44 +48,59 @@ _IBAN = "|".join(
 
 @dataclass(frozen=True)
 class Kind:
-    """Mentions match ``pattern``. What ``lead`` matches at their start is not private and stays.
+    """Mentions match ``pattern``. What ``lead`` and ``tail`` match at their ends is set aside.
 
     Two mentions are the same entity if the rest agrees in ``identity``: in its 'compact' form
-    without separators, in its 'lower' case, or 'exact'ly.
+    without separators, in its 'lower' case, or 'exact'ly. One that ``needs_luhn`` counts only with
+    a valid check digit.
     """
 
     name: str
     pattern: str
     identity: str
     lead: str = ""
+    tail: str = ""
+    needs_luhn: bool = False
 
 
 KINDS = (
-    Kind(
-        "email",
-        rf"[\p{{L}}\p{{N}}_][\p{{L}}\p{{N}}._%+-]{{0,63}}+@(?:{_LABEL}\.){{1,8}}\p{{L}}{{2,24}}",
-        "lower",
-    ),
+    Kind("secret", rf"{_URL_USER}[^\s/@]{{1,256}}+{_URL_HOST}", "exact", _URL_USER, _URL_HOST),
+    Kind("email", rf"[\p{{L}}\p{{N}}_][\p{{L}}\p{{N}}._%+-]{{0,63}}+{_DOMAIN}", "lower", tail=_DOMAIN),
     Kind("ip_address", rf"(?=\d)(?<!\d\.)(?:{_OCTET}\.){{3}}{_OCTET}(?!\.\d)", "exact"),
     Kind(
         "ipv6_address",
-        rf"{_HEXTET}:(?:(?:{_HEXTET}:){{6}}{_HEXTET}|(?:{_HEXTET}:){{1,5}}(?::{_HEXTET}){{1,5}})",
+        rf"{_HEXTET}:(?:(?:{_HEXTET}:){{6}}{_HEXTET}|(?:{_HEXTET}:){{1,5}}(?::{_HEXTET}){{1,5}})"
+        rf"|(?i:f[cde]\d\p{{XDigit}}):(?::{_HEXTET}){{1,6}}",
         "lower",
+        lead="(?i:fe80)",
     ),
     Kind("mac_address", r"\p{XDigit}{2}(?::\p{XDigit}{2}){5}", "lower"),
     Kind("iban", rf"(?=[A-Z]{{2}}\d)(?:{_IBAN})", "compact"),
-    Kind(
-        "card",
-        r"\d{4}(?:\d{11,15}|(?:[ -]\d{4}){3}|[ -]\d{6}[ -]\d{5})(?<![.,]\d{15,19})",
-        "compact",
-    ),
+    Kind("card", _CARD, "compact"),
+    Kind("card", _REFERENCE + _CARD, "compact", lead=_REFERENCE, needs_luhn=True),
     Kind("national_id", r"\d{3}-\d{2}-\d{4}", "compact"),
     Kind(
         "phone",
         r"(?=[+(\d])(?:(?:\+?1[ .-]?)?(?:\(\d{3}\)[ .-]?|\d{3}[ .-])\d{3}[ .-]\d{4}"
-        r"|\+\d{1,3}(?:[ -]?\(\d{1,4}\))?(?:[ -]?\d){7,12}(?!\.\d))",
+        r"|\+\d{1,3}(?:[ -]?\(\d{1,4}\))?(?:[ -]?\d){7,12}(?!\.\d)"
+        r"|(?<!\d[ .,])(?:(?:\(0[1-9]\d{0,3}\) ?|0[1-9]\d{1,3}[ /-])\d{3,4}[ -]?\d{3,4}"
+        r"|0[1-9](?:[ .]\d\d){4}))",
         "compact",
-        lead=r"\+(?:[17]|\d\d?)|1(?=[ .(-])",
+        lead=r"\+(?:[17]|\d\d?)|1(?=[ .(-])|\(?0",
+    ),
+    Kind(
+        "private_key",
+        rf"{_PEM_BEGIN}(?:(?s:.{{16,16384}}?){_PEM_END}|(?:\s{{1,9}}[A-Za-z\d+/]{{16,}}+){{1,256}})",
+        "exact",
+        _PEM_BEGIN,
+        _PEM_END,
+    ),
+    Kind("bearer_token", r"eyJ[\w-]{8,}+\.[\w-]{8,}+\.[\w-]{8,}+", "exact", lead="eyJ"),
+    Kind(
+        "bearer_token",
+        rf"{_BEARER_LEAD}(?!eyJ)(?=\S{{1,64}}[A-Z\d])[\w.~+/-]{{15,}}[A-Za-z\d]",
+        "exact",
+        lead=_BEARER_LEAD,
     ),
     Kind("access_key", r"A[KS]IA[A-Z0-9]{16}", "exact", lead="A[KS]IA"),
     Kind("service_token", rf"{_TOKEN_LEAD}[\w-]{{19,254}}[A-Za-z\d]", "exact", lead=_TOKEN_LEAD),
@@ -84,29 +111,7 @@ KINDS = (
         lead=_SECRET_LEAD + _ASSIGNMENT,
     ),
 )
-GIVEN_NAME, SURNAME = "given_name", "surname"
-
-# Titles after which a capitalised word is a person's name.
-TITLES = "Mr Mrs Ms Miss Dr Prof Herr Frau Mme Mlle Monsieur Madame Señor Señora Sra".split()
-
-# Common given names by script and gender. A name is replaced by another from its own list.
-GIVEN_NAMES: Mapping[tuple[str, str], Sequence[str]] = {
-    ("latin", "female"): (
-        "Alice Anna Barbara Carmen Claire Elena Elizabeth Emily Emma Hannah Isabel Jane Jennifer"
-        " Jessica Julia Laura Linda Lucía Maria Marie Mary Olivia Patricia Sarah Sophie Susan"
-    ).split(),
-    ("latin", "male"): (
-        "Ahmed Andrew Antonio Carlos Charles Daniel David François George Hans James Javier John"
-        " José Joseph Juan Klaus Luis Michael Paul Peter Pierre Richard Robert Thomas William"
-    ).split(),
-    ("cyrillic", "female"): "Анна Екатерина Елена Ирина Мария Наталья Ольга Татьяна".split(),
-    ("cyrillic", "male"): "Александр Алексей Андрей Дмитрий Иван Михаил Николай Сергей".split(),
-    ("greek", "female"): "Αικατερίνη Βασιλική Δήμητρα Ελένη Μαρία Σοφία".split(),
-    ("greek", "male"): "Γεώργιος Δημήτριος Ιωάννης Κωνσταντίνος Νικόλαος Παναγιώτης".split(),
-}
-
-# Endings by which a surname shows gender, the feminine before its masculine. They are kept.
-SURNAME_ENDINGS = "ova ov eva ev ska ski ова ов ева ев ина ин ская ский ου ος".split()
+DOMAIN, GIVEN_NAME, SURNAME = "domain", "given_name", "surname"
 
 # Classes of lower-case characters, and those that may stand in for them. The first that fits holds.
 ALPHABETS = (

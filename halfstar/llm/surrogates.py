@@ -5,60 +5,72 @@ are then checked over the whole corpus, and an entity draws again if it hit a re
 surrogate of another.
 """
 
-import hmac
-from collections.abc import Iterable, Sequence
 from itertools import count
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from halfstar.llm.columns import interleave, let
-from halfstar.llm.pii_kinds import ALPHABETS, SURNAME, SURNAME_ENDINGS
-from halfstar.operators.frames import store_observed, union_all
+from halfstar.llm.name_lexicon import FAMILY_SUFFIX, FEMALE, MALE, ending_of, script_of, stem_of
+from halfstar.llm.pii_kinds import ALPHABETS, DOMAIN, GIVEN_NAME, SURNAME
+from halfstar.operators.frames import named, store_observed, union_all
 from halfstar.operators.lookup import Dimension, lookup
 
 # After so many draws a format counts as used up, and each further draw is one character longer.
 DRAWS_IN_FORMAT = 6
 
-_CLAIM = ("kind", "surrogate")
-_HEXADECIMAL = r"^(?:\p{XDigit}{12,}|\p{XDigit}+(?::\p{XDigit}*){2,})$"
-_SURNAME_PARTS = rf"^(.{{3,}}?|.*)({'|'.join(SURNAME_ENDINGS)}|)$"
+_CLAIM = ("family", "surrogate")
+# A given name has its gender as its kind, if that is known.
+_NAME_KINDS = [SURNAME, GIVEN_NAME, FEMALE, MALE]
+_HEXADECIMAL = r"^(?:\p{XDigit}{12,}|\p{XDigit}*(?::\p{XDigit}*){2,})$"
 
 
-def assign_surrogates(entities: DataFrame, key: str) -> DataFrame:
+def assign_surrogates(entities: DataFrame, key: str, reserved: DataFrame | None = None) -> DataFrame:
     """Add a ``surrogate`` to each distinct ``kind`` and ``entity`` of a stored table.
 
-    Within a kind, no two entities get the same one, and none is itself an entity.
+    Within a kind, and among all names, no two entities get the same one, and none is itself an
+    entity, here or in ``reserved``. Of those that draw the same, the least keeps it.
     """
-    taken = [entities.select("kind", F.col("entity").alias("surrogate"))]
+    family = F.when(F.col("kind").isin(_NAME_KINDS), "name").otherwise(F.col("kind")).alias("family")
+    real = entities if reserved is None else union_all([entities, reserved])
+    taken = [real.select(family, F.col("entity").alias("surrogate"))]
     settled, pending = [], entities
     first = F.row_number().over(Window.partitionBy(*_CLAIM).orderBy(F.asc_nulls_first("entity")))
+    draw = _draw(key, F.col("attempt")).alias("surrogate")
     for attempt in count():
-        offers = pending.select("kind", "entity", _draw(key, attempt).alias("surrogate"))
-        rivals = union_all(taken)
+        offers = pending.withColumn("attempt", F.lit(attempt)).select("kind", "entity", family, draw)
+        offers, rivals = Dimension.store(offers, *_CLAIM), union_all(taken)
         if attempt:
-            wanted = Dimension.store(offers.select(*_CLAIM), *_CLAIM)
-            rivals = lookup(rivals, wanted, how="left_semi")
-        claims = union_all([offers, rivals]).withColumn("won", first == 1).dropna(subset="entity")
-        claims, found = store_observed(claims, lost=F.count_if(~F.col("won")))
-        settled.append(claims.where("won").drop("won"))
+            rivals = lookup(rivals, offers, how="left_semi")
+        claims = union_all([offers.frame, rivals]).withColumn("won", first == 1)
+        claims, found = store_observed(claims.dropna(subset="entity"), lost=F.count_if(~F.col("won")))
+        settled.append(claims.where("won"))
         if not found["lost"]:
-            return union_all(settled)
+            return union_all(settled).select("kind", "entity", "surrogate")
         taken.append(settled[-1].select(*_CLAIM))
         pending = claims.where("NOT won")
 
 
-def given_name_swaps(pools: Iterable[Sequence[str]], key: str) -> dict[str, str]:
-    """Map each name to the next in a keyed order of its pool: one to one, and never to itself."""
-    swaps = {}
-    for pool in pools:
-        if len(set(pool)) < 2 or swaps.keys() & set(pool):
-            raise ValueError("Each list of given names needs two names, and none from another list")
-        order = sorted(
-            set(pool), key=lambda name: hmac.digest(key.encode(), name.encode(), "sha256")
-        )
-        swaps.update(zip(order, order[1:] + order[:1], strict=True))
-    return swaps
+def given_name_swaps(given_names: DataFrame, key: str) -> DataFrame:
+    """The ``stem`` of each ``name``, the gender that it is ``listed_as``, and the stem to ``swap``.
+
+    That is the next in a keyed order of the names with its script, gender and ending, so swaps are
+    one to one. It is null for a name that is alone there.
+    """
+    name, gender = F.col("name"), F.col("gender")
+    traits = {"listed_as": gender, "script": script_of(name)["name"], "ending": ending_of(name)}
+    usable = given_names.where(name.rlike(r"^[\p{L}\p{M}]+$") & gender.isin(FEMALE, MALE))
+    stems = usable.groupBy(stem_of(name).alias("stem"))
+    stems = stems.agg(F.min(F.struct(*named(traits))).alias("traits")).select("stem", "traits.*")
+    pool = Window.partitionBy(*traits).orderBy(_keyed(key, F.col("stem")))
+    swap = F.coalesce(F.lead("stem").over(pool), F.first("stem").over(pool))
+    return stems.withColumn("swap", swap).selectExpr("stem", "listed_as", "nullif(swap, stem) AS swap")
+
+
+def passes_luhn(mention: Column) -> Column:
+    """Whether the last of its digits is the check digit of the others."""
+    digits = F.regexp_replace(mention, r"\D", "")
+    return _checked(F.left(digits, F.length(digits) - 1)) == digits
 
 
 def compacted(mention: Column) -> Column:
@@ -72,39 +84,70 @@ def in_layout_of(mention: Column, compact: Column) -> Column:
 
 
 def in_case_of(mention: Column, lower: Column) -> Column:
-    """Capitalise ``lower`` at the places where the mention has capitals."""
-    cased = F.zip_with(_characters(mention), _characters(lower), _cased_like)
-    return F.concat_ws("", cased)
+    """Capitalise ``lower`` where the mention has capitals, and all of it if that has no others."""
+    cased = F.concat_ws("", F.zip_with(_characters(mention), _characters(lower), _cased_like))
+    return F.when(mention.rlike(r"^\p{Lu}{2,}$"), F.upper(lower)).otherwise(cased)
 
 
-def _draw(key: str, attempt: int) -> Column:
-    kind, entity = F.col("kind"), F.col("entity")
-    extra = max(0, attempt - DRAWS_IN_FORMAT + 1)
+def _keyed(key: str, *parts: Column) -> Column:
+    inner = F.sha2(F.concat_ws("\x00", F.lit(key), *parts), 256)
+    return F.sha2(F.concat(F.lit(key), inner), 256)
 
-    def keyed(*parts: Column) -> Column:
-        inner = F.sha2(F.concat_ws("\x00", F.lit(key), *parts), 256)
-        return F.sha2(F.concat(F.lit(key), inner), 256)
 
-    def by_kind(seed: Column) -> Column:
-        def like(model: Column, filler: str = "0") -> Column:
-            return _scramble(F.concat(model, F.lit(filler * extra)), seed)
+def _draw(key: str, attempt: Column) -> Column:
+    """Most kinds scramble a model of the entity, between a start and an end that are settled."""
+    kind, entity = F.col("kind"), F.col("entity")
+    extra = F.greatest(attempt - DRAWS_IN_FORMAT + 1, F.lit(0))
+    filler, top = F.repeat(F.lit("0"), extra), F.regexp_extract(entity, r"\.[^.]*$", 0)
 
-        mailbox, domain, top = (F.regexp_extract(entity, r"(.*)(@.*)(\..*)", n) for n in (1, 2, 3))
-        stem, ending = (F.regexp_extract(entity, _SURNAME_PARTS, n) for n in (1, 2))
+    def by_kind(seed: Column) -> Column:
+        initial_seed = _keyed(key, F.left(entity, F.lit(1)), attempt.cast("string"))
+        template = (
+            F.when(kind.isin(_NAME_KINDS), _name_template(seed, initial_seed, extra))
+            .when(kind == DOMAIN, _template("", F.concat(_without(entity, top), filler), top))
+            .when(kind == "iban", _template("", F.concat(F.substr(entity, F.lit(5)), filler), ""))
+            .otherwise(_template("", F.concat(entity, filler), ""))
+        )
+        scrambled = let(template, lambda t: F.concat(t[0], _scramble(t[1], seed), t[2]))
         digits = _digits(F.length(entity) - 1 + extra, seed)
         card = F.concat(F.left(entity, F.lit(1)), F.substr(digits, F.lit(2)))
-        country, account = F.left(entity, F.lit(2)), F.substr(entity, F.lit(5))
+        country = F.left(entity, F.lit(2))
         return (
-            F.when(kind == "email", F.concat(like(mailbox), _scramble(domain, keyed(domain)), top))
-            .when(kind == "ip_address", _address(entity, seed, extra))
-            .when(kind == "card", _checked(card))
-            .when(kind == "iban", let(like(account), lambda drawn: _iban(country, drawn)))
+            F.when(kind == "ip_address", _address(entity, seed, extra))
+            .when(kind == "card", let(card, _checked))
             .when(kind.isin("phone", "national_id"), F.concat(_pick("234578", seed), digits))
-            .when(kind == SURNAME, F.concat(like(stem, "n"), ending))
-            .otherwise(like(entity))
+            .otherwise(let(scrambled, lambda x: F.when(kind == "iban", _iban(country, x)).otherwise(x)))
         )
 
-    return let(keyed(kind, entity, F.lit(str(attempt))), by_kind)
+    return let(_keyed(key, kind, entity, attempt.cast("string")), by_kind)
+
+
+def _name_template(seed: Column, initial_seed: Column, extra: Column) -> Column:
+    """A pronounceable name of about the stem's length, whose end shows its gender or its family."""
+    kind, stem = F.col("kind"), F.col("entity")
+
+    def in_script(script: Column) -> Column:
+        endings = F.split(F.when(kind == FEMALE, script[FEMALE]).otherwise(script[MALE]), " ")
+        end = (
+            F.when(kind == SURNAME, F.regexp_extract(stem, f"(?<=..)(?:{FAMILY_SUFFIX})$", 0))
+            .when(kind == GIVEN_NAME, F.regexp_extract(stem, r"[aeiouyةה\p{M}]$", 0))
+            .otherwise(endings[F.pmod(F.hash(seed), F.size(endings))])
+        )
+        start = F.when(script["initials"] != "", _pick(script["initials"], initial_seed))
+        free = F.length(stem) - F.length(F.concat_ws("", start, end))
+        length = F.greatest(free, F.nvl2(start, F.lit(0), F.lit(3))) + extra
+        model = F.right(F.repeat(script["letters"], length), length)
+        return _template(F.coalesce(start, F.lit("")), model, end)
+
+    return let(script_of(stem), in_script)
+
+
+def _template(start: Column | str, model: Column, end: Column | str) -> Column:
+    return F.array(F.lit(start), model, F.lit(end))
+
+
+def _without(text: Column, end: Column) -> Column:
+    return F.left(text, F.length(text) - F.length(end))
 
 
 def _scramble(model: Column, seed: Column) -> Column:
@@ -128,15 +171,15 @@ def _digits(length: Column, seed: Column) -> Column:
     return F.concat_ws("", F.transform(places, lambda at: _pick("0123456789", seed, at)))
 
 
-def _address(model: Column, seed: Column, extra: int) -> Column:
+def _address(model: Column, seed: Column, extra: Column) -> Column:
     """Octets of the model's widths; once those are used up, of any, and at last beyond 255."""
 
     def octet(old: Column, at: Column) -> Column:
         low, high = (
             F.element_at(F.lit(ends), F.length(old)) for ends in ([1, 10, 100], [10, 100, 255])
         )
-        if extra:
-            low, high = F.lit(1), F.lit(255 * max(1, extra - DRAWS_IN_FORMAT))
+        low = F.when(extra == 0, low).otherwise(1)
+        high = F.when(extra == 0, high).otherwise(255 * F.greatest(extra - DRAWS_IN_FORMAT, F.lit(1)))
         return (low + F.pmod(F.xxhash64(seed, at), high - low)).cast("string")
 
     return F.concat_ws(".", F.transform(F.split(model, r"\."), octet))

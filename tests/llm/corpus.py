@@ -10,6 +10,7 @@ from pathlib import Path
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
+import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -47,6 +48,16 @@ def words_of(text: str | None, lower: bool = False) -> list[str]:
     return re.findall(r"[^\x20\x09-\x0D]+", (text or "").translate(_TO_LOWER if lower else {}))
 
 
+def spark_hash(*values: str | tuple[int, int] | None) -> int:
+    """Spark's ``xxhash64`` of texts, nulls, and integers that are given with their bytes."""
+    state = 42
+    for value in (value for value in values if value is not None):
+        is_text = isinstance(value, str)
+        data = value.encode() if is_text else value[0].to_bytes(value[1], "little", signed=True)
+        state = xxhash.xxh64_intdigest(data, state)
+    return state - (state >> 63 << 64)
+
+
 def document_rows(texts: Iterable, source: str | None = "web") -> list[tuple]:
     """Rows of ``documents`` from texts, which are numbered, or from pairs of an id and a text."""
     pairs = (item if isinstance(item, tuple) else (n, item) for n, item in enumerate(texts))
