@@ -3,12 +3,17 @@
 Shingles are hashed into groups, and a set becomes the point of its counts per group. Two sets share
 at most the smaller count in each group, so the sum of those minima bounds their overlap. The same
 holds against the upper corner of a bounding box, which rules out whole subtrees.
+
+The overlap that a pair must reach is given by the sets' needs (``Similarity.needs``). So the sets
+may be whole, or be differences from a consensus, and may leave out what no other set has.
 """
 
+from collections.abc import Iterator
+
 import numpy as np
 import pandas as pd
 
-from halfstar.llm.arrays import owners_of, ranges, strides
+from halfstar.llm.arrays import offsets_of, owners_of, pooled, portions, ranges, strides
 from halfstar.llm.shingles import ShingleSets, Similarity
 
 FAN_OUT = 8
@@ -16,9 +21,9 @@ FAN_OUT = 8
 # nothing.
 SHINGLES_PER_GROUP = 3
 
-_LEAST_GROUPS = 16
+_LEAST_GROUPS = 32
 _CELLS_PER_STEP = 2**20
-_BITS_PER_STRIPE = 2**24
+_PAIRS_PER_STEP = 2**20
 
 
 def count_vectors(sets: ShingleSets) -> np.ndarray:
@@ -30,74 +35,97 @@ def count_vectors(sets: ShingleSets) -> np.ndarray:
 
 
 class CountTree:
-    """A bulk-loaded R-tree. A node knows the upper corner of its points and their least size."""
+    """A bulk-loaded R-tree. A node knows the upper corner of its points and their range of needs."""
 
-    def __init__(self, points: np.ndarray):
-        sizes = points.sum(axis=1, dtype=np.int64)
-        self._leaves = _packing_order(np.column_stack([sizes, points]))
-        self._levels = [(points[self._leaves], sizes[self._leaves])]
+    def __init__(self, points: np.ndarray, needs: np.ndarray):
+        self._leaves = _packing_order(points, needs)
+        self._levels = [(points[self._leaves], needs[self._leaves], needs[self._leaves])]
         while len(self._levels[0][0]) > FAN_OUT:
-            corners, least = self._levels[0]
-            starts = np.arange(0, len(corners), FAN_OUT)
-            self._levels.insert(
-                0, (np.maximum.reduceat(corners, starts), np.minimum.reduceat(least, starts))
-            )
-
-    def search(self, queries: np.ndarray, similarity: Similarity) -> tuple[np.ndarray, np.ndarray]:
-        """The pairs of a query and a point whose bound on the overlap allows a link."""
-        sizes = queries.sum(axis=1, dtype=np.int64)
+            starts = np.arange(0, len(self._levels[0][0]), FAN_OUT)
+            extremes = zip((np.maximum, np.minimum, np.maximum), self._levels[0], strict=True)
+            self._levels.insert(0, [extreme.reduceat(own, starts) for extreme, own in extremes])
+
+    def search(self, queries: np.ndarray, needs: np.ndarray, similarity: Similarity) -> np.ndarray:
+        """Rows of a query and a point that need some overlap, and whose bound allows it."""
+        total = np.min_scalar_type(queries.sum(axis=1).max())
         query, node = np.arange(len(queries)), np.zeros(len(queries), np.int64)
-        for corners, least in self._levels:
+        for corners, least, most in self._levels:
             n_children = np.minimum(FAN_OUT, len(corners) - node * FAN_OUT)
             query, node = np.repeat(query, n_children), ranges(node * FAN_OUT, n_children)
-            bound = np.zeros(len(query), np.int64)
+            bound, own = np.zeros(len(query), np.int64), needs[query]
             for part in strides(len(query), _CELLS_PER_STEP // queries.shape[1]):
-                bound[part] = np.minimum(queries[query[part]], corners[node[part]]).sum(axis=1)
-            possible = similarity.holds(bound, sizes[query] + np.maximum(least[node], bound))
+                minima = np.minimum(queries.take(query[part], 0), corners.take(node[part], 0))
+                bound[part] = np.einsum("ij->i", minima, dtype=total, casting="unsafe")
+            possible = (similarity.worth * bound >= own + least[node]) & (own + most[node] > 0)
             query, node = query[possible], node[possible]
-        return query, self._leaves[node]
+        return np.column_stack([query, self._leaves[node]])
 
 
 def linked_pairs(
-    sets: ShingleSets, probing: np.ndarray, indexed: np.ndarray | None, similarity: Similarity
-) -> tuple[np.ndarray, np.ndarray]:
-    """The links from the sets numbered ``probing`` to those ``indexed``, or among themselves."""
-    points = count_vectors(sets)
+    sets: ShingleSets,
+    needs: np.ndarray,
+    probing: np.ndarray,
+    indexed: np.ndarray | None,
+    similarity: Similarity,
+) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Batches of the links from the sets ``probing`` to those ``indexed``, or among themselves.
+
+    Pairs that need no overlap at all are left out.
+    """
     targets = probing if indexed is None else indexed
-    query, found = CountTree(points[targets]).search(points[probing], similarity)
-    left, right = probing[query], targets[found]
-    if indexed is None:
-        left, right = left[left < right], right[left < right]
-    linked = similarity.holds(overlaps(sets, left, right), sets.sizes[left] + sets.sizes[right])
-    return left[linked], right[linked]
-
-
-def overlaps(sets: ShingleSets, left: np.ndarray, right: np.ndarray) -> np.ndarray:
-    """The exact overlap of each pair, from bitmaps over the shingles that several sets have."""
-    shingle, _ = pd.factorize(sets.hashes)
-    is_common = np.bincount(shingle) > 1
-    common = is_common[shingle]
-    row, column = owners_of(sets.sizes)[common], (np.cumsum(is_common) - 1)[shingle[common]]
-    width = 64 * (1 + min(is_common.sum(), _BITS_PER_STRIPE // len(sets.sizes)) // 64)
-    totals = np.zeros(len(left), np.int64)
-    for first in range(0, is_common.sum() if len(left) else 0, width):
-        inside = (column >= first) & (column < first + width)
-        present = np.zeros((len(sets.sizes), width), bool)
-        present[row[inside], column[inside] - first] = True
-        bitmaps = np.packbits(present, axis=1).view(np.uint64)
-        for part in strides(len(left), _CELLS_PER_STEP // bitmaps.shape[1]):
-            both = bitmaps[left[part]] & bitmaps[right[part]]
-            totals[part] += np.bitwise_count(both).sum(axis=1, dtype=np.int64)
-    return totals
-
-
-def _packing_order(points: np.ndarray) -> np.ndarray:
-    """Sort along the widest axis, cut into full subtrees, and go on alike within each."""
+    if not len(targets):
+        return
+    shared = pd.Index(sets.hashes).duplicated(keep=False)
+    sets = ShingleSets(sets.hashes[shared], np.bincount(owners_of(sets.sizes)[shared], None, len(needs)))
+    points, overlaps = count_vectors(sets), _Overlaps(sets)
+    tree = CountTree(points[targets], needs[targets])
+
+    def candidates(part: slice) -> np.ndarray:
+        query, found = tree.search(points[probing[part]], needs[probing[part]], similarity).T
+        pairs = np.column_stack([probing[part][query], targets[found]])
+        return pairs[pairs[:, 0] < pairs[:, 1]] if indexed is None else pairs
+
+    steps = strides(len(probing), _PAIRS_PER_STEP // len(targets))
+    for left, right in (pairs.T for pairs in pooled(map(candidates, steps), _PAIRS_PER_STEP)):
+        linked = similarity.worth * overlaps.of(left, right) >= needs[left] + needs[right]
+        yield left[linked], right[linked]
+
+
+class _Overlaps:
+    """Exact overlaps: by bitmaps for the shingles that many sets have, and by lookups for the rest."""
+
+    def __init__(self, sets: ShingleSets):
+        (shingle, kinds), owner = pd.factorize(sets.hashes), owners_of(sets.sizes)
+        is_common = 64 * np.bincount(shingle) >= len(sets.sizes)
+        common = is_common[shingle]
+        word, bit = np.divmod((np.cumsum(is_common) - 1)[shingle[common]], 64)
+        self._bitmaps = np.zeros((len(sets.sizes), 1 + is_common.sum() // 64), np.uint64)
+        np.bitwise_or.at(self._bitmaps, (owner[common], word), 1 << bit.view(np.uint64))
+        self._rare, self._n_kinds = shingle[~common], len(kinds)
+        self._n_rare = np.bincount(owner[~common], minlength=len(sets.sizes))
+        self._held = pd.Index(owner[~common] * self._n_kinds + self._rare)
+
+    def of(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+        """The number of shingles that each pair shares."""
+        totals, firsts = np.zeros(len(left), np.int64), offsets_of(self._n_rare)
+        for part in portions(self._bitmaps.shape[1] + self._n_rare[left], _CELLS_PER_STEP):
+            ones, others = left[part], right[part]
+            both = self._bitmaps.take(ones, 0) & self._bitmaps.take(others, 0)
+            pair, asked = owners_of(self._n_rare[ones]), ranges(firsts[ones], self._n_rare[ones])
+            held = self._held.get_indexer(others[pair] * self._n_kinds + self._rare[asked]) >= 0
+            totals[part] = np.bitwise_count(both).sum(axis=1)
+            totals[part] += np.bincount(pair[held], minlength=len(ones))
+        return totals
+
+
+def _packing_order(points: np.ndarray, needs: np.ndarray | None = None) -> np.ndarray:
+    """Sort by need, cut into full subtrees, and go on within each along its widest axis."""
     capacity = 1
     while capacity * FAN_OUT < len(points):
         capacity *= FAN_OUT
     if capacity == 1:
         return np.arange(len(points))
-    order = np.argsort(points[:, np.ptp(points, axis=0).argmax()], kind="stable")
+    axis = points[:, np.ptp(points, axis=0).argmax()] if needs is None else needs
+    order = np.argsort(axis, kind="stable")
     slabs = (order[part] for part in strides(len(order), capacity))
     return np.concatenate([slab[_packing_order(points[slab])] for slab in slabs])

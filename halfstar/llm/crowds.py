@@ -1,30 +1,53 @@
-"""Splitting up neighbourhoods that are too large for one task, such as thousands of near copies.
-
-Sets close to a crowd's consensus form its core. By the triangle inequality they all link with each
-other, so they are never compared. The crowd is then cut into tiles by size and by hash, and a task
-takes each pair of tiles that can hold a link and is not within the core.
+"""Neighbourhoods that are too large for one task, such as thousands of pages from one template.
+
+Each member is stored once, as its differences from the crowd's consensus: the shingles that it
+lacks and those that it adds. Its text is not needed after that. The overlap of two members follows
+from their numbers of differences and from those that they share, so there are three cases.
+
+* Members close enough to the consensus link whatever they share. Those links are counted from a
+  histogram, and the members are never compared.
+* A difference that no other member has can matter to no pair, and is dropped. For pages that only
+  fill the slots of a template, nothing is left.
+* What is left is cut into tiles. A member goes to another tile only if that tile's box, its range
+  of sizes, needs and differences, can hold a partner.
 """
 
 import math
 from collections.abc import Iterator
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from halfstar.llm.arrays import offsets_of
+from halfstar.llm.arrays import mix, offsets_of, pooled, runs
+from halfstar.llm.buckets import (
+    PACKET_SCHEMA,
+    RECORDS_PER_BLOCK,
+    Buckets,
+    Fields,
+    bucket_count,
+    records_of,
+)
 from halfstar.llm.shingles import Similarity, shingle_sets
 from halfstar.llm.words import text_slices
-from halfstar.operators.frames import store, sum_by
+from halfstar.operators.frames import named, store, store_observed, sum_by, union_all
 from halfstar.operators.lookup import Dimension, lookup
+from halfstar.session import shuffle_partitions
+
+# In a tile, a member weighs its differences plus this.
+MEMBER_LOAD = 2**6
 
 # About so many sets vote on a consensus. Any consensus would give the same links.
 _VOTERS = 25
+_FINEST_TILING = 32
+_DIFFERENCE = np.dtype([("set_id", "<i8"), ("shingle", "<i8"), ("shared", "?")])
+_MEMBER = ("neighbourhood", "set_id", "copies", "n_shingles")
 
 
-def mark_cores(crowded: DataFrame, similarity: Similarity) -> DataFrame:
-    """Add ``core``: whether a set is within half the linking distance of its crowd's consensus."""
+def as_differences(crowded: DataFrame, similarity: Similarity) -> DataFrame:
+    """Replace each member's text by its ``differences`` and the ``need`` that goes with them."""
 
     def vote(voters: pa.Table) -> pa.Table:
         shingles, votes = np.unique(
@@ -33,58 +56,113 @@ def mark_cores(crowded: DataFrame, similarity: Similarity) -> DataFrame:
         consensus = pa.array([shingles[2 * votes > len(voters)].tobytes()], pa.binary())
         return pa.table({"neighbourhood": voters["neighbourhood"][:1], "consensus": consensus})
 
-    def is_close(own: np.ndarray, packed: bytes | None) -> bool:
+    def compare(own: np.ndarray, packed: bytes | None) -> tuple[int, np.ndarray]:
         consensus = np.frombuffer(packed or b"", np.uint64)
-        overlap = len(np.intersect1d(own, consensus, assume_unique=True))
-        return 200 * overlap >= (100 + similarity.percent) * (len(own) + len(consensus) - overlap)
+        differences = np.setxor1d(own, consensus, assume_unique=True)
+        n_lacking = (len(differences) + len(consensus) - len(own)) // 2
+        return similarity.needs(len(own), n_lacking, len(consensus)), differences.view(np.int64)
 
     def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows in text_slices(batches):
             hashes, sizes = shingle_sets(rows["text"], similarity.width)
             sets = np.split(hashes, offsets_of(sizes)[1:-1])
-            core = pa.array(map(is_close, sets, rows["consensus"].to_pylist()), pa.bool_())
-            yield rows.drop_columns("consensus").append_column("core", core)
+            needs, differences = zip(*map(compare, sets, rows["consensus"].to_pylist()), strict=True)
+            rows = rows.select(_MEMBER).append_column("need", pa.array(needs))
+            yield rows.append_column("differences", pa.array(differences, pa.list_(pa.int64())))
 
     voters = crowded.where(F.pmod(F.xxhash64("set_id"), "n_sets") < _VOTERS)
     agreed = voters.groupBy("neighbourhood").applyInArrow(
         vote, "neighbourhood BIGINT, consensus BINARY"
     )
     compared = lookup(crowded, Dimension.store(agreed, "neighbourhood"))
-    return store(compared.mapInArrow(measure, f"{crowded.schema.toDDL()}, core BOOLEAN"))
-
-
-def core_links(marked: DataFrame) -> DataFrame:
-    """``set_id``, a ``root`` that stands for its whole core, and its ``n_links`` within that."""
-    cores = marked.where("core").select("neighbourhood", "set_id", "copies")
-    totals = cores.groupBy("neighbourhood").agg(
-        F.min("set_id").alias("root"), F.sum("copies").alias("n")
-    )
-    linked = lookup(cores, Dimension.store(totals, "neighbourhood"))
-    return linked.select("set_id", "root", (F.col("n") - F.col("copies")).alias("n_links"))
-
+    schema = f"{crowded.select(*_MEMBER).schema.toDDL()}, need BIGINT, differences ARRAY<BIGINT>"
+    return store(compared.mapInArrow(measure, schema))
+
+
+def certain_links(members: DataFrame) -> DataFrame:
+    """``set_id``, its ``n_links`` that need no shared difference, and a ``root`` that they reach."""
+    crowd, need = "neighbourhood", F.col("need")
+    marks = [members.select(crowd, "need", "copies"), members.select(crowd, (-need).alias("need"))]
+    so_far = F.sum("copies").over(Window.partitionBy(crowd).orderBy("need"))
+    partners = sum_by(union_all(marks), [crowd, "need"], "copies")
+    partners = partners.withColumn("n", so_far).select(crowd, (-need).alias("need"), "n").dropna()
+    roots = members.groupBy(crowd).agg(F.min(F.struct("need", "set_id"))["set_id"].alias("root"))
+    tables = Dimension.store(partners, crowd, "need"), Dimension.store(roots, crowd)
+    n_links = F.col("n") - F.when(need <= 0, F.col("copies")).otherwise(0)
+    return lookup(members, *tables, how="inner").select("set_id", "root", n_links.alias("n_links"))
+
+
+def with_shared_differences(members: DataFrame) -> DataFrame:
+    """The members that have a difference in common with another, with only such ``differences``."""
+    spark, n_differences = members.sparkSession, members.agg(F.sum(F.size("differences"))).first()[0]
+    buckets = Buckets.of(spark, bucket_count(spark, n_differences), Fields(_DIFFERENCE))
+
+    def records(rows: pa.RecordBatch) -> np.ndarray:
+        owners = rows["set_id"].take(rows["differences"].value_parent_indices())
+        return records_of(_DIFFERENCE, set_id=owners, shingle=rows["differences"].flatten())
+
+    def repeats(block: np.ndarray, keep: str | bool) -> np.ndarray:
+        return pd.Index(block["shingle"].copy()).duplicated(keep)
+
+    def homes(block: np.ndarray) -> np.ndarray:
+        return mix(block["set_id"].view(np.uint64)).view(np.int64)
+
+    def by_shingle(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """A block sends each shingle to its bucket only once, so that none gets hot."""
+        for block in pooled(map(records, batches), RECORDS_PER_BLOCK):
+            block["shared"] = repeats(block, keep=False)
+            keys = np.where(repeats(block, keep="first"), homes(block), block["shingle"])
+            yield buckets.scatter(keys, block)
+
+    def by_member(contents: Iterator[list[np.ndarray]]) -> Iterator[pa.RecordBatch]:
+        shared = (found[found["shared"] | repeats(found, keep=False)] for [found] in contents)
+        return (buckets.scatter(homes(block), block) for block in pooled(shared, RECORDS_PER_BLOCK))
+
+    def as_lists(contents: Iterator[list[np.ndarray]]) -> Iterator[pa.RecordBatch]:
+        for [found] in contents:
+            found = found[np.argsort(found["set_id"])]
+            starts, sizes = runs(found["set_id"])
+            lists = pa.ListArray.from_arrays(offsets_of(sizes).astype(np.int32), found["shingle"].copy())
+            yield pa.record_batch({"set_id": found["set_id"][starts], "differences": lists})
+
+    packets = members.select("set_id", "differences").mapInArrow(by_shingle, PACKET_SCHEMA)
+    packets = buckets.reduce(packets, by_member, PACKET_SCHEMA)
+    shared = buckets.reduce(packets, as_lists, "set_id BIGINT, differences ARRAY<BIGINT>")
+    return members.drop("differences").join(shared, "set_id")
+
+
+def deal_into_tiles(members: DataFrame, similarity: Similarity, tile_load: int) -> DataFrame:
+    """Give each member its ``tile``, and repeat it for each ``partner`` tile that it may link to."""
+    need, size = F.col("need"), F.size("differences")
+    members, found = store_observed(members, load=F.zeroifnull(F.sum(size + MEMBER_LOAD)))
+    # While the crowds are few, smaller tiles give every partition a pair of them to compare.
+    shared_out = found["load"] // math.isqrt(2 * shuffle_partitions(members.sparkSession))
+    tile_load = min(tile_load, max(math.ceil(tile_load / _FINEST_TILING), shared_out))
 
-def deal_into_tiles(marked: DataFrame, similarity: Similarity, tile_load: int) -> DataFrame:
-    """Give each set its ``tile``, and repeat it for every ``partner`` tile, its own included."""
     # Sets whose slabs are two or more apart differ too much in size to link.
     slab = F.floor(F.log("n_shingles") / math.log(0.1 + 100 / similarity.percent))
-    marked, keys = marked.withColumn("slab", slab), ("neighbourhood", "core", "slab")
-    crowd = Window.partitionBy("neighbourhood")
-    n_tiles = F.ceil(F.col("load") / tile_load)
-    slabs = sum_by(marked, keys, "load").select(
-        *keys,
-        n_tiles.alias("n_tiles"),
-        (F.sum(n_tiles).over(crowd.orderBy("core", "slab")) - n_tiles).alias("first"),
-    )
-
-    def needs_comparing(other: Column) -> Column:
-        both_in_core = other["core"] & F.col("core")
-        return (F.abs(other["slab"] - F.col("slab")) <= 1) & ~both_in_core
+    members = members.withColumns({"core": need <= 0, "slab": slab})
+    keys, crowd = ("neighbourhood", "core", "slab"), Window.partitionBy("neighbourhood")
+    box = {
+        "n_tiles": F.ceil(F.sum(size + MEMBER_LOAD) / tile_load),
+        "least_need": F.min(need),
+        "most_need": F.max(need),
+        "most_differences": F.max(size).cast("long"),
+    }
+    first = F.sum("n_tiles").over(crowd.orderBy("core", "slab")) - F.col("n_tiles")
+    slabs = members.groupBy(*keys).agg(*named(box)).withColumn("first", first)
+    all_slabs = F.collect_list(F.struct("slab", "first", *box)).over(crowd)
+    nearby = F.filter(all_slabs, lambda other: F.abs(other["slab"] - F.col("slab")) <= 1)
+
+    def may_link(other: Column) -> Column:
+        most_shared = similarity.worth * F.least(size, other["most_differences"])
+        return (need + other["most_need"] > 0) & (need + other["least_need"] <= most_shared)
+
+    def tiles(other: Column) -> Column:
+        return F.sequence(other["first"], other["first"] + other["n_tiles"] - 1)
 
-    all_slabs = F.collect_list(F.struct("core", "slab", "first", "n_tiles")).over(crowd)
-    nearby = F.filter(all_slabs, needs_comparing)
-    tiles = F.transform("nearby", lambda s: F.sequence(s["first"], s["first"] + s["n_tiles"] - 1))
     return (
-        lookup(marked, Dimension.store(slabs.withColumn("nearby", nearby), *keys))
+        lookup(members, Dimension.store(slabs.withColumn("nearby", nearby), *keys))
         .withColumn("tile", F.col("first") + F.pmod(F.hash("set_id"), "n_tiles"))
-        .withColumn("partner", F.explode(F.flatten(tiles)))
+        .withColumn("partner", F.explode(F.flatten(F.transform(F.filter("nearby", may_link), tiles))))
     )

@@ -2,8 +2,8 @@
 
 1. Documents with the same set of shingles are collapsed into one.
 2. The corpus is divided into neighbourhoods that no link leaves (``neighbourhoods``). Most
-   documents are in none. A crowded one is divided again by whole sets, and then cut into tiles
-   (``crowds``).
+   documents are in none. A crowded one is divided again by whole sets. If it is still crowded, its
+   members are reduced to their differences from a consensus and cut into tiles (``crowds``).
 3. A task indexes a neighbourhood or tile in an R-tree of count vectors, searches it, and verifies
    the pairs that survive (``count_tree``).
 4. Tasks pass on only a spanning forest and a count per set. Components are taken from the forests.
@@ -11,7 +11,6 @@
 No link is lost or sampled, and no row is written per pair. Shingles are compared as 64-bit hashes.
 """
 
-import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -26,19 +25,18 @@ from halfstar.llm.columns import ROW_KEY, boxed, row_key, unboxed
 from halfstar.llm.components import component_roots, connected_components
 from halfstar.llm.count_tree import linked_pairs
 from halfstar.llm.neighbourhoods import Prefixes, find_neighbourhoods
-from halfstar.llm.shingles import Similarity, shingle_sets
+from halfstar.llm.shingles import ShingleSets, Similarity, shingle_sets
 from halfstar.llm.sieve import may_match
-from halfstar.llm.words import in_small_batches, text_slices
-from halfstar.operators.frames import store, store_observed, union_all
+from halfstar.llm.words import text_slices
+from halfstar.operators.frames import store, store_observed, temporary_tables, union_all
 from halfstar.operators.lookup import Dimension, lookup
-from halfstar.session import shuffle_partitions
+from halfstar.session import shuffle_partitions, small_arrow_batches
 
 # What a tile may hold. A set weighs its shingles or its 8-byte words of text, plus a fixed amount.
 TILE_LOAD = 2**20
 SET_LOAD = 2**10
 
 _FIRST_PREFIX_EXTRA = 0.125
-_FINEST_TILING = 8
 _DIGEST = ("digest_high", "digest_low")
 _SUMMARY_SCHEMA = "n_shingles BIGINT, load BIGINT, digest_high BIGINT, digest_low BIGINT"
 _MEMBER = ("set_id", "copies", "n_shingles", "load", "text")
@@ -54,7 +52,8 @@ def jaccard_join(
 
     A null text, or one without words, links with nothing. Rows are joined by their texts alone: a
     repeated row links with its copy, different texts under one id stay apart, and a null id takes
-    part but names no component. Other columns are not read.
+    part but names no component. A very long text is shingled whole, an empty table gives no rows,
+    and other columns are not read.
     """
     judged = _judge_rows(documents, similarity, tile_load)
     return judged.select("doc_id", "n_shingles", "component_id", "n_links")
@@ -64,7 +63,7 @@ def drop_near_duplicates(documents: DataFrame, similarity: Similarity = Similari
     """One row of each component of :func:`jaccard_join`, with all its columns.
 
     It has the least id; a hash of the text settles ties, and a null id comes last. Of rows that
-    agree in id and text, any one stays.
+    agree in id and text, any one stays. Null and empty texts all stay, as does an empty table.
     """
     judged = _judge_rows(documents, similarity, TILE_LOAD)
     fates = judged.groupBy(*ROW_KEY).agg(F.bool_or("stays").alias("stays"), F.count("*").alias("n"))
@@ -77,7 +76,13 @@ def drop_near_duplicates(documents: DataFrame, similarity: Similarity = Similari
 
 
 def _judge_rows(documents: DataFrame, similarity: Similarity, tile_load: int) -> DataFrame:
-    keyed = in_small_batches(documents).select("doc_id", *row_key(), "text")
+    spark = documents.sparkSession
+    with small_arrow_batches(spark), temporary_tables(spark) as keep:
+        return keep(store(_judgements(documents, similarity, tile_load)))
+
+
+def _judgements(documents: DataFrame, similarity: Similarity, tile_load: int) -> DataFrame:
+    keyed = documents.select("doc_id", *row_key(), "text")
     rows, found = store_observed(_summarise(keyed, similarity.width), n=F.sum("n_shingles"))
     sets = store(_distinct_sets(rows))
     neighbourhoods = find_neighbourhoods(
@@ -153,12 +158,10 @@ def _find_links(members: DataFrame, similarity: Similarity, tile_load: int) -> D
         members, crowding = store_observed(_in_company(members), **totals)
         whole.append(members.where(~is_crowded))
     if crowding["load"]:
-        # While the crowds are few, smaller tiles give every partition a pair of them to compare.
-        shared_out = crowding["load"] // math.isqrt(2 * shuffle_partitions(members.sparkSession))
-        marked = crowds.mark_cores(members.where(is_crowded), similarity)
-        smaller_load = min(tile_load, max(tile_load // _FINEST_TILING, shared_out))
-        tiled.append(crowds.deal_into_tiles(marked, similarity, smaller_load))
-        settled.append(crowds.core_links(marked))
+        differing = crowds.as_differences(members.where(is_crowded), similarity)
+        settled.append(crowds.certain_links(differing))
+        sharing = crowds.with_shared_differences(differing)
+        tiled.append(crowds.deal_into_tiles(sharing, similarity, tile_load))
     single = union_all(whole).withColumns({"tile": F.lit(0), "partner": F.lit(0)})
     return union_all([_compare_tiles(union_all([single, *tiled]), similarity), *settled])
 
@@ -177,9 +180,7 @@ def _compare_tiles(dealt: DataFrame, similarity: Similarity) -> DataFrame:
         "neighbourhood",
         pair.alias("pair"),
         F.signum(F.col("tile") - F.col("partner")).alias("side"),
-        "set_id",
-        "copies",
-        "text",
+        *(name for name in ("set_id", "copies", "text", "need", "differences") if name in dealt.columns),
     )
     groups = tasks.repartitionById(n_slots, "slot").groupBy("slot", "neighbourhood", "pair")
     return groups.applyInArrow(compare, "set_id BIGINT, root BIGINT, n_links BIGINT")
@@ -189,13 +190,18 @@ def _links_within(members: pa.Table, similarity: Similarity) -> pa.Table:
     """Join the sets of ``side`` -1 to those of side 1, or those of side 0 to each other."""
     ids, copies, side = (members[name].to_numpy() for name in ("set_id", "copies", "side"))
     indexed = np.flatnonzero(side > 0) if side.any() else None
-    sets = shingle_sets(members["text"], similarity.width)
-    left, right = linked_pairs(sets, np.flatnonzero(side <= 0), indexed, similarity)
-    n_links = np.zeros(len(ids), np.int64)
-    np.add.at(n_links, left, copies[right])
-    np.add.at(n_links, right, copies[left])
-    roots = ids[component_roots(len(ids), left, right)]
-    return pa.table({"set_id": ids, "root": roots, "n_links": n_links}).filter(n_links > 0)
+    if members["text"].null_count:
+        lists, needs = members["differences"].combine_chunks(), members["need"].to_numpy()
+        sets = ShingleSets(lists.flatten().to_numpy().view(np.uint64), lists.value_lengths().to_numpy())
+    else:
+        sets = shingle_sets(members["text"], similarity.width)
+        needs = similarity.needs(sets.sizes)
+    n_links, roots = np.zeros(len(ids), np.int64), np.arange(len(ids))
+    for left, right in linked_pairs(sets, needs, np.flatnonzero(side <= 0), indexed, similarity):
+        np.add.at(n_links, left, copies[right])
+        np.add.at(n_links, right, copies[left])
+        roots = component_roots(len(ids), roots[left], roots[right])[roots]
+    return pa.table({"set_id": ids, "root": ids[roots], "n_links": n_links}).filter(n_links > 0)
 
 
 def _outcomes(sets: DataFrame, links: DataFrame) -> DataFrame:

@@ -21,9 +21,18 @@ class Similarity:
         if self.width < 1 or not 0 < self.percent <= 100:
             raise ValueError("width must be positive, and percent from 1 to 100")
 
-    def holds(self, overlap: np.ndarray, size_sum: np.ndarray) -> np.ndarray:
-        """Whether two sets with that overlap and that sum of sizes link, in whole numbers."""
-        return 100 * overlap >= self.percent * (size_sum - overlap)
+    @property
+    def worth(self) -> int:
+        """Two sets link if this times their overlap reaches the sum of their :meth:`needs`."""
+        return 2 * (100 + self.percent)
+
+    def needs(self, sizes: np.ndarray, n_lacking: int = 0, n_consensus: int = 0) -> np.ndarray:
+        """What each set adds to the overlap that a pair must reach, in whole numbers.
+
+        Where the sets lack ``n_lacking`` shingles of a consensus, the overlap that is meant is that
+        of their differences from it. Their needs may then be negative.
+        """
+        return 2 * self.percent * sizes + (100 + self.percent) * (2 * n_lacking - n_consensus)
 
     def least_overlap(self, sizes: np.ndarray) -> np.ndarray:
         """What a set shares with any partner, and so also the least size of one."""

@@ -7,7 +7,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from halfstar.llm import neighbourhoods
+from halfstar.llm import crowds, neighbourhoods
 from halfstar.llm.components import connected_components
 from halfstar.llm.count_tree import CountTree, count_vectors, linked_pairs
 from halfstar.llm.jaccard_join import SET_LOAD, drop_near_duplicates, jaccard_join
@@ -79,13 +79,15 @@ def mixed_texts():
 def test_the_tree_and_its_verification_find_exactly_the_links(similarity):
     texts = mixed_texts()
     sets = shingle_sets(pa.array(texts), similarity.width)
-    left, right = linked_pairs(sets, np.arange(len(texts)), None, similarity)
+    found = linked_pairs(sets, similarity.needs(sets.sizes), np.arange(len(texts)), None, similarity)
+    left, right = np.hstack(list(found))
     assert sorted(zip(left, right, strict=True)) == all_links(texts, similarity)
 
 
 def test_the_bound_rules_out_unrelated_sets_of_equal_size():
     points = count_vectors(shingle_sets(pa.array([prose(n, 200) for n in range(300)]), 5))
-    query, found = CountTree(points).search(points, Similarity())
+    needs = Similarity().needs(points.sum(axis=1, dtype=int))
+    query, found = CountTree(points, needs).search(points, needs, Similarity()).T
     assert sorted(zip(query, found, strict=True)) == [(n, n) for n in range(300)]
 
 
@@ -102,6 +104,37 @@ def test_crowds_in_tiles_and_hot_shingles_give_the_same_result(spark, no_broadca
     assert_same_rows(joined, brute_force(rows, similarity))
 
 
+@pytest.fixture
+def dealt_bytes(monkeypatch):
+    """The size of all that each join deals out to pairs of tiles."""
+    sizes, deal = [], crowds.deal_into_tiles
+
+    def measuring(*arguments):
+        dealt = deal(*arguments)
+        assert "text" not in dealt.columns
+        sizes.append(dealt.select("set_id", "copies", "need", "differences").toArrow().nbytes)
+        return dealt
+
+    monkeypatch.setattr(crowds, "deal_into_tiles", measuring)
+    return sizes
+
+
+def test_templated_pages_are_dealt_out_in_proportion_to_their_number(spark, dealt_bytes):
+    template = prose(0, 300)
+    pages = [edited(template, seed, 5) for seed in range(16_000)]
+    for n_pages in (4000, 16_000):
+        assert jaccard_join(documents(spark, pages[:n_pages]), Similarity(4, 85)).count() == n_pages
+    assert dealt_bytes[1] < 4.5 * dealt_bytes[0] and dealt_bytes[1] < sum(map(len, pages)) / 2
+
+
+def test_pages_that_only_fill_a_slot_are_linked_without_being_compared(spark, dealt_bytes):
+    slots = (" ".join(f"w{n}x{at}" for at in range(1 + n % 30)) for n in range(150))
+    rows = list(enumerate(f"{prose(0, 150)} {slot}" for slot in slots))
+    joined = jaccard_join(documents(spark, rows), tile_load=20 * SET_LOAD)
+    assert_same_rows(joined, expected := brute_force(rows, Similarity()))
+    assert len({n_links for *_, n_links in expected}) > 5 and dealt_bytes == [0]
+
+
 def test_a_similarity_right_at_the_threshold_links(spark):
     words = [f"w{n}" for n in range(100)]
     texts = [" ".join(words), " ".join(words[:85]), " ".join(words[16:])]
