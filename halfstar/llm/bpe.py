@@ -5,7 +5,7 @@ distinct word is encoded once, and each prefix that words share is too.
 """
 
 import os
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterable, Iterator, Sequence
 from pathlib import Path
 
 import numpy as np
@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 
 from halfstar.llm.arrays import portions
 from halfstar.llm.bpe_codec import Codec, check_definition
-from halfstar.llm.words import SLICE_BYTES, in_small_batches, text_slices
+from halfstar.llm.words import SLICE_BYTES, text_slices
 
 # The amount of text whose words share one trie. It bounds a task's memory.
 BLOCK_BYTES = 8 * 2**20
@@ -32,20 +32,20 @@ def read_tokenizer(name: str, folder: str | None = None) -> str:
     return definition
 
 
-def encode(documents: DataFrame, tokenizer: str) -> DataFrame:
-    """``doc_id``, ``n_tokens`` and the ``token_ids`` of each whole ``text``.
+def encode(documents: DataFrame, tokenizer: str, keys: Sequence[str] = ("doc_id",)) -> DataFrame:
+    """The ``keys``, ``n_tokens`` and the ``token_ids`` of each whole ``text``, however long.
 
     No special token is added, but the spelling of one in a text becomes its id. Every row gives one
-    row, also a repeated one or one with a null id. A null text is empty. Other columns are not
-    read.
+    row, also a repeated one or one with a null id, and an empty table none. A null text is empty.
+    Other columns are not read.
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows, tokens in _encoded(batches, Codec(tokenizer)):
             yield rows.append_column("token_ids", tokens)
 
-    schema = _schema(documents, "n_tokens BIGINT, token_ids ARRAY<INT>")
-    return in_small_batches(documents).select("doc_id", "text").mapInArrow(run, schema)
+    schema = f"{documents.select(*keys).schema.toDDL()}, n_tokens BIGINT, token_ids ARRAY<INT>"
+    return documents.select(*keys, "text").mapInArrow(run, schema)
 
 
 def decode(encoded: DataFrame, tokenizer: str) -> DataFrame:
@@ -63,7 +63,7 @@ def decode(encoded: DataFrame, tokenizer: str) -> DataFrame:
                 yield rows.select(["doc_id"]).append_column("text", codec.decode(rows["token_ids"]))
 
     schema = _schema(encoded, "text STRING")
-    return in_small_batches(encoded).select("doc_id", "token_ids").mapInArrow(run, schema)
+    return encoded.select("doc_id", "token_ids").mapInArrow(run, schema)
 
 
 def round_trip(documents: DataFrame, tokenizer: str) -> DataFrame:
@@ -83,7 +83,7 @@ def round_trip(documents: DataFrame, tokenizer: str) -> DataFrame:
             yield rows.append_column("decoded", codec.decode(tokens))
 
     schema = _schema(documents, "n_tokens BIGINT, packed_ids BINARY, decoded STRING")
-    return in_small_batches(documents).select("doc_id", "text").mapInArrow(run, schema)
+    return documents.select("doc_id", "text").mapInArrow(run, schema)
 
 
 def _encoded(
@@ -92,7 +92,7 @@ def _encoded(
     for block in text_slices(batches, BLOCK_BYTES):
         for part, tokens in codec.encode(block["text"]):
             counts = tokens.value_lengths().cast(pa.int64())
-            yield pa.record_batch({"doc_id": block["doc_id"][part], "n_tokens": counts}), tokens
+            yield block[part].drop_columns("text").append_column("n_tokens", counts), tokens
 
 
 def _schema(source: DataFrame, columns: str) -> str:

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from halfstar.llm.arrays import offsets_of
 from halfstar.llm.attention import AttentionModel
 from halfstar.llm.passages import N_FEATURES, passage_features
-from halfstar.llm.words import in_small_batches, text_slices
+from halfstar.llm.words import text_slices
 from halfstar.operators.frames import store
 
 THRESHOLD = 0.7
@@ -49,7 +49,7 @@ def fit_quality_model(
         .limit(max_documents)
     )
     sample = (
-        in_small_batches(documents.select("doc_id", "text"))
+        documents.select("doc_id", "text")
         .join(F.broadcast(chosen), "doc_id")
         .select(
             F.xxhash64(draw, "text").alias("draw"), (F.col("vote") > 0.5).alias("label"), "text"
@@ -74,19 +74,22 @@ def score_quality(documents: DataFrame, model: AttentionModel) -> DataFrame:
     """``doc_id``, a ``score`` from 0 to 1, and the ``attention`` that each passage got.
 
     Every row gives one row, also a repeated one or one with a null id. A null or empty text is one
-    passage without words. Other columns are not read.
+    passage without words, and of a very long text all passages count. An empty table gives no rows,
+    and other columns are not read.
     """
-    scored = in_small_batches(documents).select(
-        "doc_id", _judged(F.col("text"), model).alias("judged")
-    )
+    scored = documents.select("doc_id", _judged(F.col("text"), model).alias("judged"))
     return scored.select("doc_id", "judged.*")
 
 
 def keep_high_quality(
     documents: DataFrame, model: AttentionModel, threshold: float = THRESHOLD
 ) -> DataFrame:
-    """The rows that score at least ``threshold``, with all their columns."""
-    return in_small_batches(documents).where(_judged(F.col("text"), model)["score"] >= threshold)
+    """The rows that score at least ``threshold``, with all their columns, whatever their names.
+
+    Texts are scored as by :func:`score_quality`, so copies of a row all stay or all go, and nulls in
+    other columns do not matter. An empty table stays empty.
+    """
+    return documents.where(_judged(F.col("text"), model)["score"] >= threshold)
 
 
 def _judged(text: Column, model: AttentionModel) -> Column:

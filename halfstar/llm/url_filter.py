@@ -40,7 +40,8 @@ def judge_urls(pages: DataFrame, rules: DataFrame, default: str = ALLOW) -> Data
 
     Every row gives one row, also a repeated one or one with a null id. A null URL, or one without
     ``://``, has an empty host and path. A rule without a host is ignored, one without a path fits
-    all paths, and any action but ``allow`` blocks. Other columns are not read.
+    all paths, and any action but ``allow`` blocks. A very long URL is matched whole, an empty table
+    gives no rows, and other columns are not read.
     """
     urls = _keyed_urls(pages)
     boundaries = _range_boundaries(urls)

@@ -6,32 +6,17 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
 
 from halfstar.llm.arrays import GOLDEN, mix, offsets_of, portions, ranges, sums_between
 
 # Texts are worked on in slices of this size, whose working arrays stay in the processor's cache.
 SLICE_BYTES = 2**19
-BATCH_BYTES = 7 * 2**20
 
-_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 _LANE = 8
 _LANE_MASKS = np.array([256**length - 1 for length in range(_LANE + 1)], np.uint64)
 _ROW_OVERHEAD_BYTES = 32
 
 
-def in_small_batches(texts: DataFrame) -> DataFrame:
-    """Return the table, after limiting its session's Arrow batches to ``BATCH_BYTES``.
-
-    By default a batch is 10,000 rows, of which the JVM and Python each hold several copies outside
-    the heap. A limit that the session has set itself stays.
-    """
-    settings = texts.sparkSession.conf
-    if settings.get(_BATCH_SETTING, None) is None:
-        settings.set(_BATCH_SETTING, BATCH_BYTES)
-    return texts
-
-
 def text_slices(
     batches: Iterable[pa.RecordBatch], limit: int = SLICE_BYTES
 ) -> Iterator[pa.RecordBatch]:

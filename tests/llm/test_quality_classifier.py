@@ -1,6 +1,9 @@
 """The attention classifier: its gradients, its attention and its held-out accuracy."""
 
+import re
+import string
 import zlib
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -8,8 +11,15 @@ import pytest
 
 from halfstar.llm import queries
 from halfstar.llm.attention import AttentionModel
-from halfstar.llm.passages import PASSAGE_WORDS, passage_features
-from halfstar.llm.quality_classifier import fit_quality_model, keep_high_quality, score_quality
+from halfstar.llm.learning import sigmoid
+from halfstar.llm.passages import N_FEATURES, PASSAGE_WORDS, passage_features
+from halfstar.llm.quality_classifier import (
+    THRESHOLD,
+    fit_quality_model,
+    keep_high_quality,
+    score_quality,
+)
+from halfstar.llm.words import Words
 from tests.llm.corpus import (
     document_rows,
     documents,
@@ -37,6 +47,36 @@ def labelled_texts(n):
     return texts, [(seed, 1 - seed % 2, 0) for seed in range(n)]
 
 
+def plain_features(text):
+    """A row for each passage, counted word by word and byte by byte."""
+    data, hashes = text.encode(), Words.of(pa.array([text])).hashes().tolist()
+    found = list(re.finditer(rb"\S+", data))
+    words, n_passages, firsts = [match[0] for match in found], max(1, -(-len(found) // 64)), {}
+    classes = [rb"[a-z\xc0-\xff]", b"[A-Z]", b"[0-9]", b" ", b"\n"]
+    classes += [re.escape(mark).encode() for mark in string.punctuation]
+    for start, end in pairwise(rank * len(words) // n_passages for rank in range(n_passages + 1)):
+        own = data[start and found[start].start() : found[end].start() if found[end:end + 1] else None]
+        counts = [len(re.findall(members, own)) for members in classes]
+        shares = [n / max(1, len(own)) for n in (len(own) - sum(counts), *counts)]
+        tallies = np.zeros(16 + 32 + 3)
+        for at, word in enumerate(words[start:end], start):
+            first = firsts.setdefault(tuple(words[max(0, at - 2) : at + 1]), at)
+            tallies[[min(len(word), 16) - 1, 16 + hashes[at] % 32]] += 1
+            tallies[-3:] += [at > 0 and word == words[at - 1], word in words[start:at], first < at]
+        yield np.sqrt([*shares, *tallies / max(1, end - start), (end - start) / PASSAGE_WORDS])
+
+
+def plain_score(text, model):
+    weights, encodings, appeals = model.weights, [], []
+    for features in plain_features(text or ""):
+        standard = (features - model.centre) / model.scale
+        encodings.append(np.tanh(standard @ weights["encoder"] + weights["encoder_bias"]))
+        content, gate = (encodings[-1] @ weights[name] for name in ("content", "gate"))
+        appeals.append(np.exp(np.tanh(content) / (1 + np.exp(-gate)) @ weights["attention"]))
+    logit = np.average(encodings, axis=0, weights=appeals) @ weights["output"]
+    return 1 / (1 + np.exp(-logit - weights["output_bias"][0]))
+
+
 @pytest.fixture(scope="module")
 def spam_model(spark):
     texts, labels = labelled_texts(200)
@@ -75,6 +115,20 @@ def test_attention_finds_the_bad_passage_even_at_the_end_of_a_long_text(spark, s
     assert sum(late.attention) == pytest.approx(1, abs=1e-5)
 
 
+def test_scores_of_odd_rows_equal_those_of_a_plain_loop(spark, spam_model):
+    rows = odd_documents() + document_rows([(20, SPAM), (21, text_with_spam(21, 3))])
+    scored = score_quality(table(spark, "documents", rows), spam_model).drop("attention")
+    assert_same_rows(scored, [(row[0], plain_score(row[1], spam_model)) for row in rows], 1e-5)
+
+
+def test_a_score_right_at_the_threshold_passes(spark):
+    model = AttentionModel.fit(np.zeros((0, N_FEATURES)), np.zeros(0), np.zeros(0))
+    logits = np.log(THRESHOLD / (1 - THRESHOLD)) + np.arange(-8, 9) * 1e-16
+    model.weights["output_bias"] = logits[sigmoid(logits) == THRESHOLD][:1]
+    assert score_quality(documents(spark, ["a"]), model).first().score == THRESHOLD
+    assert keep_high_quality(documents(spark, ["a"]), model).count() == 1
+
+
 def test_held_out_labels_are_predicted(spark, small_data):
     labels = {row["doc_id"]: row["quality"] for row in stored_rows(small_data, "labels")}
     rows = queries.quality_scores(spark, small_data).collect()
