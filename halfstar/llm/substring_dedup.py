@@ -27,7 +27,9 @@ from halfstar.llm.buckets import (
 )
 from halfstar.llm.chunking import EDGE_WORDS, cut_chunks
 from halfstar.llm.columns import ROW_KEY, boxed, let, row_key, unboxed_with_text
+from halfstar.llm.sieve import may_match
 from halfstar.llm.words import Words, text_slices
+from halfstar.operators.frames import union_all
 from halfstar.operators.lookup import Dimension, lookup
 
 PASSAGE_WORDS = 50
@@ -57,13 +59,16 @@ def remove_repeated_passages(documents: DataFrame, passage_words: int = PASSAGE_
     Null and empty texts stay as they are, and a text that is all repeats becomes empty. A null id
     comes last. Rows that agree in id and text are one document and get the same result; other texts
     under one id are ordered by a hash. ``n_chars`` follows a changed text, the two new columns
-    replace any of their names, and all other columns are passed on.
+    replace any of their names, and all other columns are passed on. A very long text is searched to
+    its end, and an empty table gives no rows.
     """
-    spans = Dimension.store(repeated_spans(documents, passage_words), *ROW_KEY)
-    rows = lookup(boxed(documents, *row_key()), spans)
+    spans = Dimension.store(repeated_spans(documents, passage_words), *ROW_KEY, n=F.count("*"))
+    keyed, suspect = boxed(documents, *row_key()), may_match(spans, spans.observed["n"])
+    rows = lookup(keyed.where(suspect), spans)
     affected = F.when(F.col("spans").isNotNull(), F.col("row.text"))
     cut_out = F.arrow_udf(_cut_out, "string")
     rows = rows.withColumn("text", F.coalesce(cut_out(affected, "spans"), "row.text"))
+    rows = union_all([rows, keyed.where(~suspect).select("row", "row.text")])
     removed = F.coalesce("spans", F.array().cast(spans.frame.schema["spans"].dataType))
     n_removed = F.aggregate(removed, F.lit(0), lambda n, span: n + span["end"] - span["start"])
     return unboxed_with_text(rows, n_removed_words=n_removed.cast("long"), removed_spans=removed)

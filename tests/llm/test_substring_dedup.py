@@ -1,5 +1,8 @@
 """Gear chunking, and the removal of planted repeats."""
 
+import re
+from itertools import accumulate, pairwise
+
 import numpy as np
 import pyarrow as pa
 
@@ -8,7 +11,9 @@ from halfstar.llm.chunking import EDGE_WORDS, GEAR, MAX_CHUNK_WORDS, cut_chunks,
 from halfstar.llm.substring_dedup import PASSAGE_WORDS, remove_repeated_passages
 from halfstar.llm.words import Words
 from tests.llm.corpus import (
+    document_rows,
     documents,
+    edited,
     odd_documents,
     prose,
     stored_rows,
@@ -16,6 +21,7 @@ from tests.llm.corpus import (
     with_clashes,
     words_of,
 )
+from tests.support import assert_same_rows
 
 
 def chunks_of(*texts):
@@ -27,6 +33,36 @@ def without(text, spans):
     return [word for place, word in enumerate(words_of(text)) if place not in gone]
 
 
+def plain_spans(text, seen):
+    """The long runs of a text's chunks that are among those ``seen``, to which it adds its own."""
+    data = b" " * 16 + (text or "").encode()
+    rolling = list(accumulate(data, lambda h, byte: (4 * h + int(GEAR[byte])) % 2**32, initial=0))
+    found = list(re.finditer(rb"\S+", data))
+    words, hashes = [match[0] for match in found], [rolling[match.end()] for match in found]
+    windows = (range(end - MAX_CHUNK_WORDS, end) for end in range(MAX_CHUNK_WORDS, len(words) + 1))
+    cuts, spans = {0, len(words)} | {1 + min(own, key=hashes.__getitem__) for own in windows}, []
+    for start, end in pairwise(sorted(cuts)):
+        chunk = (start and hashes[start - 1], *words[start:end])
+        if chunk in seen:
+            spans.append((spans.pop()[0] if spans and spans[-1][1] == start else start, end))
+        seen.add(chunk)
+    return [(start, end) for start, end in spans if end - start >= PASSAGE_WORDS - EDGE_WORDS]
+
+
+def test_spans_equal_those_of_a_plain_pass_over_odd_rows(spark, no_broadcasts):
+    texts = [(20 + n, edited(prose(500, 200), n, n % 6)) for n in range(40)]
+    rows = odd_documents() + document_rows([*texts, (70, f"{prose(70, 45)} " * 4), (71, "x " * 99)])
+    seen, expected = set(), {}
+    for doc_id, text in sorted({row[:2] for row in rows}, key=lambda row: row[0] or 2**62):
+        expected[doc_id, text] = plain_spans(text, seen)
+    found = remove_repeated_passages(table(spark, "documents", rows)).collect()
+    assert sum(map(len, expected.values())) > 60
+    assert_same_rows(
+        [(row.doc_id, list(map(tuple, row.removed_spans))) for row in found],
+        [(row[0], expected[row[:2]]) for row in rows],
+    )
+
+
 def test_the_vectorised_hash_is_the_rolling_one():
     texts, expected = [prose(1, 40), "", "é", prose(2, 30)], []
     for text in texts:
