@@ -26,6 +26,9 @@ from halfstar.sources.tables import literal_table
 
 NEIGHBOUR_SCHEMA = "query_id BIGINT, rank INT, vec_id BIGINT, score DOUBLE"
 
+# A vector with over so many times the median number of components is a stray.
+STRAY_LENGTH = 4
+
 _PAIR_SCHEMA = "query_id BIGINT, vec_id BIGINT, score DOUBLE, part INT"
 _SAMPLED_PER_PART = 32
 
@@ -50,7 +53,8 @@ class IndexSettings:
 class VectorIndex:
     """All usable ``vectors`` with their ``part``, and the number of them in each part.
 
-    ``recall[p - 1]`` is the measured recall of a search that visits ``p`` parts.
+    ``recall[p - 1]`` is the measured recall of a search that visits ``p`` parts. Queries may have
+    up to ``query_width`` components.
     """
 
     vectors: DataFrame
@@ -58,6 +62,7 @@ class VectorIndex:
     router: Router | None
     recall: np.ndarray
     settings: IndexSettings
+    query_width: int = 0
 
     @property
     def probes(self) -> int:
@@ -73,11 +78,18 @@ def usable_vectors(embeddings: DataFrame) -> DataFrame:
 
 
 def build_index(embeddings: DataFrame, settings: IndexSettings = IndexSettings()) -> VectorIndex:
-    """Index all :func:`usable_vectors`. Shorter ones count as padded with zeros."""
-    vectors = usable_vectors(embeddings)
-    n_vectors, width = vectors.agg(F.count("*"), F.max(F.size("embedding"))).first()
+    """Index all :func:`usable_vectors`. Shorter ones count as padded with zeros.
+
+    A stray does not widen the index. Its surplus components are replaced by their norm, which keeps
+    its distance from every ordinary vector, but it cannot be a query.
+    """
+    vectors, length = usable_vectors(embeddings), F.size("embedding")
+    n_vectors, usual, longest = vectors.agg(F.count("*"), F.median(length), F.max(length)).first()
     if not n_vectors:
         return VectorIndex(vectors, np.zeros(0), None, np.zeros(0), settings)
+    width = query_width = min(longest, math.floor(STRAY_LENGTH * usual))
+    if longest > query_width:
+        vectors, width = vectors.withColumn("embedding", _folded(query_width)), query_width + 1
     sample = np.unique(
         _draw(vectors, n_vectors, settings.sample_size, width, seed=0).matrix, axis=0
     )
@@ -86,7 +98,7 @@ def build_index(embeddings: DataFrame, settings: IndexSettings = IndexSettings()
     indexed = store(_route(vectors, router, probes=1))
     trial = _draw(indexed, n_vectors, settings.trial_queries, width, seed=1)
     recall = _measure_recall(indexed, router, trial, settings.k)
-    return VectorIndex(indexed, _part_sizes(indexed, n_parts), router, recall, settings)
+    return VectorIndex(indexed, _part_sizes(indexed, n_parts), router, recall, settings, query_width)
 
 
 def search(index: VectorIndex, queries: DataFrame) -> DataFrame:
@@ -94,13 +106,13 @@ def search(index: VectorIndex, queries: DataFrame) -> DataFrame:
 
     The score is the exact Euclidean distance, and ties go to the smaller id. Rows with the query's
     own id are no candidates, while other repeated rows are one each. Of several queries with one
-    id, the least vector is searched for. A query that is not usable, or longer than every indexed
-    vector, gives no rows, and nor does an empty index. Other columns are not read.
+    id, the least vector is searched for. A query that is not usable, or longer than the index
+    allows, gives no rows, and nor does an empty index. Other columns are not read.
     """
     if index.router is None:
         return literal_table(queries.sparkSession, [], NEIGHBOUR_SCHEMA)
     width, k = len(index.router.centre), index.settings.k
-    asked = usable_vectors(queries).where(F.size("embedding") <= width)
+    asked = usable_vectors(queries).where(F.size("embedding") <= index.query_width)
     asked = asked.groupBy("vec_id").agg(F.min("embedding").alias("embedding"))
     asked = store(_route(asked, index.router, index.probes, index.part_sizes, k + 1))
     per_task = max(1, index.settings.shard_values // width)
@@ -117,6 +129,12 @@ def search(index: VectorIndex, queries: DataFrame) -> DataFrame:
     return _best(cells.applyInArrow(rerank, _PAIR_SCHEMA), k).drop("part")
 
 
+def _folded(width: int) -> Column:
+    vector = F.col("embedding").cast("array<double>")
+    surplus = F.aggregate(F.slice(vector, width + 1, F.size(vector)), F.lit(0.0), F.hypot)
+    return F.array_append(F.slice(vector, 1, width), surplus)
+
+
 def _draw(vectors: DataFrame, n_vectors: int, size: int, width: int, seed: int) -> Vectors:
     """The ``size`` rows with the lowest hashes. A filter first keeps each task's offer small."""
     lot = F.xxhash64(F.lit(seed), "vec_id", "embedding")

@@ -92,6 +92,15 @@ def test_unusable_vectors_take_no_part_and_short_ones_are_padded(spark):
     assert_same_rows(search(build_index(vectors), vectors.where(F.col("vec_id") != 3)), expected)
 
 
+def test_one_huge_vector_keeps_its_distances_and_does_not_widen_the_index(spark):
+    rows = [(1, [3.0, 4.0]), (2, [3.0, 9.0]), (3, [3.0, 4.0, *[2.0**-7] * 2**16])]
+    vectors = table(spark, "embeddings", rows)
+    index = build_index(vectors)
+    assert len(index.router.centre) < 10
+    expected = [(1, 1, 3, 2.0), (1, 2, 2, 5.0), (2, 1, 1, 5.0), (2, 2, 3, 29**0.5)]
+    assert_same_rows(search(index, vectors), expected)
+
+
 @pytest.mark.parametrize("rows", [[], [(0, [1.0])]])
 def test_without_candidates_there_are_no_rows(spark, rows):
     vectors = table(spark, "embeddings", rows)
