@@ -23,6 +23,7 @@ _HALVINGS_PER_PASS = 7
 _PASSES = 3
 # Running totals are taken within 2**10 stretches of a permutation, and then over the stretches.
 _STRETCH_SHIFT = 64 - 10
+_ROW_BITS = 33
 
 
 @dataclass(frozen=True)
@@ -58,10 +59,10 @@ def mix_sources(
     ``tokens`` gives a row's length, by default its number of words. Each source meets its budget
     to within half a document. To ``report``, ``epoch`` (from 0), ``block``, ``position`` and the
     source's ``weight`` are added, in place of any columns of those names. Sorting by ``position``
-    interleaves the sources evenly, block by block.
+    interleaves the sources evenly, block by block. Without a report, the rows come sorted like that.
 
     Rows without tokens, as with a null or empty text, are left out, and so an empty table gives an
-    empty mix. A null source is a source. Rows that agree in ``doc_id`` and ``text`` all count, and
+    empty mix. A very long text is read whole or not at all. A null source is a source. Rows that agree in ``doc_id`` and ``text`` all count, and
     are read or skipped together. A budget beyond ``max_epochs`` times the corpus is a ValueError.
     """
     ticket = F.xxhash64(F.lit(mixture.seed), "doc_id", "text").alias("ticket")
@@ -82,7 +83,22 @@ def mix_sources(
         "position": (F.col("epoch") + _turn(F.col("epoch")) / 2.0**64 + 0.5) / F.col("epochs"),
         "weight": F.col("weight"),
     }
-    return unboxed(rows.withColumn("epoch", F.explode(epochs)), **(added if report else {}))
+    rows = rows.withColumn("epoch", F.explode(epochs))
+    if report:
+        return unboxed(rows, **added)
+    # The partition of origin lets the sort divide a great many copies of one row.
+    rows = rows.withColumn("origin", F.spark_partition_id())
+    return unboxed(rows.orderBy(added["position"], "ticket", "origin"))
+
+
+def stored_position(table: DataFrame) -> Column:
+    """A number that orders the rows of a Parquet table as Spark wrote them.
+
+    Spark reads files back in the order of their sizes, so a sorted table needs this to stay so.
+    """
+    place = table.metadataColumn("_metadata")
+    part = F.regexp_extract(place["file_name"], r"^part-(\d+)", 1).try_cast("long")
+    return F.shiftleft(F.zeroifnull(part), _ROW_BITS) + place["row_index"]
 
 
 def source_weights(sized: DataFrame, mixture: Mixture = Mixture()) -> DataFrame:

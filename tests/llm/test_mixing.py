@@ -2,7 +2,7 @@
 
 import math
 from collections import Counter
-from itertools import groupby
+from itertools import count, groupby
 
 import pytest
 from pyspark.sql import functions as F
@@ -10,7 +10,15 @@ from pyspark.sql import functions as F
 from halfstar.llm import queries
 from halfstar.llm.mixing import Mixture, mix_sources, source_weights
 from halfstar.sources.tables import literal_table
-from tests.llm.corpus import documents, odd_documents, table, with_clashes, words_of, write_corpus
+from tests.llm.corpus import (
+    documents,
+    odd_documents,
+    spark_hash,
+    table,
+    with_clashes,
+    words_of,
+    write_corpus,
+)
 from tests.support import assert_same_rows, plan_of
 
 SIZES = {"large": 90_000, "middle": 9_000, "small": 900, None: 100}
@@ -30,6 +38,50 @@ def skewed_rows():
     return [(n, "word " * (1 + n % 40), "en", source, 0) for n, source in enumerate(sources)]
 
 
+def plain_weights(sizes, mixture):
+    def at(exponent):
+        return {s: n**exponent / sum(m**exponent for m in sizes.values()) for s, n in sizes.items()}
+
+    def repeats_too_much(exponent):
+        epochs = (weight * sizes.total() / sizes[s] for s, weight in at(exponent).items())
+        return max(epochs) > mixture.max_epochs
+
+    low, high = 0.0, 1.0
+    for _ in range(21):
+        middle = (low + high) / 2
+        is_flat = entropy(at(middle).values()) >= mixture.target_entropy
+        low, high = (middle, high) if is_flat or repeats_too_much(middle) else (low, middle)
+    return at(high if repeats_too_much(low) else low)
+
+
+def plain_reading(rows, source, size, budget, mixture):
+    """One source's documents, epoch by epoch and block by block, while the budget lasts."""
+    copies, n_blocks, left = {}, math.ceil(size / mixture.block_tokens), budget
+    for doc_id, text, *_ in rows:
+        ticket = spark_hash((mixture.seed, 4), None if doc_id is None else (doc_id, 8), text)
+        copies.setdefault(ticket, []).append((doc_id, len(words_of(text))))
+    for epoch in count():
+        turns = ((spark_hash(source, (epoch, 4), (t % n_blocks, 8)), t) for t in copies)
+        for turn, ticket in sorted(turns):
+            cost = sum(n_words for _, n_words in copies[ticket])
+            if 2 * left < cost:
+                return
+            left, position = left - cost, (epoch + turn / 2**64 + 0.5) * size / budget
+            yield from ((doc_id, epoch, ticket % n_blocks, position) for doc_id, _ in copies[ticket])
+
+
+@pytest.mark.parametrize("max_epochs", [4.0, 1000.0])
+def test_the_mix_of_odd_rows_equals_a_plain_bisection_and_schedule(spark, max_epochs):
+    given, mixture = odd_documents() + skewed_rows(), Mixture(0.8, max_epochs, block_tokens=500)
+    sizes, expected = Counter(row[3] for row in given for _ in words_of(row[1])), []
+    for source, weight in plain_weights(sizes, mixture).items():
+        rows = [row for row in given if row[3] == source and words_of(row[1])]
+        read = plain_reading(rows, source, sizes[source], round(weight * sizes.total()), mixture)
+        expected += [(*row, weight) for row in read]
+    mixed = mix_sources(table(spark, "documents", given), mixture)
+    assert_same_rows(mixed.select("doc_id", "epoch", "block", "position", "weight"), expected)
+
+
 def test_the_exponent_meets_the_target_entropy(spark):
     rows = weights_of(spark, target_entropy=0.7, max_epochs=None)
     assert 0.7 <= entropy([row.weight for row in rows]) < 0.7 + 1e-5

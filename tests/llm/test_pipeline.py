@@ -2,6 +2,7 @@
 
 from collections import Counter
 
+import numpy as np
 from tokenizers import Tokenizer
 
 import corpus_pipeline
@@ -9,6 +10,7 @@ from halfstar.llm import bpe, queries
 from halfstar.llm.tables import read_corpus_table
 from halfstar.operators.frames import store
 from tests.llm.corpus import document_rows, edited, prose, with_clashes, write_corpus
+from tests.support import session_settings
 
 # A made-up address.
 ADDRESS = "jo.doe@mail.example.com"
@@ -42,6 +44,20 @@ def test_every_decision_takes_effect(spark, tmp_path):
     assert sorted((row.doc_id, row.token_ids) for row in encoded) == sorted(expected)
 
 
+def test_the_token_rows_interleave_the_sources_and_keep_epochs_apart(spark, tmp_path):
+    rows = document_rows([(n, f"page {n}" + " a" * 3000) for n in range(900)], "large")
+    rows += document_rows([(n, f"page {n}" + " b" * 3000) for n in range(900, 1100)], "small")
+    folder = write_corpus(spark, tmp_path, documents=rows)
+    with session_settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        mixed = store(corpus_pipeline.mix(spark, read_corpus_table(spark, folder, "documents"), folder))
+    tokens = corpus_pipeline.tokenise(spark, mixed, folder).select("position", "doc_id").toPandas()
+    read = tokens.sort_values("position").doc_id.reset_index(drop=True)
+    assert len(mixed.inputFiles()) > 1 and tokens.position.is_unique
+    assert all(0.2 < np.mean(third >= 900) < 0.65 for third in np.array_split(read.to_numpy(), 3))
+    epochs = read[read >= 900].groupby(read).cumcount()
+    assert epochs.max() == 2 and epochs.is_monotonic_increasing
+
+
 def test_odd_rows_pass_through_all_stages(spark, odd_corpus):
     rows = corpus_pipeline.run(spark, odd_corpus).collect()
     assert 7 in {row.doc_id for row in rows} and not {1, 2, 8} & {row.doc_id for row in rows}
@@ -50,4 +66,4 @@ def test_odd_rows_pass_through_all_stages(spark, odd_corpus):
 
 def test_an_empty_corpus_stays_empty(spark, tmp_path):
     result = corpus_pipeline.run(spark, write_corpus(spark, tmp_path, documents=[], labels=[]))
-    assert result.columns == ["doc_id", "n_tokens", "token_ids"] and result.count() == 0
+    assert result.columns == ["doc_id", "n_tokens", "token_ids", "position"] and result.count() == 0
