@@ -2,43 +2,70 @@
 
 Each stage takes all that the one before has kept. Its result is written as Parquet under
 ``spark.checkpoint.dir`` and read back, so a lost executor repeats no earlier stage.
+
+Every stage reads whole texts however long, and turns an empty table into an empty table. All but
+the last return exactly the columns that they were given, whatever their names. The stages that run
+Python give the session the recommended size of Arrow batches, unless it names one.
 """
 
 from pyspark.sql import DataFrame, SparkSession
 
 from halfstar.llm import bpe
 from halfstar.llm.jaccard_join import drop_near_duplicates
-from halfstar.llm.mixing import mix_sources
+from halfstar.llm.mixing import mix_sources, stored_position
 from halfstar.llm.pii import replace_pii
 from halfstar.llm.quality_classifier import keep_high_quality
 from halfstar.llm.queries import TOKENIZER_FILE, quality_model, surrogate_key
 from halfstar.llm.tables import read_corpus_table
-from halfstar.operators.frames import store
+from halfstar.operators.frames import release, store, temporary_tables
+from halfstar.session import limit_arrow_batches
 
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop what the quality classifier rejects; it learns from the ``labels`` of the folder."""
+    """Drop what the quality classifier rejects; it learns from the ``labels`` of the folder.
+
+    Only the text is judged, so copies fare alike, also with null ids. A null text is scored like an
+    empty one, and a score right at the threshold stays.
+    """
+    limit_arrow_batches(spark)
     return keep_high_quality(docs, quality_model(docs, sf_dir))
 
 
 def keep_one_of_each(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the least id of each group that is linked by 80% shared five-word shingles."""
+    """Keep the least id of each group that is linked by 80% shared five-word shingles or more.
+
+    A null id comes last, and one of a repeated row stays. Null and empty texts are in no group.
+    """
+    limit_arrow_batches(spark)
     return drop_near_duplicates(docs)
 
 
 def pseudonymise(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Put surrogates in place of personal data and secrets; every row stays."""
+    """Put surrogates in place of personal data and secrets.
+
+    Every row stays, and copies are changed alike. Nulls and empty texts are left as they are.
+    """
     return replace_pii(docs, surrogate_key(spark), report=False)
 
 
 def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Thin out large sources and repeat small ones, to the same number of words in all."""
+    """Thin out large sources and repeat small ones, to the same number of words, in reading order.
+
+    Null and empty texts go. A null source is a source, and copies of a row are read together.
+    """
     return mix_sources(docs, report=False)
 
 
 def tokenise(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """``doc_id``, ``n_tokens`` and ``token_ids`` of every row, repeated ones included."""
-    return bpe.encode(docs, bpe.read_tokenizer(TOKENIZER_FILE))
+    """``doc_id``, ``n_tokens``, ``token_ids`` and ``position`` of every row of the stored mix.
+
+    Rows come in stretches of the mix, and ``position`` orders them all. Repeated rows and those
+    with a null id each give a row, and a null text has no tokens.
+    """
+    limit_arrow_batches(spark)
+    placed = docs.select("doc_id", "text", stored_position(docs).alias("position"))
+    tokens = bpe.encode(placed, bpe.read_tokenizer(TOKENIZER_FILE), keys=("doc_id", "position"))
+    return tokens.select("doc_id", "n_tokens", "token_ids", "position")
 
 
 STAGES = [
@@ -53,10 +80,11 @@ STAGES = [
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply all stages to the ``documents`` of a data folder.
 
-    Nulls, empty texts and repeated rows fare as each operator's docstring says. All stages but the
-    last return exactly the columns that they were given, and an empty table stays empty.
+    A stage's own tables and its input are released as soon as its result is stored.
     """
     docs = read_corpus_table(spark, sf_dir, "documents")
     for _, stage in STAGES[:-1]:
-        docs = store(stage(spark, docs, sf_dir))
+        with temporary_tables(spark) as keep:
+            given, docs = docs, keep(store(stage(spark, docs, sf_dir)))
+        release(given)
     return STAGES[-1][1](spark, docs, sf_dir)
