@@ -124,14 +124,7 @@ class Buckets:
         """Give ``reducer`` the buckets of each partition in turn, as their records of each kind."""
 
         def contents(batches: Iterator[pa.RecordBatch]) -> Iterator[list[np.ndarray]]:
-            for _, own in groupby(_rows(batches), itemgetter("lane")):
-                parts = [[np.zeros((0, kind.layout.itemsize), np.uint8)] for kind in self.kinds]
-                for packet in own:
-                    parts[packet["kind"]].append(self._unpack(packet))
-                yield [
-                    np.frombuffer(np.ascontiguousarray(np.concatenate(rows)), kind.layout)
-                    for rows, kind in zip(parts, self.kinds, strict=True)
-                ]
+            return (self._gather(own) for _, own in groupby(_rows(batches), itemgetter("lane")))
 
         dealt = packets.repartition("lane")
         if self.lanes < self.count:
@@ -141,6 +134,15 @@ class Buckets:
         ordered = dealt.sortWithinPartitions("lane")
         return ordered.mapInArrow(lambda batches: iter(reducer(contents(batches))), schema)
 
+    def _gather(self, packets: Iterable[dict]) -> list[np.ndarray]:
+        parts = [[np.zeros((0, kind.layout.itemsize), np.uint8)] for kind in self.kinds]
+        for packet in packets:
+            parts[packet["kind"]].append(self._unpack(packet))
+        return [
+            np.frombuffer(np.ascontiguousarray(np.concatenate(rows)), kind.layout)
+            for rows, kind in zip(parts, self.kinds, strict=True)
+        ]
+
     def _split(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """Turn the packets of lanes into packets of single buckets."""
 

@@ -28,15 +28,15 @@ from halfstar.llm.windows import (
     BLANK,
     Chains,
     among_most_frequent,
-    chain_keys,
     coded_windows,
-    decoded_windows,
     survey,
     text_lengths,
     token_blocks,
+    window_keys,
 )
 from halfstar.llm.words import text_slices
 from halfstar.operators.frames import named, store, store_observed, temporary_tables, union_all
+from halfstar.session import small_arrow_batches
 
 # The most entries of a model that every task receives.
 HEAD_ENTRIES = 2**19
@@ -47,6 +47,7 @@ _TERMS = ["n_known", "word_score", "tree_score", "context_words"]
 _TOTALS = ["row_id", "doc_id", "has_id", "n_tokens", *_TERMS]
 _ENTRY, _WINDOW, _TOTAL = range(3)
 _BLOCK_BYTES = 3 * 2**20
+_SUMS_PER_BLOCK = 2**18
 _NEIGHBOURING_ROWS = 64
 
 
@@ -90,7 +91,7 @@ def fit_language_model(
     sequences are told apart by 64-bit hashes.
     """
     texts, is_frequent = documents.select("text"), F.col("n") >= settings.min_count
-    with temporary_tables(documents.sparkSession) as keep:
+    with small_arrow_batches(texts.sparkSession), temporary_tables(texts.sparkSession) as keep:
         sizes = {"n_tokens": F.zeroifnull(F.sum("n")), "n_distinct": F.count("*")}
         words, found = store_observed(count_words(texts), **sizes)
         n_tokens, n_distinct = (found[name] for name in sizes)
@@ -118,6 +119,12 @@ def score_texts(documents: DataFrame, model: LanguageModel) -> DataFrame:
     null or empty text is the end token alone. A model of no texts gives every text the score 0.
     Other columns are not read.
     """
+    spark = documents.sparkSession
+    with small_arrow_batches(spark), temporary_tables(spark) as keep:
+        return keep(store(_scores(documents, model)))
+
+
+def _scores(documents: DataFrame, model: LanguageModel) -> DataFrame:
     scorer = _Scorer.of(documents, model)
     entries = model.entries.select(F.array_append("suffixes", F.col("key")).alias("keys"), *_terms())
     # Sorting gives the rows of a retried task the same numbers.
@@ -155,15 +162,14 @@ class _Scorer:
     def of(cls, documents: DataFrame, model: LanguageModel) -> "_Scorer":
         """Keys that are hot in the documents join the head, be they rare or unknown in training."""
         spark, entries, width = documents.sparkSession, model.entries, model.max_depth + 1
-        with temporary_tables(spark):
-            n_tokens, hot = survey(documents, width)
-            in_head = among_most_frequent(entries, HEAD_ENTRIES)
-            head = _ranked(entries.where(in_head), *_terms())
-            if len(hot := hot.difference(head.index)):
-                keys = F.broadcast(spark.createDataFrame(pa.table({"key": hot})))
-                rare = _ranked(entries.join(keys, "key"), *_terms())
-                head = pd.concat([head, rare.reindex(hot, fill_value=0)])
-            tail = KeyFilter.of(entries.where(~in_head))
+        n_tokens, hot = survey(documents, width)
+        in_head = among_most_frequent(entries, HEAD_ENTRIES)
+        head = _ranked(entries.where(in_head), *_terms())
+        if len(hot := hot.difference(head.index)):
+            keys = F.broadcast(spark.createDataFrame(pa.table({"key": hot})))
+            rare = _ranked(entries.join(keys, "key"), *_terms())
+            head = pd.concat([head, rare.reindex(hot, fill_value=0)])
+        tail = KeyFilter.of(entries.where(~in_head))
         n_buckets, totals = bucket_count(spark, n_tokens + entries.count()), Numbers(len(_TOTALS))
         kinds = Numbers(1 + len(_TERMS)), Numbers(1 + width), totals
         buckets = Buckets.of(spark, n_buckets, *kinds), Buckets.of(spark, n_buckets, totals)
@@ -206,14 +212,14 @@ class _Scorer:
 
     def answer(self, contents: Iterator[list[np.ndarray]]) -> Iterator[pa.RecordBatch]:
         """What the entries of some buckets add to each text, and the totals that pass through."""
-        for block in pooled((self._found(*kinds) for kinds in contents), RECORDS_PER_BLOCK):
+        for block in pooled((self._found(*kinds) for kinds in contents), _SUMS_PER_BLOCK):
             sums = _sums_by_row(block)
             yield self.by_row.scatter(_homes(sums[:, 0]), sums)
 
     def _found(self, entries: np.ndarray, windows: np.ndarray, totals: np.ndarray) -> np.ndarray:
-        words = decoded_windows(windows[:, 1:], self.head.value[0])
-        length, window = np.nonzero(words != BLANK)
-        places = pd.Index(entries[:, 0].copy()).get_indexer(chain_keys(words)[length, window])
+        window, length = np.nonzero(windows[:, 1:] != BLANK)
+        keys = window_keys(windows[:, 1:], self.head.value[0])[length, window]
+        places = pd.Index(entries[:, 0].copy()).get_indexer(keys)
         hits = entries.take(places[places >= 0], axis=0)
         hits[:, 0] = windows[window[places >= 0], 0]
         padding = [1] * (len(_TOTALS) - hits.shape[1])

@@ -16,18 +16,10 @@ from pyspark.sql import functions as F
 from halfstar.llm.arrays import runs
 from halfstar.llm.buckets import PACKET_SCHEMA, Buckets, Numbers, bucket_count
 from halfstar.llm.key_filter import KeyFilter
-from halfstar.llm.windows import (
-    BLANK,
-    Chains,
-    chain_keys,
-    coded_windows,
-    decoded_windows,
-    survey,
-    token_blocks,
-)
+from halfstar.llm.windows import BLANK, Chains, coded_windows, survey, token_blocks, window_keys
 from halfstar.operators.frames import store, sum_by, union_all
 
-_TOKENS_PER_TALLY = 2**22
+_TOKENS_PER_TALLY = 2**21
 _SCHEMA = "key BIGINT, n BIGINT, context BIGINT, suffixes ARRAY<BIGINT>, partial BOOLEAN"
 
 
@@ -58,8 +50,8 @@ def count_sequences(
             yield buckets.scatter(*_distinct_windows(tokens, width, frequent, *indexes.value))
 
     def count(contents: Iterator[list[np.ndarray]]) -> Iterator[pa.RecordBatch]:
-        for [records] in contents:
-            yield from _frequent_ends(records, least, *indexes.value)
+        for kinds in contents:
+            yield from _frequent_ends(kinds.pop(), least, *indexes.value)
 
     found = store(buckets.reduce(texts.mapInArrow(scatter, PACKET_SCHEMA), count, _SCHEMA))
     hot = sum_by(found.where("partial"), ["key", "context", "suffixes"], "n")
@@ -90,10 +82,9 @@ def _distinct_windows(
 def _frequent_ends(
     records: np.ndarray, least: int, ranked: pd.Index, hot: pd.Index
 ) -> Iterator[pa.RecordBatch]:
-    words, alive = decoded_windows(records[:, :-1], ranked), np.arange(len(records))
-    keys = chain_keys(words)
-    for row in range(1, len(words)):
-        alive = alive[words[row, alive] != BLANK]
+    keys, alive = window_keys(records[:, :-1], ranked), np.arange(len(records))
+    for row in range(1, len(keys)):
+        alive = alive[records[alive, row] != BLANK]
         sequence, distinct = pd.factorize(keys[row, alive])
         counts = np.bincount(sequence, records[alive, -1]).astype(np.int64)
         partial, examples = hot.get_indexer(distinct) >= 0, np.empty(len(distinct), np.int64)
@@ -105,7 +96,7 @@ def _frequent_ends(
             {
                 "key": distinct[kept],
                 "n": counts[kept],
-                "context": chain_keys(words[1 : row + 1, examples])[-1],
+                "context": window_keys(records[examples, 1 : row + 1], ranked)[-1],
                 "suffixes": pa.ListArray.from_arrays(offsets, keys[:row, examples].T.ravel()),
                 "partial": partial[kept],
             }

@@ -8,6 +8,7 @@ shuffled record serves every length. Its words travel as their ranks by frequenc
 
 from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
+from itertools import accumulate
 from typing import Self
 
 import numpy as np
@@ -42,12 +43,11 @@ def token_blocks(
     return pooled(tokens, size)
 
 
-def chain_keys(words: np.ndarray) -> np.ndarray:
+def chain_keys(words: Iterable[np.ndarray]) -> np.ndarray:
     """Row ``k`` has the keys of the last ``k + 1`` words, given the words from the last back."""
-    keys = words.astype(np.uint64, order="C")
-    for row in range(1, len(keys)):
-        keys[row] = mix(keys[row] + keys[row - 1] * GOLDEN)
-    return keys.view(np.int64)
+    rows = (row.view(np.uint64) for row in words)
+    chain = accumulate(rows, lambda suffixes, firsts: mix(firsts + suffixes * GOLDEN))
+    return np.stack(list(chain)).view(np.int64)
 
 
 @dataclass(frozen=True)
@@ -61,7 +61,7 @@ class Chains:
     def of(cls, tokens: np.ndarray, width: int) -> Self:
         """The chains of a block of whole texts. None reaches beyond the end of the text before."""
         reach = np.minimum(ranges(2, text_lengths(tokens)), width)
-        return cls(chain_keys(np.stack([np.roll(tokens, back) for back in range(width)])), reach)
+        return cls(chain_keys(np.roll(tokens, back) for back in range(width)), reach)
 
     def follow(
         self, find: Callable[[np.ndarray], np.ndarray], start: np.ndarray | int = 0
@@ -88,10 +88,13 @@ def coded_windows(
     return [np.where(back < reach, codes.take(places - back, mode="wrap"), BLANK) for back in range(width)]
 
 
-def decoded_windows(codes: np.ndarray, ranked: pd.Index) -> np.ndarray:
-    """The hashes behind the columns of :func:`coded_windows`, with a row for each step back."""
-    codes, hashes = np.ascontiguousarray(codes.T), np.append(BLANK, ranked)
-    return np.where(codes.view(np.uint64) < len(hashes), hashes.take(codes, mode="clip"), codes)
+def window_keys(windows: np.ndarray, ranked: pd.Index) -> np.ndarray:
+    """The :func:`chain_keys` of :func:`coded_windows` that are given as rows."""
+    hashes = np.append(BLANK, ranked)
+    return chain_keys(
+        np.where(codes.view(np.uint64) < len(hashes), hashes.take(codes, mode="clip"), codes)
+        for codes in map(np.ascontiguousarray, windows.T)
+    )
 
 
 def survey(texts: DataFrame, width: int) -> tuple[int, pd.Index]:
