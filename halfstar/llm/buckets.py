@@ -39,7 +39,7 @@ Reducer = Callable[[Iterator[list[np.ndarray]]], Iterable[pa.RecordBatch]]
 
 @dataclass(frozen=True)
 class Fields:
-    """Records as a structured array. Like bytes are packed together, which compresses far better."""
+    """Records as a structured array. Like bytes are packed together, which compresses better."""
 
     layout: np.dtype
 
@@ -89,7 +89,7 @@ class Numbers(Fields):
 
 @dataclass(frozen=True)
 class Buckets:
-    """``count`` buckets for records of some ``kinds``, whose packets take ``lanes`` shuffle keys."""
+    """``count`` buckets for records of some ``kinds``, and the ``lanes`` of their shuffle."""
 
     count: int
     lanes: int
@@ -130,7 +130,8 @@ class Buckets:
         if self.lanes < self.count:
             lane = packets["lane"].cast("int")
             dealt = packets.repartitionById(shuffle_partitions(packets.sparkSession), lane)
-            dealt = dealt.sortWithinPartitions("lane", "kind").mapInArrow(self._split, PACKET_SCHEMA)
+            dealt = dealt.sortWithinPartitions("lane", "kind")
+            dealt = dealt.mapInArrow(self._split, PACKET_SCHEMA)
         ordered = dealt.sortWithinPartitions("lane")
         return ordered.mapInArrow(lambda batches: iter(reducer(contents(batches))), schema)
 

@@ -123,7 +123,8 @@ def _segments(rows: DataFrame, segment_load: int) -> DataFrame:
     ranges = rows.withColumn("origin", F.spark_partition_id()).repartitionByRange(*order)
     content = F.unhex(F.sha2(F.to_json(F.struct("role", "text")), 256))
     placed = ranges.sortWithinPartitions(*order)
-    placed = store(placed.withColumns({"place": F.monotonically_increasing_id(), "content": content}))
+    place = F.monotonically_increasing_id()
+    placed = store(placed.withColumns({"place": place, "content": content}))
     contents = placed.groupBy("conv_id", "content").agg(
         F.min("place").alias("first"), F.count("*").alias("copies")
     )

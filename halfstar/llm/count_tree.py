@@ -35,7 +35,7 @@ def count_vectors(sets: ShingleSets) -> np.ndarray:
 
 
 class CountTree:
-    """A bulk-loaded R-tree. A node knows the upper corner of its points and their range of needs."""
+    """A bulk-loaded R-tree. A node has the upper corner of its points and their range of needs."""
 
     def __init__(self, points: np.ndarray, needs: np.ndarray):
         self._leaves = _packing_order(points, needs)
@@ -76,7 +76,8 @@ def linked_pairs(
     if not len(targets):
         return
     shared = pd.Index(sets.hashes).duplicated(keep=False)
-    sets = ShingleSets(sets.hashes[shared], np.bincount(owners_of(sets.sizes)[shared], None, len(needs)))
+    sizes = np.bincount(owners_of(sets.sizes)[shared], minlength=len(needs))
+    sets = ShingleSets(sets.hashes[shared], sizes)
     points, overlaps = count_vectors(sets), _Overlaps(sets)
     tree = CountTree(points[targets], needs[targets])
 
@@ -92,7 +93,7 @@ def linked_pairs(
 
 
 class _Overlaps:
-    """Exact overlaps: by bitmaps for the shingles that many sets have, and by lookups for the rest."""
+    """Exact overlaps: by bitmaps for the shingles that many sets have, by lookups for the rest."""
 
     def __init__(self, sets: ShingleSets):
         (shingle, kinds), owner = pd.factorize(sets.hashes), owners_of(sets.sizes)

@@ -66,7 +66,8 @@ def as_differences(crowded: DataFrame, similarity: Similarity) -> DataFrame:
         for rows in text_slices(batches):
             hashes, sizes = shingle_sets(rows["text"], similarity.width)
             sets = np.split(hashes, offsets_of(sizes)[1:-1])
-            needs, differences = zip(*map(compare, sets, rows["consensus"].to_pylist()), strict=True)
+            compared = map(compare, sets, rows["consensus"].to_pylist())
+            needs, differences = zip(*compared, strict=True)
             rows = rows.select(_MEMBER).append_column("need", pa.array(needs))
             yield rows.append_column("differences", pa.array(differences, pa.list_(pa.int64())))
 
@@ -80,7 +81,7 @@ def as_differences(crowded: DataFrame, similarity: Similarity) -> DataFrame:
 
 
 def certain_links(members: DataFrame) -> DataFrame:
-    """``set_id``, its ``n_links`` that need no shared difference, and a ``root`` that they reach."""
+    """``set_id``, its ``n_links`` that need no shared difference, and a ``root`` among those."""
     crowd, need = "neighbourhood", F.col("need")
     marks = [members.select(crowd, "need", "copies"), members.select(crowd, (-need).alias("need"))]
     so_far = F.sum("copies").over(Window.partitionBy(crowd).orderBy("need"))
@@ -94,7 +95,8 @@ def certain_links(members: DataFrame) -> DataFrame:
 
 def with_shared_differences(members: DataFrame) -> DataFrame:
     """The members that have a difference in common with another, with only such ``differences``."""
-    spark, n_differences = members.sparkSession, members.agg(F.sum(F.size("differences"))).first()[0]
+    spark = members.sparkSession
+    [n_differences] = members.agg(F.sum(F.size("differences"))).first()
     buckets = Buckets.of(spark, bucket_count(spark, n_differences), Fields(_DIFFERENCE))
 
     def records(rows: pa.RecordBatch) -> np.ndarray:
@@ -122,7 +124,8 @@ def with_shared_differences(members: DataFrame) -> DataFrame:
         for [found] in contents:
             found = found[np.argsort(found["set_id"])]
             starts, sizes = runs(found["set_id"])
-            lists = pa.ListArray.from_arrays(offsets_of(sizes).astype(np.int32), found["shingle"].copy())
+            offsets = offsets_of(sizes).astype(np.int32)
+            lists = pa.ListArray.from_arrays(offsets, found["shingle"].copy())
             yield pa.record_batch({"set_id": found["set_id"][starts], "differences": lists})
 
     packets = members.select("set_id", "differences").mapInArrow(by_shingle, PACKET_SCHEMA)
@@ -132,7 +135,7 @@ def with_shared_differences(members: DataFrame) -> DataFrame:
 
 
 def deal_into_tiles(members: DataFrame, similarity: Similarity, tile_load: int) -> DataFrame:
-    """Give each member its ``tile``, and repeat it for each ``partner`` tile that it may link to."""
+    """Give each member its ``tile``, and repeat it for each ``partner`` tile it may link to."""
     need, size = F.col("need"), F.size("differences")
     members, found = store_observed(members, load=F.zeroifnull(F.sum(size + MEMBER_LOAD)))
     # While the crowds are few, smaller tiles give every partition a pair of them to compare.
@@ -164,5 +167,6 @@ def deal_into_tiles(members: DataFrame, similarity: Similarity, tile_load: int)
     return (
         lookup(members, Dimension.store(slabs.withColumn("nearby", nearby), *keys))
         .withColumn("tile", F.col("first") + F.pmod(F.hash("set_id"), "n_tiles"))
-        .withColumn("partner", F.explode(F.flatten(F.transform(F.filter("nearby", may_link), tiles))))
+        .withColumn("nearby", F.filter("nearby", may_link))
+        .withColumn("partner", F.explode(F.flatten(F.transform("nearby", tiles))))
     )

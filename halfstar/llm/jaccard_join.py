@@ -180,7 +180,9 @@ def _compare_tiles(dealt: DataFrame, similarity: Similarity) -> DataFrame:
         "neighbourhood",
         pair.alias("pair"),
         F.signum(F.col("tile") - F.col("partner")).alias("side"),
-        *(name for name in ("set_id", "copies", "text", "need", "differences") if name in dealt.columns),
+        "set_id",
+        "copies",
+        *(name for name in ("text", "need", "differences") if name in dealt.columns),
     )
     groups = tasks.repartitionById(n_slots, "slot").groupBy("slot", "neighbourhood", "pair")
     return groups.applyInArrow(compare, "set_id BIGINT, root BIGINT, n_links BIGINT")
@@ -192,7 +194,8 @@ def _links_within(members: pa.Table, similarity: Similarity) -> pa.Table:
     indexed = np.flatnonzero(side > 0) if side.any() else None
     if members["text"].null_count:
         lists, needs = members["differences"].combine_chunks(), members["need"].to_numpy()
-        sets = ShingleSets(lists.flatten().to_numpy().view(np.uint64), lists.value_lengths().to_numpy())
+        hashes = lists.flatten().to_numpy().view(np.uint64)
+        sets = ShingleSets(hashes, lists.value_lengths().to_numpy())
     else:
         sets = shingle_sets(members["text"], similarity.width)
         needs = similarity.needs(sets.sizes)

@@ -43,13 +43,15 @@ class KeyFilter:
 
         def mark(contents: Iterator[list[np.ndarray]]) -> Iterator[pa.RecordBatch]:
             for [marks] in contents:
-                (number, place), part = np.divmod(marks // _BIT_CHOICES, stripe), np.zeros(stripe, int)
+                number, place = np.divmod(marks // _BIT_CHOICES, stripe)
+                part = np.zeros(stripe, np.int64)
                 np.bitwise_or.at(part, place.ravel(), _bits(marks.ravel()))
                 yield pa.record_batch({"number": number[0], "words": [part.tobytes()]})
 
         packets = table.select("key").mapInArrow(scatter, PACKET_SCHEMA)
         words = np.zeros((buckets.count, stripe), np.int64)
-        for row in buckets.reduce(packets, mark, "number BIGINT, words BINARY").toArrow().to_pylist():
+        stripes = buckets.reduce(packets, mark, "number BIGINT, words BINARY")
+        for row in stripes.toArrow().to_pylist():
             words[row["number"]] = np.frombuffer(row["words"], np.int64)
         return cls(spark.sparkContext.broadcast(words.ravel()[:n_words]))
 

@@ -126,7 +126,8 @@ def score_texts(documents: DataFrame, model: LanguageModel) -> DataFrame:
 
 def _scores(documents: DataFrame, model: LanguageModel) -> DataFrame:
     scorer = _Scorer.of(documents, model)
-    entries = model.entries.select(F.array_append("suffixes", F.col("key")).alias("keys"), *_terms())
+    chain = F.array_append("suffixes", F.col("key"))
+    entries = model.entries.select(chain.alias("keys"), *_terms())
     # Sorting gives the rows of a retried task the same numbers.
     texts = documents.select(F.col("doc_id").cast("long"), "text")
     texts = texts.sortWithinPartitions("doc_id", "text")
@@ -242,7 +243,7 @@ def _terms() -> list[Column]:
 
 
 def _ranked(entries: DataFrame, *columns: Column) -> pd.DataFrame:
-    """A bounded number of entries by key: the words from the most frequent on, and then the rest."""
+    """A bounded number of entries by key: the words from the most frequent on, then the rest."""
     found = entries.select("key", F.size("suffixes").alias("depth"), "n", *columns).toArrow()
     found = found.sort_by([("depth", "ascending"), ("n", "descending")])
     return found.drop_columns(["depth", "n"]).to_pandas().set_index("key")

@@ -56,14 +56,16 @@ def mix_sources(
 ) -> DataFrame:
     """Each row once for every time that the mix reads it, which may be never.
 
-    ``tokens`` gives a row's length, by default its number of words. Each source meets its budget
-    to within half a document. To ``report``, ``epoch`` (from 0), ``block``, ``position`` and the
+    ``tokens`` gives a row's length, by default its number of words. Each source meets its budget to
+    within half a document. To ``report``, ``epoch`` (from 0), ``block``, ``position`` and the
     source's ``weight`` are added, in place of any columns of those names. Sorting by ``position``
-    interleaves the sources evenly, block by block. Without a report, the rows come sorted like that.
+    interleaves the sources evenly, block by block. Without a report, the rows come sorted like
+    that.
 
     Rows without tokens, as with a null or empty text, are left out, and so an empty table gives an
-    empty mix. A very long text is read whole or not at all. A null source is a source. Rows that agree in ``doc_id`` and ``text`` all count, and
-    are read or skipped together. A budget beyond ``max_epochs`` times the corpus is a ValueError.
+    empty mix. A very long text is read whole or not at all. A null source is a source. Rows that
+    agree in ``doc_id`` and ``text`` all count, and are read or skipped together. A budget beyond
+    ``max_epochs`` times the corpus is a ValueError.
     """
     ticket = F.xxhash64(F.lit(mixture.seed), "doc_id", "text").alias("ticket")
     has_tokens = F.col("text").rlike(WORD) if tokens is None else tokens > 0

@@ -24,7 +24,7 @@ TITLES = {
 LOWER_CASE_TITLES = "monsieur madame señor señora signor signora господин госпожа κύριος κυρία"
 # Chinese, Japanese and Korean honorifics, which follow a name.
 HONORIFICS = {FEMALE: "女士 小姐 夫人", MALE: "先生", None: "教授 博士 医生 老师 さん 様 氏 씨 님"}
-# The most common Chinese and Korean family names. In text without spaces they show where one starts.
+# The most common Chinese and Korean family names, which show where a name starts in unspaced text.
 HAN_SURNAMES = (
     "王李张刘陈杨黄赵吴周徐孙马朱胡郭何林高罗郑梁谢宋唐许韩邓冯曹彭曾肖田董潘袁蔡蒋余杜叶程魏苏吕丁卢姚沈"
     "張劉陳楊黃趙吳孫馬羅鄭謝許韓鄧馮"
@@ -40,7 +40,9 @@ GREETINGS = "dear hi hello thanks regards sincerely liebe lieber cher chère que
 DETERMINERS = "the a an this our der die das dem den ein eine le la les un une el los las una"
 PLACE_PREPOSITIONS = "in at near into across im bei à en в"
 # Other function words, which open a sentence but are no part of a name that follows.
-OPENERS = "and but or if when while then now as by for from to with after before on of so yet und et"
+OPENERS = (
+    "and but or if when while then now as by for from to with after before on of so yet und et"
+)
 # First and last words of the names of places, bodies and works.
 THING_STARTS = "new san santa saint mount lake fort port north south east west united"
 THING_ENDS = (

@@ -98,7 +98,8 @@ def build_index(embeddings: DataFrame, settings: IndexSettings = IndexSettings()
     indexed = store(_route(vectors, router, probes=1))
     trial = _draw(indexed, n_vectors, settings.trial_queries, width, seed=1)
     recall = _measure_recall(indexed, router, trial, settings.k)
-    return VectorIndex(indexed, _part_sizes(indexed, n_parts), router, recall, settings, query_width)
+    sizes = _part_sizes(indexed, n_parts)
+    return VectorIndex(indexed, sizes, router, recall, settings, query_width)
 
 
 def search(index: VectorIndex, queries: DataFrame) -> DataFrame:

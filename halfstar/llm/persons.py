@@ -100,9 +100,11 @@ def find_persons(
     known = listed.select(F.lit(True).alias("is_listed"))
     flags = {name: F.col(name).isNotNull() for name in ("is_listed", "is_ordinary")}
     parts = F.collect_list(F.struct("pos", F.col("col").alias("word"), *named(flags)))
-    phrases = lookup(words, _ordinary_words(words, corpus, evidence), known).groupBy(phrases.columns)
+    words = lookup(words, _ordinary_words(words, corpus, evidence), known)
+    phrases = words.groupBy(phrases.columns)
     phrases = phrases.agg(F.sort_array(parts).alias("parts")).withColumn("parts", _trimmed())
-    persons = store(phrases.where(_score(evidence) >= evidence.threshold).select("phrase", *_roles()))
+    persons = phrases.where(_score(evidence) >= evidence.threshold)
+    persons = store(persons.select("phrase", *_roles()))
     wanted = mentions.select("row_id", "phrase").distinct()
     return lookup(wanted, Dimension.measure(persons, "phrase"), how="inner", skewed_like=mentions)
 
@@ -125,7 +127,8 @@ def _mentions(suspects: DataFrame, evidence: Evidence) -> DataFrame:
         return F.col("before").rlike(title) | F.col("after").rlike(honorific)
 
     text, lead = F.col("text"), F.regexp_extract("run", _LEAD, 0)
-    cut = {"gaps": gaps_around(text, CANDIDATE), "runs": F.regexp_extract_all(text, F.lit(CANDIDATE), 0)}
+    candidates = F.regexp_extract_all(text, F.lit(CANDIDATE), 0)
+    cut = {"gaps": gaps_around(text, CANDIDATE), "runs": candidates}
     runs = suspects.select("row_id", F.inline(F.array(F.struct(*named(cut)))))
     runs = runs.select("row_id", F.inline(F.transform("runs", in_context))).withColumns(
         {"before": F.concat("before", lead), "phrase": F.substr("run", F.length(lead) + 1)}
@@ -152,7 +155,8 @@ def _ordinary_words(words: DataFrame, corpus: DataFrame, evidence: Evidence) ->
     """Those ``plain`` forms of the words that the corpus mostly uses outside of names."""
     wanted = Dimension.store(sum_by(words, ["plain"], "n_named"), "plain", n=F.count("*"))
     uses = corpus.where(F.lit(wanted.size > 0))
-    uses = uses.select(F.explode(F.regexp_extract_all("text", F.lit(_PLAIN_WORD), 0)).alias("plain"))
+    plain_words = F.regexp_extract_all("text", F.lit(_PLAIN_WORD), 0)
+    uses = uses.select(F.explode(plain_words).alias("plain"))
     if wanted.is_small:
         uses = lookup(uses, wanted, how="left_semi")
     uses = uses.where(may_match(wanted, wanted.observed["n"])).withColumn("n_plain", F.lit(1))
@@ -180,7 +184,9 @@ def _score(evidence: Evidence) -> Column:
     words, first = F.col("parts.word"), F.get("parts", 0)
     n_ordinary = F.size(F.filter("parts", lambda part: part["is_ordinary"] & ~part["is_listed"]))
     ends = [(1, lexicon.THING_STARTS), (-1, lexicon.THING_ENDS)]
-    starts_thing, ends_thing = (F.lower(F.try_element_at(words, F.lit(at))).isin(own.split()) for at, own in ends)
+    starts_thing, ends_thing = (
+        F.lower(F.try_element_at(words, F.lit(at))).isin(things.split()) for at, things in ends
+    )
     is_odd = (F.size(words) > _MOST_PARTS) | (F.array_distinct(words) != words)
     signs = [
         (F.col("is_titled"), evidence.title),
@@ -195,11 +201,12 @@ def _score(evidence: Evidence) -> Column:
 
 
 def _roles() -> list[Column]:
-    """A name starts with its given name, but a single word after a title or initial is a surname."""
+    """A name starts with its given name, but one word after a title or initial is a surname."""
     words = F.col("parts.word")
     has_given = (F.size(words) > 1) | F.col("phrase").rlike(f"^{UNSPACED}.")
     has_given |= ~F.col("is_titled") & ~F.col("phrase").contains(".")
-    feminine = F.try_element_at(words, F.lit(-1)).rlike(f"(?iu)(?:{lexicon.FAMILY_SUFFIX})(?:[aáа]|ая)$")
+    surname = F.try_element_at(words, F.lit(-1))
+    feminine = surname.rlike(f"(?iu)(?:{lexicon.FAMILY_SUFFIX})(?:[aáа]|ая)$")
     femininity = F.col("femininity") + feminine.cast("int")
     gender = F.when(femininity > 0, FEMALE).when(femininity < 0, MALE)
 

@@ -34,8 +34,8 @@ def replace_pii(
 
     One entity gets one surrogate throughout the corpus, however it is spaced, capitalised or
     inflected, and different entities get different ones. The halves of a mail address and the parts
-    of a name are entities of their own. A surrogate has the entity's type, script and format: a card
-    number or IBAN has valid check digits, and a name keeps its gender and its ending.
+    of a name are entities of their own. A surrogate has the entity's type, script and format: a
+    card number or IBAN has valid check digits, and a name keeps its gender and its ending.
 
     ``given_names`` has a ``name`` and a ``gender``, 'female' or 'male', by default for a few common
     ones. These replace each other. All other surrogates are invented, and no entity of the corpus.
@@ -107,7 +107,8 @@ def _mentions(texts: DataFrame) -> DataFrame:
 def _changes(mentions: DataFrame, names: DataFrame, listed: Dimension, key: str) -> DataFrame:
     """Per ``row_id``, all that its text needs to be rewritten, and the ``kinds`` found in it."""
     stems = store(lookup(_name_entities(names), listed))
-    by_gender = F.when(F.col("is_given"), F.coalesce("gender", F.lit(GIVEN_NAME))).otherwise(SURNAME)
+    given = F.coalesce("gender", F.lit(GIVEN_NAME))
+    by_gender = F.when(F.col("is_given"), given).otherwise(SURNAME)
     stems = stems.withColumns({"kind": F.coalesce("listed_as", by_gender), "entity": F.col("stem")})
     entities = [
         mentions.select("kind", "entity"),
@@ -116,7 +117,8 @@ def _changes(mentions: DataFrame, names: DataFrame, listed: Dimension, key: str)
     ]
     entities = store(union_all(entities).dropna().distinct())
     reserved = listed.frame.selectExpr("listed_as AS kind", "stem AS entity")
-    assigned = Dimension.measure(surrogates.assign_surrogates(entities, key, reserved), "kind", "entity")
+    assigned = surrogates.assign_surrogates(entities, key, reserved)
+    assigned = Dimension.measure(assigned, "kind", "entity")
     aliases = lookup(stems, assigned).select(
         "stem",
         F.coalesce("swap", "surrogate").alias("alias"),
@@ -193,10 +195,12 @@ def _rewritten(rows: DataFrame) -> DataFrame:
         return let(inflected, lambda new: F.nvl2(new, surrogates.in_case_of(name, new), name))
 
     def renamed(gap: Column, names: Column) -> Column:
-        return F.nvl2(names, interleave(gaps_around(gap, pattern), F.transform(names, alias_of)), gap)
+        changed = interleave(gaps_around(gap, pattern), F.transform(names, alias_of))
+        return F.nvl2(names, changed, gap)
 
     rows = rows.withColumn("gaps", F.explode(F.array(gaps_around(text, _STRUCTURED))))
-    rows = rows.withColumn("names", F.transform("gaps", lambda g: F.regexp_extract_all(g, pattern, 0)))
+    found = F.transform("gaps", lambda gap: F.regexp_extract_all(gap, pattern, 0))
+    rows = rows.withColumn("names", found)
     n_replaced = F.zeroifnull("n_replaced") + F.zeroifnull(F.array_size(F.flatten("names")))
     text = interleave(F.zip_with("gaps", "names", renamed), F.coalesce("replacements", F.array()))
     return rows.select("row", "kinds", text.alias("text"), n_replaced.alias("n_replaced"))

@@ -1,6 +1,5 @@
 """The kinds of personal data that patterns recognise, and the alphabets of their surrogates."""
 
-from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
 _OCTET = r"(?:25[0-5]|2[0-4]\d|[01]?\d?\d)"
@@ -65,7 +64,7 @@ class Kind:
 
 KINDS = (
     Kind("secret", rf"{_URL_USER}[^\s/@]{{1,256}}+{_URL_HOST}", "exact", _URL_USER, _URL_HOST),
-    Kind("email", rf"[\p{{L}}\p{{N}}_][\p{{L}}\p{{N}}._%+-]{{0,63}}+{_DOMAIN}", "lower", tail=_DOMAIN),
+    Kind("email", r"[\p{L}\p{N}_][\p{L}\p{N}._%+-]{0,63}+" + _DOMAIN, "lower", tail=_DOMAIN),
     Kind("ip_address", rf"(?=\d)(?<!\d\.)(?:{_OCTET}\.){{3}}{_OCTET}(?!\.\d)", "exact"),
     Kind(
         "ipv6_address",
@@ -90,7 +89,8 @@ KINDS = (
     ),
     Kind(
         "private_key",
-        rf"{_PEM_BEGIN}(?:(?s:.{{16,16384}}?){_PEM_END}|(?:\s{{1,9}}[A-Za-z\d+/]{{16,}}+){{1,256}})",
+        rf"{_PEM_BEGIN}(?:(?s:.{{16,16384}}?){_PEM_END}"
+        r"|(?:\s{1,9}[A-Za-z\d+/]{16,}+){1,256})",
         "exact",
         _PEM_BEGIN,
         _PEM_END,

@@ -86,8 +86,8 @@ def keep_high_quality(
 ) -> DataFrame:
     """The rows that score at least ``threshold``, with all their columns, whatever their names.
 
-    Texts are scored as by :func:`score_quality`, so copies of a row all stay or all go, and nulls in
-    other columns do not matter. An empty table stays empty.
+    Texts are scored as by :func:`score_quality`, so copies of a row all stay or all go, and nulls
+    in other columns do not matter. An empty table stays empty.
     """
     return documents.where(_judged(F.col("text"), model)["score"] >= threshold)
 

@@ -59,10 +59,10 @@ class Fences:
     quantiles ``far_tail`` and ``1 - far_tail``. For a ratio that is mostly zero, it is stretched to
     the median of the other values.
 
-    Those tails may be junk, so the merged sketches of the language and the corpus limit the stretch.
-    They allow the most that chance does to a share in a text of their median length, and for a
-    ratio that is not mostly zero, ``reach`` times their own bulk. A ratio without any spread gets
-    that limit as its width.
+    Those tails may be junk, so the merged sketches of the language and the corpus limit the
+    stretch. They allow the most that chance does to a share in a text of their median length, and
+    for a ratio that is not mostly zero, ``reach`` times their own bulk. A ratio without any spread
+    gets that limit as its width.
     """
 
     signals: Sequence[Signal] = SIGNALS
@@ -149,7 +149,7 @@ def adaptive_thresholds(sketches: DataFrame, groups: DataFrame, fences: Fences)
 
 
 def _bulks(sketches: DataFrame, keys: Sequence[str], fences: Fences) -> DataFrame:
-    """Per key and ``signal``: ``n``, ``lower``, ``upper``, the tails' ``stretch``, and a ``limit``."""
+    """Per key and ``signal``: ``n``, ``lower``, ``upper``, the tails' ``stretch``, a ``limit``."""
     shares = {
         "far_lower": fences.far_tail,
         "lower": (fences.tail - fences.blur, fences.tail + fences.blur),
@@ -160,7 +160,8 @@ def _bulks(sketches: DataFrame, keys: Sequence[str], fences: Fences) -> DataFram
     of_all = quantile_sketch.quantiles(sketches, keys, **shares)
     of_positive = quantile_sketch.quantiles(quantile_sketch.above_zero(sketches), keys, usual=0.5)
     ratios = F.array(*(F.when(F.col("signal") == s.denominator, s.name) for s in fences.signals))
-    lengths = of_all.select(*keys, F.explode(ratios).alias("signal"), F.col("median").alias("length"))
+    length = F.col("median").alias("length")
+    lengths = of_all.select(*keys, F.explode(ratios).alias("signal"), length)
     found = union_all([of_all, of_positive.drop("n"), lengths]).groupBy(*keys, "signal")
     found = found.agg(*(F.max(name).alias(name) for name in ("n", "usual", "length", *shares)))
 

@@ -60,6 +60,7 @@ def quantiles(
         inside = F.greatest(F.least("reached", high) - F.greatest("passed", low), F.lit(0))
         return F.sum(value * inside) / F.sum(inside)
 
-    ranked = sketches.withColumns({"passed": (so_far - F.col("n")) / total, "reached": so_far / total})
+    ranks = {"passed": (so_far - F.col("n")) / total, "reached": so_far / total}
+    ranked = sketches.withColumns(ranks)
     found = (at(share).alias(name) for name, share in shares.items())
     return ranked.groupBy(*keys, "signal").agg(F.sum("n").alias("n"), *found)

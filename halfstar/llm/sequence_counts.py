@@ -55,7 +55,8 @@ def count_sequences(
 
     found = store(buckets.reduce(texts.mapInArrow(scatter, PACKET_SCHEMA), count, _SCHEMA))
     hot = sum_by(found.where("partial"), ["key", "context", "suffixes"], "n")
-    return union_all([found.where("NOT partial").drop("partial"), store(hot.where(F.col("n") >= least))])
+    hot = store(hot.where(F.col("n") >= least))
+    return union_all([found.where("NOT partial").drop("partial"), hot])
 
 
 def _distinct_windows(

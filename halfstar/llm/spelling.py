@@ -7,7 +7,7 @@ A pair of lengths with too many words for one tree is halved by where the edit l
 agree in all letters outside that span, so a hash of those deals them to the same tree. A group that
 is still too large, as when a third of all words start alike, is halved again.
 
-Every near pair is found exactly once. Tasks pass on a count and a best neighbour per word, no pairs.
+Every near pair is found exactly once. Tasks pass on only a count and a best neighbour per word.
 """
 
 from dataclasses import dataclass

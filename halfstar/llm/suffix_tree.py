@@ -22,8 +22,10 @@ from halfstar.operators.lookup import Dimension, lookup
 DISCOUNT = 0.75
 
 
-def grow_tree(words: DataFrame, sequences: DataFrame, denominator: int, min_gain: float) -> DataFrame:
-    """A row with log10 of the ``backoff`` for each state, and of the ``lift`` for each continuation.
+def grow_tree(
+    words: DataFrame, sequences: DataFrame, denominator: int, min_gain: float
+) -> DataFrame:
+    """Rows with log10 of each state's ``backoff``, and of each continuation's ``lift``.
 
     Both tables and the result have the ``key``, the count ``n`` and the keys of all ``suffixes``,
     and the frequent ``sequences`` also that of their ``context``.

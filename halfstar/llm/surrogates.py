@@ -25,25 +25,29 @@ _NAME_KINDS = [SURNAME, GIVEN_NAME, FEMALE, MALE]
 _HEXADECIMAL = r"^(?:\p{XDigit}{12,}|\p{XDigit}*(?::\p{XDigit}*){2,})$"
 
 
-def assign_surrogates(entities: DataFrame, key: str, reserved: DataFrame | None = None) -> DataFrame:
+def assign_surrogates(
+    entities: DataFrame, key: str, reserved: DataFrame | None = None
+) -> DataFrame:
     """Add a ``surrogate`` to each distinct ``kind`` and ``entity`` of a stored table.
 
     Within a kind, and among all names, no two entities get the same one, and none is itself an
     entity, here or in ``reserved``. Of those that draw the same, the least keeps it.
     """
-    family = F.when(F.col("kind").isin(_NAME_KINDS), "name").otherwise(F.col("kind")).alias("family")
+    kind = F.col("kind")
+    family = F.when(kind.isin(_NAME_KINDS), "name").otherwise(kind).alias("family")
     real = entities if reserved is None else union_all([entities, reserved])
     taken = [real.select(family, F.col("entity").alias("surrogate"))]
     settled, pending = [], entities
     first = F.row_number().over(Window.partitionBy(*_CLAIM).orderBy(F.asc_nulls_first("entity")))
     draw = _draw(key, F.col("attempt")).alias("surrogate")
     for attempt in count():
-        offers = pending.withColumn("attempt", F.lit(attempt)).select("kind", "entity", family, draw)
+        offers = pending.withColumn("attempt", F.lit(attempt)).select(kind, "entity", family, draw)
         offers, rivals = Dimension.store(offers, *_CLAIM), union_all(taken)
         if attempt:
             rivals = lookup(rivals, offers, how="left_semi")
         claims = union_all([offers.frame, rivals]).withColumn("won", first == 1)
-        claims, found = store_observed(claims.dropna(subset="entity"), lost=F.count_if(~F.col("won")))
+        claims = claims.dropna(subset="entity")
+        claims, found = store_observed(claims, lost=F.count_if(~F.col("won")))
         settled.append(claims.where("won"))
         if not found["lost"]:
             return union_all(settled).select("kind", "entity", "surrogate")
@@ -64,7 +68,7 @@ def given_name_swaps(given_names: DataFrame, key: str) -> DataFrame:
     stems = stems.agg(F.min(F.struct(*named(traits))).alias("traits")).select("stem", "traits.*")
     pool = Window.partitionBy(*traits).orderBy(_keyed(key, F.col("stem")))
     swap = F.coalesce(F.lead("stem").over(pool), F.first("stem").over(pool))
-    return stems.withColumn("swap", swap).selectExpr("stem", "listed_as", "nullif(swap, stem) AS swap")
+    return stems.select("stem", "listed_as", F.when(swap != F.col("stem"), swap).alias("swap"))
 
 
 def passes_luhn(mention: Column) -> Column:
@@ -100,6 +104,9 @@ def _draw(key: str, attempt: Column) -> Column:
     extra = F.greatest(attempt - DRAWS_IN_FORMAT + 1, F.lit(0))
     filler, top = F.repeat(F.lit("0"), extra), F.regexp_extract(entity, r"\.[^.]*$", 0)
 
+    def finished(drawn: Column) -> Column:
+        return F.when(kind == "iban", _iban(F.left(entity, F.lit(2)), drawn)).otherwise(drawn)
+
     def by_kind(seed: Column) -> Column:
         initial_seed = _keyed(key, F.left(entity, F.lit(1)), attempt.cast("string"))
         template = (
@@ -111,12 +118,11 @@ def _draw(key: str, attempt: Column) -> Column:
         scrambled = let(template, lambda t: F.concat(t[0], _scramble(t[1], seed), t[2]))
         digits = _digits(F.length(entity) - 1 + extra, seed)
         card = F.concat(F.left(entity, F.lit(1)), F.substr(digits, F.lit(2)))
-        country = F.left(entity, F.lit(2))
         return (
             F.when(kind == "ip_address", _address(entity, seed, extra))
             .when(kind == "card", let(card, _checked))
             .when(kind.isin("phone", "national_id"), F.concat(_pick("234578", seed), digits))
-            .otherwise(let(scrambled, lambda x: F.when(kind == "iban", _iban(country, x)).otherwise(x)))
+            .otherwise(let(scrambled, finished))
         )
 
     return let(_keyed(key, kind, entity, attempt.cast("string")), by_kind)
@@ -179,7 +185,8 @@ def _address(model: Column, seed: Column, extra: Column) -> Column:
             F.element_at(F.lit(ends), F.length(old)) for ends in ([1, 10, 100], [10, 100, 255])
         )
         low = F.when(extra == 0, low).otherwise(1)
-        high = F.when(extra == 0, high).otherwise(255 * F.greatest(extra - DRAWS_IN_FORMAT, F.lit(1)))
+        widest = 255 * F.greatest(extra - DRAWS_IN_FORMAT, F.lit(1))
+        high = F.when(extra == 0, high).otherwise(widest)
         return (low + F.pmod(F.xxhash64(seed, at), high - low)).cast("string")
 
     return F.concat_ws(".", F.transform(F.split(model, r"\."), octet))

@@ -1,8 +1,8 @@
 """The edits that make a conversation well formed, as transfer matrices over its role automaton.
 
 A well-formed conversation is empty, or has at most one system turn and then one or more pairs of a
-user and an assistant turn. A turn is known here only by a symbol for its role and its fault, written
-as one character. A further symbol closes the conversation and leads back to the start.
+user and an assistant turn. A turn is known here only by a symbol for its role and its fault,
+written as one character. A further symbol closes the conversation and leads back to the start.
 """
 
 from collections.abc import Iterator
@@ -71,7 +71,7 @@ class Editor:
         return pa.concat_arrays([packed(transfers) for transfers in found])
 
     def edits(self, sequences: pa.Array, entries: pa.Array, exits: pa.Array) -> pa.Array:
-        """The ``cost`` of each string's best path between two states, and its ``steps`` by symbol."""
+        """The ``cost`` of each string's best path between two states, and its ``steps``."""
         found = []
         for part, grammar, roots in self._grammars(sequences):
             ends = (roots, entries[part].to_numpy(), exits[part].to_numpy())

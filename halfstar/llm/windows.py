@@ -66,7 +66,7 @@ class Chains:
     def follow(
         self, find: Callable[[np.ndarray], np.ndarray], start: np.ndarray | int = 0
     ) -> tuple[np.ndarray, np.ndarray]:
-        """The first row from ``start`` for which ``find`` is negative, and what it gave till then."""
+        """The first row from ``start`` where ``find`` is negative, and what it gave before."""
         found, depth = np.full(self.keys.shape, -1, np.int32), start + np.zeros_like(self.reach)
         for row, keys in enumerate(self.keys):
             alive = np.flatnonzero((depth == row) & (self.reach > row))
@@ -85,7 +85,8 @@ def coded_windows(
 ) -> list[np.ndarray]:
     """The windows at some places: each word as its rank from 1, or as its hash if it has none."""
     codes, reach = np.where(ranks < 0, tokens, ranks + 1), reach[places]
-    return [np.where(back < reach, codes.take(places - back, mode="wrap"), BLANK) for back in range(width)]
+    earlier = (codes.take(places - back, mode="wrap") for back in range(width))
+    return [np.where(back < reach, words, BLANK) for back, words in enumerate(earlier)]
 
 
 def window_keys(windows: np.ndarray, ranked: pd.Index) -> np.ndarray:

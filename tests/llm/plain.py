@@ -86,7 +86,7 @@ def _cheapest(turns: list[list], faults: list[str | None], costs: EditCosts) ->
     paths = [("", 0, "", ())]
     for (_, role, text), fault in zip(turns, faults, strict=True):
         before = with_insertions(paths)
-        paths = [(last, cost + costs.delete, audit + "D", lines) for last, cost, audit, lines in before]
+        paths = [(last, cost + costs.delete, f"{audit}D", own) for last, cost, audit, own in before]
         if fault in (None, "truncated"):
             extra = costs.truncated if fault else 0
             paths += extended(before, "K", extra, [role], text)

@@ -4,6 +4,7 @@ import base64
 import hashlib
 import os
 import sys
+from itertools import batched
 from pathlib import Path
 
 import numpy as np
@@ -52,7 +53,7 @@ def test_any_texts_get_the_ids_of_the_library_and_come_back(codecs, texts):
 
 def test_every_character_is_split_off_as_the_library_does(tokenizer):
     points = [*range(0xD800), *range(0xE000, 0x34000), *range(0xE0000, 0xE0200), sys.maxunicode]
-    texts = ["".join(f"{chr(p)}'s " for p in points[at : at + 99]) for at in range(0, len(points), 99)]
+    texts = ["".join(f"{chr(point)}'s " for point in some) for some in batched(points, 99)]
     found = ByteCodec(tokenizer).encode(pa.array(texts)).to_pylist()
     assert found == library(queries.RANK_FILE).encode_ordinary_batch(texts)
 

@@ -22,7 +22,7 @@ def chat(conv_id, n_turns):
     roles = ["user", "assistant", "system", "tool", "admin", "", None]
     rows = []
     for turn in range(n_turns):
-        text = draw.choice([f"Text {turn}.", f"Text {turn}? \n", f"Cut {turn}", "Same!", " \t", None])
+        text = draw.choice([f"Hi {turn}.", f"Hi {turn}? \n", f"Cut {turn}", "Same!", " \t", None])
         role = draw.choice(roles) if draw.random() < 0.4 else roles[turn % 2]
         number = draw.choice([turn] * 8 + [None, turn - 1])
         rows += [(conv_id, number, role, text)] * draw.choice([0, 1, 1, 1, 1, 1, 2])
@@ -79,9 +79,9 @@ def test_a_worked_example(spark):
     ]
 
 
-@pytest.mark.parametrize("costs", [EditCosts(), EditCosts(rerole=1, delete=1, insert=1, truncated=0)])
+@pytest.mark.parametrize("costs", [EditCosts(), EditCosts(1, 1, 1, truncated=0)])
 def test_odd_rows_get_the_repairs_of_the_plain_search(spark, costs):
-    rows = [row for conv_id in [None, *range(300)] for row in chat(conv_id, 1 + (conv_id or 9) % 40)]
+    rows = [row for n in [None, *range(300)] for row in chat(n, 1 + (n or 9) % 40)]
     rows += [(-1, None, None, None), (-2, 5, "user", "long " * 200_000)]
     repair = repair_conversations(with_clashes(table(spark, "conversations", rows)), costs)
     assert_same_rows(repair.report(), plain.repairs(rows, costs))

@@ -79,7 +79,8 @@ def mixed_texts():
 def test_the_tree_and_its_verification_find_exactly_the_links(similarity):
     texts = mixed_texts()
     sets = shingle_sets(pa.array(texts), similarity.width)
-    found = linked_pairs(sets, similarity.needs(sets.sizes), np.arange(len(texts)), None, similarity)
+    needs = similarity.needs(sets.sizes)
+    found = linked_pairs(sets, needs, np.arange(len(texts)), None, similarity)
     left, right = np.hstack(list(found))
     assert sorted(zip(left, right, strict=True)) == all_links(texts, similarity)
 

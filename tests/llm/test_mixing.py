@@ -67,7 +67,8 @@ def plain_reading(rows, source, size, budget, mixture):
             if 2 * left < cost:
                 return
             left, position = left - cost, (epoch + turn / 2**64 + 0.5) * size / budget
-            yield from ((doc_id, epoch, ticket % n_blocks, position) for doc_id, _ in copies[ticket])
+            for doc_id, _ in copies[ticket]:
+                yield doc_id, epoch, ticket % n_blocks, position
 
 
 @pytest.mark.parametrize("max_epochs", [4.0, 1000.0])

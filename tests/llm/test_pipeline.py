@@ -49,7 +49,8 @@ def test_the_token_rows_interleave_the_sources_and_keep_epochs_apart(spark, tmp_
     rows += document_rows([(n, f"page {n}" + " b" * 3000) for n in range(900, 1100)], "small")
     folder = write_corpus(spark, tmp_path, documents=rows)
     with session_settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
-        mixed = store(corpus_pipeline.mix(spark, read_corpus_table(spark, folder, "documents"), folder))
+        docs = read_corpus_table(spark, folder, "documents")
+        mixed = store(corpus_pipeline.mix(spark, docs, folder))
     tokens = corpus_pipeline.tokenise(spark, mixed, folder).select("position", "doc_id").toPandas()
     read = tokens.sort_values("position").doc_id.reset_index(drop=True)
     assert len(mixed.inputFiles()) > 1 and tokens.position.is_unique

@@ -55,7 +55,8 @@ def plain_features(text):
     classes = [rb"[a-z\xc0-\xff]", b"[A-Z]", b"[0-9]", b" ", b"\n"]
     classes += [re.escape(mark).encode() for mark in string.punctuation]
     for start, end in pairwise(rank * len(words) // n_passages for rank in range(n_passages + 1)):
-        own = data[start and found[start].start() : found[end].start() if found[end:end + 1] else None]
+        stop = found[end].start() if end < len(found) else None
+        own = data[start and found[start].start() : stop]
         counts = [len(re.findall(members, own)) for members in classes]
         shares = [n / max(1, len(own)) for n in (len(own) - sum(counts), *counts)]
         tallies = np.zeros(16 + 32 + 3)

@@ -28,7 +28,8 @@ def with_symbols(seed):
 def quantile(values, share, blur=0.0):
     """Of the values as a sketch rounds them; with ``blur``, the mean of the quantiles that near."""
     growth = (1 + quantile_sketch.RELATIVE_ERROR) / (1 - quantile_sketch.RELATIVE_ERROR)
-    rounded = sorted(v and 2 * growth ** math.ceil(math.log(v, growth)) / (1 + growth) for v in values)
+    bounds = (value and growth ** math.ceil(math.log(value, growth)) for value in values)
+    rounded = sorted(2 * bound / (1 + growth) for bound in bounds)
     if not blur:
         return next((v for n, v in enumerate(rounded, 1) if n / len(rounded) >= share), None)
     borders = np.linspace(0, 1, len(rounded) + 1).clip(share - blur, share + blur)
@@ -131,7 +132,7 @@ def test_verdicts_equal_those_of_a_plain_version(spark, request, tables):
         levels = [[row for row in sound if groups[row.doc_id][:n] == own[:n]] for n in (2, 1, 0)]
         fences = [(signal, *plain_fences(signal, *levels)) for signal in SIGNALS]
         for row in levels[0]:
-            within = (low <= row[s.numerator] / row[s.denominator] <= high for s, low, high in fences)
+            within = (lo <= row[s.numerator] / row[s.denominator] <= hi for s, lo, hi in fences)
             assert row.kept == all(within)
 
 

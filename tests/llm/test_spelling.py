@@ -24,7 +24,8 @@ def crowded_words():
     draw = random.Random(0)
     words = ["".join(draw.choices("abé", k=draw.randint(1, 8))) for _ in range(900)]
     words += map("".join, permutations("abcde"))
-    words += ["commonstart" + "".join(draw.choices("xyz", k=draw.randint(2, 5))) for _ in range(400)]
+    endings = ("".join(draw.choices("xyz", k=draw.randint(2, 5))) for _ in range(400))
+    words += [f"commonstart{ending}" for ending in endings]
     words += [f"{chr(0x4E00 + n)}🦩{chr(0x4E00 + n % 7)}" for n in range(150)]
     return [word for word in words for _ in range(draw.choice([1, 1, 1, 2, 7, 30]))]
 
@@ -61,7 +62,7 @@ def test_ties_chains_and_the_bounds_of_a_worked_example(spark):
     ]
     assert_same_rows(group_variants(occurrences(spark, words)), expected)
     tied = group_variants(occurrences(spark, [word for word in words if word != "spelink"]))
-    assert tuple(tied.where("word = 'spelinq'").first()) == ("spelinq", "speling", "spelling", 2, 2, 20)
+    assert_same_rows(tied.where("word = 'spelinq'"), [("spelinq", "speling", "spelling", 2, 2, 20)])
 
 
 def test_runs_are_whole_and_only_ascii_is_lower_cased(spark):
