@@ -1,8 +1,9 @@
 """Batch jobs that apply the feed of later ratings, ``new_ratings``, to tables and models."""
 
+from collections.abc import Sequence
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from halfstar.functions.ratings import is_usable, unusable_reason, utc_date
@@ -47,7 +48,7 @@ def merge_feed(spark: SparkSession, input_folder: str, output_folder: str) -> Ve
 
     The first run starts that table from the input's stored ratings. A feed is written as a part of
     its own, so it costs what its rows cost. Read the table with ``read_merged_ratings``, and the
-    unusable rows of all deliveries with ``read_quarantine``.
+    unusable rows of all deliveries with ``read_quarantine``. Those of a resent feed are not added.
     """
     table = _merged_table(spark, output_folder)
     for name in ["ratings", "new_ratings"] if table.progress() is None else ["new_ratings"]:
@@ -55,8 +56,12 @@ def merge_feed(spark: SparkSession, input_folder: str, output_folder: str) -> Ve
         delivery = 0 if table.progress() is None else table.progress() + 1
         winners = latest_per_pair(rows.where(is_usable())).withColumn("delivery", F.lit(delivery))
         rejected = union_all([literal_table(spark, [], FEED_SCHEMA), rows.where(~is_usable())])
+        earlier = VersionedFolder(spark, output_folder).note("fingerprints") or []
+        [fingerprint] = rows.agg(_fingerprint(rows.columns)).first()
+        rejected = rejected.where(F.lit(fingerprint not in earlier))
+        notes = {"fingerprints": sorted({*earlier, fingerprint})}
         version = table.upsert(
-            winners, delivery, quarantine=rejected.withColumn("reason", unusable_reason())
+            winners, delivery, notes, quarantine=rejected.withColumn("reason", unusable_reason())
         )
     return version
 
@@ -130,9 +135,14 @@ def _months(feed: DataFrame) -> list[tuple[str, int, int, str]]:
     """Each UTC month in order, with its first and last microsecond and a hash of its rows."""
     arrival = F.unix_micros("received_at")
     month = F.trunc(utc_date(F.unix_seconds("received_at")), "month").cast("string")
-    content = F.sum(F.xxhash64(F.isnull("ts"), *_FEED_ROW).cast("decimal(28)"))
-    fingerprint = F.concat_ws("/", F.count("*"), content)
-    return sorted(feed.groupBy(month).agg(F.min(arrival), F.max(arrival), fingerprint).collect())
+    months = feed.groupBy(month).agg(F.min(arrival), F.max(arrival), _fingerprint(_FEED_ROW))
+    return sorted(months.collect())
+
+
+def _fingerprint(columns: Sequence[str]) -> Column:
+    """The number of rows and a hash of them all, in any order."""
+    content = F.sum(F.xxhash64(F.isnull("ts"), *columns).cast("decimal(28)"))
+    return F.concat_ws("/", F.count("*"), content)
 
 
 def _add_copies(rows: DataFrame) -> DataFrame:

@@ -59,8 +59,10 @@ class RunningTable:
         """The parts that make up the table, oldest first; all others may be expired."""
         return [Part(*part) for part in self._versions.note("parts") or []]
 
-    def upsert(self, changes: DataFrame, progress: Any, **beside: DataFrame) -> Version:
-        """Commit a batch with one row per key, with ``progress`` and any tables ``beside`` it."""
+    def upsert(
+        self, changes: DataFrame, progress: Any, notes: dict | None = None, **beside: DataFrame
+    ) -> Version:
+        """Commit a batch with one row per key, its ``progress``, notes and tables ``beside`` it."""
         parts, tables = self.parts(), {TABLE: changes}
         if self._stays_small and parts:
             parts, tables = [], {TABLE: self._merge(self._read_parts(parts).unionByName(changes))}
@@ -68,7 +70,7 @@ class RunningTable:
             parts, tables = (
                 parts[: -len(due)], {FOLDED: self._merge(self._read_parts(due))} | tables
             )
-        with self._versions.draft(progress=progress) as version:
+        with self._versions.draft(progress=progress, **notes or {}) as version:
             version.write(tables | beside)
             added = (Part(version.name, table, version.size_of(table)) for table in tables)
             version.notes["parts"] = [*parts, *added]

@@ -150,6 +150,14 @@ def test_the_model_that_predicts_the_last_week_better_is_served(
     assert EffectModel.load(spark, output).mu == means[winner]
 
 
+def test_a_resent_feed_adds_nothing_to_the_quarantine(spark, odd_data, output):
+    sizes = []
+    for _ in range(2):
+        updates.merge_feed(spark, odd_data, output)
+        sizes.append(updates.read_quarantine(spark, output).count())
+    assert sizes[0] == sizes[1] > 0
+
+
 def test_a_stopped_merge_keeps_the_old_table_and_a_repeat_changes_nothing(
     spark, odd_data, output, monkeypatch
 ):
