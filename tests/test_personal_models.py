@@ -5,13 +5,15 @@ import pandas as pd
 import pytest
 
 from halfstar.models import retrieval
-from halfstar.models.blend import PREDICTORS
+from halfstar.models.blend import PREDICTORS, fit_blend
 from halfstar.models.content import fit_content_weights, predict_from_taste
 from halfstar.models.effects import fit_baseline
 from halfstar.models.factors import FactorSettings, fit_factors, tune_factors
 from halfstar.models.grid import MOVIE, USER
 from halfstar.models.hybrid import HybridModel, add_genre_taste
 from halfstar.models.neighbourhood import (
+    ALL_NEIGHBOURS,
+    NEIGHBOUR_COUNTS,
     neighbour_shifts,
     predict_from_neighbours,
     residual_history,
@@ -269,12 +271,13 @@ def test_the_tuning_query_marks_the_best_of_six_settings(spark, tiny_data):
     assert scores.rmse.min() < scores.baseline_rmse.min()
 
 
-def test_shifts_are_the_same_from_short_and_from_long_histories(camps):
+@pytest.mark.parametrize("k", [20, ALL_NEIGHBOURS])
+def test_shifts_are_the_same_from_short_and_from_long_histories(camps, k):
     history = residual_history(fit_baseline(camps), camps)
     values = history.toPandas()
     assert values.user_id.value_counts().min() < 20 < values.user_id.value_counts().max()
     nearest = (
-        strongest_neighbours(history, Selection(20, shrinkage=100, either_sign=True)).toPandas()
+        strongest_neighbours(history, Selection(k, shrinkage=100, either_sign=True)).toPandas()
     )
     rows = values[list(PAIR)].merge(nearest).merge(
         values.rename(columns={"movie_id": "neighbour_id"})
@@ -282,13 +285,19 @@ def test_shifts_are_the_same_from_short_and_from_long_histories(camps):
     rows = rows.assign(pull=rows.similarity * rows.value, mass=rows.similarity.abs())
     sums = rows.groupby(list(PAIR))[["pull", "mass"]].sum()
     expected = (sums.pull / (sums.mass + 0.4)).reset_index().itertuples(index=False)
-    assert_same_rows(neighbour_shifts(history, camps, 20).frame, expected)
+    assert_same_rows(neighbour_shifts(history, camps, k).frame, expected)
 
 
 def test_more_neighbours_are_chosen_where_all_movies_tell_something(camps):
     assert tune_neighbours(residual_history(fit_baseline(camps), camps), [1, 39, 100]) == 39
 
 
+def test_all_neighbours_can_be_chosen_and_the_blend_tunes_its_own_number(camps):
+    history = residual_history(fit_baseline(camps), camps)
+    assert tune_neighbours(history, [1, 3, NEIGHBOUR_COUNTS[-1]]) == ALL_NEIGHBOURS
+    assert fit_blend(camps).neighbours in NEIGHBOUR_COUNTS[:2]
+
+
 def test_the_blend_is_nearly_the_best_one_for_rows_that_it_never_saw(spark, small_data, tmp_path):
     release = release_blend(spark, small_data, str(tmp_path))
     rows, weights = release.read("predictions").toPandas(), dict(release.read("weights").collect())
