@@ -7,7 +7,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import SparkSession
 
 from halfstar.models.effects import EffectModel
-from halfstar.plans import analysis, experiments, intake, retraining, updates
+from halfstar.plans import analysis, curation, experiments, intake, retraining, updates
 from halfstar.queries import available_queries
 from halfstar.session import build_session
 from halfstar.sources.replay import Inbox
@@ -25,6 +25,9 @@ def run_query(spark: SparkSession, name: str, input_folder: str, output_folder:
 BATCH_JOBS = (
     intake.validate_export,
     intake.build_snapshot,
+    curation.clean_catalogue,
+    curation.build_features,
+    curation.find_segments,
     analysis.analyse_export,
     analysis.write_report,
     experiments.explore,
