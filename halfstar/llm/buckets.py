@@ -13,11 +13,11 @@ from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from dataclasses import dataclass, replace
 from itertools import groupby
 from operator import itemgetter
-from typing import Self
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from halfstar.llm.arrays import pooled, runs
 from halfstar.session import shuffle_partitions
@@ -39,7 +39,7 @@ Reducer = Callable[[Iterator[list[np.ndarray]]], Iterable[pa.RecordBatch]]
 
 @dataclass(frozen=True)
 class Fields:
-    """Records as a structured array. Like bytes are packed together, which compresses far better."""
+    """Records as a structured array. Like bytes are packed together, which compresses better."""
 
     layout: np.dtype
 
@@ -89,17 +89,12 @@ class Numbers(Fields):
 
 @dataclass(frozen=True)
 class Buckets:
-    """``count`` buckets for records of some ``kinds``, whose packets take ``lanes`` shuffle keys."""
+    """``count`` buckets for records of some ``kinds``, and the ``lanes`` of their shuffle."""
 
     count: int
     lanes: int
     kinds: Sequence[Fields]
 
-    @classmethod
-    def of(cls, spark: SparkSession, count: int, *kinds: Fields) -> Self:
-        """Choose the lanes for a session."""
-        return cls(count, min(count, max(DIRECT_BUCKETS, shuffle_partitions(spark))), kinds)
-
     def scatter(self, keys: np.ndarray, records: np.ndarray, kind: int = 0) -> pa.RecordBatch:
         """Packets of ``PACKET_SCHEMA`` that take each record to the bucket ``key % count``."""
         size = self.kinds[kind].layout.itemsize
@@ -124,32 +119,33 @@ class Buckets:
         """Give ``reducer`` the buckets of each partition in turn, as their records of each kind."""
 
         def contents(batches: Iterator[pa.RecordBatch]) -> Iterator[list[np.ndarray]]:
-            for _, own in groupby(_rows(batches), itemgetter("lane")):
-                parts = [[np.zeros((0, kind.layout.itemsize), np.uint8)] for kind in self.kinds]
-                for packet in own:
-                    parts[packet["kind"]].append(self._unpack(packet))
-                yield [
-                    np.frombuffer(np.ascontiguousarray(np.concatenate(rows)), kind.layout)
-                    for rows, kind in zip(parts, self.kinds, strict=True)
-                ]
+            return (self._gather(own) for _, own in groupby(_rows(batches), itemgetter("lane")))
 
         dealt = packets.repartition("lane")
         if self.lanes < self.count:
-            lane = packets["lane"].cast("int")
-            dealt = packets.repartitionById(shuffle_partitions(packets.sparkSession), lane)
-            dealt = dealt.sortWithinPartitions("lane", "kind").mapInArrow(self._split, PACKET_SCHEMA)
+            dealt = packets.repartitionById(self.lanes, packets["lane"].cast("int"))
+            dealt = dealt.sortWithinPartitions("kind").mapInArrow(self._split, PACKET_SCHEMA)
         ordered = dealt.sortWithinPartitions("lane")
         return ordered.mapInArrow(lambda batches: iter(reducer(contents(batches))), schema)
 
+    def _gather(self, packets: Iterable[dict]) -> list[np.ndarray]:
+        parts = [[np.zeros((0, kind.layout.itemsize), np.uint8)] for kind in self.kinds]
+        for packet in packets:
+            parts[packet["kind"]].append(self._unpack(packet))
+        return [
+            np.frombuffer(np.ascontiguousarray(np.concatenate(rows)), kind.layout)
+            for rows, kind in zip(parts, self.kinds, strict=True)
+        ]
+
     def _split(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """Turn the packets of lanes into packets of single buckets."""
+        """Turn the packets of a lane into packets of single buckets."""
 
         def numbered(packet: dict) -> np.ndarray:
             buckets = np.frombuffer(packet["buckets"], np.uint8).reshape(-1, 4)
             return np.hstack([buckets, self._unpack(packet)])
 
         direct = replace(self, lanes=self.count)
-        for (_, kind), own in groupby(_rows(batches), itemgetter("lane", "kind")):
+        for kind, own in groupby(_rows(batches), itemgetter("kind")):
             for rows in pooled(map(numbered, own), RECORDS_PER_BLOCK):
                 yield direct.scatter(rows[:, :4].copy().view(np.uint32).ravel(), rows[:, 4:], kind)
 
@@ -163,6 +159,11 @@ def bucket_count(spark: SparkSession, n_records: float) -> int:
     return max(least, math.ceil(n_records / RECORDS_PER_BUCKET))
 
 
+def make_buckets(spark: SparkSession, count: int, *kinds: Fields) -> Buckets:
+    """So many buckets, with the lanes that suit the session."""
+    return Buckets(count, min(count, max(DIRECT_BUCKETS, shuffle_partitions(spark))), kinds)
+
+
 def records_of(layout: np.dtype, **fields: np.ndarray) -> np.ndarray:
     """A structured array from its columns; fields that are not given are zero."""
     records = np.zeros(len(next(iter(fields.values()))), layout)
@@ -187,8 +188,9 @@ def reduce_buckets(
         return (buckets.scatter(keys, records) for keys, records in emit(batches))
 
     def each(contents: Iterator[list[np.ndarray]]) -> Iterator[pa.RecordBatch]:
-        return (pa.record_batch(dict(reduce(records))) for [records] in contents)
+        return (pa.record_batch(dict(reduce(records))).select(names) for [records] in contents)
 
+    names = StructType.fromDDL(schema).names
     return buckets.reduce(source.mapInArrow(scatter, PACKET_SCHEMA), each, schema)
 
 

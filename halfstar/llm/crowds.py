@@ -25,9 +25,9 @@ from halfstar.llm.arrays import mix, offsets_of, pooled, runs
 from halfstar.llm.buckets import (
     PACKET_SCHEMA,
     RECORDS_PER_BLOCK,
-    Buckets,
     Fields,
     bucket_count,
+    make_buckets,
     records_of,
 )
 from halfstar.llm.shingles import Similarity, shingle_sets
@@ -97,7 +97,7 @@ def with_shared_differences(members: DataFrame) -> DataFrame:
     """The members that have a difference in common with another, with only such ``differences``."""
     spark = members.sparkSession
     [n_differences] = members.agg(F.sum(F.size("differences"))).first()
-    buckets = Buckets.of(spark, bucket_count(spark, n_differences), Fields(_DIFFERENCE))
+    buckets = make_buckets(spark, bucket_count(spark, n_differences), Fields(_DIFFERENCE))
 
     def records(rows: pa.RecordBatch) -> np.ndarray:
         owners = rows["set_id"].take(rows["differences"].value_parent_indices())

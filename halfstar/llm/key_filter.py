@@ -6,7 +6,6 @@ It only spares work. The more keys it holds, the more others it lets through, bu
 import math
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
-from typing import Self
 
 import numpy as np
 import pyarrow as pa
@@ -14,7 +13,13 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame
 
 from halfstar.llm.arrays import pooled
-from halfstar.llm.buckets import PACKET_SCHEMA, RECORDS_PER_BLOCK, Buckets, Numbers, bucket_count
+from halfstar.llm.buckets import (
+    PACKET_SCHEMA,
+    RECORDS_PER_BLOCK,
+    Numbers,
+    bucket_count,
+    make_buckets,
+)
 
 FILTER_WORDS = 2**21
 
@@ -27,39 +32,39 @@ class KeyFilter:
 
     words: Broadcast
 
-    @classmethod
-    def of(cls, table: DataFrame) -> Self:
-        """Mark every ``key`` of a stored table, or everything if it has more keys than bits."""
-        spark, n_words, n_keys = table.sparkSession, FILTER_WORDS, table.count()
-        if not 0 < n_keys <= 64 * n_words:
-            return cls(spark.sparkContext.broadcast(np.full(1, -1 if n_keys else 0)))
-        buckets = Buckets.of(spark, bucket_count(spark, n_keys), Numbers(1))
-        stripe = math.ceil(n_words / buckets.count)
-
-        def scatter(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for keys in pooled((batch["key"].to_numpy() for batch in batches), RECORDS_PER_BLOCK):
-                marks = np.sort(keys % (n_words * _BIT_CHOICES))
-                yield buckets.scatter(marks // _BIT_CHOICES // stripe, marks)
-
-        def mark(contents: Iterator[list[np.ndarray]]) -> Iterator[pa.RecordBatch]:
-            for [marks] in contents:
-                number, place = np.divmod(marks // _BIT_CHOICES, stripe)
-                part = np.zeros(stripe, np.int64)
-                np.bitwise_or.at(part, place.ravel(), _bits(marks.ravel()))
-                yield pa.record_batch({"number": number[0], "words": [part.tobytes()]})
-
-        packets = table.select("key").mapInArrow(scatter, PACKET_SCHEMA)
-        words = np.zeros((buckets.count, stripe), np.int64)
-        stripes = buckets.reduce(packets, mark, "number BIGINT, words BINARY")
-        for row in stripes.toArrow().to_pylist():
-            words[row["number"]] = np.frombuffer(row["words"], np.int64)
-        return cls(spark.sparkContext.broadcast(words.ravel()[:n_words]))
-
     def may_hold(self, keys: np.ndarray) -> np.ndarray:
         """True for all keys of the table, and for some others."""
         words, bits = self.words.value, _bits(keys)
         return words[(keys >> 12) & (len(words) - 1)] & bits == bits
 
 
+def build_filter(table: DataFrame) -> KeyFilter:
+    """Mark every ``key`` of a stored table, or everything if it has more keys than bits."""
+    spark, n_words, n_keys = table.sparkSession, FILTER_WORDS, table.count()
+    if not 0 < n_keys <= 64 * n_words:
+        return KeyFilter(spark.sparkContext.broadcast(np.full(1, -1 if n_keys else 0)))
+    buckets = make_buckets(spark, bucket_count(spark, n_keys), Numbers(1))
+    stripe = math.ceil(n_words / buckets.count)
+
+    def scatter(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for keys in pooled((batch["key"].to_numpy() for batch in batches), RECORDS_PER_BLOCK):
+            marks = np.sort(keys % (n_words * _BIT_CHOICES))
+            yield buckets.scatter(marks // _BIT_CHOICES // stripe, marks)
+
+    def mark(contents: Iterator[list[np.ndarray]]) -> Iterator[pa.RecordBatch]:
+        for [marks] in contents:
+            number, place = np.divmod(marks // _BIT_CHOICES, stripe)
+            part = np.zeros(stripe, np.int64)
+            np.bitwise_or.at(part, place.ravel(), _bits(marks.ravel()))
+            yield pa.record_batch({"number": number[0], "words": [part.tobytes()]})
+
+    packets = table.select("key").mapInArrow(scatter, PACKET_SCHEMA)
+    words = np.zeros((buckets.count, stripe), np.int64)
+    stripes = buckets.reduce(packets, mark, "number BIGINT, words BINARY")
+    for row in stripes.toArrow().to_pylist():
+        words[row["number"]] = np.frombuffer(row["words"], np.int64)
+    return KeyFilter(spark.sparkContext.broadcast(words.ravel()[:n_words]))
+
+
 def _bits(keys: np.ndarray) -> np.ndarray:
     return 1 << (keys & 63) | 1 << (keys >> 6 & 63)

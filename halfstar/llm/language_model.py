@@ -20,8 +20,15 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from halfstar.llm.arrays import mix, offsets_of, owners_of, pooled, ranges, runs
-from halfstar.llm.buckets import PACKET_SCHEMA, RECORDS_PER_BLOCK, Buckets, Numbers, bucket_count
-from halfstar.llm.key_filter import KeyFilter
+from halfstar.llm.buckets import (
+    PACKET_SCHEMA,
+    RECORDS_PER_BLOCK,
+    Buckets,
+    Numbers,
+    bucket_count,
+    make_buckets,
+)
+from halfstar.llm.key_filter import KeyFilter, build_filter
 from halfstar.llm.sequence_counts import count_sequences, count_words
 from halfstar.llm.suffix_tree import grow_tree
 from halfstar.llm.windows import (
@@ -125,7 +132,7 @@ def score_texts(documents: DataFrame, model: LanguageModel) -> DataFrame:
 
 
 def _scores(documents: DataFrame, model: LanguageModel) -> DataFrame:
-    scorer = _Scorer.of(documents, model)
+    scorer = _scorer(documents, model)
     chain = F.array_append("suffixes", F.col("key"))
     entries = model.entries.select(chain.alias("keys"), *_terms())
     # Sorting gives the rows of a retried task the same numbers.
@@ -159,24 +166,6 @@ class _Scorer:
     by_route: Buckets
     by_row: Buckets
 
-    @classmethod
-    def of(cls, documents: DataFrame, model: LanguageModel) -> "_Scorer":
-        """Keys that are hot in the documents join the head, be they rare or unknown in training."""
-        spark, entries, width = documents.sparkSession, model.entries, model.max_depth + 1
-        n_tokens, hot = survey(documents, width)
-        in_head = among_most_frequent(entries, HEAD_ENTRIES)
-        head = _ranked(entries.where(in_head), *_terms())
-        if len(hot := hot.difference(head.index)):
-            keys = F.broadcast(spark.createDataFrame(pa.table({"key": hot})))
-            rare = _ranked(entries.join(keys, "key"), *_terms())
-            head = pd.concat([head, rare.reindex(hot, fill_value=0)])
-        tail = KeyFilter.of(entries.where(~in_head))
-        n_buckets, totals = bucket_count(spark, n_tokens + entries.count()), Numbers(len(_TOTALS))
-        kinds = Numbers(1 + len(_TERMS)), Numbers(1 + width), totals
-        buckets = Buckets.of(spark, n_buckets, *kinds), Buckets.of(spark, n_buckets, totals)
-        terms = np.vstack([head.to_numpy(np.int64), np.zeros(len(_TERMS), np.int64)]).copy("C")
-        return cls(width, spark.sparkContext.broadcast((head.index, terms)), tail, *buckets)
-
     def ask(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """Each text's totals from the head, and the windows that may have more in the tail."""
         ranked, terms = self.head.value
@@ -227,6 +216,24 @@ class _Scorer:
         return np.vstack([totals, np.insert(_sums_by_row(hits), padding, 0, axis=1)])
 
 
+def _scorer(documents: DataFrame, model: LanguageModel) -> _Scorer:
+    """Keys that are hot in the documents join the head, be they rare or unknown in training."""
+    spark, entries, width = documents.sparkSession, model.entries, model.max_depth + 1
+    n_tokens, hot = survey(documents, width)
+    in_head = among_most_frequent(entries, HEAD_ENTRIES)
+    head = _ranked(entries.where(in_head), *_terms())
+    if len(hot := hot.difference(head.index)):
+        keys = F.broadcast(spark.createDataFrame(pa.table({"key": hot})))
+        rare = _ranked(entries.join(keys, "key"), *_terms())
+        head = pd.concat([head, rare.reindex(hot, fill_value=0)])
+    tail = build_filter(entries.where(~in_head))
+    n_buckets, totals = bucket_count(spark, n_tokens + entries.count()), Numbers(len(_TOTALS))
+    kinds = Numbers(1 + len(_TERMS)), Numbers(1 + width), totals
+    buckets = make_buckets(spark, n_buckets, *kinds), make_buckets(spark, n_buckets, totals)
+    terms = np.vstack([head.to_numpy(np.int64), np.zeros(len(_TERMS), np.int64)]).copy("C")
+    return _Scorer(width, spark.sparkContext.broadcast((head.index, terms)), tail, *buckets)
+
+
 def _terms() -> list[Column]:
     """What each occurrence of an entry adds to the totals of a text.
 

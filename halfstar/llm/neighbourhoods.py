@@ -20,9 +20,9 @@ from pyspark.sql import functions as F
 from halfstar.llm.arrays import mix, offsets_of, pooled, ranges, runs
 from halfstar.llm.buckets import (
     RECORDS_PER_BLOCK,
-    Buckets,
     Fields,
     bucket_count,
+    make_buckets,
     records_of,
     reduce_buckets,
 )
@@ -109,7 +109,7 @@ def _shared_shingles(texts: DataFrame, n_postings: float, prefixes: Prefixes) ->
         for block in pooled(map(postings_of, text_slices(batches)), RECORDS_PER_BLOCK):
             yield block["bucket"], block["posting"].copy()
 
-    buckets = Buckets.of(spark, n_buckets, Fields(_POSTING))
+    buckets = make_buckets(spark, n_buckets, Fields(_POSTING))
     return reduce_buckets(texts, buckets, emit, _tally_shared, _SHARED_SCHEMA)
 
 

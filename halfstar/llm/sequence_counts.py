@@ -14,8 +14,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from halfstar.llm.arrays import runs
-from halfstar.llm.buckets import PACKET_SCHEMA, Buckets, Numbers, bucket_count
-from halfstar.llm.key_filter import KeyFilter
+from halfstar.llm.buckets import PACKET_SCHEMA, Numbers, bucket_count, make_buckets
+from halfstar.llm.key_filter import KeyFilter, build_filter
 from halfstar.llm.windows import BLANK, Chains, coded_windows, survey, token_blocks, window_keys
 from halfstar.operators.frames import store, sum_by, union_all
 
@@ -41,8 +41,8 @@ def count_sequences(
     ``context`` is the key of all but the last word, and ``suffixes`` has those of all shorter ends.
     ``words`` are the tokens that occur that often, and ``ranked`` those that get short codes.
     """
-    spark, frequent = texts.sparkSession, KeyFilter.of(words)
-    buckets = Buckets.of(spark, bucket_count(spark, n_tokens), Numbers(width + 1))
+    spark, frequent = texts.sparkSession, build_filter(words)
+    buckets = make_buckets(spark, bucket_count(spark, n_tokens), Numbers(width + 1))
     indexes = spark.sparkContext.broadcast((ranked, survey(texts, width)[1]))
 
     def scatter(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

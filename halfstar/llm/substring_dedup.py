@@ -19,9 +19,9 @@ from pyspark.sql import functions as F
 from halfstar.llm.arrays import mix, pooled, runs
 from halfstar.llm.buckets import (
     RECORDS_PER_BLOCK,
-    Buckets,
     Fields,
     bucket_count,
+    make_buckets,
     records_of,
     reduce_buckets,
 )
@@ -91,7 +91,7 @@ def repeated_spans(documents: DataFrame, passage_words: int = PASSAGE_WORDS) ->
 def _repeated_chunks(documents: DataFrame) -> DataFrame:
     n_bytes = documents.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     spark = documents.sparkSession
-    buckets = Buckets.of(spark, bucket_count(spark, n_bytes / _BYTES_PER_CHUNK), Fields(_CHUNK))
+    buckets = make_buckets(spark, bucket_count(spark, n_bytes / _BYTES_PER_CHUNK), Fields(_CHUNK))
 
     def emit(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         for chunks in pooled(map(_chunk_records, text_slices(batches)), RECORDS_PER_BLOCK):

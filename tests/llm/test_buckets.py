@@ -6,7 +6,7 @@ from hypothesis import given
 from hypothesis import strategies as st
 
 from halfstar.llm.buckets import Buckets, Numbers, reduce_buckets
-from halfstar.llm.key_filter import KeyFilter
+from halfstar.llm.key_filter import build_filter
 from tests.support import assert_same_rows
 
 INTEGERS = st.integers(-(2**63), 2**63 - 1) | st.integers(0, 2**22)
@@ -35,5 +35,5 @@ def test_each_bucket_is_reduced_once_with_all_its_records(spark, lanes):
 def test_a_filter_passes_every_key_and_few_others(spark):
     keys = spark.range(20_000).selectExpr("xxhash64(id) AS key")
     hashes = keys.toArrow()["key"].to_numpy()
-    passed = KeyFilter.of(keys.where("key > 0")).may_hold(hashes)
+    passed = build_filter(keys.where("key > 0")).may_hold(hashes)
     assert passed[hashes > 0].all() and passed[hashes < 0].sum() < 5
