@@ -2,6 +2,7 @@
 
 import os
 from collections.abc import Iterator
+from contextlib import chdir
 
 import pytest
 from pyspark.sql import SparkSession
@@ -23,7 +24,9 @@ def spark(tmp_path_factory) -> Iterator[SparkSession]:
         "spark.sql.shuffle.partitions": "4",
         "spark.ui.showConsoleProgress": "false",
     }
-    session = build_session("halfstar tests", "local[*]", settings)
+    # Workers that start elsewhere cannot import the package, just like those of a cluster.
+    with chdir(tmp_path_factory.mktemp("workers")):
+        session = build_session("halfstar tests", "local[*]", settings)
     yield session
     session.stop()
 
