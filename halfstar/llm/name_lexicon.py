@@ -36,12 +36,18 @@ PERSON_VERBS = (
     "said says wrote writes told asked met thanked signed replied explained added died married who"
     " whose sagte schrieb traf dit écrit dijo escribió сказал сказала написал написала"
 )
+# In scripts without capitals, such verbs and Hindi's mark of the agent also make a candidate.
+CASELESS_VERBS = "قال قالت كتب كتبت אמר אמרה"
+AGENT_MARKS = "ने"
+HAN_VERBS = "说 說 表示 告诉 告訴 问道 問道"
+HAN_INTRODUCTIONS = "我叫 他叫 她叫 名叫"
 GREETINGS = "dear hi hello thanks regards sincerely liebe lieber cher chère querido querida"
 DETERMINERS = "the a an this our der die das dem den ein eine le la les un une el los las una"
 PLACE_PREPOSITIONS = "in at near into across im bei à en в"
-# Other function words, which open a sentence but are no part of a name that follows.
+# Other function words and the days of the week, which are no part of a name that follows.
 OPENERS = (
     "and but or if when while then now as by for from to with after before on of so yet und et"
+    " monday tuesday wednesday thursday friday saturday sunday"
 )
 # First and last words of the names of places, bodies and works.
 THING_STARTS = "new san santa saint mount lake fort port north south east west united"
@@ -117,7 +123,8 @@ def ending_of(word: Column) -> Column:
 
 def stem_of(word: Column) -> Column:
     """What all cases, genders and capitalisations of a part of a name have in common."""
-    return F.translate(F.lower(F.translate(written_stem(word), "İıſ", "Iis")), "ς", "σ")
+    lowered = F.lower(F.translate(written_stem(word), "İıſ", "Iis"))
+    return F.translate(lowered, "ςάέήίόύώ", "σαεηιουω")
 
 
 def script_of(word: Column) -> Column:

@@ -1,7 +1,7 @@
 """Finding the names of persons without knowing them beforehand. Built-in functions only.
 
 Every run of capitalised words is a candidate, and in scripts without capitals what stands by a
-title or an honorific. The whole corpus then decides on each distinct phrase, by a sum of evidence:
+title or a verb of speech. The whole corpus then decides on each phrase, by a sum of evidence:
 
 * how its words are used elsewhere, since a name is rarely written in lower case;
 * what stands beside its mentions, such as a title, a verb of speech or an article;
@@ -33,10 +33,20 @@ _RUNS = "|".join(
     for word in (_CAPITALISED, r"\p{Lu}{2,40}+")
 )
 _AFTER_TITLE = rf"(?<=[a-zа-яα-ω] )(?<={any_of(lexicon.LOWER_CASE_TITLES)} ){_CAPITALISED}"
-_CASELESS = rf"{_TITLE}\.? \p{{Lo}}{LETTER}{{1,40}}+(?: \p{{Lo}}{LETTER}{{2,40}}+)?"
+_CASELESS_WORD = rf"\p{{Lo}}{LETTER}{{2,40}}+"
+_CASELESS = (
+    rf"(?:{_TITLE}\.? \p{{Lo}}{LETTER}{{1,40}}+(?: {_CASELESS_WORD})?"
+    rf"|(?<={any_of(lexicon.CASELESS_VERBS)} ){_CASELESS_WORD} {_CASELESS_WORD}"
+    rf"|{_CASELESS_WORD} {_CASELESS_WORD}"
+    rf"(?= {any_of(lexicon.CASELESS_VERBS, lexicon.AGENT_MARKS)}(?!{LETTER})))"
+)
+_HAN_NAME = rf"[{lexicon.HAN_SURNAMES}]\p{{IsHan}}"
 _EAST_ASIAN = (
-    rf"(?:(?<!\p{{IsHan}})\p{{IsHan}}{{2,4}}(?=さん|様|氏)|[{lexicon.HAN_SURNAMES}]\p{{IsHan}}{{0,2}}?"
-    rf"|(?<!\p{{L}})[{lexicon.HANGUL_SURNAMES}]\p{{IsHangul}}{{2}})(?={HONORIFIC})"
+    rf"(?:{_HAN_NAME}{{0,2}}?(?={HONORIFIC})"
+    rf"|(?<!\p{{IsHan}}){_HAN_NAME}{{1,2}}?(?={any_of(lexicon.HAN_VERBS)})"
+    rf"|(?<={any_of(lexicon.HAN_INTRODUCTIONS)}){_HAN_NAME}{{1,2}}"
+    r"|(?<!\p{IsHan})\p{IsHan}{2,4}(?=さん|様|氏)"
+    rf"|(?<!\p{{L}})[{lexicon.HANGUL_SURNAMES}]\p{{IsHangul}}{{2}}(?={HONORIFIC}))"
 )
 CANDIDATE = (
     rf"(?=[\p{{Lu}}\p{{Lo}}])(?:(?<![\p{{L}}\p{{M}}\p{{N}}])"
@@ -133,10 +143,13 @@ def _mentions(suspects: DataFrame, evidence: Evidence) -> DataFrame:
     runs = runs.select("row_id", F.inline(F.transform("runs", in_context))).withColumns(
         {"before": F.concat("before", lead), "phrase": F.substr("run", F.length(lead) + 1)}
     )
-    acts = F.col("after").rlike(rf"^,? {any_of(lexicon.PERSON_VERBS)}(?!{LETTER})")
+    verbs = lexicon.PERSON_VERBS, lexicon.CASELESS_VERBS
+    deed = rf"^,? {any_of(*verbs, lexicon.AGENT_MARKS)}(?!{LETTER})|^{any_of(lexicon.HAN_VERBS)}"
+    is_introduced = F.col("before").rlike(rf"{any_of(lexicon.HAN_INTRODUCTIONS)}\z")
+    acts = F.col("after").rlike(deed) | preceded_by(*verbs, lexicon.GREETINGS) | is_introduced
     in_sentence = F.col("before").rlike(rf"[\p{{L}},] \z") | F.col("after").rlike(r"^[,'’]? ?\p{L}")
     cues = [
-        (acts | preceded_by(lexicon.PERSON_VERBS, lexicon.GREETINGS), evidence.person_cue),
+        (acts, evidence.person_cue),
         (preceded_by(lexicon.DETERMINERS), evidence.determiner),
         (preceded_by(lexicon.PLACE_PREPOSITIONS), evidence.place_cue),
         (~in_sentence, evidence.standing_alone),
