@@ -11,6 +11,7 @@ one stopping point per source. Documents look that up and need no shuffle of the
 import math
 from dataclasses import dataclass
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -96,9 +97,13 @@ def mix_sources(
 def stored_position(table: DataFrame) -> Column:
     """A number that orders the rows of a Parquet table as Spark wrote them.
 
-    Spark reads files back in the order of their sizes, so a sorted table needs this to stay so.
+    Spark reads files back in the order of their sizes, so a sorted table needs this to stay so. The
+    rows of a table that is not read from files are numbered in their present order.
     """
-    place = table.metadataColumn("_metadata")
+    try:
+        place = table.metadataColumn("_metadata")
+    except AnalysisException:
+        return F.monotonically_increasing_id()
     part = F.regexp_extract(place["file_name"], r"^part-(\d+)", 1).try_cast("long")
     return F.shiftleft(F.zeroifnull(part), _ROW_BITS) + place["row_index"]
 

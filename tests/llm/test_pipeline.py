@@ -3,13 +3,22 @@
 from collections import Counter
 
 import numpy as np
+import pytest
 from tokenizers import Tokenizer
 
 import corpus_pipeline
 from halfstar.llm import bpe, queries
 from halfstar.llm.tables import read_corpus_table
 from halfstar.operators.frames import store
-from tests.llm.corpus import document_rows, edited, prose, with_clashes, write_corpus
+from tests.llm.corpus import (
+    document_rows,
+    edited,
+    odd_documents,
+    prose,
+    table,
+    with_clashes,
+    write_corpus,
+)
 from tests.support import session_settings
 
 # A made-up address.
@@ -59,6 +68,12 @@ def test_the_token_rows_interleave_the_sources_and_keep_epochs_apart(spark, tmp_
     assert epochs.max() == 2 and epochs.is_monotonic_increasing
 
 
+@pytest.mark.parametrize("stage", [corpus_pipeline.mix, corpus_pipeline.tokenise])
+def test_the_last_stages_take_odd_rows_that_come_from_no_file(spark, odd_corpus, stage):
+    given = with_clashes(table(spark, "documents", odd_documents()))
+    assert {7, None} <= {row.doc_id for row in stage(spark, given, odd_corpus).collect()}
+
+
 def test_odd_rows_pass_through_all_stages(spark, odd_corpus):
     rows = corpus_pipeline.run(spark, odd_corpus).collect()
     assert 7 in {row.doc_id for row in rows} and not {1, 2, 8} & {row.doc_id for row in rows}
