@@ -26,6 +26,8 @@ RECORDS_PER_BLOCK = 2**19
 RECORDS_PER_BUCKET = 2**19
 # Up to so many buckets each get packets of their own, however few the shuffle partitions.
 DIRECT_BUCKETS = 2**10
+# The longest list of keys to be spread that a caller sends to every task.
+MAX_HOT_KEYS = 2**19
 
 PACKET_SCHEMA = "lane BIGINT, kind INT, records BINARY, buckets BINARY"
 
@@ -72,8 +74,8 @@ class Numbers(Fields):
         return b"".join([*planes, values.view(np.uint8).reshape(-1, 8).T.tobytes()])
 
     def unpack(self, packet: bytes) -> np.ndarray:
-        columns = np.zeros((*self.layout.shape, int.from_bytes(packet[:4])), np.uint64)
-        data, size, planes = np.frombuffer(packet, np.uint8, offset=4), columns.size, []
+        [width], data = self.layout.shape, np.frombuffer(packet, np.uint8, offset=4)
+        size, planes = width * int.from_bytes(packet[:4]), []
         for _ in range(_SHORT_BYTES):
             going_on = np.flatnonzero(data[:size] >= 0x80)
             planes.append((data[:size] & 0x7F, going_on))
@@ -82,7 +84,7 @@ class Numbers(Fields):
         for plane, going_on in reversed(planes):
             values, higher = plane.astype(np.uint64), values << 7
             values[going_on] |= higher
-        columns = values.reshape(columns.shape)
+        columns = values.reshape(width, -1)
         columns[0] = columns[0].cumsum()
         return columns.T.copy().view(np.uint8)
 

@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 
 from halfstar.llm.arrays import mix, offsets_of, pooled, ranges, runs
 from halfstar.llm.buckets import (
+    MAX_HOT_KEYS,
     RECORDS_PER_BLOCK,
     Fields,
     bucket_count,
@@ -28,7 +29,6 @@ from halfstar.llm.buckets import (
 )
 from halfstar.llm.components import connected_components
 from halfstar.llm.shingles import Similarity, shingle_sets
-from halfstar.llm.windows import MAX_HOT_KEYS
 from halfstar.llm.words import text_slices
 from halfstar.operators.lookup import SKEW_PROBE_FRACTION
 

@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from halfstar.llm.arrays import GOLDEN, mix, pooled, ranges
-from halfstar.llm.buckets import RECORDS_PER_BLOCK, bucket_count
+from halfstar.llm.buckets import MAX_HOT_KEYS, RECORDS_PER_BLOCK, bucket_count
 from halfstar.llm.words import Words, text_slices
 from halfstar.operators.frames import store_observed, sum_by
 from halfstar.operators.lookup import SKEW_PROBE_FRACTION
@@ -27,7 +27,6 @@ from halfstar.operators.lookup import SKEW_PROBE_FRACTION
 END = -1
 # The code of a place that a window does not reach.
 BLANK = 0
-MAX_HOT_KEYS = 2**19
 
 _PROBE_STRIDE = 17
 _LEAST_SAMPLED = 4
