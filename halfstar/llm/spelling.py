@@ -111,10 +111,7 @@ def _small_groups(words: DataFrame, words_per_tree: int) -> DataFrame:
     length, start, stop = F.col("length"), F.col("start"), F.col("stop")
     group = F.xxhash64(length, start, stop, F.left("word", start), F.right("word", length - stop))
     middle = F.shiftright(start + stop, 1)
-    halves = [
-        F.struct(first.alias("start"), last.alias("stop"))
-        for first, last in ((start, middle), (middle, stop))
-    ]
+    halves = F.array(F.struct(start, middle.alias("stop")), F.struct(middle.alias("start"), stop))
     lengths = F.explode(F.array(F.length("word"), F.length("word") + 1))
     pending = words.withColumn("length", lengths).withColumns({"start": F.lit(0), "stop": length})
     settled = []
@@ -125,9 +122,9 @@ def _small_groups(words: DataFrame, words_per_tree: int) -> DataFrame:
         crowded = Dimension.store(sizes.where(F.col("weight") > words_per_tree), "group")
         if not crowded.size:
             return union_all([*settled, pending])
-        settled.append(lookup(pending, crowded.counted("weight"), how="left_anti"))
-        pending = lookup(pending, crowded.counted("weight"), how="left_semi")
-        pending = store(pending.select("word", "n", length, F.inline(F.array(*halves))))
+        marked = store(lookup(pending, crowded.counted("weight")))
+        settled.append(marked.where("weight IS NULL").drop("weight"))
+        pending = marked.dropna(subset="weight").select("word", "n", length, F.inline(halves))
 
 
 def _weight(words_per_tree: int) -> Column:
