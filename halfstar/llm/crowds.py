@@ -41,7 +41,7 @@ MEMBER_LOAD = 2**6
 
 # About so many sets vote on a consensus. Any consensus would give the same links.
 _VOTERS = 25
-_FINEST_TILING = 32
+_FINEST_TILING = 256
 _DIFFERENCE = np.dtype([("set_id", "<i8"), ("shingle", "<i8"), ("shared", "?")])
 _MEMBER = ("neighbourhood", "set_id", "copies", "n_shingles")
 
