@@ -53,7 +53,7 @@ _UNIT = 2.0**-36
 _TERMS = ["n_known", "word_score", "tree_score", "context_words"]
 _TOTALS = ["row_id", "doc_id", "has_id", "n_tokens", *_TERMS]
 _ENTRY, _WINDOW, _TOTAL = range(3)
-_BLOCK_BYTES = 3 * 2**20
+_BLOCK_BYTES = 3 * 2**19
 _SUMS_PER_BLOCK = 2**18
 _NEIGHBOURING_ROWS = 64
 

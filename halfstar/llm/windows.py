@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from halfstar.llm.arrays import GOLDEN, mix, pooled, ranges
-from halfstar.llm.buckets import MAX_HOT_KEYS, RECORDS_PER_BLOCK, bucket_count
+from halfstar.llm.buckets import MAX_HOT_KEYS, bucket_count
 from halfstar.llm.words import Words, text_slices
 from halfstar.operators.frames import store_observed, sum_by
 from halfstar.operators.lookup import SKEW_PROBE_FRACTION
@@ -27,6 +27,8 @@ from halfstar.operators.lookup import SKEW_PROBE_FRACTION
 END = -1
 # The code of a place that a window does not reach.
 BLANK = 0
+# A task needs about 200 bytes for each token that it works on at a time.
+TOKENS_PER_BLOCK = 2**18
 
 _PROBE_STRIDE = 17
 _LEAST_SAMPLED = 4
@@ -34,7 +36,7 @@ _HOT_SHARE_OF_BUCKET = 0.125
 
 
 def token_blocks(
-    batches: Iterable[pa.RecordBatch], size: int = RECORDS_PER_BLOCK
+    batches: Iterable[pa.RecordBatch], size: int = TOKENS_PER_BLOCK
 ) -> Iterator[np.ndarray]:
     """The hashes of the lower-cased words and the ends of whole texts, about ``size`` at a time."""
     slices = (Words.of(rows["text"]) for rows in text_slices(batches))
