@@ -36,7 +36,7 @@ from halfstar.llm.windows import (
     Chains,
     among_most_frequent,
     coded_windows,
-    survey,
+    probe,
     text_lengths,
     token_blocks,
     window_keys,
@@ -219,7 +219,7 @@ class _Scorer:
 def _scorer(documents: DataFrame, model: LanguageModel) -> _Scorer:
     """Keys that are hot in the documents join the head, be they rare or unknown in training."""
     spark, entries, width = documents.sparkSession, model.entries, model.max_depth + 1
-    n_tokens, hot = survey(documents, width)
+    n_tokens, hot = probe(documents, width)
     in_head = among_most_frequent(entries, HEAD_ENTRIES)
     head = _ranked(entries.where(in_head), *_terms())
     if len(hot := hot.difference(head.index)):

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from halfstar.llm.arrays import runs
 from halfstar.llm.buckets import PACKET_SCHEMA, Numbers, bucket_count, make_buckets
 from halfstar.llm.key_filter import KeyFilter, build_filter
-from halfstar.llm.windows import BLANK, Chains, coded_windows, survey, token_blocks, window_keys
+from halfstar.llm.windows import BLANK, Chains, coded_windows, probe, token_blocks, window_keys
 from halfstar.operators.frames import store, sum_by, union_all
 
 _TOKENS_PER_TALLY = 2**21
@@ -43,7 +43,7 @@ def count_sequences(
     """
     spark, frequent = texts.sparkSession, build_filter(words)
     buckets = make_buckets(spark, bucket_count(spark, n_tokens), Numbers(width + 1))
-    indexes = spark.sparkContext.broadcast((ranked, survey(texts, width)[1]))
+    indexes = spark.sparkContext.broadcast((ranked, probe(texts, width)[1]))
 
     def scatter(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for tokens in token_blocks(batches):

@@ -99,7 +99,7 @@ def window_keys(windows: np.ndarray, ranked: pd.Index) -> np.ndarray:
     )
 
 
-def survey(texts: DataFrame, width: int) -> tuple[int, pd.Index]:
+def probe(texts: DataFrame, width: int) -> tuple[int, pd.Index]:
     """About how many tokens the texts have, and the hot keys, which would fill much of a bucket.
 
     Both come from a sample. They steer how records are spread, and never a count or a score.

@@ -155,7 +155,7 @@ def test_hot_keys_and_shared_packets_change_no_score(spark, monkeypatch):
     monkeypatch.setattr(language_model, "HEAD_ENTRIES", 5)
     train = phrased_texts(0, 400)
     texts = phrased_texts(1, 80) + ["green apple juice of unseen words"] * 300
-    assert len(windows.survey(documents(spark, texts), 4)[1]) > 20
+    assert len(windows.probe(documents(spark, texts), 4)[1]) > 20
     plain = PlainTree(train, TreeSettings())
     scored = score_texts(documents(spark, texts), fit_language_model(documents(spark, train)))
     assert_same_rows(scored, [plain.row(n, text) for n, text in enumerate(texts)])
