@@ -5,6 +5,7 @@ from itertools import permutations
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from halfstar.operators import similarity
 from halfstar.operators.components import rating_components
@@ -116,6 +117,53 @@ def test_the_pairs_of_six_prolific_users_never_leave_their_tasks(spark, monkeypa
     assert emitted[0] <= 5 * len(found)
 
 
+@pytest.fixture
+def dealt_cells(monkeypatch):
+    """The tables of cells that are dealt during a test."""
+    tables, deal = [], similarity._deal_into_cells
+
+    def recording(*arguments):
+        tables.append(deal(*arguments))
+        return tables[-1]
+
+    monkeypatch.setattr(similarity, "_deal_into_cells", recording)
+    return tables
+
+
+def circles(spark, n_circles):
+    """Circles of six users who all rate their own twelve movies, each user at one level."""
+    return spark.range(n_circles * 72).selectExpr(
+        "id DIV 12 AS user_id",
+        "id DIV 72 * 12 + id % 12 AS movie_id",
+        "DOUBLE(id DIV 12 % 6) AS value",
+    )
+
+
+@pytest.mark.parametrize("n_circles", [250, 1000])
+def test_short_histories_send_a_row_per_rating_however_many_tiles(spark, dealt_cells, n_circles):
+    """A row per pair would be eleven times as many."""
+    found = strongest_neighbours(circles(spark, n_circles), Selection(k=20), ratings_per_tile=1000)
+    assert_same_rows(found.groupBy("n_common", "correlation").count(), [(6, 1.0, n_circles * 132)])
+    assert dealt_cells[0].count() <= n_circles * 72
+
+
+def test_movies_that_everyone_rated_overfill_no_cell(spark, no_broadcasts, dealt_cells):
+    hits = spark.range(3000 * 6).selectExpr(
+        "id DIV 6 AS user_id", "-1 - id % 6 AS movie_id", "DOUBLE(id DIV 6 % 6) AS value"
+    )
+    found = strongest_neighbours(circles(spark, 500).union(hits), Selection(k=17), 2000)
+    expected = [(6, 1.0, 6000 * 17 + 6 * 12), (3000, 1.0, 6 * 5)]
+    assert_same_rows(found.groupBy("n_common", "correlation").count(), expected)
+    entries = F.sum(F.size("own_ids") + F.size("partner_ids")).alias("entries")
+    cells = dealt_cells[0].groupBy("tile", "band", "shard").agg(entries)
+    assert cells.agg(F.max("entries")).first()[0] <= 2 * 2000
+
+
+@pytest.mark.parametrize("rows", [[], [(1, 1, 1.0)], [(1, 1, 1.0), (1, 2, 2.0)]])
+def test_without_enough_common_users_there_are_no_neighbours(spark, rows):
+    assert strongest_neighbours(literal_table(spark, rows, VALUES), Selection()).count() == 0
+
+
 @pytest.mark.parametrize(("n_movies", "k"), [(300, 10), (300, 70), (5, 10)])
 def test_first_unrated_movies_however_much_a_user_has_rated(spark, n_movies, k):
     movies = list(range(n_movies))
