@@ -5,6 +5,9 @@ most probable partitions, and is compared exactly with all vectors there. How ma
 guessed: the index measures recall against a brute-force search and takes the fewest that reach the
 target. Clustered vectors need few partitions; vectors without any structure need most.
 
+The number of partitions grows with the square root of the vectors. Once that is more than the
+sample supports, a second level of routers divides each of the first one's parts (``regions``).
+
 Partitions are cut into shards, and their queries into blocks, so that neither a much-copied vector
 nor a popular region overloads a task.
 """
@@ -18,10 +21,10 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from halfstar.llm.arrays import offsets_of
 from halfstar.llm.distances import Vectors, nearest
-from halfstar.llm.partitioning import Router, balanced_parts
-from halfstar.operators.frames import store
+from halfstar.llm.partitioning import SAMPLED_PER_PART, Router, learn_partition
+from halfstar.llm.regions import Regions, divide_regions, numbered
+from halfstar.operators.frames import release, store
 from halfstar.sources.tables import literal_table
 
 NEIGHBOUR_SCHEMA = "query_id BIGINT, rank INT, vec_id BIGINT, score DOUBLE"
@@ -30,14 +33,13 @@ NEIGHBOUR_SCHEMA = "query_id BIGINT, rank INT, vec_id BIGINT, score DOUBLE"
 STRAY_LENGTH = 4
 
 _PAIR_SCHEMA = "query_id BIGINT, vec_id BIGINT, score DOUBLE, part INT"
-_SAMPLED_PER_PART = 32
 
 
 @dataclass(frozen=True)
 class IndexSettings:
     """``k`` neighbours are wanted, and a mean share ``target_recall`` of the true ones.
 
-    The router is fitted on at most ``sample_size`` vectors, and recall is measured with at most
+    Each router is fitted on at most ``sample_size`` vectors, and recall is measured with at most
     ``trial_queries`` of them, each against all vectors. A task holds at most about ``shard_values``
     components of vectors, and as many of queries.
     """
@@ -55,6 +57,9 @@ class VectorIndex:
 
     ``recall[p - 1]`` is the measured recall of a search that visits ``p`` parts. Queries may have
     up to ``query_width`` components.
+
+    With ``regions``, the ``router`` ranks those instead. A search then visits at most the first
+    ``region_probes`` of them, and ``p // n`` parts in the n-th.
     """
 
     vectors: DataFrame
@@ -63,6 +68,8 @@ class VectorIndex:
     recall: np.ndarray
     settings: IndexSettings
     query_width: int = 0
+    regions: Regions | None = None
+    region_probes: int = 0
 
     @property
     def probes(self) -> int:
@@ -93,13 +100,29 @@ def build_index(embeddings: DataFrame, settings: IndexSettings = IndexSettings()
     sample = np.unique(
         _draw(vectors, n_vectors, settings.sample_size, width, seed=0).matrix, axis=0
     )
-    n_parts = max(1, min(round(math.sqrt(n_vectors) / 4), len(sample) // _SAMPLED_PER_PART))
-    router = _fit_router(sample, n_parts, settings.k)
+    wanted = max(1, round(math.sqrt(n_vectors) / 4))
+    n_parts = max(1, min(wanted, len(sample) // SAMPLED_PER_PART))
+    router, regions = learn_partition(sample, n_parts, settings.k), None
     indexed = store(_route(vectors, router, probes=1))
-    trial = _draw(indexed, n_vectors, settings.trial_queries, width, seed=1)
-    recall = _measure_recall(indexed, router, trial, settings.k)
     sizes = _part_sizes(indexed, n_parts)
-    return VectorIndex(indexed, sizes, router, recall, settings, query_width)
+    if wanted > n_parts:
+        regions = divide_regions(
+            indexed,
+            sizes,
+            np.ceil(sizes * wanted / n_vectors).astype(np.int64),
+            width=width,
+            k=settings.k,
+            sample_size=settings.sample_size,
+            vectors_per_task=max(1, settings.shard_values // width),
+        )
+        by_region, indexed = indexed, store(regions.refine(indexed, sizes, probes=1))
+        release(by_region)
+        sizes = _part_sizes(indexed, n_parts * regions.fan_out)
+    trial = _draw(indexed, n_vectors, settings.trial_queries, width, seed=1)
+    recall, region_probes = _measure_recall(indexed, router, regions, trial, settings)
+    return VectorIndex(
+        indexed, sizes, router, recall, settings, query_width, regions, region_probes
+    )
 
 
 def search(index: VectorIndex, queries: DataFrame) -> DataFrame:
@@ -115,17 +138,21 @@ def search(index: VectorIndex, queries: DataFrame) -> DataFrame:
     width, k = len(index.router.centre), index.settings.k
     asked = usable_vectors(queries).where(F.size("embedding") <= index.query_width)
     asked = asked.groupBy("vec_id").agg(F.min("embedding").alias("embedding"))
-    asked = store(_route(asked, index.router, index.probes, index.part_sizes, k + 1))
+    asked = _route_queries(index, asked)
     per_task = max(1, index.settings.shard_values // width)
-    n_shards = _per_part(index.part_sizes / per_task)
-    n_blocks = _per_part(_part_sizes(asked, len(index.part_sizes)) / per_task)
+    tasks = numbered(
+        queries.sparkSession,
+        "part",
+        n_shards=index.part_sizes / per_task,
+        n_blocks=_part_sizes(asked, len(index.part_sizes)) / per_task,
+    )
 
     def rerank(visitors: pa.Table, members: pa.Table) -> pa.Table:
         return _pairs(Vectors.of(visitors, width), members, k)
 
     cell = ("part", "shard", "block")
-    visitors = _deal(asked, own=("block", n_blocks), every=("shard", n_shards))
-    members = _deal(index.vectors, own=("shard", n_shards), every=("block", n_blocks))
+    visitors = _deal(asked, tasks, own="block", every="shard")
+    members = _deal(index.vectors, tasks, own="shard", every="block")
     cells = visitors.groupBy(*cell).cogroup(members.groupBy(*cell))
     return _best(cells.applyInArrow(rerank, _PAIR_SCHEMA), k).drop("part")
 
@@ -144,10 +171,18 @@ def _draw(vectors: DataFrame, n_vectors: int, size: int, width: int, seed: int)
     return Vectors.of(rows if len(rows) else vectors.orderBy(lot).limit(1).toArrow(), width)
 
 
-def _fit_router(sample: np.ndarray, n_parts: int, k: int) -> Router:
-    numbered = Vectors(np.arange(len(sample)), sample)
-    neighbours = nearest(numbered, numbered, k)[1].reshape(len(sample), -1)
-    return Router.fit(sample, neighbours, balanced_parts(sample, neighbours, n_parts), n_parts)
+def _route_queries(index: VectorIndex, asked: DataFrame) -> DataFrame:
+    """Store the ``parts`` that queries visit, which hold enough rows beside a query's own."""
+    router, regions, enough = index.router, index.regions, index.settings.k + 1
+    if regions is None:
+        return store(_route(asked, router, index.probes, index.part_sizes, enough))
+    region_sizes = index.part_sizes.reshape(-1, regions.fan_out).sum(axis=1)
+    n_regions = min(index.probes, index.region_probes)
+    by_region = store(_route(asked, router, n_regions, region_sizes, enough))
+    visits = _part_sizes(by_region, len(region_sizes))
+    routed = store(regions.refine(by_region, visits, index.probes, index.part_sizes, enough))
+    release(by_region)
+    return routed
 
 
 def _route(
@@ -161,12 +196,7 @@ def _route(
 
     def route(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            ranking = router.ranking(Vectors.of(batch, len(router.centre)).matrix)
-            visited = np.tile(np.arange(ranking.shape[1]) < probes, (len(batch), 1))
-            if at_least:
-                visited |= part_sizes[ranking].cumsum(axis=1) - part_sizes[ranking] < at_least
-            offsets = offsets_of(visited.sum(axis=1)).astype(np.int32)
-            parts = pa.ListArray.from_arrays(offsets, ranking[visited].astype(np.int32))
+            parts = router.likeliest(batch, probes, part_sizes, at_least)
             yield batch.append_column("parts", parts)
 
     return vectors.mapInArrow(route, f"{vectors.schema.toDDL()}, parts ARRAY<INT>")
@@ -181,20 +211,26 @@ def _part_sizes(routed: DataFrame, n_parts: int) -> np.ndarray:
     return np.array([counts.get(part, 0) for part in range(n_parts)])
 
 
-def _per_part(loads: np.ndarray) -> Column:
-    """The number of tasks that a row's ``part`` needs for its load."""
-    return F.expr(f"array({', '.join(str(max(1, math.ceil(load))) for load in loads)})[part]")
-
-
-def _deal(routed: DataFrame, own: tuple[str, Column], every: tuple[str, Column]) -> DataFrame:
+def _deal(routed: DataFrame, tasks: DataFrame, own: str, every: str) -> DataFrame:
     """Hash each visit to a share of its ``own`` side; copy it to ``every`` one of the other."""
-    share = F.pmod(F.hash("vec_id"), own[1]).alias(own[0])
-    copies = F.explode(F.sequence(F.lit(0), every[1] - 1)).alias(every[0])
-    return _visits(routed).select("*", share, copies)
+    share = F.pmod(F.hash("vec_id"), f"n_{own}s").alias(own)
+    copies = F.explode(F.sequence(F.lit(0), F.col(f"n_{every}s") - 1)).alias(every)
+    return _visits(routed).join(tasks, "part").select("vec_id", "embedding", "part", share, copies)
 
 
-def _measure_recall(indexed: DataFrame, router: Router, trial: Vectors, k: int) -> np.ndarray:
-    """Search all vectors for the trial queries, and see how their neighbours' parts rank."""
+def _measure_recall(
+    indexed: DataFrame,
+    router: Router,
+    regions: Regions | None,
+    trial: Vectors,
+    settings: IndexSettings,
+) -> tuple[np.ndarray, int]:
+    """Search all vectors for the trial queries, and see how their neighbours' parts rank.
+
+    Gives the recall by number of probes, and how many regions to visit at most. Those left out may
+    hold half of the neighbours that the target allows to be missed.
+    """
+    k = settings.k
     ids, first = np.unique(trial.ids, return_index=True)
     trial = Vectors(ids, trial.matrix[first])
 
@@ -203,9 +239,31 @@ def _measure_recall(indexed: DataFrame, router: Router, trial: Vectors, k: int)
             yield from _pairs(trial, batch, k).to_batches()
 
     truth = _best(_visits(indexed).mapInArrow(scan, _PAIR_SCHEMA), k).toArrow()
+    asker, parts = np.searchsorted(ids, truth["query_id"].to_numpy()), truth["part"].to_numpy()
     turns = np.argsort(router.ranking(trial.matrix), axis=1)
-    needed = turns[np.searchsorted(ids, truth["query_id"].to_numpy()), truth["part"].to_numpy()]
-    return np.bincount(needed, minlength=turns.shape[1]).cumsum() / max(1, len(needed))
+    n_regions, fan_out = turns.shape[1], regions.fan_out if regions else 1
+    turn = turns[asker, parts // fan_out]
+    recall = np.bincount(turn, minlength=n_regions).cumsum() / max(1, len(turn))
+    if regions is None or not len(turn):
+        return recall, n_regions
+    region_probes = min(n_regions, 1 + int(np.sum(recall < (1 + settings.target_recall) / 2)))
+    needed = (turn + 1) * _ranks_in_regions(regions, trial.matrix[asker], parts)
+    found = np.bincount(needed[turn < region_probes] - 1, minlength=n_regions * fan_out)
+    return found.cumsum() / len(turn), region_probes
+
+
+def _ranks_in_regions(regions: Regions, queries: np.ndarray, parts: np.ndarray) -> np.ndarray:
+    """Where each query ranks its one of ``parts`` among those of the same region, from 1."""
+    homes = parts // regions.fan_out
+    columns = {
+        "vec_id": np.arange(len(parts)),
+        "embedding": list(queries),
+        "parts": list(homes[:, None]),
+    }
+    asked = regions.routers.sparkSession.createDataFrame(pa.table(columns))
+    ranked = regions.refine(asked, np.bincount(homes), regions.fan_out).select("vec_id", "parts")
+    rankings = ranked.toArrow().sort_by("vec_id")["parts"].to_pylist()
+    return np.array([1 + order.index(part) for order, part in zip(rankings, parts, strict=True)])
 
 
 def _pairs(queries: Vectors, members: pa.Table | pa.RecordBatch, k: int) -> pa.Table:

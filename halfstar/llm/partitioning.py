@@ -4,19 +4,33 @@ The graph of a sample is cut into parts of equal size that separate few neighbou
 then extends that partition to the whole space, and ranks the parts for any vector.
 """
 
+import io
 from dataclasses import dataclass
 
 import numpy as np
+import pyarrow as pa
 
+from halfstar.llm.arrays import offsets_of, strides
+from halfstar.llm.distances import Vectors, nearest
 from halfstar.llm.learning import Weights, descend, random_matrix
 
 HIDDEN_UNITS = 128
 # How much larger than the mean a part may grow while it is refined.
 IMBALANCE = 1.05
+# The fewest vectors of a sample from which a part is learnt.
+SAMPLED_PER_PART = 32
 
 _SMOOTHING_STEPS = 30
 _REFINING_ROUNDS = 20
 _STEPS, _BATCH, _RATE = 1000, 256, 0.01
+_ROUTED_PER_STEP = 2**12
+
+
+def learn_partition(sample: np.ndarray, n_parts: int, k: int) -> "Router":
+    """Cut the graph of the ``k`` nearest neighbours of distinct vectors, and fit its router."""
+    numbered = Vectors(np.arange(len(sample)), sample)
+    neighbours = nearest(numbered, numbered, k)[1].reshape(len(sample), -1)
+    return Router.fit(sample, neighbours, balanced_parts(sample, neighbours, n_parts), n_parts)
 
 
 def balanced_parts(vectors: np.ndarray, neighbours: np.ndarray, n_parts: int) -> np.ndarray:
@@ -120,6 +134,41 @@ class Router:
         """For each vector all parts, the most probable first."""
         return np.argsort(-self._forward(self._inputs(vectors))[1], axis=1, kind="stable")
 
+    def likeliest(
+        self,
+        rows: pa.Table | pa.RecordBatch,
+        probes: np.ndarray | int,
+        part_sizes: np.ndarray | None = None,
+        at_least: int = 0,
+        first: int = 0,
+    ) -> pa.ListArray:
+        """Each row's ``probes`` likeliest parts, and more until they hold ``at_least`` rows.
+
+        The parts are numbered from ``first``.
+        """
+        probes = np.broadcast_to(probes, len(rows))
+        counts, parts = np.zeros(len(rows), np.int64), [np.zeros(0, np.int32)]
+        for step in strides(len(rows), _ROUTED_PER_STEP):
+            ranking = self.ranking(Vectors.of(rows[step], len(self.centre)).matrix)
+            visited = np.arange(ranking.shape[1]) < probes[step, None]
+            if at_least:
+                visited |= part_sizes[ranking].cumsum(axis=1) - part_sizes[ranking] < at_least
+            counts[step] = visited.sum(axis=1)
+            parts.append((first + ranking[visited]).astype(np.int32))
+        return pa.ListArray.from_arrays(offsets_of(counts).astype(np.int32), np.concatenate(parts))
+
+    def to_bytes(self) -> bytes:
+        """The router as a value of a binary column."""
+        archive = io.BytesIO()
+        np.savez(archive, centre=self.centre, scale=self.scale, **self.weights)
+        return archive.getvalue()
+
+    @classmethod
+    def from_bytes(cls, data: bytes) -> "Router":
+        """Undo :meth:`to_bytes`."""
+        arrays = dict(np.load(io.BytesIO(data)))
+        return cls(arrays.pop("centre"), float(arrays.pop("scale")), arrays)
+
     def _inputs(self, vectors: np.ndarray) -> np.ndarray:
         """Far outliers are drawn in, so that they cannot overflow single precision."""
         return np.clip((vectors - self.centre) / self.scale, -1e3, 1e3).astype(np.float32)

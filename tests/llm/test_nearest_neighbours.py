@@ -9,7 +9,13 @@ from pyspark.sql import functions as F
 from halfstar.llm import queries
 from halfstar.llm.distances import Vectors, nearest
 from halfstar.llm.nearest_neighbours import IndexSettings, build_index, search
-from halfstar.llm.partitioning import IMBALANCE, balanced_parts
+from halfstar.llm.partitioning import (
+    IMBALANCE,
+    SAMPLED_PER_PART,
+    Router,
+    balanced_parts,
+    learn_partition,
+)
 from tests.llm.corpus import stored_rows, table, with_clashes
 from tests.support import assert_same_rows, rows_of
 
@@ -68,6 +74,43 @@ def test_a_full_search_in_small_shards_is_exact_despite_a_hot_vector(spark):
     assert_same_rows(search(index, vectors.where("vec_id % 5 = 0")), brute_force(matrix, 5))
 
 
+def test_a_second_level_gives_more_partitions_than_one_sample_supports(spark):
+    matrix = clustered(20_000)
+    vectors = embeddings(spark, matrix)
+    index = build_index(vectors, IndexSettings(sample_size=8 * SAMPLED_PER_PART))
+    assert index.part_sizes.sum() == index.vectors.select("vec_id").distinct().count() == 20_000
+    assert np.count_nonzero(index.part_sizes) >= 32 and index.regions.routers.count() == 8
+    assert index.probes <= 8
+    found = rows_of(search(index, vectors.where("vec_id % 50 = 0")))
+    expected = brute_force(matrix, 50)
+    assert len(found) == len(expected) and recall(found, expected) >= 0.93
+
+
+def test_a_full_search_of_two_levels_is_exact_despite_a_hot_vector(spark):
+    matrix = clustered(1500)
+    matrix[::3] = matrix[0]
+    vectors = embeddings(spark, matrix)
+    settings = IndexSettings(target_recall=2.0, sample_size=160, shard_values=12 * 200)
+    index = build_index(vectors, settings)
+    assert np.count_nonzero(index.part_sizes) > 160 // SAMPLED_PER_PART
+    assert_same_rows(search(index, vectors.where("vec_id % 5 = 0")), brute_force(matrix, 5))
+
+
+@pytest.mark.parametrize("n_ids", [1, 200], ids=["one repeated row", "one repeated vector"])
+def test_a_region_of_copies_stays_one_partition(spark, n_ids):
+    vectors = table(spark, "embeddings", [(n % n_ids, [1.0, 2.0]) for n in range(200)])
+    index = build_index(vectors)
+    assert index.regions is not None and index.part_sizes.max() == 200
+    expected = brute_force(np.ones((n_ids, 2)), 100)
+    assert_same_rows(search(index, vectors.where("vec_id % 100 = 0")), expected)
+
+
+def test_a_router_ranks_alike_after_a_round_trip_through_bytes():
+    matrix = clustered(300).astype(float)
+    router = learn_partition(matrix, 5, 10)
+    assert (Router.from_bytes(router.to_bytes()).ranking(matrix) == router.ranking(matrix)).all()
+
+
 def test_parts_are_balanced_and_separate_few_neighbours():
     matrix = clustered(2000).astype(float)
     numbered = Vectors(np.arange(len(matrix)), matrix)
