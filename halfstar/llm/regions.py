@@ -16,6 +16,9 @@ from halfstar.llm.distances import Vectors
 from halfstar.llm.partitioning import SAMPLED_PER_PART, Router, learn_partition
 from halfstar.operators.frames import store
 
+# A larger sample than this per part would only slow the fit of a region with few parts.
+_AMPLE_PER_PART = 16 * SAMPLED_PER_PART
+
 
 @dataclass(frozen=True)
 class Regions:
@@ -76,7 +79,7 @@ def divide_regions(
     sample_size: int,
     vectors_per_task: int,
 ) -> Regions:
-    """Cut each region into at most its ``n_parts``, learnt from ``sample_size`` of its vectors.
+    """Cut each region into its ``n_parts``, learnt from at most ``sample_size`` of its vectors.
 
     ``routed`` has each vector's region as its only part, and ``sizes`` counts their rows. A region
     with too few distinct vectors gets fewer parts.
@@ -92,7 +95,8 @@ def divide_regions(
     regions = numbered(routed.sparkSession, "region", size=sizes, n_parts=n_parts)
     lot = F.xxhash64(F.lit(2), "vec_id", "embedding") / 2.0**64 + 0.5
     lots = routed.withColumns({"region": F.col("parts")[0], "lot": lot}).join(regions, "region")
-    drawn = lots.where((F.col("n_parts") > 1) & (F.col("lot") * F.col("size") <= sample_size))
+    wanted = F.least(F.col("n_parts") * _AMPLE_PER_PART, F.lit(sample_size))
+    drawn = lots.where((F.col("n_parts") > 1) & (F.col("lot") * F.col("size") <= wanted))
     samples = drawn.select("region", "vec_id", "embedding", "lot").distinct()
     fitted = samples.repartition(len(sizes), "region").groupBy("region")
     routers = store(fitted.applyInArrow(fit, "region INT, router BINARY"))
