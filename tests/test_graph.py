@@ -13,9 +13,10 @@ from halfstar.operators.pair_moments import Selection
 from halfstar.operators.similarity import strongest_neighbours
 from halfstar.operators.unrated import first_unrated
 from halfstar.queries.effects import rating_graph_components
+from halfstar.session import shuffle_partitions
 from halfstar.sources.tables import literal_table
 from tests import brute_force
-from tests.support import assert_same_rows
+from tests.support import assert_same_rows, plan_of
 
 LINKS = "user_id BIGINT, movie_id BIGINT"
 VALUES = f"{LINKS}, value DOUBLE"
@@ -147,6 +148,12 @@ def test_short_histories_send_a_row_per_rating_however_many_tiles(spark, dealt_c
     assert dealt_cells[0].count() <= n_circles * 72
 
 
+def test_cells_occupy_every_task_and_are_shuffled_once(spark, dealt_cells):
+    plan = plan_of(strongest_neighbours(circles(spark, 20), Selection()))
+    assert dealt_cells[0].select("task").distinct().count() == shuffle_partitions(spark)
+    assert "hashpartitioning(task" not in plan
+
+
 def test_movies_that_everyone_rated_overfill_no_cell(spark, no_broadcasts, dealt_cells):
     hits = spark.range(3000 * 6).selectExpr(
         "id DIV 6 AS user_id", "-1 - id % 6 AS movie_id", "DOUBLE(id DIV 6 % 6) AS value"
