@@ -3,6 +3,7 @@
 The ``tokenizers`` library merges characters, so each of the 256 bytes is written as a visible one.
 """
 
+import re
 from itertools import count
 
 import numpy as np
@@ -16,6 +17,8 @@ from halfstar.llm.words import is_space, text_bytes
 # Bytes that print as Latin-1 stand for themselves. The others take the characters from U+0100 on.
 _VISIBLE = {*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)}
 _BYTES_PER_CALL = 2**16
+# Punctuation of ASCII, Chinese or Japanese after a letter or digit, where a piece always starts.
+_SIGN_AFTER_WORD = re.compile(r"(?<=[^\W_])[!-/:-@\[-`{-~、。！，：；？]")
 
 
 def byte_characters() -> str:
@@ -41,7 +44,7 @@ class ByteCodec:
     def encode(self, texts: pa.Array) -> pa.ListArray:
         """The ids of each text. The library sees each distinct stretch of them only once."""
         data, text_offsets = text_bytes(texts)
-        cuts = _certain_borders(data, text_offsets)
+        cuts = _with_inner_borders(data, _certain_borders(data, text_offsets))
         stretches = binary_between(data, cuts).dictionary_encode()
         ids = self._encode_each(stretches.dictionary).take(stretches.indices)
         return pa.ListArray.from_arrays(
@@ -108,3 +111,18 @@ def _certain_borders(data: np.ndarray, text_offsets: np.ndarray) -> np.ndarray:
     border[3:-1] &= (data[:-3] < 0xE1) | (data[:-3] > 0xE3)
     border[text_offsets] = True
     return np.flatnonzero(border)
+
+
+def _with_inner_borders(data: np.ndarray, borders: np.ndarray) -> np.ndarray:
+    """Also cut long stretches without white space, such as minified code, at some punctuation.
+
+    The library needs over a hundred bytes of memory for each byte of a stretch.
+    """
+    inner = []
+    for long in np.flatnonzero(np.diff(borders) > _BYTES_PER_CALL):
+        place, done = borders[long], 0
+        text = data[place : borders[long + 1]].tobytes().decode()
+        while sign := _SIGN_AFTER_WORD.search(text, done + _BYTES_PER_CALL // 4):
+            place, done = place + len(text[done : sign.start()].encode()), sign.start()
+            inner.append(place)
+    return np.insert(borders, np.searchsorted(borders, inner), inner) if inner else borders

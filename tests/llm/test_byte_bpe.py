@@ -15,7 +15,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
-from halfstar.llm import byte_bpe, queries
+from halfstar.llm import byte_bpe, byte_codec, queries
 from halfstar.llm.byte_codec import ByteCodec
 from halfstar.sources.tables import literal_table
 from tests.llm.corpus import documents, odd_documents, stored_rows, table, with_clashes
@@ -58,6 +58,28 @@ def test_every_character_is_split_off_as_the_library_does(tokenizer):
     assert found == library(queries.RANK_FILE).encode_ordinary_batch(texts)
 
 
+def test_a_cut_at_punctuation_changes_no_id_whatever_stands_before_it(codecs, monkeypatch):
+    monkeypatch.setattr(byte_codec, "_BYTES_PER_CALL", 4)
+    (codec, expected), signs = codecs, ["'s", ",", "。", '":', "_", "！"]
+    points = [*range(0xD800), *range(0xE000, 0x20000), *range(0x20000, 0x34000, 50)]
+    texts = ["".join(chr(point) + signs[point % 6] for point in points)]
+    assert codec.encode(pa.array(texts)).to_pylist() == expected.encode_ordinary_batch(texts)
+
+
+@pytest.mark.parametrize("unit", ['{"key":[12,"it\'s"]},', "漢字とかな，没有空格。"])
+def test_long_texts_without_spaces_are_encoded_in_short_stretches(codecs, monkeypatch, unit):
+    (codec, expected), sizes, encode_each = codecs, [], ByteCodec._encode_each
+
+    def measuring(self, stretches):
+        sizes.extend(map(len, stretches.to_pylist()))
+        return encode_each(self, stretches)
+
+    monkeypatch.setattr(ByteCodec, "_encode_each", measuring)
+    texts = ["short", unit * 30_000, "", f"a {unit * 9000} b"]
+    assert codec.encode(pa.array(texts)).to_pylist() == expected.encode_ordinary_batch(texts)
+    assert max(sizes) <= byte_codec._BYTES_PER_CALL
+
+
 def test_offsets_are_those_of_the_library_also_for_split_characters(spark, tokenizer):
     texts = ["", "a 🦩 flamingo", "漢字 é\n\n x", "plain words", None]
     whole = Tokenizer.from_str(tokenizer)
