@@ -3,10 +3,17 @@
 import time
 from pathlib import Path
 
+import numpy as np
 import pytest
 
+from halfstar.models import retrieval
+from halfstar.models.grid import MOVIE, USER
+from halfstar.models.hybrid import HybridModel
 from halfstar.operators import alternation, frames
 from halfstar.operators.factor_blocks import Fit
+from halfstar.operators.lookup import Dimension
+from halfstar.sources.tables import literal_table
+from tests.support import assert_same_rows
 
 
 @pytest.fixture
@@ -38,3 +45,34 @@ def test_a_factor_fit_leaves_less_than_the_vectors_of_one_step(spark, shuffle_by
     users, _ = alternation.alternate(entries, 1, [Fit(16, 0.2)], 3, seed=0)
     assert shuffle_bytes() < 10_000 * 2 * 16 * 8
     assert users.count() == 10_000
+
+
+def test_a_user_travels_once_for_thousands_of_equally_promising_movies(spark, monkeypatch):
+    """Whole numbers make many scores tie, also between pages."""
+    rng = np.random.default_rng(2)
+    movies, users = (rng.integers(-3, 4, (n, 3)).astype(float) for n in (4000, 30))
+    rated, expected = [], []
+    for user, scores in enumerate(3 + users @ movies.T):
+        order = np.argsort(-scores, kind="stable").tolist()
+        rated += [(user, movie) for movie in order[:5]]
+        expected += [(user, rank, m, scores[m]) for rank, m in enumerate(order[5:15], 1)]
+
+    def table(side, vectors, lists):
+        schema = f"{side.key} BIGINT, {side.name}_bias DOUBLE, {side.name}_factors ARRAY<DOUBLE>"
+        rows = [(key, 0.0, vector, []) for key, vector in enumerate(vectors)]
+        return Dimension.pin(literal_table(spark, rows, f"{schema}, {lists}"), side.key)
+
+    tables = {
+        USER: table(USER, users, "tastes ARRAY<STRUCT<tag BIGINT, affinity DOUBLE>>"),
+        MOVIE: table(MOVIE, movies, "tags ARRAY<BIGINT>"),
+    }
+    visits, score_visits = [], retrieval._score_visits
+
+    def counting(wanted, *rest):
+        visits.append(wanted.count())
+        return score_visits(wanted, *rest)
+
+    monkeypatch.setattr(retrieval, "_score_visits", counting)
+    history = literal_table(spark, rated, "user_id BIGINT, movie_id BIGINT")
+    assert_same_rows(retrieval.recommend_by_factors(HybridModel(3.0, 3, tables), history), expected)
+    assert sum(visits) == len(users)
