@@ -4,14 +4,18 @@ import time
 from pathlib import Path
 
 import numpy as np
+import pyarrow as pa
 import pytest
+from pyspark.sql import GroupedData
 
 from halfstar.models import retrieval
 from halfstar.models.grid import MOVIE, USER
 from halfstar.models.hybrid import HybridModel
-from halfstar.operators import alternation, frames
+from halfstar.operators import alternation, frames, id_lists
 from halfstar.operators.factor_blocks import Fit
 from halfstar.operators.lookup import Dimension
+from halfstar.operators.pair_moments import Selection
+from halfstar.operators.similarity import strongest_neighbours
 from halfstar.sources.tables import literal_table
 from tests.support import assert_same_rows
 
@@ -76,3 +80,34 @@ def test_a_user_travels_once_for_thousands_of_equally_promising_movies(spark, mo
     history = literal_table(spark, rated, "user_id BIGINT, movie_id BIGINT")
     assert_same_rows(retrieval.recommend_by_factors(HybridModel(3.0, 3, tables), history), expected)
     assert sum(visits) == len(users)
+
+
+@pytest.fixture
+def sent_lists(spark, monkeypatch):
+    """What reaches the cells for 250 circles of six users who all rate their own twelve movies."""
+    sent, apply = [], GroupedData.applyInArrow
+
+    def recording(cells, *arguments):
+        sent.append(cells._df.select("partner_ids", "partner_values").toArrow())
+        return apply(cells, *arguments)
+
+    monkeypatch.setattr(GroupedData, "applyInArrow", recording)
+    values = spark.range(250 * 72).selectExpr(
+        "id DIV 12 AS user_id", "id DIV 72 * 12 + id % 12 AS movie_id", "id DIV 12 % 6 / 2 AS value"
+    )
+    found = strongest_neighbours(values, Selection(k=20), ratings_per_tile=1000)
+    assert_same_rows(found.groupBy("n_common", "correlation").count(), [(6, 1.0, 250 * 132)])
+    return sent[0]
+
+
+def test_among_many_cells_each_pair_of_a_user_travels_once(sent_lists):
+    assert len(sent_lists["partner_values"].combine_chunks().flatten()) <= 250 * 6 * 66
+
+
+def test_any_sorted_ids_and_their_prefixes_survive_their_code():
+    lists = [[-(2**63), -1, 0, 127, 255, 2**40, 2**63 - 1], [], [0], [-(2**63), 2**63 - 1], []]
+    coded = id_lists.encode(pa.array([[5], *lists])[1:])
+    assert id_lists.decode(pa.chunked_array([coded.field("code")])).tolist() == sum(lists, [])
+    code, ends = coded[0].as_py().values()
+    for length, end in enumerate(ends, 1):
+        assert id_lists.decode(pa.chunked_array([[code[:end]]])).tolist() == lists[0][:length]
