@@ -2,6 +2,7 @@
 
 import time
 from pathlib import Path
+from urllib.parse import urlparse
 
 import numpy as np
 import pyarrow as pa
@@ -9,15 +10,20 @@ import pytest
 from pyspark.sql import GroupedData
 
 from halfstar.models import retrieval
+from halfstar.models.content import taste_shifts
+from halfstar.models.effects import fit_baseline
 from halfstar.models.grid import MOVIE, USER
 from halfstar.models.hybrid import HybridModel
+from halfstar.models.neighbourhood import neighbour_shifts, residual_history
 from halfstar.operators import alternation, frames, id_lists
 from halfstar.operators.factor_blocks import Fit
 from halfstar.operators.lookup import Dimension
 from halfstar.operators.pair_moments import Selection
 from halfstar.operators.similarity import strongest_neighbours
+from halfstar.session import ensure_checkpoint_folder
 from halfstar.sources.tables import literal_table
-from tests.support import assert_same_rows
+from tests.samples import enriched, two_camps
+from tests.support import assert_same_rows, ratings_table
 
 
 @pytest.fixture
@@ -111,3 +117,14 @@ def test_any_sorted_ids_and_their_prefixes_survive_their_code():
     code, ends = coded[0].as_py().values()
     for length, end in enumerate(ends, 1):
         assert id_lists.decode(pa.chunked_array([[code[:end]]])).tolist() == lists[0][:length]
+
+
+def test_the_predictors_of_a_blend_release_their_working_tables(spark):
+    train = ratings_table(spark, enriched(two_camps(30, 10)))
+    baseline = fit_baseline(train)
+    history = residual_history(baseline, train)
+    folder = Path(urlparse(ensure_checkpoint_folder(spark)).path)
+    before = set(folder.glob("table-*"))
+    shifts = taste_shifts(baseline, train, train), neighbour_shifts(history, train, 5)
+    assert before and set(folder.glob("table-*")) == before
+    assert sum(table.frame.count() for table in shifts) > 0
