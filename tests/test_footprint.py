@@ -128,3 +128,20 @@ def test_the_predictors_of_a_blend_release_their_working_tables(spark):
     shifts = taste_shifts(baseline, train, train), neighbour_shifts(history, train, 5)
     assert before and set(folder.glob("table-*")) == before
     assert sum(table.frame.count() for table in shifts) > 0
+
+
+def test_fits_too_large_for_one_job_take_turns_and_give_the_same_vectors(spark, monkeypatch):
+    entries, fits = four_entries_each(spark, 50, 30), [Fit(2, 0.1), Fit(2, 0.3), Fit(4, 0.2)]
+    together = alternation.alternate(entries, 1, fits, 2, seed=0)
+    jobs = []
+
+    def recording(table):
+        jobs.append(table)
+        return frames.store(table)
+
+    monkeypatch.setattr(alternation, "store", recording)
+    monkeypatch.setattr(alternation, "NUMBERS_PER_JOB", 200 * 4)
+    in_turns = alternation.alternate(entries, 1, fits, 2, seed=0)
+    assert sum("numbers" in table.columns for table in jobs) == 2 * 2
+    for both in zip(in_turns, together, strict=True):
+        assert_same_rows(*([(key, *factors) for _, key, factors in own.collect()] for own in both))
