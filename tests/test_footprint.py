@@ -1,6 +1,7 @@
 """What the models shuffle and keep on disk, and that saving on it changes no result."""
 
 import time
+from functools import partial
 from pathlib import Path
 from urllib.parse import urlparse
 
@@ -20,7 +21,7 @@ from halfstar.operators.factor_blocks import Fit
 from halfstar.operators.lookup import Dimension
 from halfstar.operators.pair_moments import Selection
 from halfstar.operators.similarity import strongest_neighbours
-from halfstar.session import ensure_checkpoint_folder
+from halfstar.session import ensure_checkpoint_folder, run_concurrently
 from halfstar.sources.tables import literal_table
 from tests.samples import enriched, two_camps
 from tests.support import assert_same_rows, ratings_table
@@ -145,3 +146,13 @@ def test_fits_too_large_for_one_job_take_turns_and_give_the_same_vectors(spark,
     assert sum("numbers" in table.columns for table in jobs) == 2 * 2
     for both in zip(in_turns, together, strict=True):
         assert_same_rows(*([(key, *factors) for _, key, factors in own.collect()] for own in both))
+
+
+def test_fits_side_by_side_drop_their_shuffles_and_leave_the_session_alone(spark, shuffle_bytes):
+    setting = spark.conf.get(frames._SHUFFLE_CLEANUP)
+    tables = [spark.range(20_000 * n).repartition(4, "id") for n in range(1, 5)]
+    jobs = list(map(partial, [frames.pin, frames.store] * 2, tables))
+    kept = run_concurrently(spark, jobs)
+    assert shuffle_bytes() == 0
+    assert spark.conf.get(frames._SHUFFLE_CLEANUP) == setting
+    assert [table.count() for table in kept] == [20_000, 40_000, 60_000, 80_000]
