@@ -1,6 +1,7 @@
 """What the models shuffle and keep on disk, and that saving on it changes no result."""
 
 import time
+from contextlib import nullcontext
 from functools import partial
 from pathlib import Path
 from urllib.parse import urlparse
@@ -156,3 +157,16 @@ def test_fits_side_by_side_drop_their_shuffles_and_leave_the_session_alone(spark
     assert shuffle_bytes() == 0
     assert spark.conf.get(frames._SHUFFLE_CLEANUP) == setting
     assert [table.count() for table in kept] == [20_000, 40_000, 60_000, 80_000]
+
+
+@pytest.fixture
+def moved_bytes(monkeypatch, shuffle_bytes):
+    """A function for all that the test has shuffled so far."""
+    monkeypatch.setattr(frames, "_shuffle_cleanup", nullcontext, raising=False)
+    return shuffle_bytes
+
+
+def test_the_raters_of_popular_movies_keep_their_vectors_at_home(spark, moved_bytes):
+    """Packing the entries takes under 80 bytes each, and posting vectors would take 200 more."""
+    alternation.alternate(four_entries_each(spark, 20_000, 40), 1, [Fit(8, 0.2)], 4, seed=0)
+    assert moved_bytes() < 80_000 * 80
