@@ -11,9 +11,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from halfstar.functions.sql_text import SharedColumns, sql_case, sql_double, sql_rows
-from halfstar.models.grid import Effect, EffectGrid, Variant, fit_grid, with_effect_keys
-from halfstar.operators.frames import sum_by
-from halfstar.operators.lookup import lookup
+from halfstar.models.grid import Effect, EffectGrid, Variant, fitted_grid, with_effect_keys
+from halfstar.operators.frames import pin, sum_by
 
 VariantsByFold = Mapping[int, Sequence[Variant]]
 
@@ -38,9 +37,10 @@ def out_of_fold_errors(
         fold: [Variant(variant.penalties[:n_fine], fitted_on=condition) for variant in variants]
         for fold, condition in training_rows.items()
     }
-    grid = fit_grid(rows, effects[:n_fine], [v for group in by_fold.values() for v in group])
-    rated = with_effect_keys(rows, effects).where(F.col("rating").isNotNull())
-    cells = _sum_cells(rated, grid, by_fold, [effect.key for effect in effects[n_fine:]])
+    fine = [variant for group in by_fold.values() for variant in group]
+    rows, keys = with_effect_keys(rows, effects), [effect.key for effect in effects[n_fine:]]
+    with fitted_grid(rows, effects[:n_fine], fine, carried=["fold", *keys]) as (grid, attached):
+        cells = pin(_sum_cells(attached(), grid, by_fold, keys))
     for place in range(n_fine, len(effects)):
         cells = _apply_coarse(cells, effects[place], [v.penalties[place] for v in variants])
 
@@ -54,7 +54,7 @@ def out_of_fold_errors(
 
 
 def _with_own_errors(rows: DataFrame, grid: EffectGrid, by_fold: VariantsByFold) -> DataFrame:
-    """Attach the grid, and add ``is_cold`` and each variant's ``error_<i>`` in the row's fold."""
+    """From the grid's totals, add ``is_cold`` and each variant's ``error_<i>`` in a row's fold."""
     variants = [
         dict(zip(by_fold, same, strict=True)) for same in zip(*by_fold.values(), strict=True)
     ]
@@ -66,7 +66,6 @@ def _with_own_errors(rows: DataFrame, grid: EffectGrid, by_fold: VariantsByFold)
         ]
         changes = {f"error_{i}": f"- coalesce({effect}, 0)" for i, effect in enumerate(own)}
         changes["is_cold"] = f"OR {own[0]} IS NULL"
-        rows = lookup(rows, stage.for_training_rows)
         rows = rows.withColumns(
             {name: F.expr(f"{so_far[name]} {changes[name]}") for name in so_far}
         )

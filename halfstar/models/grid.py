@@ -8,9 +8,14 @@ Only counts and residual sums are stored, as columns of one table per effect; th
 when they are read. Variants that agree so far therefore share their columns, and a further
 penalty or fold costs a column rather than a scan. Columns are written as SQL text, which makes
 equal ones easy to recognise.
+
+The columns of the variants never travel with the ratings. Once a join has scattered those, they are
+gathered by the next effect's key first, summed in place, and joined to the sums there.
 """
 
-from collections.abc import Mapping, Sequence
+import re
+from collections.abc import Callable, Iterator, Mapping, Sequence
+from contextlib import ExitStack, contextmanager
 from dataclasses import dataclass, field, replace
 from functools import cached_property
 from typing import Any, Self
@@ -20,7 +25,7 @@ from pyspark.sql import functions as F
 
 from halfstar.functions.catalogue import release_year
 from halfstar.functions.sql_text import SharedColumns, sql_double, sql_literal, sql_rows
-from halfstar.operators.lookup import Dimension, lookup
+from halfstar.operators.lookup import Dimension, Gathered, lookup
 
 
 @dataclass(frozen=True)
@@ -175,6 +180,23 @@ def fit_grid(
     levels. ``weight`` names a column that says how many ratings a row stands for. Rows without a
     rating are ignored.
     """
+    with fitted_grid(train, effects, variants, weight) as (grid, _):
+        return grid
+
+
+@contextmanager
+def fitted_grid(
+    train: DataFrame,
+    effects: Sequence[Effect],
+    variants: Sequence[Variant],
+    weight: str | None = None,
+    carried: Sequence[str] = (),
+) -> Iterator[tuple[EffectGrid, Callable[[], DataFrame]]]:
+    """:func:`fit_grid`, for a block that makes another pass over the training rows.
+
+    The block also gets a function for those rows, with their ``carried`` columns and the totals of
+    all stages. They are read where the fit left them, so the block must finish its use of them.
+    """
     if not variants or any(len(variant.penalties) != len(effects) for variant in variants):
         raise ValueError("Give at least one variant, each with one penalty per effect")
     rows = with_effect_keys(train, effects).where(F.col("rating").isNotNull())
@@ -184,14 +206,20 @@ def fit_grid(
     tallies = {v: Tally(n, f"{n} * (rating - {sql_double(mu[v])})") for v, n in counts.items()}
     source = _Residuals(rows, tallies, (first,))
     stages = [first]
-    for place in range(1, len(effects)):
-        rest = range(place, len(effects))
-        if len(rest) > 1 and all(effects[later].coarse for later in rest):
-            needed = [variant for variant in variants if any(map(variant.uses, rest))]
-            source = source.summarised([effects[later].key for later in rest], needed)
-        stages.append(source.fit(place, effects[place]))
-        source = replace(source, fitted=(*source.fitted, stages[-1]))
-    return EffectGrid(effects, variants, n_train, mu, stages)
+    with ExitStack() as caches:
+        for place in range(1, len(effects)):
+            rest = range(place, len(effects))
+            keys = [effects[later].key for later in rest]
+            if len(rest) > 1 and not carried and all(effects[later].coarse for later in rest):
+                needed = [variant for variant in variants if any(map(variant.uses, rest))]
+                source = source.summarised(keys, needed)
+            elif len(variants) > 1 and not effects[place].coarse and source.is_scattered:
+                source = source.gathered_by([*keys, *carried], max(n_train.values()))
+                if len(rest) > 1 or carried:
+                    caches.enter_context(source.gathered)
+            stages.append(source.fit(place, effects[place]))
+            source = replace(source, fitted=(*source.fitted, stages[-1]))
+        yield EffectGrid(effects, variants, n_train, mu, stages), source.joined
 
 
 def _fit_first_stage(
@@ -216,12 +244,36 @@ def _effects_of(variant: Variant, stages: Sequence[Stage]) -> list[str]:
 
 @dataclass(frozen=True)
 class _Residuals:
-    """Ratings or sums of ratings, and the ``fitted`` stages still to be subtracted from them."""
+    """Ratings or sums of ratings, and the ``fitted`` stages still to be subtracted from them.
+
+    Once they are ``gathered``, they have the columns of the first ``n_attached`` stages.
+    """
 
     rows: DataFrame
     tallies: Mapping[Variant, Tally]
     fitted: tuple[Stage, ...] = ()
     measured: Dimension | None = None
+    gathered: Gathered | None = None
+    n_attached: int = 0
+
+    @property
+    def is_scattered(self) -> bool:
+        return not all(stage.table.is_small for stage in self.fitted)
+
+    def joined(self) -> DataFrame:
+        rows, pending = self.rows, self.fitted[self.n_attached :]
+        if self.gathered:
+            rows, pending = self.gathered.join(pending[0].table), pending[1:]
+        return lookup(rows, *(s.table if self.measured else s.for_training_rows for s in pending))
+
+    def gathered_by(self, keys: Sequence[str], n_rows: int) -> "_Residuals":
+        """Gather by the first of the keys, with the others and what the residuals are made of."""
+        texts = [tally.total for tally in self.tallies.values()]
+        texts += (sql for stage in self.fitted for sql in stage.effects.values())
+        joined, named = self.joined(), {*keys, *re.findall(r"\w+", " ".join(texts))}
+        columns = [name for name in joined.columns if name in named]
+        gathered = Gathered(joined, keys[0], columns, n_rows, self.rows)
+        return replace(self, gathered=gathered, n_attached=len(self.fitted))
 
     def summarised(self, keys: Sequence[str], variants: Sequence[Variant]) -> "_Residuals":
         keys = list(dict.fromkeys(keys))
@@ -247,8 +299,7 @@ class _Residuals:
             explained = " + ".join(_effects_of(variant, self.fitted)) or "0"
             residual = f"{tally.total} - {tally.count} * ({explained})"
             tallies[variant] = Tally(sums.add_sum(tally.count), sums.add_sum(residual))
-        tables = (
-            stage.table if self.measured else stage.for_training_rows for stage in self.fitted
-        )
-        joined = lookup(self.rows, *tables)
-        return joined.groupBy(*keys).agg(*map(F.expr, sums.definitions())), tallies
+        columns = map(F.expr, sums.definitions())
+        if self.gathered and self.n_attached == len(self.fitted):
+            return self.gathered.totals(*columns), tallies
+        return self.joined().groupBy(*keys).agg(*columns), tallies

@@ -10,6 +10,7 @@ from dataclasses import dataclass, field, replace
 from typing import Any, Self
 from weakref import WeakKeyDictionary
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, AtomicType, BinaryType, StringType, StructType
@@ -24,6 +25,9 @@ SKEW_PROBE_FRACTION = 0.01
 # The most that a task is asked to hold of a shuffled table; beyond it, both sides are sorted.
 HASH_BYTES_PER_TASK = 128 * 2**20
 
+# Gathered rows go to few, large tasks, in which their later sums by other keys combine well.
+GATHERED_ROWS_PER_TASK = 2**21
+
 _WORD_BYTES = 8
 _known_fan_outs: WeakKeyDictionary = WeakKeyDictionary()
 
@@ -150,6 +154,47 @@ class RepeatedLookup:
         return _salted_join(self._dealt, dimension, fan_out, "inner")
 
 
+class Gathered:
+    """Rows that are shuffled by a key once, to be summed by it and then to look those sums up.
+
+    Where a key's rows lie scattered, Spark would shuffle all partial sums for nearly every row.
+    Here only the ``columns`` travel. The keys that are hot in ``skewed_like`` are salted.
+    """
+
+    def __init__(
+        self, rows: DataFrame, key: str, columns: Sequence[str], n_rows: int, skewed_like: DataFrame
+    ):
+        spark, keyed = rows.sparkSession, Dimension(skewed_like, (key,), 0)
+        self._key, self._hot = key, hot_keys(skewed_like, keyed)
+        self._fan_out = _fan_out(keyed, self._hot)
+        salt = F.pmod(_scatter(rows, [keyed]), self._fan_out).alias("_salt")
+        slots = min(shuffle_partitions(spark), spark.sparkContext.defaultParallelism)
+        n_tasks = slots * max(1, math.ceil(n_rows / GATHERED_ROWS_PER_TASK / slots))
+        self._dealt = rows.select(*columns, salt).repartition(n_tasks, key, "_salt")
+
+    def __enter__(self) -> Self:
+        """Keep the rows with their tasks. Spark relies on that only once the cache is filled."""
+        self._dealt.persist(StorageLevel.DISK_ONLY).count()
+        return self
+
+    def __exit__(self, *_) -> None:
+        self._dealt.unpersist()
+
+    def totals(self, *sums: Column) -> DataFrame:
+        """The aggregates for each key, null included."""
+        ordinary = self._dealt.where(self._fan_out == 1).groupBy(self._key, "_salt")
+        totals = ordinary.agg(*sums).drop("_salt")
+        if not self._hot:
+            return totals
+        return totals.union(self._dealt.where(self._fan_out > 1).groupBy(self._key).agg(*sums))
+
+    def join(self, dimension: Dimension) -> DataFrame:
+        """All rows with the columns of a table by the same key; only that table moves."""
+        if dimension.is_small:
+            return _join(self._dealt.drop("_salt"), dimension, "left")
+        return _salted_join(self._dealt, dimension, self._fan_out, "left")
+
+
 def hot_keys(rows: DataFrame, dimension: Dimension) -> dict[int, int]:
     """Map the hash of each key that would overload a task to the number of tasks it needs.
 

@@ -17,6 +17,7 @@ from halfstar.models.effects import fit_baseline
 from halfstar.models.grid import MOVIE, USER
 from halfstar.models.hybrid import HybridModel
 from halfstar.models.neighbourhood import neighbour_shifts, residual_history
+from halfstar.models.tuning import cross_validate_penalty
 from halfstar.operators import alternation, frames, id_lists
 from halfstar.operators.factor_blocks import Fit
 from halfstar.operators.lookup import Dimension
@@ -25,7 +26,7 @@ from halfstar.operators.similarity import strongest_neighbours
 from halfstar.session import ensure_checkpoint_folder, run_concurrently
 from halfstar.sources.tables import literal_table
 from tests.samples import enriched, two_camps
-from tests.support import assert_same_rows, ratings_table
+from tests.support import assert_same_rows, ratings_table, rows_of, session_settings
 
 
 @pytest.fixture
@@ -170,3 +171,35 @@ def test_the_raters_of_popular_movies_keep_their_vectors_at_home(spark, moved_by
     """Packing the entries takes under 80 bytes each, and posting vectors would take 200 more."""
     alternation.alternate(four_entries_each(spark, 20_000, 40), 1, [Fit(8, 0.2)], 4, seed=0)
     assert moved_bytes() < 80_000 * 80
+
+
+@pytest.fixture
+def scattered(spark, no_broadcasts):
+    """20,000 made-up ratings, of which a join leaves hardly two of a user's in the same task."""
+    movie = "pmod(xxhash64(id), 500)"
+    settings = {
+        "spark.sql.shuffle.partitions": "16",
+        "spark.sql.adaptive.coalescePartitions.enabled": "false",
+    }
+    with session_settings(spark, settings):
+        yield spark.range(20_000, numPartitions=2).selectExpr(
+            "id DIV 8 AS user_id",
+            f"{movie} AS movie_id",
+            "(1 + pmod(hash(id), 10)) / 2 AS rating",
+            "id AS ts",
+            f"concat('Film (', 1990 + {movie} % 2, ')') AS title",
+            f"concat('Genre ', {movie} % 3) AS genres",
+        )
+
+
+def test_the_sums_of_55_folds_and_penalties_travel_per_user(scattered, moved_bytes):
+    assert len(cross_validate_penalty(scattered).collect()) == 11
+    assert moved_bytes() < 20_000 * 250
+
+
+def test_gathered_ratings_of_hot_and_null_users_give_the_same_scores(spark, scattered):
+    user = "CASE ts % 7 WHEN 0 THEN -1 WHEN 1 THEN NULL ELSE user_id END AS user_id"
+    train = scattered.selectExpr(user, *scattered.columns[1:])
+    gathered = rows_of(cross_validate_penalty(train, penalties=[0, 3], folds=2))
+    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "64m"}):
+        assert_same_rows(gathered, cross_validate_penalty(train, penalties=[0, 3], folds=2))
