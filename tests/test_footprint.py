@@ -203,3 +203,8 @@ def test_gathered_ratings_of_hot_and_null_users_give_the_same_scores(spark, scat
     gathered = rows_of(cross_validate_penalty(train, penalties=[0, 3], folds=2))
     with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "64m"}):
         assert_same_rows(gathered, cross_validate_penalty(train, penalties=[0, 3], folds=2))
+
+
+def test_a_listed_rating_in_half_stars_travels_in_a_few_bytes(sent_lists):
+    """As an id and a double it would take 16."""
+    assert sent_lists.nbytes < 5 * len(sent_lists["partner_values"].combine_chunks().flatten())
