@@ -9,7 +9,7 @@ from urllib.parse import urlparse
 import numpy as np
 import pyarrow as pa
 import pytest
-from pyspark.sql import GroupedData
+from pyspark.sql import DataFrameWriter, GroupedData
 
 from halfstar.models import retrieval
 from halfstar.models.content import taste_shifts
@@ -23,10 +23,18 @@ from halfstar.operators.factor_blocks import Fit
 from halfstar.operators.lookup import Dimension
 from halfstar.operators.pair_moments import Selection
 from halfstar.operators.similarity import strongest_neighbours
+from halfstar.queries import curating
 from halfstar.session import ensure_checkpoint_folder, run_concurrently
 from halfstar.sources.tables import literal_table
 from tests.samples import enriched, two_camps
-from tests.support import assert_same_rows, ratings_table, rows_of, session_settings
+from tests.support import (
+    assert_same_rows,
+    ratings_table,
+    rows_of,
+    run_sql,
+    session_settings,
+    write_tables,
+)
 
 
 @pytest.fixture
@@ -208,3 +216,25 @@ def test_gathered_ratings_of_hot_and_null_users_give_the_same_scores(spark, scat
 def test_a_listed_rating_in_half_stars_travels_in_a_few_bytes(sent_lists):
     """As an id and a double it would take 16."""
     assert sent_lists.nbytes < 5 * len(sent_lists["partner_values"].combine_chunks().flatten())
+
+
+def test_features_are_written_once_and_exact_for_hot_keys(spark, tmp_path, monkeypatch):
+    # Made-up ratings with a hot user, movie and instant, and genres that look like their codes.
+    genres = [None, "", "1", "=1", "Drama"]
+    rows = [
+        (n % 2 * n % 211, n % 3 and n % 97, n % 9 / 2, n % 4 and n, f"A (199{n % 7})", genre)
+        for n, genre in enumerate(genres * 120)
+    ]
+    folder = write_tables(spark, tmp_path, train_ratings=rows)
+    written, write = [], DataFrameWriter.parquet
+
+    def recording(writer, path):
+        written.append(path)
+        write(writer, path)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", recording)
+    monkeypatch.setattr("halfstar.models.history.CODED_GENRES", 2, raising=False)
+    with session_settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        features = curating.point_in_time_features(spark, folder)
+    assert_same_rows(features, run_sql(curating.POINT_IN_TIME_FEATURES_SQL, folder))
+    assert len(written) == 1
