@@ -14,10 +14,10 @@ from pyspark.sql import DataFrameWriter, GroupedData
 from halfstar.models import retrieval
 from halfstar.models.content import taste_shifts
 from halfstar.models.effects import fit_baseline
-from halfstar.models.grid import MOVIE, USER
+from halfstar.models.grid import ALL_EFFECTS, MOVIE, USER
 from halfstar.models.hybrid import HybridModel
 from halfstar.models.neighbourhood import neighbour_shifts, residual_history
-from halfstar.models.tuning import cross_validate_penalty
+from halfstar.models.tuning import cross_validate_penalty, sweep_penalty
 from halfstar.operators import alternation, frames, id_lists
 from halfstar.operators.factor_blocks import Fit
 from halfstar.operators.lookup import Dimension
@@ -238,3 +238,8 @@ def test_features_are_written_once_and_exact_for_hot_keys(spark, tmp_path, monke
         features = curating.point_in_time_features(spark, folder)
     assert_same_rows(features, run_sql(curating.POINT_IN_TIME_FEATURES_SQL, folder))
     assert len(written) == 1
+
+
+def test_retuning_four_effects_moves_the_ratings_once_per_id(scattered, moved_bytes):
+    assert len(sweep_penalty(scattered, scattered.where("ts < 99"), ALL_EFFECTS).collect()) == 11
+    assert moved_bytes() < 20_000 * 100
