@@ -3,6 +3,7 @@
 Each pass sums the members of the present centres and proposes one more centre, drawn in proportion
 to its squared distance (Arthur and Vassilvitskii, 2007). Draws are hashes of the ids, and
 coordinates are added as whole numbers, so neither partitioning nor retries change the result.
+The work for a point grows with the axes that it has, not with all axes.
 """
 
 import sys
@@ -20,6 +21,8 @@ TOLERANCE = 0.02
 MAX_PASSES = 100
 
 _SCALE = 2**30
+# Squared distances within this share of the squared lengths may differ only by rounding.
+_DOUBT = 1e-9
 # Rows of a pass that belong to no cluster: the proposed centre, and the number of moved points.
 _PROPOSAL, _MOVED = -1, -2
 _TALLY_SCHEMA = "cluster BIGINT, axis BIGINT, value DOUBLE, priority DOUBLE"
@@ -46,7 +49,7 @@ def k_means(points: DataFrame, n_axes: int, k: int, seed: int = 0) -> DataFrame:
 
     def assign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            clusters, _ = _nearest(_dense(batch, n_axes), before)
+            clusters, _ = _Points(batch, n_axes).nearest(before)
             yield pa.record_batch({"id": batch["id"], "cluster": clusters})
 
     return points.mapInArrow(assign, "id BIGINT, cluster BIGINT")
@@ -59,16 +62,21 @@ def _tally(
     k, n_axes = centres.shape
 
     def tally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        cells, highest = np.zeros((k + 2, n_axes + 1)), 0.0
         for batch in batches:
-            matrix, cells = _dense(batch, n_axes), np.zeros((k + 2, n_axes + 1))
-            clusters, distances = _nearest(matrix, centres)
-            np.add.at(cells, clusters, np.column_stack([matrix, np.ones(len(matrix))]))
+            points = _Points(batch, n_axes)
+            clusters, distances = points.nearest(centres)
+            places = clusters[points.rows] * n_axes + points.axes
+            cells[:k, :-1] += np.bincount(places, points.values, k * n_axes).reshape(k, n_axes)
+            cells[:k, -1] += np.bincount(clusters, minlength=k)
+            cells[_MOVED, 0] += np.sum(clusters != points.nearest(before)[0])
             priorities = np.where(distances > 1, distances, 0) / -np.log(batch["lot"].to_numpy())
-            cells[_PROPOSAL, :-1] = matrix[priorities.argmax()]
-            cells[_MOVED, 0] = np.sum(clusters != _nearest(matrix, before)[0])
-            columns = *np.indices(cells.shape), cells, np.full(cells.shape, priorities.max())
-            names = ["cluster", "axis", "value", "priority"]
-            yield pa.record_batch([column.ravel() for column in columns], names)
+            if priorities.max() > highest:
+                highest = priorities.max()
+                cells[_PROPOSAL, :-1] = points.dense(priorities.argmax(keepdims=True))[0]
+        columns = *np.indices(cells.shape), cells, np.full(cells.shape, highest)
+        names = ["cluster", "axis", "value", "priority"]
+        yield pa.record_batch([column.ravel() for column in columns], names)
 
     is_proposal = F.col("cluster") == k + 2 + _PROPOSAL
     value = F.when(is_proposal, F.max_by("value", "priority")).otherwise(F.sum("value"))
@@ -79,13 +87,38 @@ def _tally(
     return cells[:k], cells[[_PROPOSAL] if priority else [], :-1], cells[_MOVED, 0]
 
 
-def _dense(batch: pa.RecordBatch, n_axes: int) -> np.ndarray:
-    matrix, values = np.zeros((len(batch), n_axes)), batch["values"].flatten().to_numpy()
-    places = batch["axes"].value_parent_indices().to_numpy(), batch["axes"].flatten().to_numpy()
-    np.add.at(matrix, places, np.rint(values * _SCALE))
-    return matrix
-
-
-def _nearest(matrix: np.ndarray, centres: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    distances = np.stack([np.square(matrix - centre).sum(axis=1) for centre in centres])
-    return distances.argmin(axis=0), distances.min(axis=0)
+class _Points:
+    """A batch of points as whole ``values``, at most one per pair of ``rows`` and ``axes``."""
+
+    def __init__(self, batch: pa.RecordBatch, n_axes: int):
+        rows = batch["axes"].value_parent_indices().to_numpy()
+        places = rows * n_axes + batch["axes"].flatten().to_numpy()
+        places, merged = np.unique(places, return_inverse=True)
+        self.n_points, self.n_axes = len(batch), n_axes
+        self.rows, self.axes = np.divmod(places, max(1, n_axes))
+        self.values = np.bincount(merged, np.rint(batch["values"].flatten().to_numpy() * _SCALE))
+        self.squares = self._per_point(np.square(self.values))
+
+    def nearest(self, centres: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Each point's nearest centre, the first on a tie, and its squared distance.
+
+        Products with the centres settle most points. Those that lie on a centre or between two,
+        as far as rounding can tell, are measured axis by axis.
+        """
+        products = np.stack([self._per_point(self.values * own[self.axes]) for own in centres])
+        squares = self.squares + np.square(centres).sum(axis=1)[:, None]
+        distances, doubt = squares - 2 * products, _DOUBT * squares.max(axis=0)
+        least = distances.min(axis=0)
+        unsure = np.flatnonzero((least <= doubt) | ((distances <= least + doubt).sum(axis=0) > 1))
+        matrix = self.dense(unsure)
+        distances[:, unsure] = [np.square(matrix - centre).sum(axis=1) for centre in centres]
+        return distances.argmin(axis=0), distances.min(axis=0)
+
+    def dense(self, rows: np.ndarray) -> np.ndarray:
+        """All coordinates of the points in these sorted rows."""
+        matrix, own = np.zeros((len(rows), self.n_axes)), np.isin(self.rows, rows)
+        matrix[np.searchsorted(rows, self.rows[own]), self.axes[own]] = self.values[own]
+        return matrix
+
+    def _per_point(self, terms: np.ndarray) -> np.ndarray:
+        return np.bincount(self.rows, terms, self.n_points)

@@ -1,6 +1,7 @@
 """What the models shuffle and keep on disk, and that saving on it changes no result."""
 
 import time
+import tracemalloc
 from contextlib import nullcontext
 from functools import partial
 from pathlib import Path
@@ -18,7 +19,7 @@ from halfstar.models.grid import ALL_EFFECTS, MOVIE, USER
 from halfstar.models.hybrid import HybridModel
 from halfstar.models.neighbourhood import neighbour_shifts, residual_history
 from halfstar.models.tuning import cross_validate_penalty, sweep_penalty
-from halfstar.operators import alternation, frames, id_lists
+from halfstar.operators import alternation, clustering, frames, id_lists
 from halfstar.operators.factor_blocks import Fit
 from halfstar.operators.lookup import Dimension
 from halfstar.operators.pair_moments import Selection
@@ -243,3 +244,21 @@ def test_features_are_written_once_and_exact_for_hot_keys(spark, tmp_path, monke
 def test_retuning_four_effects_moves_the_ratings_once_per_id(scattered, moved_bytes):
     assert len(sweep_penalty(scattered, scattered.where("ts < 99"), ALL_EFFECTS).collect()) == 11
     assert moved_bytes() < 20_000 * 100
+
+
+def test_nearest_centres_are_exact_without_a_dense_copy_of_the_points():
+    rng = np.random.default_rng(0)
+    axes, values = rng.integers(0, 256, (5000, 4)), rng.normal(size=(5000, 4))
+    dense = np.zeros((5000, 256))
+    np.add.at(dense, (np.arange(5000)[:, None], axes), np.rint(values * clustering._SCALE))
+    batch = pa.record_batch({"axes": axes.tolist(), "values": values.tolist()})
+    tracemalloc.start()
+    try:
+        clusters, distances = clustering._Points(batch, 256).nearest(dense[:10])
+        _, peak = tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+    expected = np.stack([np.square(dense - centre).sum(axis=1) for centre in dense[:10]])
+    assert clusters.tolist() == expected.argmin(axis=0).tolist()
+    assert distances == pytest.approx(expected.min(axis=0), rel=1e-12, abs=0)
+    assert peak < dense.nbytes / 3
