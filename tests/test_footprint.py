@@ -15,10 +15,10 @@ from pyspark.sql import DataFrameWriter, GroupedData
 from halfstar.models import retrieval
 from halfstar.models.content import taste_shifts
 from halfstar.models.effects import fit_baseline
-from halfstar.models.grid import ALL_EFFECTS, MOVIE, USER
+from halfstar.models.grid import ALL_EFFECTS, MOVIE, MOVIE_AND_USER, USER
 from halfstar.models.hybrid import HybridModel
 from halfstar.models.neighbourhood import neighbour_shifts, residual_history
-from halfstar.models.tuning import cross_validate_penalty, sweep_penalty
+from halfstar.models.tuning import FINE_PENALTIES, cross_validate_penalty, sweep_penalty
 from halfstar.operators import alternation, clustering, frames, id_lists
 from halfstar.operators.factor_blocks import Fit
 from halfstar.operators.lookup import Dimension
@@ -262,3 +262,9 @@ def test_nearest_centres_are_exact_without_a_dense_copy_of_the_points():
     assert clusters.tolist() == expected.argmin(axis=0).tolist()
     assert distances == pytest.approx(expected.min(axis=0), rel=1e-12, abs=0)
     assert peak < dense.nbytes / 3
+
+
+def test_the_sums_of_41_penalties_travel_per_user(scattered, moved_bytes):
+    scores = sweep_penalty(scattered, scattered.where("ts < 99"), MOVIE_AND_USER, FINE_PENALTIES)
+    assert len(scores.collect()) == 41
+    assert moved_bytes() < 20_000 * 120
