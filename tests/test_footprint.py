@@ -18,7 +18,12 @@ from halfstar.models.effects import fit_baseline
 from halfstar.models.grid import ALL_EFFECTS, MOVIE, MOVIE_AND_USER, USER
 from halfstar.models.hybrid import HybridModel
 from halfstar.models.neighbourhood import neighbour_shifts, residual_history
-from halfstar.models.tuning import FINE_PENALTIES, cross_validate_penalty, sweep_penalty
+from halfstar.models.tuning import (
+    FINE_PENALTIES,
+    ablate_effects,
+    cross_validate_penalty,
+    sweep_penalty,
+)
 from halfstar.operators import alternation, clustering, frames, id_lists
 from halfstar.operators.factor_blocks import Fit
 from halfstar.operators.lookup import Dimension
@@ -268,3 +273,8 @@ def test_the_sums_of_41_penalties_travel_per_user(scattered, moved_bytes):
     scores = sweep_penalty(scattered, scattered.where("ts < 99"), MOVIE_AND_USER, FINE_PENALTIES)
     assert len(scores.collect()) == 41
     assert moved_bytes() < 20_000 * 120
+
+
+def test_two_orders_of_effects_look_up_no_table_twice(scattered, moved_bytes):
+    assert len(ablate_effects(scattered, scattered.where("ts < 99")).collect()) == 6
+    assert moved_bytes() < 20_000 * 120
