@@ -12,6 +12,7 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import DataFrameWriter, GroupedData
 
+from halfstar.models import factors as factor_models
 from halfstar.models import retrieval
 from halfstar.models.content import taste_shifts
 from halfstar.models.effects import fit_baseline
@@ -278,3 +279,28 @@ def test_the_sums_of_41_penalties_travel_per_user(scattered, moved_bytes):
 def test_two_orders_of_effects_look_up_no_table_twice(scattered, moved_bytes):
     assert len(ablate_effects(scattered, scattered.where("ts < 99")).collect()) == 6
     assert moved_bytes() < 20_000 * 120
+
+
+@pytest.fixture
+def new_tables(spark):
+    """A function for the tables that the test has stored and not released so far."""
+    folder = Path(urlparse(ensure_checkpoint_folder(spark)).path)
+    earlier = set(folder.glob("table-*"))
+    return lambda: set(folder.glob("table-*")) - earlier
+
+
+def test_tuning_keeps_no_vectors_and_large_folds_take_turns(spark, new_tables, monkeypatch):
+    train = ratings_table(spark, enriched(two_camps(30, 10)))
+    tune = partial(factor_models.tune_factors, train, [2], [0.1, 0.3], folds=2)
+    together = rows_of(tune())
+    assert len(together) == 2 and not new_tables()
+    turns = []
+
+    def recording(entries, held_out, n_folds, *settings):
+        turns.append((n_folds, len(new_tables())))
+        return alternation.held_out_errors(entries, held_out, n_folds, *settings)
+
+    monkeypatch.setattr(factor_models, "held_out_errors", recording)
+    monkeypatch.setattr(factor_models, "ROWS_PER_TURN", 1)
+    assert_same_rows(tune(), together)
+    assert turns == [(1, 1), (1, 1)]
