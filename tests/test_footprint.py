@@ -13,7 +13,7 @@ import pytest
 from pyspark.sql import DataFrameWriter, GroupedData
 
 from halfstar.models import factors as factor_models
-from halfstar.models import retrieval
+from halfstar.models import families, retrieval
 from halfstar.models.content import taste_shifts
 from halfstar.models.effects import fit_baseline
 from halfstar.models.grid import ALL_EFFECTS, MOVIE, MOVIE_AND_USER, USER
@@ -304,3 +304,20 @@ def test_tuning_keeps_no_vectors_and_large_folds_take_turns(spark, new_tables, m
     monkeypatch.setattr(factor_models, "ROWS_PER_TURN", 1)
     assert_same_rows(tune(), together)
     assert turns == [(1, 1), (1, 1)]
+
+
+def test_large_families_take_turns_and_leave_no_working_tables(spark, new_tables, monkeypatch):
+    train, events = ratings_table(spark, enriched(two_camps(30, 10))), []
+
+    def recording(fit, *arguments):
+        events.append(("begins", new_tables()))
+        model = fit(*arguments)
+        events.append(("ends", new_tables()))
+        return model
+
+    fits = "fit_joint_effects", "fit_factors", "predict_from_taste", "predict_from_neighbours"
+    for name in fits:
+        monkeypatch.setattr(families, name, partial(recording, getattr(families, name)))
+    monkeypatch.setattr(families, "RATINGS_SIDE_BY_SIDE", 10, raising=False)
+    assert families.compare_families(train, train).where("rmse > 0").count() == 7
+    assert events == [("begins", set()), ("ends", set())] * len(fits)
