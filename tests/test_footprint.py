@@ -25,8 +25,8 @@ from halfstar.models.tuning import (
     cross_validate_penalty,
     sweep_penalty,
 )
-from halfstar.operators import alternation, clustering, frames, id_lists
-from halfstar.operators.factor_blocks import Fit
+from halfstar.operators import alternation, byte_planes, clustering, frames, id_lists
+from halfstar.operators.factor_blocks import Block, Fit
 from halfstar.operators.lookup import Dimension
 from halfstar.operators.pair_moments import Selection
 from halfstar.operators.similarity import strongest_neighbours
@@ -321,3 +321,26 @@ def test_large_families_take_turns_and_leave_no_working_tables(spark, new_tables
     monkeypatch.setattr(families, "RATINGS_SIDE_BY_SIDE", 10, raising=False)
     assert families.compare_families(train, train).where("rmse > 0").count() == 7
     assert events == [("begins", set()), ("ends", set())] * len(fits)
+
+
+def test_vectors_and_entries_travel_in_fewer_bytes_than_they_have():
+    """Unpacked, a number takes 8 bytes and an entry over 20."""
+    rng, n = np.random.default_rng(0), 40_000
+    rows = {"id": np.arange(n) // 4, "partner": rng.integers(0, 5000, n), "reader": [0] * n}
+    block = Block.of(pa.table(rows | {"residual": rng.normal(size=n), "lent": [False] * n}))
+    vectors = rng.normal(0, 0.2, (len(block.ids), 8))
+    [message] = block.messages(0, vectors, [Fit(8, 0.2)])
+    assert message.nbytes < 7.4 * vectors.size
+    assert len(block.packed()) < 12 * n
+
+
+def test_any_numbers_survive_squeezing_bit_for_bit():
+    arrays = [
+        np.array([0.1, -0.0, np.nan, -np.inf, 5e-324]),
+        np.array([-(2**63), -1, 2**63 - 1]),
+        np.array([], np.int32),
+        np.arange(12, dtype=np.int8).reshape(3, 4).T,
+    ]
+    for some in (arrays, arrays[2:3]):
+        found = byte_planes.restored(pa.py_buffer(byte_planes.squeezed(*some)))
+        assert [(a.dtype, a.tobytes()) for a in found] == [(a.dtype, a.tobytes()) for a in some]
