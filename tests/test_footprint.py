@@ -31,7 +31,7 @@ from halfstar.operators.lookup import Dimension
 from halfstar.operators.pair_moments import Selection
 from halfstar.operators.similarity import strongest_neighbours
 from halfstar.queries import curating
-from halfstar.session import ensure_checkpoint_folder, run_concurrently
+from halfstar.session import ensure_checkpoint_folder, run_concurrently, shuffle_partitions
 from halfstar.sources.tables import literal_table
 from tests.samples import enriched, two_camps
 from tests.support import (
@@ -344,3 +344,7 @@ def test_any_numbers_survive_squeezing_bit_for_bit():
     for some in (arrays, arrays[2:3]):
         found = byte_planes.restored(pa.py_buffer(byte_planes.squeezed(*some)))
         assert [(a.dtype, a.tobytes()) for a in found] == [(a.dtype, a.tobytes()) for a in some]
+
+
+def test_the_lists_of_many_users_travel_in_one_parcel_from_task_to_task(spark, sent_lists):
+    assert len(sent_lists) <= shuffle_partitions(spark) ** 2

@@ -16,7 +16,7 @@ from halfstar.queries.effects import rating_graph_components
 from halfstar.session import shuffle_partitions
 from halfstar.sources.tables import literal_table
 from tests import brute_force
-from tests.support import assert_same_rows, plan_of
+from tests.support import assert_same_rows, plan_of, session_settings
 
 LINKS = "user_id BIGINT, movie_id BIGINT"
 VALUES = f"{LINKS}, value DOUBLE"
@@ -154,6 +154,23 @@ def test_cells_occupy_every_task_and_are_shuffled_once(spark, dealt_cells):
     assert "hashpartitioning(task" not in plan
 
 
+def test_a_large_catalogue_gets_more_tasks_and_no_shuffle_by_movie(spark, dealt_cells, monkeypatch):
+    """Movie 0 is hot, and those from 100 on have too few raters."""
+    rng = random.Random(3)
+    rows = [
+        (user, movie, rng.random())
+        for user in range(120)
+        for movie in range(104)
+        if movie == 0 or rng.random() < (0.12 if movie < 100 else 0.02)
+    ]
+    monkeypatch.setattr(similarity, "BYTES_PER_TASK", 30_000, raising=False)
+    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "1k"}):
+        found = strongest_neighbours(literal_table(spark, rows, VALUES), Selection(), 400)
+        assert_same_rows(found, neighbours_by_pairs(rows, Selection()))
+        assert "hashpartitioning(movie_id" not in plan_of(dealt_cells[0])
+    assert dealt_cells[0].select("task").distinct().count() > shuffle_partitions(spark)
+
+
 def test_movies_that_everyone_rated_overfill_no_cell(spark, no_broadcasts, dealt_cells):
     hits = spark.range(3000 * 6).selectExpr(
         "id DIV 6 AS user_id", "-1 - id % 6 AS movie_id", "DOUBLE(id DIV 6 % 6) AS value"
