@@ -36,11 +36,14 @@ class EffectModel:
     tables: Mapping[Effect, Dimension]
 
     @classmethod
-    def from_grid(cls, grid: EffectGrid, lam: float) -> Self:
-        """Take out of a fitted grid the variant that shrinks all effects by ``lam``."""
-        variant = Variant((lam,) * len(grid.effects))
+    def from_grid(cls, grid: EffectGrid, lam: float, fitted_on: str = Variant.fitted_on) -> Self:
+        """Take out of a fitted grid the variant that shrinks all effects by ``lam``.
+
+        Its tables have only the levels of the rows that it was ``fitted_on``.
+        """
+        variant = Variant((lam,) * len(grid.effects), fitted_on=fitted_on)
         tables = {
-            effect: stage.table.select(
+            effect: stage.seen_by(variant).select(
                 F.col(stage.counts[variant]).alias("n"),
                 F.expr(stage.effects[variant]).alias(effect.symbol),
             )

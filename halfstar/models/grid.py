@@ -88,12 +88,14 @@ class Tally:
 class Stage:
     """The table of one effect, and SQL over its columns for each variant that includes it.
 
-    An entry of ``effects`` is null for a level that the variant has not seen.
+    An entry of ``effects`` is null for a level that the variant has not seen. Where gathered
+    rows were summed, ``in_place`` is the same table, for those rows to look up without moving it.
     """
 
     table: Dimension
     counts: Mapping[Variant, str]
     effects: Mapping[Variant, str]
+    in_place: Dimension | None = None
 
     @classmethod
     def of(cls, place: int, table: Dimension, tallies: Mapping[Variant, Tally]) -> Self:
@@ -110,6 +112,12 @@ class Stage:
         columns = (*dict.fromkeys(counts.values()), *divided.definitions())
         return cls(table.select(*map(F.expr, columns)), counts, effects)
 
+    def seen_by(self, variant: Variant) -> Dimension:
+        """The table without the levels that only the rows of other variants have."""
+        if len(set(self.counts.values())) == 1:
+            return self.table
+        return replace(self.table, frame=self.table.frame.where(F.isnotnull(self.counts[variant])))
+
     @cached_property
     def for_training_rows(self) -> Dimension:
         """The table for lookups by the rows that it counted, whose hot keys it therefore knows."""
@@ -130,7 +138,8 @@ class EffectGrid:
 
     def attach(self, ratings: DataFrame) -> DataFrame:
         """Add the totals that :meth:`error` is computed from."""
-        tables = (stage.table for stage in self.stages)
+        # Totals travel with the rows through all later shuffles, so the largest table's comes last.
+        tables = sorted((stage.table for stage in self.stages), key=lambda t: (t.is_small, t.size))
         return lookup(with_effect_keys(ratings, self.effects), *tables)
 
     def error(self, variant: Variant, allow_unseen: bool = False) -> str:
@@ -263,7 +272,7 @@ class _Residuals:
     def joined(self) -> DataFrame:
         rows, pending = self.rows, self.fitted[self.n_attached :]
         if self.gathered:
-            rows, pending = self.gathered.join(pending[0].table), pending[1:]
+            rows, pending = self.gathered.join(pending[0].in_place), pending[1:]
         return lookup(rows, *(s.table if self.measured else s.for_training_rows for s in pending))
 
     def gathered_by(self, keys: Sequence[str], n_rows: int) -> "_Residuals":
@@ -287,7 +296,16 @@ class _Residuals:
         if self.measured and self.measured.is_small:
             # Sums of a small table are no larger than it, and cheaper to repeat than to store.
             return Stage.of(place, Dimension(totals, (effect.key,), self.measured.size), tallies)
-        return Stage.of(place, Dimension.pin(totals, effect.key), tallies)
+        table = Dimension.pin(totals, effect.key)
+        stage = Stage.of(place, table, tallies)
+        if not self._is_summed_in_place:
+            return stage
+        in_place = table if table.is_small else replace(table, frame=totals)
+        return replace(stage, in_place=Stage.of(place, in_place, tallies).table)
+
+    @property
+    def _is_summed_in_place(self) -> bool:
+        return self.gathered is not None and self.n_attached == len(self.fitted)
 
     def _sum_by(
         self, keys: Sequence[str], variants: Sequence[Variant], prefix: str
@@ -300,6 +318,6 @@ class _Residuals:
             residual = f"{tally.total} - {tally.count} * ({explained})"
             tallies[variant] = Tally(sums.add_sum(tally.count), sums.add_sum(residual))
         columns = map(F.expr, sums.definitions())
-        if self.gathered and self.n_attached == len(self.fitted):
+        if self._is_summed_in_place:
             return self.gathered.totals(*columns), tallies
         return self.joined().groupBy(*keys).agg(*columns), tallies

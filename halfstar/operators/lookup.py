@@ -170,7 +170,8 @@ class Gathered:
         salt = F.pmod(_scatter(rows, [keyed]), self._fan_out).alias("_salt")
         slots = min(shuffle_partitions(spark), spark.sparkContext.defaultParallelism)
         n_tasks = slots * max(1, math.ceil(n_rows / GATHERED_ROWS_PER_TASK / slots))
-        self._dealt = rows.select(*columns, salt).repartition(n_tasks, key, "_salt")
+        self._dealt_by = (key, "_salt") if self._hot else (key,)
+        self._dealt = rows.select(*columns, salt).repartition(n_tasks, *self._dealt_by)
 
     def __enter__(self) -> Self:
         """Keep the rows with their tasks. Spark relies on that only once the cache is filled."""
@@ -182,15 +183,18 @@ class Gathered:
 
     def totals(self, *sums: Column) -> DataFrame:
         """The aggregates for each key, null included."""
-        ordinary = self._dealt.where(self._fan_out == 1).groupBy(self._key, "_salt")
+        ordinary = self._dealt.where(self._fan_out == 1).groupBy(*self._dealt_by)
         totals = ordinary.agg(*sums).drop("_salt")
         if not self._hot:
             return totals
         return totals.union(self._dealt.where(self._fan_out > 1).groupBy(self._key).agg(*sums))
 
     def join(self, dimension: Dimension) -> DataFrame:
-        """All rows with the columns of a table by the same key; only that table moves."""
-        if dimension.is_small:
+        """All rows with the columns of a table by the same key; only that table moves.
+
+        Their own :meth:`totals` stay in place as well, unless a key is hot or null.
+        """
+        if dimension.is_small or not self._hot:
             return _join(self._dealt.drop("_salt"), dimension, "left")
         return _salted_join(self._dealt, dimension, self._fan_out, "left")
 

@@ -3,17 +3,25 @@
 from functools import partial
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from halfstar.functions.metrics import rmse
 from halfstar.functions.ratings import SECONDS_PER_DAY, is_usable
 from halfstar.models.effects import EffectModel
 from halfstar.models.factors import FOLD_IN_PENALTY, FactorSettings, ResidualMatrix, fold_in
-from halfstar.models.grid import ALL_EFFECTS, MOVIE, USER, fit_grid, uniform_variants
+from halfstar.models.grid import (
+    ALL_EFFECTS,
+    MOVIE,
+    USER,
+    EffectGrid,
+    Variant,
+    fit_grid,
+    with_effect_keys,
+)
 from halfstar.models.tuning import PENALTIES, SCORE_DECIMALS, lowest_scoring
 from halfstar.operators.enrich import enrich
-from halfstar.operators.frames import stack
+from halfstar.operators.frames import stack, store, temporary_tables
 from halfstar.operators.lookup import Dimension, lookup
 from halfstar.session import run_concurrently
 from halfstar.sources.snapshot import load_tables
@@ -22,6 +30,7 @@ from halfstar.sources.versions import Version, VersionedFolder
 
 TEST_DAYS = 7
 
+_FITTED_ON = {"current": "NOT from_feed", "candidate": "true"}
 _SCORE_SCHEMA = (
     "model STRING, n_fit BIGINT, mu DOUBLE, lam DOUBLE, validation_rmse DOUBLE, n_test BIGINT,"
     " test_rmse DOUBLE, serving BOOLEAN"
@@ -51,11 +60,10 @@ def retrain_model(
     latest = feed.agg(F.max(F.unix_seconds("received_at"))).first()[0] or 0
     test_start = (latest // SECONDS_PER_DAY - test_days + 1) * SECONDS_PER_DAY
     is_test = F.col("received_at") >= F.timestamp_seconds(F.lit(test_start))
-    feed = enrich(feed, movies)
-    earlier = feed.where(~is_test | F.col("received_at").isNull()).drop("received_at")
-    fitted_on = {"current": train, "candidate": train.unionByName(earlier)}
-    fits = [partial(_contend, rows, validation, feed.where(is_test)) for rows in fitted_on.values()]
-    contenders = dict(zip(fitted_on, run_concurrently(spark, fits), strict=True))
+    with temporary_tables(spark):
+        feed = store(_for_fitting(enrich(feed, movies), is_test.eqNullSafe(True).alias("is_test")))
+        earlier, test = (feed.where(own).drop("is_test") for own in ("NOT is_test", "is_test"))
+        contenders = _contenders(train, earlier, validation, test)
     serving = "candidate" if _beats(contenders["candidate"], contenders["current"]) else "current"
 
     scores = [
@@ -108,11 +116,36 @@ def _freeze_movies(train: DataFrame, folder: VersionedFolder) -> Version:
     )
 
 
-def _contend(train: DataFrame, validation: DataFrame, test: DataFrame) -> _Contender:
-    """Tune the four-effect model and score it; an unseen level adds 0 throughout."""
-    grid = fit_grid(train, ALL_EFFECTS, uniform_variants(ALL_EFFECTS, PENALTIES))
-    curve = dict(grid.rmse(validation, allow_unseen=True).collect())
-    model = EffectModel.from_grid(grid, lowest_scoring(curve) or PENALTIES[0])
+def _for_fitting(ratings: DataFrame, mark: Column) -> DataFrame:
+    keys = (effect.key for effect in ALL_EFFECTS)
+    return with_effect_keys(ratings, ALL_EFFECTS).select(*keys, "rating", mark)
+
+
+def _contenders(
+    train: DataFrame, feed: DataFrame, validation: DataFrame, test: DataFrame
+) -> dict[str, _Contender]:
+    """Tune both four-effect models and score them; an unseen level adds 0 throughout.
+
+    They are variants of one grid, so the training rows that they share are shuffled only once.
+    """
+    rows = _for_fitting(train, F.lit(False).alias("from_feed"))
+    rows = rows.unionByName(feed.withColumn("from_feed", F.lit(True)))
+    variants = [
+        Variant((lam,) * len(ALL_EFFECTS), {"model": name, "lam": lam}, condition)
+        for name, condition in _FITTED_ON.items()
+        for lam in PENALTIES
+    ]
+    grid, curves = fit_grid(rows, ALL_EFFECTS, variants), {name: {} for name in _FITTED_ON}
+    for name, lam, score in grid.rmse(validation, allow_unseen=True).collect():
+        curves[name][lam] = score
+    trials = [partial(_contend, grid, _FITTED_ON[name], curves[name], test) for name in curves]
+    return dict(zip(curves, run_concurrently(train.sparkSession, trials), strict=True))
+
+
+def _contend(
+    grid: EffectGrid, fitted_on: str, curve: dict[float, float | None], test: DataFrame
+) -> _Contender:
+    model = EffectModel.from_grid(grid, lowest_scoring(curve) or PENALTIES[0], fitted_on)
     errors = model.residuals(test, allow_unseen=True)
     return _Contender(
         model, curve[model.lam], *errors.agg(F.count("*"), rmse(F.col("error"))).first()

@@ -13,9 +13,9 @@ import pytest
 from pyspark.sql import DataFrameWriter, GroupedData
 
 from halfstar.models import factors as factor_models
-from halfstar.models import families, retrieval
+from halfstar.models import families, grid, retrieval
 from halfstar.models.content import taste_shifts
-from halfstar.models.effects import fit_baseline
+from halfstar.models.effects import EffectModel, fit_baseline, fit_effects
 from halfstar.models.grid import ALL_EFFECTS, MOVIE, MOVIE_AND_USER, USER
 from halfstar.models.hybrid import HybridModel
 from halfstar.models.neighbourhood import neighbour_shifts, residual_history
@@ -27,12 +27,13 @@ from halfstar.models.tuning import (
 )
 from halfstar.operators import alternation, byte_planes, clustering, frames, id_lists
 from halfstar.operators.factor_blocks import Block, Fit
-from halfstar.operators.lookup import Dimension
+from halfstar.operators.lookup import Dimension, Gathered
 from halfstar.operators.pair_moments import Selection
 from halfstar.operators.similarity import strongest_neighbours
-from halfstar.queries import curating
+from halfstar.plans.retraining import retrain_model
+from halfstar.queries import curating, feeds
 from halfstar.session import ensure_checkpoint_folder, run_concurrently, shuffle_partitions
-from halfstar.sources.tables import literal_table
+from halfstar.sources.tables import literal_table, read_train
 from tests.samples import enriched, two_camps
 from tests.support import (
     assert_same_rows,
@@ -348,3 +349,22 @@ def test_any_numbers_survive_squeezing_bit_for_bit():
 
 def test_the_lists_of_many_users_travel_in_one_parcel_from_task_to_task(spark, sent_lists):
     assert len(sent_lists) <= shuffle_partitions(spark) ** 2
+
+
+def test_retraining_gathers_the_ratings_once_for_both_models(
+    spark, tiny_data, tmp_path, monkeypatch
+):
+    keys = []
+
+    def recording(rows, key, *rest):
+        keys.append(key)
+        return Gathered(rows, key, *rest)
+
+    monkeypatch.setattr(grid, "Gathered", recording)
+    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        version = retrain_model(spark, tiny_data, str(tmp_path))
+    assert keys == [USER.key]
+    assert_same_rows(version.read("scores"), run_sql(feeds.RETRAIN_AND_PROMOTE_SQL, tiny_data))
+    current = EffectModel.read_from(version, "current")
+    alone = fit_effects(read_train(spark, tiny_data), lam=current.lam)
+    assert_same_rows(current.levels(), alone.levels())
