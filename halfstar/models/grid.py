@@ -20,7 +20,7 @@ from dataclasses import dataclass, field, replace
 from functools import cached_property
 from typing import Any, Self
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from halfstar.functions.catalogue import release_year
@@ -182,14 +182,18 @@ def fit_grid(
     effects: Sequence[Effect],
     variants: Sequence[Variant],
     weight: str | None = None,
+    scored_once: bool = False,
 ) -> EffectGrid:
     """Fit every variant, with one pass over ``train`` for each effect.
 
     Coarse effects at the end share a single pass, which sums the ratings per combination of their
     levels. ``weight`` names a column that says how many ratings a row stands for. Rows without a
     rating are ignored.
+
+    A grid that is only ``scored_once`` leaves the last pass over a large table to that job, so that
+    the last effect's column for each variant is neither stored nor moved.
     """
-    with fitted_grid(train, effects, variants, weight) as (grid, _):
+    with fitted_grid(train, effects, variants, weight, scored_once=scored_once) as (grid, _):
         return grid
 
 
@@ -200,6 +204,7 @@ def fitted_grid(
     variants: Sequence[Variant],
     weight: str | None = None,
     carried: Sequence[str] = (),
+    scored_once: bool = False,
 ) -> Iterator[tuple[EffectGrid, Callable[[], DataFrame]]]:
     """:func:`fit_grid`, for a block that makes another pass over the training rows.
 
@@ -226,7 +231,7 @@ def fitted_grid(
                 source = source.gathered_by([*keys, *carried], max(n_train.values()))
                 if len(rest) > 1 or carried:
                     caches.enter_context(source.gathered)
-            stages.append(source.fit(place, effects[place]))
+            stages.append(source.fit(place, effects[place], scored_once and len(rest) == 1))
             source = replace(source, fitted=(*source.fitted, stages[-1]))
         yield EffectGrid(effects, variants, n_train, mu, stages), source.joined
 
@@ -286,13 +291,16 @@ class _Residuals:
 
     def summarised(self, keys: Sequence[str], variants: Sequence[Variant]) -> "_Residuals":
         keys = list(dict.fromkeys(keys))
-        totals, tallies = self._sum_by(keys, variants, "_cell")
-        cells = Dimension.pin(totals, *keys)
+        sums, tallies = self._sums(variants, "_cell")
+        cells = Dimension.pin(self._totals(keys, sums), *keys)
         return _Residuals(cells.frame, tallies, measured=cells)
 
-    def fit(self, place: int, effect: Effect) -> Stage:
+    def fit(self, place: int, effect: Effect, read_once: bool) -> Stage:
         variants = [variant for variant in self.tallies if variant.uses(place)]
-        totals, tallies = self._sum_by([effect.key], variants, f"_stage{place}")
+        sums, tallies = self._sums(variants, f"_stage{place}")
+        if read_once and self._is_summed_in_place:
+            return Stage.of(place, self.gathered.totals_in_place(*sums), tallies)
+        totals = self._totals([effect.key], sums)
         if self.measured and self.measured.is_small:
             # Sums of a small table are no larger than it, and cheaper to repeat than to store.
             return Stage.of(place, Dimension(totals, (effect.key,), self.measured.size), tallies)
@@ -307,9 +315,14 @@ class _Residuals:
     def _is_summed_in_place(self) -> bool:
         return self.gathered is not None and self.n_attached == len(self.fitted)
 
-    def _sum_by(
-        self, keys: Sequence[str], variants: Sequence[Variant], prefix: str
-    ) -> tuple[DataFrame, dict[Variant, Tally]]:
+    def _totals(self, keys: Sequence[str], sums: Sequence[Column]) -> DataFrame:
+        if self._is_summed_in_place:
+            return self.gathered.totals(*sums)
+        return self.joined().groupBy(*keys).agg(*sums)
+
+    def _sums(
+        self, variants: Sequence[Variant], prefix: str
+    ) -> tuple[list[Column], dict[Variant, Tally]]:
         sums = SharedColumns(prefix)
         tallies = {}
         for variant in variants:
@@ -317,7 +330,4 @@ class _Residuals:
             explained = " + ".join(_effects_of(variant, self.fitted)) or "0"
             residual = f"{tally.total} - {tally.count} * ({explained})"
             tallies[variant] = Tally(sums.add_sum(tally.count), sums.add_sum(residual))
-        columns = map(F.expr, sums.definitions())
-        if self._is_summed_in_place:
-            return self.gathered.totals(*columns), tallies
-        return self.joined().groupBy(*keys).agg(*columns), tallies
+        return list(map(F.expr, sums.definitions())), tallies

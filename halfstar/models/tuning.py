@@ -130,7 +130,8 @@ def sweep_penalty(
     penalties: Sequence[float] = PENALTIES,
 ) -> DataFrame:
     """``lam`` and validation ``rmse`` for each penalty, applied to all of the effects."""
-    return fit_grid(train, effects, uniform_variants(effects, penalties)).rmse(validation)
+    variants = uniform_variants(effects, penalties)
+    return fit_grid(train, effects, variants, scored_once=True).rmse(validation)
 
 
 def shrinkage_trial(
@@ -149,7 +150,7 @@ def sweep_separate_penalties(
         Variant((movie, user), {"lam_movie": float(movie), "lam_user": float(user)})
         for movie, user in product(penalties, repeat=2)
     ]
-    return fit_grid(train, MOVIE_AND_USER, variants).rmse(validation)
+    return fit_grid(train, MOVIE_AND_USER, variants, scored_once=True).rmse(validation)
 
 
 def cross_validate_penalty(

@@ -158,7 +158,8 @@ class Gathered:
     """Rows that are shuffled by a key once, to be summed by it and then to look those sums up.
 
     Where a key's rows lie scattered, Spark would shuffle all partial sums for nearly every row.
-    Here only the ``columns`` travel. The keys that are hot in ``skewed_like`` are salted.
+    Here only the ``columns`` travel. ``skewed_like`` has the same keys and is cheaper to read;
+    those that are hot in it are salted.
     """
 
     def __init__(
@@ -172,6 +173,7 @@ class Gathered:
         n_tasks = slots * max(1, math.ceil(n_rows / GATHERED_ROWS_PER_TASK / slots))
         self._dealt_by = (key, "_salt") if self._hot else (key,)
         self._dealt = rows.select(*columns, salt).repartition(n_tasks, *self._dealt_by)
+        self._n_rows, self._skewed_like = n_rows, skewed_like
 
     def __enter__(self) -> Self:
         """Keep the rows with their tasks. Spark relies on that only once the cache is filled."""
@@ -189,6 +191,16 @@ class Gathered:
             return totals
         return totals.union(self._dealt.where(self._fan_out > 1).groupBy(self._key).agg(*sums))
 
+    def totals_in_place(self, *sums: Column) -> Dimension:
+        """Numeric :meth:`totals` for a single lookup, which computes them anew.
+
+        They are never stored. Unless a key is hot or null they are not shuffled either, as the rows
+        that look them up come to the tasks that sum them.
+        """
+        size = self._n_rows * _WORD_BYTES * (len(sums) + 2)
+        null_keys = not self._skewed_like.where(F.isnull(self._key)).isEmpty()
+        return Dimension(self.totals(*sums), (self._key,), size, null_keys)
+
     def join(self, dimension: Dimension) -> DataFrame:
         """All rows with the columns of a table by the same key; only that table moves.
 

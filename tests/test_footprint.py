@@ -368,3 +368,23 @@ def test_retraining_gathers_the_ratings_once_for_both_models(
     current = EffectModel.read_from(version, "current")
     alone = fit_effects(read_train(spark, tiny_data), lam=current.lam)
     assert_same_rows(current.levels(), alone.levels())
+
+
+def test_further_penalties_of_the_last_effect_add_nothing_to_the_shuffles(scattered, moved_bytes):
+    sweep = partial(sweep_penalty, scattered, scattered, MOVIE_AND_USER)
+    coarse = sweep(FINE_PENALTIES[:2])
+    assert len(coarse.collect()) == 2
+    for_two = moved_bytes()
+    fine = sweep(FINE_PENALTIES)
+    assert len(fine.collect()) == 41
+    assert moved_bytes() < 2.05 * for_two
+
+
+@pytest.mark.parametrize("user", ["user_id", "IF(ts % 3 = 0, -1, user_id)", "nullif(user_id, 5)"])
+def test_sums_left_in_place_give_the_same_scores_for_any_users(spark, scattered, user):
+    rows = scattered.selectExpr(f"{user} AS user_id", *scattered.columns[1:])
+    sweep = partial(sweep_penalty, rows, rows, MOVIE_AND_USER, [0, 3])
+    in_place = rows_of(sweep())
+    assert all(score > 0 for _, score in in_place)
+    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "64m"}):
+        assert_same_rows(in_place, sweep())
