@@ -10,7 +10,8 @@ penalty or fold costs a column rather than a scan. Columns are written as SQL te
 equal ones easy to recognise.
 
 The columns of the variants never travel with the ratings. Once a join has scattered those, they are
-gathered by the next effect's key first, summed in place, and joined to the sums there.
+gathered by the next effect's key first, summed in place, and joined to the sums there. If only the
+movie, its year and its genres are left after that, sums per movie travel on in their place.
 """
 
 import re
@@ -49,6 +50,9 @@ GENRES = Effect("genres", "genres", "b_g", coarse=True)
 ALL_EFFECTS = (MOVIE, USER, YEAR, GENRES)
 MOVIE_AND_USER = (MOVIE, USER)
 
+# These describe the movie, so their levels have about as many combinations as there are movies.
+_MOVIE_SIDE = {MOVIE, YEAR, GENRES}
+
 
 @dataclass(frozen=True)
 class Variant:
@@ -224,7 +228,7 @@ def fitted_grid(
         for place in range(1, len(effects)):
             rest = range(place, len(effects))
             keys = [effects[later].key for later in rest]
-            if len(rest) > 1 and not carried and all(effects[later].coarse for later in rest):
+            if len(rest) > 1 and not carried and source.shrinks_by(effects[place:]):
                 needed = [variant for variant in variants if any(map(variant.uses, rest))]
                 source = source.summarised(keys, needed)
             elif len(variants) > 1 and not effects[place].coarse and source.is_scattered:
@@ -272,7 +276,15 @@ class _Residuals:
 
     @property
     def is_scattered(self) -> bool:
-        return not all(stage.table.is_small for stage in self.fitted)
+        return not self.measured and not all(stage.table.is_small for stage in self.fitted)
+
+    def shrinks_by(self, effects: Sequence[Effect]) -> bool:
+        """Whether a task's sums per combination of these effects' levels are fewer than its rows.
+
+        For movies that takes the large tasks of gathered rows.
+        """
+        is_coarse = all(effect.coarse for effect in effects)
+        return is_coarse or (self.gathered is not None and _MOVIE_SIDE.issuperset(effects))
 
     def joined(self) -> DataFrame:
         rows, pending = self.rows, self.fitted[self.n_attached :]

@@ -388,3 +388,20 @@ def test_sums_left_in_place_give_the_same_scores_for_any_users(spark, scattered,
     assert all(score > 0 for _, score in in_place)
     with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "64m"}):
         assert_same_rows(in_place, sweep())
+
+
+def test_a_second_movie_effect_is_fitted_from_sums_even_if_titles_vary(
+    spark, scattered, monkeypatch
+):
+    title = "IF(ts % 11 = 0, NULL, title) AS title"
+    rows, keys = scattered.selectExpr(*scattered.drop("title").columns, title), []
+
+    def recording(ratings, key, *rest):
+        keys.append(key)
+        return Gathered(ratings, key, *rest)
+
+    monkeypatch.setattr(grid, "Gathered", recording)
+    from_sums = rows_of(ablate_effects(rows, rows.where("ts < 999")))
+    assert keys == [USER.key]
+    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "64m"}):
+        assert_same_rows(from_sums, ablate_effects(rows, rows.where("ts < 999")))
